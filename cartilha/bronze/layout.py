@@ -1,0 +1,20 @@
+"""Partition columns for bronze tables, whose keys are not validated yet.
+
+A file with shifted columns can hold a million different "years". So that it cannot create a million
+folders, all impossible values share one partition. The rows themselves keep their values as written.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartilha.functions.keys import state_code
+from cartilha.functions.rules import VALID_YEAR
+
+
+def by_state() -> dict[str, Column]:
+    state = state_code()
+    return {"sigla_uf_part": F.when(state.rlike(r"^[A-Z]{2}\z"), state).otherwise("other")}
+
+
+def by_year_and_state() -> dict[str, Column]:
+    return {"ano_part": F.expr(f"if({VALID_YEAR}, ano, 0)"), **by_state()}
