@@ -121,7 +121,7 @@ def best_groupings(points: Points, counts: Iterable[int]) -> dict[int, Grouping]
     runs = concurrently(points.rows.sparkSession, *(partial(_grouping, points, k, seed) for k, seed in starts))
     best = {}
     for k in dict(starts):
-        complete = [run for (size, _), run in zip(starts, runs) if size == k and len(run.sizes) == k]
+        complete = [run for (size, _), run in zip(starts, runs) if size == k and len(run.sizes) == min(k, points.count)]
         for seed in range(RESTARTS, 10 * RESTARTS):
             if complete:
                 break
