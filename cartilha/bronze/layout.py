@@ -11,10 +11,12 @@ from cartilha.functions.keys import state_code
 from cartilha.functions.rules import VALID_YEAR
 
 
-def by_state() -> dict[str, Column]:
-    state = state_code()
+def by_state(column: str = "sigla_uf") -> dict[str, Column]:
+    """A partition per two-letter code, and `other` for anything else."""
+    state = state_code(column)
     return {"sigla_uf_part": F.when(state.rlike(r"^[A-Z]{2}\z"), state).otherwise("other")}
 
 
-def by_year_and_state() -> dict[str, Column]:
-    return {"ano_part": F.expr(f"if({VALID_YEAR}, ano, 0)"), **by_state()}
+def by_year_and_state(column: str = "sigla_uf") -> dict[str, Column]:
+    """A partition per valid year, and 0 for any other, each divided by state."""
+    return {"ano_part": F.expr(f"if({VALID_YEAR}, ano, 0)"), **by_state(column)}

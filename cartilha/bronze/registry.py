@@ -51,7 +51,8 @@ def versioned_deliveries(hashed: DataFrame) -> DataFrame:
     is_version = F.expr("int(status != 'unchanged')")
     numbered = with_preceding_sum(compared, *by_name, is_version)
     originals = least_per_key(sliced.select("content_hash", *DELIVERY_ORDER), ["content_hash"], DELIVERY_ORDER)
-    traced = lookup(numbered, originals.selectExpr("content_hash", "file_id AS first_file_id"), ["content_hash"])
+    first_ids = originals.selectExpr("content_hash", "file_id AS first_file_id")
+    traced = lookup(numbered, first_ids, ["content_hash"], like=sliced)
     version = (F.col("preceding") + is_version).cast("int").alias("version")
     return traced.select(*hashed.columns, "status", version, "first_file_id")
 

@@ -10,15 +10,17 @@ from cartilha.domain import MIN_VOLUME_RATIO, PERIOD_START
 from cartilha.functions.keys import state_code
 from cartilha.monitoring.audit import record_findings
 from cartilha.operators.columns import aliased, stacked
-from cartilha.operators.joins import broadcast_if_small, join_null_safe
-from cartilha.operators.merge import merge
+from cartilha.operators.joins import in_groups
+from cartilha.operators.merge import replace_groups
 from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 ASSESSMENT_EDITIONS = TableSpec(
-    "bronze.assessment_editions", "The edition in force of each year and state.", partitions=by_year_and_state
+    "bronze.assessment_editions",
+    "The edition in force of each year and state.",
+    partitions=lambda: by_year_and_state("state"),
 )
 _EDITION_KEY = ["ano", "state"]
 
@@ -36,13 +38,12 @@ def apply_reissue(lake: Lakehouse, batch: DataFrame) -> DataFrame:
     if table.current() is None:
         return lake.publish(ASSESSMENT_EDITIONS, batch).drop("state")
 
-    sides = stacked(table.read().selectExpr(*_EDITION_KEY, "false AS new"), batch.selectExpr(*_EDITION_KEY, "true AS new"))
+    sides = stacked(table.read().withColumn("new", F.lit(False)), batch.withColumn("new", F.lit(True)))
     sizes = sides.groupBy(*_EDITION_KEY).agg(*aliased(stored="count_if(NOT new)", incoming="count_if(new)"))
     reissued = materialize(sizes.where("incoming > 0"))
     complete = F.expr(f"incoming >= {MIN_VOLUME_RATIO} * stored")
 
     replaced = reissued.where(complete).select(*_EDITION_KEY)
-    replacements = join_null_safe(batch, broadcast_if_small(replaced), _EDITION_KEY, "semi")
     held_back = reissued.where(~complete).selectExpr(
         "format_string('%s/%s', ano, state) AS subject",
         "incoming AS rows_read",
@@ -51,7 +52,7 @@ def apply_reissue(lake: Lakehouse, batch: DataFrame) -> DataFrame:
     )
     concurrently(
         lake.spark,
-        lambda: merge(table, replacements, _EDITION_KEY, scope=replaced),
+        lambda: replace_groups(table, replaced, in_groups(batch, replaced)),
         lambda: record_findings(lake, "held_back_partition", held_back),
     )
     return table.read().drop("state")

@@ -1,4 +1,4 @@
-"""A short text that identifies the content of a table."""
+"""Hashes that identify the content of a row or of a whole table."""
 
 from collections.abc import Iterable
 
@@ -12,12 +12,16 @@ _GRID = 1e9
 _GRID_SHIFT = (5**0.5 - 2) / 2
 
 
+def row_hash(values: Iterable[str]) -> Column:
+    """A 64-bit hash of SQL expressions. Plain `xxhash64` skips nulls, and so confuses (1, null) with (null, 1)."""
+    return F.expr(f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})")
+
+
 def fingerprint(columns: Iterable[StructField]) -> Column:
     """An aggregate that ignores row order and floating-point noise, but no added, lost or changed row."""
-    parts = []
-    for column in columns:
-        noisy = isinstance(column.dataType, DoubleType)
-        parts.append(f"rint({column.name} * {_GRID}D + {_GRID_SHIFT}D)" if noisy else column.name)
-        parts.append(f"{column.name} IS NULL")
-    checksum = f"sum(cast(xxhash64({', '.join(parts)}) AS decimal(28, 0)))"
-    return F.expr(f"md5(concat_ws(':', string(count(1)), string({checksum})))")
+    values = [
+        f"rint({it.name} * {_GRID}D + {_GRID_SHIFT}D)" if isinstance(it.dataType, DoubleType) else it.name
+        for it in columns
+    ]
+    checksum = F.sum(row_hash(values).cast("decimal(28, 0)"))
+    return F.md5(F.concat_ws(":", F.count("*").cast("string"), checksum.cast("string")))

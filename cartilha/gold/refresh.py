@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import INDICATOR_KEY, PERIOD_START
 from cartilha.gold.marts import INDICATOR_MEANS, MUNICIPALITY_INDICATOR, municipality_indicator
 from cartilha.operators.joins import broadcast_if_small, lookup
-from cartilha.operators.merge import merge
+from cartilha.operators.merge import replace_groups
 from cartilha.session import concurrently, materialize
 from cartilha.silver.approval import approved, approved_records
 from cartilha.silver.canonical import bronze_rows, latest_records
@@ -71,7 +71,7 @@ def gold_incremental_refresh(
         return keys, materialize(recomputed_indicators(bronze, inputs["uf"], keys))
 
     _, (touched, fresh) = concurrently(spark, start_mart, recompute)
-    merge(mart, fresh, INDICATOR_KEY, scope=touched)
+    replace_groups(mart, touched, fresh)
     marks = broadcast_if_small(touched.selectExpr("*", "true AS refreshed"))
     return mart.read().drop("updated_at").join(marks, INDICATOR_KEY, "left").fillna({"refreshed": False})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cartilha.domain import INDICATOR_KEY
 from cartilha.gold.marts import MUNICIPALITY_INDICATOR, STATE_SUMMARY, municipality_indicator, state_summary
 from cartilha.operators.columns import stacked
-from cartilha.quality.gates import load_report, record_verdict
+from cartilha.quality.gates import load_report, packed_id, record_verdict
 from cartilha.session import concurrently, materialize
 from cartilha.silver.approval import approved_records
 from cartilha.sources.files import Folder
@@ -18,15 +18,7 @@ from cartilha.sources.inputs import Bronze, Inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
-_MART_INPUTS = [
-    "record_id",
-    *INDICATOR_KEY,
-    "rede_label",
-    "taxa_alfabetizacao",
-    "media_portugues",
-    "alfabetizado",
-    "processed_at",
-]
+_MART_INPUTS = [*INDICATOR_KEY, "rede_label", "taxa_alfabetizacao", "media_portugues", "alfabetizado", "processed_at"]
 
 
 @dataclass(frozen=True)
@@ -38,6 +30,7 @@ class Release:
     rows: int
 
     def read(self, lake: Lakehouse, mart: TableSpec) -> DataFrame:
+        """A mart as this release published it."""
         table = lake.table(mart.name)
         return table.read(table.version(self.versions[mart.name]))
 
@@ -54,6 +47,7 @@ def current_release(lake: Lakehouse) -> Release | None:
 
 
 def main_marts(approved: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    """The municipality and state marts of one load, ready to be released."""
     return [(MUNICIPALITY_INDICATOR, municipality_indicator(approved)), (STATE_SUMMARY, state_summary(approved))]
 
 
@@ -77,7 +71,7 @@ def offer_loads(lake: Lakehouse, inputs: Inputs, loads: Iterable[Bronze]) -> Dat
     """
 
     def judge(load: Bronze) -> tuple[DataFrame, list]:
-        approved = materialize(approved_records(inputs, load).select(*_MART_INPUTS))
+        approved = materialize(approved_records(inputs, load).select(packed_id(), *_MART_INPUTS))
         return approved, load_report(approved, inputs["municipio"]).collect()
 
     seen, numbers = [], {}

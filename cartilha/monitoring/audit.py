@@ -26,6 +26,7 @@ MAX_ERROR_LENGTH = 1000
 
 
 def now() -> datetime:
+    """The current instant in UTC."""
     return datetime.now(timezone.utc)
 
 
@@ -61,8 +62,9 @@ def entry_id(lake: Lakehouse, *subject: str) -> str:
 
 
 def record(lake: Lakehouse, *attempts: Attempt, batch_id: str | None = None) -> None:
-    """Log attempts. By default a run logs each outcome of a task once, however often it is repeated."""
-    batch_id = batch_id or entry_id(lake, attempts[0].task_name, attempts[0].status)
+    """Log attempts. By default a run logs a task's success, and each of its distinct failures, once."""
+    first = attempts[0]
+    batch_id = batch_id or entry_id(lake, first.task_name, first.status, first.error_message or "")
     _append(lake, local_rows(lake.spark, map(asdict, attempts), RUN_METRIC), batch_id)
 
 
@@ -94,4 +96,5 @@ def audited(lake: Lakehouse, task_name: str) -> Iterator[Attempt]:
 
 
 def has_succeeded(lake: Lakehouse, task_name: str) -> bool:
-    return lake.log(AUDIT_LOG).has_batch(entry_id(lake, task_name, SUCCESS))
+    """Whether this run has logged a success of the task."""
+    return lake.log(AUDIT_LOG).has_batch(entry_id(lake, task_name, SUCCESS, ""))

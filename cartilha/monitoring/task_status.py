@@ -10,7 +10,7 @@ from cartilha.domain import PERIOD_START
 from cartilha.functions.times import utc_month
 from cartilha.monitoring.audit import MAX_ERROR_LENGTH
 from cartilha.operators.columns import aliased, conformed
-from cartilha.operators.joins import lookup, unseen
+from cartilha.operators.joins import first_unseen, lookup
 from cartilha.operators.merge import merge
 from cartilha.schemas import BIGINT, RUN_METRIC, schema_of
 from cartilha.session import materialize
@@ -28,24 +28,29 @@ TASK_STATUS = TableSpec(
 _TASK_KEY = ["run_id", "task_name"]
 
 
+def _latest_attempts(attempts: DataFrame) -> DataFrame:
+    details = [name for name in RUN_METRIC.names if name not in (*_TASK_KEY, "started_at")]
+    measures = aliased(latest=F.max(F.struct("started_at", *details)), attempts="count(1)")
+    tasks = attempts.groupBy(*_TASK_KEY).agg(*measures)
+    return conformed(tasks.select(*_TASK_KEY, "latest.*", "attempts"), TASK_STATUS.schema)
+
+
 def submit_attempts(lake: Lakehouse, submitted: DataFrame) -> None:
     """Bring the status of the submitted runs and tasks up to date.
 
     Unknown attempts are added to a ledger, and the status is derived from the ledger. Submitting rows
     again, in any order or after a stop between the two steps, therefore gives the same table.
     """
-    ledger = lake.log(TASK_ATTEMPTS)
-    attempts = submitted.withColumn("error_message", F.substring("error_message", 1, MAX_ERROR_LENGTH)).distinct()
-    ledger.append(unseen(attempts, ledger.read(), [*_TASK_KEY, "started_at"]), str(uuid.uuid4()))
+    ledger, status = lake.log(TASK_ATTEMPTS), lake.snapshot(TASK_STATUS)
+    attempts = submitted.withColumn("error_message", F.substring("error_message", 1, MAX_ERROR_LENGTH))
+    unknown = first_unseen(attempts, ledger.read(), [*_TASK_KEY, "started_at"], ["finished_at"])
+    ledger.append(unknown, str(uuid.uuid4()))
 
-    details = [name for name in RUN_METRIC.names if name not in (*_TASK_KEY, "started_at")]
-    current = (
-        lookup(ledger.read(), submitted.select(*_TASK_KEY).distinct(), _TASK_KEY, "semi")
-        .groupBy(*_TASK_KEY)
-        .agg(*aliased(latest=F.max(F.struct("started_at", *details)), attempts="count(1)"))
-        .select(*_TASK_KEY, "latest.*", "attempts")
-    )
-    merge(lake.snapshot(TASK_STATUS), materialize(conformed(current, TASK_STATUS.schema)), _TASK_KEY)
+    if status.current() is None:
+        status.replace(_latest_attempts(ledger.read()))
+    else:
+        concerned = lookup(ledger.read(), submitted.select(*_TASK_KEY).distinct(), _TASK_KEY, "semi")
+        merge(status, materialize(_latest_attempts(concerned)), _TASK_KEY, rows_move=True)
 
 
 def audit_log_upsert(

@@ -1,19 +1,42 @@
-"""Joins that broadcast only after checking a size, and that split hot keys when they cannot."""
+"""Joins that broadcast only after measuring a size, and that split hot keys when they cannot.
+
+Measuring reads a side once more, so the side should be stored or cheaply derived from stored rows.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-ROWS_PER_SLICE = 1_000_000
+from cartilha.operators.winners import least_per_key
+from cartilha.session import materialize_measured
+
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+MAX_INLINE_VALUES = 1000
+ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 100_000
 
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
+
+
+def size_in_memory(rows: DataFrame) -> int:
+    """About the bytes that the rows take in a hash table, counted in one scan.
+
+    File sizes would prove nothing, since Parquet can shrink repetitive values a thousandfold.
+    """
+    width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(name))
+        elif data_type.startswith(("array", "map", "struct")):
+            width += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return rows.agg(F.sum(width)).first()[0] or 0
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, which starts from real file sizes, allows a broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= BROADCAST_LIMIT_BYTES
+    """Whether the measured size of the rows allows a broadcast."""
+    return size_in_memory(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -21,44 +44,65 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
+) -> DataFrame:
+    # Keys are hashed as text, so that equal values of different types find each other.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key_hash")
+    slices = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS _slices"))
+    # The limit bounds the broadcast below. Any key beyond it holds under 1 / MAX_SALTED_KEYS of the facts,
+    # and is joined like all the others, unsalted.
+    hottest = slices.where("_slices > 1").orderBy(F.desc("_slices"), "_key_hash").limit(MAX_SALTED_KEYS)
+    hot_keys, found = materialize_measured(hottest, F.count("*"))
+    if not found:
+        return facts.join(dimension, list(keys), how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return sized.selectExpr(*side.columns, f"{salt} AS _salt")
+
+    # The partition number spreads identical rows. Like the row's hash, it is the same in a retried task.
+    draw = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
+    salted_facts = salted(facts, f"pmod({draw}, coalesce(_slices, 1))")
+    salted_dimension = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, like: DataFrame | None = None
+) -> DataFrame:
     """Join facts, however skewed, to a dimension with one row per key.
 
     `how` is any join type that follows the facts: left, inner, semi or anti. A small dimension is
-    broadcast. Otherwise each frequent key is salted into as many slices as its facts need, and only the
-    dimension rows of those keys are repeated. All other keys, each with at most 1 / `MAX_SALTED_KEYS`
-    of the facts or a single slice's worth, are joined unsalted. A stream cannot be counted in advance,
-    so join it to a large dimension inside `foreachBatch`.
+    broadcast. Otherwise the keys are counted, each hot one is salted into as many slices as its facts
+    need, and only the dimension rows of those keys are repeated.
+
+    Where the facts are costly to compute, pass cheaper rows with about the same keys as `like`, to be
+    counted in their place. They affect only the balance of the join, never its result. A stream cannot
+    be counted, so join it to a large dimension inside `foreachBatch`.
     """
-    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
-    if any(fact_types[key] != dimension_types[key] for key in keys):
-        raise TypeError(f"both sides need the same types for {list(keys)}, or their hashes would differ")
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     if facts.isStreaming:
         return facts.join(dimension, list(keys), how)
+    return _salted_join(facts, dimension, keys, how, facts if like is None else like)
 
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    frequent = (
-        facts.groupBy(key_hash)
-        .agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
-        return sized.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    # The salt depends on the row alone, so a retried task sends each row where it went before.
-    salted_facts = salted(facts, f"pmod(xxhash64({', '.join(facts.columns)}), coalesce(_slices, 1))")
-    salted_dimension = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
+def in_groups(rows: DataFrame, groups: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that belong to one of the distinct `groups` or, with `how="anti"`, to none of them."""
+    # As a struct, a key matches even where a part of it is null.
+    group = F.struct(*groups.columns).alias("_group")
+    return lookup(rows.select("*", group), groups.select(group), ["_group"], how).drop("_group")
 
 
 def flag_listed(facts: DataFrame, flag: str, value: Column, domain: DataFrame) -> DataFrame:
-    """Add the boolean `flag`: whether `value` is in `domain`, a single column of unique values."""
+    """Add the boolean `flag`: whether `value` is in `domain`, a single column of unique values.
+
+    A short domain, such as the states, becomes a list in the plan and needs no join.
+    """
+    first_values = [member for (member,) in domain.take(MAX_INLINE_VALUES + 1)]
+    if len(first_values) <= MAX_INLINE_VALUES:
+        return facts.withColumn(flag, value.isin(first_values).eqNullSafe(True))
     listed = domain.toDF("_value").selectExpr("_value", f"true AS {flag}")
     flagged = lookup(facts.withColumn("_value", value), listed, ["_value"])
     return flagged.selectExpr(*facts.columns, f"{flag} IS NOT NULL AS {flag}")
@@ -82,6 +126,6 @@ def stored_keys(arriving: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return found.distinct()
 
 
-def unseen(arriving: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arriving rows, one per key, whose key is not stored yet."""
-    return arriving.join(stored_keys(arriving, stored, keys), list(keys), "anti")
+def first_unseen(arriving: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first arriving row, by `order`, of each key that is not stored yet."""
+    return least_per_key(arriving, keys, order).join(stored_keys(arriving, stored, keys), list(keys), "anti")

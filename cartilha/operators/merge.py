@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cartilha.operators.joins import broadcast_if_small, join_null_safe
+from cartilha.operators.joins import broadcast_if_small, in_groups, join_null_safe
 from cartilha.sources.tables import SnapshotTable
 
 
@@ -13,31 +13,45 @@ def merge(
     changes: DataFrame,
     keys: Sequence[str],
     *,
-    scope: DataFrame | None = None,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    rows_move: bool = False,
 ) -> None:
-    """Replace the stored rows that share a key with `changes`, and add the other changes.
+    """Upsert `changes` into a table. Both have one row per key, and null is a key like any other.
 
-    Null is a key like any other. With `scope`, stored rows go if their key is in it, even where no
-    change takes their place. With `resolve`, the matched stored rows and the changes are combined into
-    `resolve(matched, changes)`, which must leave a change without a match as it is.
+    With `resolve`, the matched stored rows and the changes are combined into `resolve(matched, changes)`,
+    which must leave a change without a match as it is. Set `rows_move` if the keys do not determine a
+    row's partition; the stored keys are then searched for the rows to replace.
 
     Readers see the table as it was until the merge is complete, and merging the same changes again
-    leaves the same rows. `changes` and `scope` are read several times, so pass stored rows.
+    leaves the same rows. `changes` are read several times, so pass stored rows.
     """
-    before = table.create(changes.schema)
-    if not before.folders:
-        table.replace_partitions(before, (), changes)
+    before = table.current()
+    if before is None:
+        table.replace(changes)
         return
 
-    affected = broadcast_if_small((changes if scope is None else scope).select(*keys))
-    matched = join_null_safe(table.read(before), affected, keys, "semi")
-    partitions = table.partitions_of(matched.unionByName(changes))
+    changed_keys = broadcast_if_small(changes.select(*keys))
+    if rows_move:
+        touched = join_null_safe(table.read(before), changed_keys, keys, "semi").unionByName(changes)
+    else:
+        touched = changes.select(*keys)
+    partitions = table.partitions_of(touched)
     if not partitions:
         return
 
     stored = table.read(before, partitions)
     if resolve:
-        changes = resolve(join_null_safe(stored, affected, keys, "semi"), changes)
-    rewritten = join_null_safe(stored, affected, keys, "anti").unionByName(changes)
+        changes = resolve(join_null_safe(stored, changed_keys, keys, "semi"), changes)
+    rewritten = join_null_safe(stored, changed_keys, keys, "anti").unionByName(changes)
     table.replace_partitions(before, partitions, rewritten)
+
+
+def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFrame) -> None:
+    """In one step, remove all stored rows of the `groups` and add the `replacements`, if there are any.
+
+    `groups` has one row per group. Its columns identify the group and determine its partition.
+    """
+    before, partitions = table.current(), table.partitions_of(groups)
+    if partitions:
+        others = in_groups(table.read(before, partitions), groups, "anti")
+        table.replace_partitions(before, partitions, others.unionByName(replacements))

@@ -7,12 +7,13 @@ give the same rows both times: store floating-point aggregates first.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
-from cartilha.session import materialize
+from cartilha.session import concurrently, materialize
 
 _SLICES_PER_UNIT = 1024
 _SLICES_PER_E_FOLD = 64
@@ -75,9 +76,7 @@ def with_preceding_sum(
     `order` must be unique within a group. Null keys form groups like any other.
     """
     parts = _over_preceding(rows, keys, order, slices, F.sum, value)
-    return parts.selectExpr(
-        *rows.columns, "coalesce(_near, 0) + coalesce(_far, 0) AS preceding", "_whole AS total"
-    )
+    return parts.selectExpr(*rows.columns, "coalesce(_near, 0) + coalesce(_far, 0) AS preceding", "_whole AS total")
 
 
 def with_preceding_max(
@@ -109,9 +108,7 @@ def with_trailing_sum(rows: DataFrame, order: Sequence[str], value: str, length:
     )
 
 
-def distribution(
-    rows: DataFrame, keys: Sequence[str], value: str, slices: Column, *aggregates: Column
-) -> DataFrame:
+def distribution(rows: DataFrame, keys: Sequence[str], value: str, slices: Column, *aggregates: Column) -> DataFrame:
     """One row per group and distinct non-null `value`, to draw ranks and exact quantiles from.
 
     `frequency` counts the rows with the value, `preceding` the group's rows with a smaller one, and
@@ -132,17 +129,18 @@ def exact_median(value: str) -> Column:
     return (exact_percentile(value, 50) + upper_middle) / 2
 
 
-def with_ranks(
-    rows: DataFrame, value: str, slices: Column, **scopes: Sequence[str]
-) -> DataFrame:
+def with_ranks(rows: DataFrame, value: str, slices: Column, **scopes: Sequence[str]) -> DataFrame:
     """Add `<scope>_rank` by descending `value`, and `<scope>_count`, for each scope's group keys.
 
     Ties share a rank and leave a gap after it. `rows` are read several times, so pass stored rows.
     """
+
+    def ranks(scope: str) -> DataFrame:
+        rank, count = f"total - preceding - frequency + 1 AS {scope}_rank", f"total AS {scope}_count"
+        keys = scopes[scope]
+        return materialize(distribution(rows, keys, value, slices).selectExpr(*keys, value, rank, count))
+
     ranked = rows
-    for scope, keys in scopes.items():
-        ranks = distribution(rows, keys, value, slices).selectExpr(
-            *keys, value, f"total - preceding - frequency + 1 AS {scope}_rank", f"total AS {scope}_count"
-        )
-        ranked = lookup(ranked, ranks, [*keys, value])
+    for keys, table in zip(scopes.values(), concurrently(rows.sparkSession, *(partial(ranks, it) for it in scopes))):
+        ranked = lookup(ranked, table, [*keys, value], like=rows)
     return ranked

@@ -1,7 +1,8 @@
 """Choosing rows per key, with the same outcome for any input order.
 
-Every task reduces its own rows before the shuffle, so a key with millions of copies costs one row
-(or `k` rows) per task and never piles up in one place.
+Spark plans a filter on `row_number` as a `WindowGroupLimit` on both sides of the shuffle. Every task
+therefore reduces its own rows first: a key with millions of copies sends `k` rows per task and never
+piles up in one place. Unlike an aggregate over a struct, this leaves unused columns out of the shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,30 +10,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.fingerprint import row_hash
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
-) -> DataFrame:
-    tie_breakers = [name for name in rows.columns if name not in (*keys, *order)]
-    # Spark aggregates structs by sorting. With a hash in front, the sort rarely compares whole keys.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    return groups.agg(extreme(F.struct(*order, *tie_breakers)).alias("winner")).select(*keys, "winner.*")
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of each key by `order`, with their `position` from 1."""
+    # With a hash in front, the sorts rarely have to compare whole keys.
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {k}")
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by `order`, then by its other columns. Null is lowest, NaN highest."""
-    return _extreme_per_key(rows, keys, order, F.max)
 
+def _first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    tie_breaker = [row_hash(others)] if others else []
+    return top_per_key(rows, keys, [*map(direction, order), *tie_breaker], 1).drop("position")
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key by `order`, then by its other columns. Null is lowest, NaN highest."""
-    return _extreme_per_key(rows, keys, order, F.min)
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by `order`, null lowest and NaN highest. A hash of the rest breaks ties."""
+    return _first_per_key(rows, keys, order, F.desc)
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each key by `order`, with their `position` from 1.
 
-    Spark plans this shape as a `WindowGroupLimit`, which keeps `k` rows per key and task.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {k}")
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key by `order`, null lowest and NaN highest. A hash of the rest breaks ties."""
+    return _first_per_key(rows, keys, order, F.asc)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import INDICATOR_KEY
@@ -10,9 +10,9 @@ from cartilha.functions import rules
 from cartilha.monitoring import audit
 from cartilha.operators.columns import aliased, stacked
 from cartilha.quality.errors import QualityGateError
-from cartilha.quarantine.store import set_aside
+from cartilha.quarantine.store import REJECTION_COLUMNS, set_aside
 from cartilha.session import local_rows, materialize
-from cartilha.silver.approval import approved, rejected
+from cartilha.silver.approval import with_verdicts
 from cartilha.silver.canonical import measurements
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -38,6 +38,11 @@ COMPLETENESS_CHECKS = {
 }
 
 
+def packed_id() -> Column:
+    """The record id as 32 bytes. That is enough to count ids, and half as much to store and shuffle."""
+    return F.unhex("record_id").alias("record_id")
+
+
 def _report(measures: DataFrame, checks: Iterable[str]) -> DataFrame:
     """One row per check struct over a single row of measures, each with the verdict of the whole gate."""
     listed = measures.selectExpr(f"array({', '.join(checks)}) AS checks")
@@ -113,9 +118,10 @@ def blocking_gate(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
     coverage are. The report is returned even when the gate fails; `enforce` turns it into an error.
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    silver = materialize(measurements(inputs.bronze()).drop("_source_file"))
-    set_aside(lake, rejected(silver, inputs["uf"]), "quality", lake.run_id)
-    report = load_report(approved(silver, inputs["uf"]), inputs["municipio"])
+    records = with_verdicts(measurements(inputs.bronze()), inputs["uf"])
+    verdicts = materialize(records.select(packed_id(), "id_municipio", "is_approved", *REJECTION_COLUMNS))
+    set_aside(lake, verdicts, "quality", lake.run_id)
+    report = load_report(verdicts.where("is_approved"), inputs["municipio"])
     checks = report.collect()
     record_verdict(lake, "blocking_gate", checks)
     return local_rows(spark, (check.asDict() for check in checks), report.schema)

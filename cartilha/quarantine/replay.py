@@ -1,5 +1,6 @@
 """Applying operators' corrections to quarantined events and publishing those that are now valid."""
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,7 @@ from cartilha.bronze.tables import BRONZE_EVENTS, with_technical_metadata
 from cartilha.functions import json_text
 from cartilha.monitoring.audit import audited
 from cartilha.operators.columns import aliased, computed_once, stacked
-from cartilha.operators.joins import unseen
-from cartilha.operators.winners import least_per_key
+from cartilha.operators.joins import first_unseen
 from cartilha.schemas import EVENTS
 from cartilha.session import materialize, materialize_measured
 from cartilha.sources.inputs import open_inputs
@@ -47,7 +47,7 @@ def corrected_events(quarantine: DataFrame, states: DataFrame, arrived_at: datet
 def with_outcomes(corrected: DataFrame, published: DataFrame) -> DataFrame:
     """Add each result's `outcome`. Of the valid results of one unpublished id, only the first is replayed."""
     valid = corrected.where("rejection_reason IS NULL").select("event_id", *_REQUEST)
-    chosen = unseen(least_per_key(valid, ["event_id"], _REQUEST), published, ["event_id"])
+    chosen = first_unseen(valid, published, ["event_id"], _REQUEST)
     outcome = """CASE
         WHEN payload IS NULL THEN 'bad_correction'
         WHEN rejection_reason IS NOT NULL THEN 'rejected'
@@ -75,7 +75,8 @@ def quarantine_replay(
             with_outcomes(corrected, published), F.expr("struct(count(1), count(rejection_reason))")
         )
         replayed = with_technical_metadata(results.where("outcome = 'replayed'"), "quarantine_replay", lake.run_id)
-        attempt.rows_written = bronze.append(replayed, f"replay/{lake.run_id}")["rows"]
+        # Published ids are already left out, so every replay may add a batch of its own.
+        attempt.rows_written = bronze.append(replayed, f"replay/{uuid.uuid4()}")["rows"]
     return results.selectExpr(
         "original_payload AS payload",
         "correction",

@@ -10,18 +10,17 @@ from cartilha.sources.tables import TableSpec
 QUARANTINE = TableSpec(
     "observability.quarantine_records", "One row per rejected record, as it was received.", QUARANTINE_RECORD
 )
+REJECTION_COLUMNS = ["rejection_reason", "payload", "_ingestion_timestamp"]
 
 
 def set_aside(lake: Lakehouse, judged: DataFrame, task_name: str, batch_id: str) -> int:
     """Quarantine the rows that have a `rejection_reason`, once per batch id, and return their number.
 
-    The rows bring their `payload` and `_ingestion_timestamp`.
+    The rows need the `REJECTION_COLUMNS`.
     """
-    rejected = judged.where("rejection_reason IS NOT NULL").select(
-        F.lit(lake.run_id).alias("run_id"),
-        F.lit(task_name).alias("task_name"),
-        "rejection_reason",
-        "payload",
-        F.col("_ingestion_timestamp").alias("ingestion_timestamp"),
+    rejected = (
+        judged.where("rejection_reason IS NOT NULL")
+        .select(F.lit(lake.run_id).alias("run_id"), F.lit(task_name).alias("task_name"), *REJECTION_COLUMNS)
+        .withColumnRenamed("_ingestion_timestamp", "ingestion_timestamp")
     )
     return lake.log(QUARANTINE).append(rejected, f"{task_name}/{batch_id}")["rows"]

@@ -11,13 +11,12 @@ from cartilha.gold.series import yearly_rates
 from cartilha.monitoring.audit import audited
 from cartilha.operators.winners import least_per_key
 from cartilha.serving.stores import Collection, LakehouseStore
-from cartilha.session import concurrently, materialize
 from cartilha.silver.approval import approved_records
 from cartilha.silver.enrichment import USABLE_TARGET
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 
-INDICATORS = Collection("indicador_municipio", BUSINESS_KEY)
+INDICATORS = Collection("indicador_municipio", BUSINESS_KEY, partition_by=["ano"])
 HISTORIES = Collection("municipality_history", ["id_municipio"])
 
 
@@ -58,15 +57,11 @@ def serving_document_upsert(
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
     store = LakehouseStore(lake)
+    if not store.has(INDICATORS):
+        earlier = municipality_indicator(approved_records(inputs, inputs.bronze().before(since)))
+        store.upsert(INDICATORS, indicator_documents(earlier), f"before {since.isoformat()}")
 
-    def start_collection() -> None:
-        if not store.has(INDICATORS):
-            earlier = municipality_indicator(approved_records(inputs, inputs.bronze().before(since)))
-            store.upsert(INDICATORS, indicator_documents(earlier), f"before {since.isoformat()}")
-
-    documents, _ = concurrently(
-        spark, lambda: materialize(indicator_documents(municipality_indicator(approved_records(inputs)))), start_collection
-    )
+    documents = indicator_documents(municipality_indicator(approved_records(inputs)))
     with audited(lake, "serving") as attempt:
         attempt.rows_read = attempt.rows_written = store.upsert(INDICATORS, documents, lake.run_id)
     action = (

@@ -12,63 +12,66 @@ from cartilha.functions.json_text import json_document
 from cartilha.operators.columns import aliased, computed_once
 from cartilha.operators.merge import merge
 from cartilha.schemas import TEXT, schema_of
-from cartilha.session import materialize_measured
+from cartilha.session import local_rows, materialize_measured
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import SnapshotTable, TableSpec
 
-_STORED_DOCUMENT = schema_of(key=TEXT, document=TEXT, first_publication=TEXT, last_publication=TEXT)
+_PUBLICATIONS = schema_of(first_publication=TEXT, last_publication=TEXT)
 
 
 @dataclass(frozen=True)
 class Collection:
+    """Documents of one kind. `partition_by` names key fields with few values, which a store may lay them out by."""
+
     name: str
     key: Sequence[str]
+    partition_by: Sequence[str] = ()
 
 
 class DocumentStore(Protocol):
+    """Where applications look documents up."""
+
     def upsert(self, collection: Collection, documents: DataFrame, publication: str) -> int:
         """Set every field, nulls too, of one document per row and key. Returns the number of upserts."""
 
 
 class LakehouseStore:
-    """A store that needs no server: one gold table of JSON documents per collection.
-
-    Documents are spread over hash buckets, so a small publication rewrites only a part of them.
-    """
+    """A store that needs no server: per collection, one gold table of keys and JSON documents."""
 
-    def __init__(self, lake: Lakehouse, buckets: int = 16):
+    def __init__(self, lake: Lakehouse):
         self.lake = lake
-        self.buckets = buckets
 
     def _table(self, collection: Collection) -> SnapshotTable:
         spec = TableSpec(
             f"gold.{collection.name}_documents",
             f"One JSON document per {', '.join(collection.key)}.",
-            partitions=lambda: {"bucket": F.expr(f"pmod(xxhash64(key), {self.buckets})")},
+            partitions=lambda: {name: F.col(name) for name in collection.partition_by},
         )
         return self.lake.snapshot(spec)
 
-    @staticmethod
-    def _keep_first_publication(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = changes.join(stored.selectExpr("key", "first_publication AS known_since"), "key", "left")
-        return known.withColumn("first_publication", F.coalesce("known_since", "first_publication")).drop("known_since")
-
     def upsert(self, collection: Collection, documents: DataFrame, publication: str) -> int:
-        columns = aliased(
-            key=json_document(*collection.key),
-            document=json_document(*documents.columns),
-            first_publication=F.lit(publication),
-            last_publication=F.lit(publication),
-        )
-        changes, upserts = materialize_measured(documents.select(*columns), F.count("*"))
-        merge(self._table(collection), changes, ["key"], resolve=self._keep_first_publication)
+        """Set the documents by key, noting the first and the last publication that set each."""
+        table, keys = self._table(collection), list(collection.key)
+        stamps = {name: F.lit(publication) for name in _PUBLICATIONS.names}
+        stored_form = [*keys, *aliased(document=json_document(*documents.columns), **stamps)]
+        if table.current() is None:
+            return table.replace(documents.select(*stored_form)).facts["rows"]
+
+        def keep_first_publication(matched: DataFrame, changes: DataFrame) -> DataFrame:
+            known = changes.join(matched.selectExpr(*keys, "first_publication AS since"), keys, "left")
+            return known.withColumn("first_publication", F.coalesce("since", "first_publication")).drop("since")
+
+        documents, upserts = materialize_measured(documents, F.count("*"))
+        merge(table, documents.select(*stored_form), keys, resolve=keep_first_publication)
         return upserts
 
     def has(self, collection: Collection) -> bool:
+        """Whether anything was ever published to the collection."""
         return self._table(collection).current() is not None
 
     def read(self, collection: Collection, schema: StructType) -> DataFrame:
         """The documents' fields, with the `first_publication` and `last_publication` that set them."""
-        table = self._table(collection)
-        parsed = computed_once(table.read(table.create(_STORED_DOCUMENT)), fields=F.from_json("document", schema))
-        return parsed.select("fields.*", "first_publication", "last_publication")
+        if not self.has(collection):
+            return local_rows(self.lake.spark, [], schema_of(schema, _PUBLICATIONS))
+        parsed = computed_once(self._table(collection).read(), fields=F.from_json("document", schema))
+        return parsed.select("fields.*", *_PUBLICATIONS.names)

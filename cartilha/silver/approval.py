@@ -46,36 +46,41 @@ def approved(silver: DataFrame, states: DataFrame) -> DataFrame:
     return valid.selectExpr(*silver.columns, f"'{LITERACY_RULE_VERSION}' AS alfabetizacao_rule_version")
 
 
+def with_verdicts(silver: DataFrame, states: DataFrame) -> DataFrame:
+    """Add `is_approved`, and to the records to quarantine their `reasons`, the first one, and their JSON."""
+    faults = {
+        "reasons": rules.all_broken(RECORD_RULES),
+        "rejection_reason": rules.first_broken(RECORD_RULES),
+        "payload": json_document(*MEASUREMENT.names),
+    }
+    verdicts = {name: F.when(F.expr(IS_REJECTED), value) for name, value in faults.items()}
+    return judged(silver, states).withColumns({"is_approved": F.expr(IS_APPROVED), **verdicts})
+
+
 def rejected(silver: DataFrame, states: DataFrame) -> DataFrame:
     """The records to quarantine, with all their `reasons`, the first one, and their content as JSON."""
-    faulty = judged(silver, states).where(IS_REJECTED).withColumn("reasons", rules.all_broken(RECORD_RULES))
-    return faulty.select(
-        "record_id",
-        "source",
-        F.get("reasons", 0).alias("rejection_reason"),
-        "reasons",
-        json_document(*MEASUREMENT.names).alias("payload"),
-        "_ingestion_timestamp",
-    )
+    faulty = with_verdicts(silver, states).where(IS_REJECTED)
+    return faulty.select("record_id", "source", "rejection_reason", "reasons", "payload", "_ingestion_timestamp")
 
 
 def state_totals(silver: DataFrame, states: DataFrame) -> DataFrame:
-    """Assessment records without a municipality, beside the mean of their state's municipal ones."""
+    """Assessment records without a municipality, beside the mean of their state's municipal ones.
+
+    Silver is read once: each total forms a group of its own, and the municipal records one per state.
+    """
     keys = ["ano", "sigla_uf", "rede"]
-    records = judged(silver, states)
-    municipal = (
-        records.where(f"{IS_APPROVED} AND source = '{BATCH_SOURCE}'")
-        .groupBy(*keys)
+    values = ["rede_label", "media_portugues", "taxa_alfabetizacao", "alfabetizado"]
+    groups = materialize(
+        judged(silver, states)
+        .where(f"source = '{BATCH_SOURCE}' AND NOT ({IS_REJECTED})")
+        .groupBy(*keys, F.when(F.isnull("id_municipio"), F.struct("record_id", *values)).alias("total"))
         .agg(*aliased(rated="count(taxa_alfabetizacao)", municipal_mean="avg(taxa_alfabetizacao)"))
     )
-    compared = records.where(IS_STATE_TOTAL).join(municipal, keys, "left")
-    return compared.selectExpr(
+    totals, municipal = groups.where("total IS NOT NULL").select(*keys, "total.*"), groups.where("total IS NULL")
+    return totals.join(municipal, keys, "left").selectExpr(
         "record_id",
         *keys,
-        "rede_label",
-        "media_portugues",
-        "taxa_alfabetizacao",
-        "alfabetizado",
+        *values,
         "coalesce(rated, 0) AS municipal_records",
         "municipal_mean",
         "round(taxa_alfabetizacao - municipal_mean, 10) AS difference",

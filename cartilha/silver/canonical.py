@@ -167,7 +167,7 @@ def silver_merge_upsert(
     )
     _, actions = concurrently(
         spark,
-        lambda: merge(table, increment, ["record_id"]),
+        lambda: merge(table, increment, ["record_id"], rows_move=True),
         lambda: materialize(merge_actions(table.read(before), increment)),
     )
     marked = table.read().join(broadcast_if_small(actions), "record_id", "left")

@@ -6,6 +6,7 @@ from cartilha.functions import rules
 from cartilha.operators.joins import lookup
 from cartilha.schemas import DIMENSION_KEYS
 from cartilha.silver.approval import approved_records
+from cartilha.silver.canonical import bronze_rows
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -25,16 +26,20 @@ def yearly_targets(inputs: Inputs, level: str) -> DataFrame:
     return usable.selectExpr("int(ano) AS ano", *territory, "meta").distinct()
 
 
-def with_registers_and_targets(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add names, region and population, and `meta_<level>` for each level. No row is lost or repeated."""
-    municipalities = inputs["municipio"].selectExpr(
-        "id_municipio", "nome AS nome_municipio", "populacao", "sigla_uf AS registered_uf"
-    )
-    rows = lookup(rows, municipalities, ["id_municipio"])
-    rows = lookup(rows, inputs["uf"].withColumnRenamed("nome", "nome_uf"), ["sigla_uf"])
-    for level in TARGET_LEVELS:
-        name = f"meta_{level}"
-        rows = lookup(rows, yearly_targets(inputs, level).withColumnRenamed("meta", name), DIMENSION_KEYS[name])
+def with_registers_and_targets(rows: DataFrame, inputs: Inputs, like: DataFrame) -> DataFrame:
+    """Add names, region and population, and `meta_<level>` for each level. No row is lost or repeated.
+
+    Hot municipalities are found in `like`, which has about the same keys and is cheap to scan.
+    """
+    dimensions = {
+        "municipio": inputs["municipio"].selectExpr(
+            "id_municipio", "nome AS nome_municipio", "populacao", "sigla_uf AS registered_uf"
+        ),
+        "uf": inputs["uf"].withColumnRenamed("nome", "nome_uf"),
+        **{f"meta_{it}": yearly_targets(inputs, it).withColumnRenamed("meta", f"meta_{it}") for it in TARGET_LEVELS},
+    }
+    for name, dimension in dimensions.items():
+        rows = lookup(rows, dimension, DIMENSION_KEYS[name], like=like)
     return rows
 
 
@@ -45,7 +50,8 @@ def silver_enriched(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     """
     inputs = open_inputs(spark, data_dir)
     own = ["record_id", "ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao"]
-    enriched = with_registers_and_targets(approved_records(inputs).select(*own), inputs).selectExpr(
+    records = approved_records(inputs).select(*own)
+    enriched = with_registers_and_targets(records, inputs, like=bronze_rows(inputs.bronze())).selectExpr(
         *own,
         "nome_municipio",
         "populacao",

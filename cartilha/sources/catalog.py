@@ -26,7 +26,14 @@ def _partition_clause(path: str, depth: int) -> str:
     return f"PARTITION ({values}) LOCATION {_quoted(path)}"
 
 
+def _unregister(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not a lakehouse table, and dropping it could delete its data; use another prefix")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
+    """Create the namespace unless it exists."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
 
@@ -51,8 +58,8 @@ def create_or_replace_table(
     """
     replacing = spark.catalog.tableExists(name)
     draft = f"{name}__next" if replacing else name
-    if replacing:
-        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+    if replacing and spark.catalog.tableExists(draft):
+        _unregister(spark, draft)
 
     columns = ", ".join(_column_definition(field) for field in schema)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})"
@@ -66,5 +73,5 @@ def create_or_replace_table(
         spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
 
     if replacing:
-        spark.sql(f"DROP TABLE {name}")
+        _unregister(spark, name)
         spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -37,15 +37,14 @@ class TableSpec:
 
     `partitions` builds the expression of each partition column. Values name folders, so they must be
     few, non-null, and numbers, dates or plain words. Partition columns that the rows do not have
-    themselves are hidden again on reading. With `rebalance`, rows are shuffled into well-sized files
-    per partition; without it, each task writes a file into each partition.
+    themselves are hidden again on reading. Rows are rebalanced into well-sized files, so a large
+    partition is written by many tasks.
     """
 
     name: str
     comment: str
     schema: StructType | None = None
     partitions: Callable[[], dict[str, Column]] = dict
-    rebalance: bool = True
 
 
 @dataclass(frozen=True)
@@ -64,6 +63,14 @@ class Version:
     facts: dict[str, Any] = field(default_factory=dict)
     base: int | None = None
 
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        """The folders to read for some partitions, or for all. One load is listed faster from its top."""
+        if partitions is not None:
+            return [name for name in self.folders if _partition_of(name) in partitions]
+        if self.partition_by and self.base is None:
+            return sorted({name.partition("/")[0] for name in self.folders})
+        return self.folders
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
@@ -122,7 +129,7 @@ class Table:
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.folder.path}")
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        folders = version.folders_of(partitions)
         if not folders:
             return local_rows(self.spark, [], version.schema).drop(*version.hidden)
         layout = {"basePath": self.folder.path} if version.partition_by else {"recursiveFileLookup": "true"}
@@ -143,7 +150,7 @@ class SnapshotTable(Table):
         before, load, observation = self.current(), _new_load(), Observation()
         partitions = self.spec.partitions()
         laid_out = rows.withColumns(partitions)
-        if partitions and self.spec.rebalance:
+        if partitions:
             laid_out = laid_out.hint("rebalance", *partitions)
         measured = laid_out.observe(observation, *_measures(facts))
         measured.write.partitionBy(*partitions).parquet(self.folder / load)

@@ -46,16 +46,15 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, lake: Lakehou
         judged = events.withColumn("rejection_reason", rules.first_broken(_HORIZON_RULES))
         timely, known = judged.where("rejection_reason IS NULL").select(*events.columns), remembered.read()
         new = least_per_key(timely, _IDENTITY.names, ["_ingestion_timestamp"]).join(known, _IDENTITY.names, "anti")
-        (clock,), _, _ = concurrently(
+        added, _ = concurrently(
             spark,
-            events.agg(F.max(F.unix_micros("_ingestion_timestamp"))).first,
-            lambda: kept.append(new, batch_id),
+            lambda: kept.append(new, batch_id, clock=F.max(F.unix_micros("_ingestion_timestamp"))),
             lambda: set_aside(lake, judged.withColumn("payload", json_document(*events.columns)), _TASK, batch_id),
         )
         # Remembering comes last: were the batch repeated, it must not find its own ids before it is stored.
-        if clock is not None:
-            seen = stacked(known, timely.select(*_IDENTITY.names))
-            remembered.replace(seen.where(f"unix_micros(event_time) >= {clock - _HORIZON_MICROS}").distinct())
+        if added["rows"]:
+            seen = stacked(known, kept.read_batch(batch_id).select(*_IDENTITY.names))
+            remembered.replace(seen.where(F.unix_micros("event_time") >= added["clock"] - _HORIZON_MICROS).distinct())
 
     drain(lake, TIMELY_EVENTS.name, open_inputs(spark, data_dir).stream(EVENTS), sift)
     quarantined = lake.log(QUARANTINE).read().where(F.col("task_name") == _TASK)

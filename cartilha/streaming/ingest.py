@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.tables import BRONZE_EVENTS, import_history, with_technical_metadata
 from cartilha.monitoring import audit
-from cartilha.operators.joins import unseen
-from cartilha.operators.winners import least_per_key
+from cartilha.operators.joins import first_unseen
 from cartilha.quarantine.store import set_aside
 from cartilha.schemas import BIGINT, EVENT, TECHNICAL_METADATA, TEXT, schema_of
-from cartilha.session import concurrently
+from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -40,10 +39,11 @@ def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> list[audit.Attempt]:
     """
     bronze, batches = lake.log(BRONZE_EVENTS), []
 
-    def ingest(messages: DataFrame, batch_id: str) -> None:
-        started_at, valid = audit.now(), _for_bronze(lake, accepted(messages))
-        firsts = least_per_key(valid, ["event_id"], ["_ingestion_timestamp", "message_id"])
-        new = unseen(firsts, bronze.read(), ["event_id"])
+    def ingest(batch: DataFrame, batch_id: str) -> None:
+        started_at = audit.now()
+        messages = materialize(batch, lake.spark)
+        valid = _for_bronze(lake, accepted(messages))
+        new = first_unseen(valid, bronze.read(), ["event_id"], ["_ingestion_timestamp", "message_id"])
         added, rejected, candidates = concurrently(
             lake.spark,
             lambda: bronze.append(new, batch_id, newest=F.max(F.unix_micros("event_time"))),
@@ -83,7 +83,8 @@ def stream_contract_split(spark: SparkSession, data_dir: str, lake: Lakehouse |
     lake = lake or Lakehouse.scratch(spark)
     bronze, routes = lake.log(VALID_EVENTS), lake.log(MESSAGE_ROUTES)
 
-    def route(messages: DataFrame, batch_id: str) -> None:
+    def route(batch: DataFrame, batch_id: str) -> None:
+        messages = materialize(batch, spark)
         concurrently(
             spark,
             lambda: bronze.append(_for_bronze(lake, accepted(messages)), batch_id),

@@ -58,7 +58,7 @@ def with_applicable_target(events: DataFrame, inputs: Inputs) -> DataFrame:
     target = f"coalesce({', '.join(f'meta_{level}' for level in TARGET_LEVELS)})"
     levels = " ".join(f"WHEN meta_{level} IS NOT NULL THEN '{level}'" for level in TARGET_LEVELS)
     verdict = aliased(meta=target, meta_level=f"CASE {levels} END", below_target=f"taxa_alfabetizacao < {target}")
-    return with_registers_and_targets(events, inputs).select("*", *verdict)
+    return with_registers_and_targets(events, inputs, like=events).select("*", *verdict)
 
 
 def series_histories(rates: DataFrame) -> DataFrame:

@@ -12,7 +12,14 @@ from cartilha.sources.tables import TableSpec
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def _run(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str) -> None:
+def drain(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    """Process what has arrived since the checkpoint `name`, then stop.
+
+    `handle` gets each batch with an id. After a failure the batch comes again with the same rows and id,
+    so writes keyed by the id happen once. A batch is computed anew each time it is read; a handler that
+    reads a costly one several times stores it first.
+    """
+
     def each_batch(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint never reuses an old batch id.
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -22,30 +29,21 @@ def _run(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchHandler, ou
     writer.start(checkpointLocation=f"{lake.path(CHECKPOINTS_FOLDER)}/{name}").awaitTermination()
 
 
-def drain(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-    """Process what has arrived since the checkpoint `name`, then stop.
-
-    `handle` gets each batch, stored so that it may be read several times, and an id. After a failure
-    the batch comes again with the same rows and id, so writes keyed by the id happen once.
-    """
-    _run(lake, name, stream, lambda batch, batch_id: handle(materialize(batch, lake.spark), batch_id), output_mode)
-
-
 def drain_into(
     lake: Lakehouse, spec: TableSpec, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Append the stream to a table exactly once, batch by batch through `prepare`; return the table."""
+    """Append the stream to a table exactly once, each batch stored and put through `prepare`; return the table."""
     table = lake.log(spec)
-    if prepare:
-        drain(lake, spec.name, stream, lambda batch, batch_id: table.append(prepare(batch), batch_id))
-    else:
-        _run(lake, spec.name, stream, table.append, "append")
+
+    def append(batch: DataFrame, batch_id: str) -> None:
+        table.append(prepare(materialize(batch, lake.spark)) if prepare else batch, batch_id)
+
+    drain(lake, spec.name, stream, append)
     return table.read()
 
 
 def keep_current(lake: Lakehouse, spec: TableSpec, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert the rows that each batch changes in a streaming aggregate into a table; return the table."""
     table = lake.snapshot(spec)
-    table.create(aggregate.schema)
-    drain(lake, spec.name, aggregate, lambda changed, _: merge(table, changed, keys), "update")
-    return table.read()
+    drain(lake, spec.name, aggregate, lambda changed, _: merge(table, materialize(changed, lake.spark), keys), "update")
+    return table.read(table.create(aggregate.schema))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import BUSINESS_KEY
 from cartilha.functions import rules
 from cartilha.functions.keys import municipality_code
-from cartilha.operators.columns import aliased
+from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import lookup, stored_keys
 from cartilha.operators.merge import merge
 from cartilha.operators.winners import greatest_per_key, least_per_key
@@ -21,10 +21,16 @@ from cartilha.streaming.events import EVENT_RULES, accepted, judged_stream
 from cartilha.streaming.runner import drain
 
 SERVED_EVENTS = TableSpec("silver.served_events", "The usable event rows behind the live indicators.")
-LIVE_INDICATORS = Collection("live_indicator", BUSINESS_KEY)
+LIVE_INDICATORS = Collection("live_indicator", BUSINESS_KEY, partition_by=["ano"])
 
 _LIVE_INDICATOR = schema_of(
-    ano=INT, id_municipio=TEXT, rede=INT, events=BIGINT, mean_rate=DOUBLE, latest_event_time=TIMESTAMP, latest_rate=DOUBLE
+    ano=INT,
+    id_municipio=TEXT,
+    rede=INT,
+    events=BIGINT,
+    mean_rate=DOUBLE,
+    latest_event_time=TIMESTAMP,
+    latest_rate=DOUBLE,
 )
 _USABLE_EVENT = {
     "event_id": "event_id IS NOT NULL",
@@ -33,15 +39,15 @@ _USABLE_EVENT = {
 _COPY_ORDER = ["_ingestion_timestamp", "event_time", "taxa_alfabetizacao"]
 
 
-def _last_arrivals(records: DataFrame) -> DataFrame:
+def _last_arrivals(*records: DataFrame) -> DataFrame:
     """One row per record: a message before a row built from bronze, then the message that came last."""
-    marked = records.withColumn("from_message", F.isnotnull("message_id"))
-    return greatest_per_key(marked, ["record_id"], ["from_message", "_ingestion_timestamp", "message_id"]).drop(
-        "from_message"
-    )
+    marked = stacked(*records).withColumn("from_message", F.isnotnull("message_id"))
+    order = ["from_message", "_ingestion_timestamp", "message_id"]
+    return greatest_per_key(marked, ["record_id"], order).drop("from_message")
 
 
 def first_copies(events: DataFrame) -> DataFrame:
+    """The copy of each event that reached a business key first."""
     return least_per_key(events, [*BUSINESS_KEY, "event_id"], _COPY_ORDER)
 
 
@@ -69,7 +75,7 @@ def serve_live_indicators(lake: Lakehouse, events: DataFrame, store: DocumentSto
         served.append(first_copies(batch), batch_id)
         relevant = served.read()
         if served.batch_count() > 1:
-            touched = materialize(batch.select(*BUSINESS_KEY).distinct())
+            touched = materialize(served.read_batch(batch_id).select(*BUSINESS_KEY).distinct())
             relevant = first_copies(lookup(relevant, touched, BUSINESS_KEY, "semi"))
         store.upsert(LIVE_INDICATORS, live_indicators(relevant), batch_id)
 
@@ -86,14 +92,14 @@ def stream_silver_merge(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     start, silver = ensure_silver(lake, inputs.bronze()), lake.snapshot(SILVER)
 
     def upsert(records: DataFrame, _: str) -> None:
-        changes = materialize(_last_arrivals(records))
-        merge(silver, changes, ["record_id"], resolve=lambda old, new: _last_arrivals(old.unionByName(new)))
+        changes = materialize(_last_arrivals(records), spark)
+        merge(silver, changes, ["record_id"], resolve=_last_arrivals, rows_move=True)
 
     drain(lake, SILVER.name, as_records(event_rows(accepted(judged_stream(inputs)), "message_id")), upsert)
     streamed = materialize(silver.read().where("message_id IS NOT NULL").select(*MEASUREMENT.names, "message_id"))
     rebuilt = silver.read(silver.version(start.base or start.number))
     known = stored_keys(streamed, rebuilt, ["record_id"]).withColumn("action", F.lit("updated"))
-    return streamed.join(known, "record_id", "left").selectExpr(*streamed.columns, "coalesce(action, 'inserted') AS action")
+    return streamed.join(known, "record_id", "left").select(*streamed.columns, "action").fillna({"action": "inserted"})
 
 
 def stream_serving_indicator(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
