@@ -110,7 +110,11 @@ def rate_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             mean_fraction=f"avg(rate / scale) FILTER (WHERE {in_range})",
         )
     )
-    suspect = "CASE rate_unit WHEN 'fraction' THEN above_one * 2 > rates WHEN 'percent' THEN above_one = 0 ELSE true END"
+    suspect = """CASE rate_unit
+        WHEN 'fraction' THEN above_one * 2 > rates
+        WHEN 'percent' THEN above_one = 0
+        ELSE true
+    END"""
     return per_file.where("rates > 0").withColumn("suspect", F.expr(suspect))
 
 

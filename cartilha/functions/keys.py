@@ -16,6 +16,11 @@ def municipality_code(column: str = "id_municipio") -> Column:
     return F.expr(f"lpad({column}, greatest({MUNICIPALITY_CODE_DIGITS}, length({column})), '0')")
 
 
+def normalised_keys() -> dict[str, Column]:
+    """The state and municipality columns in their canonical form, for `withColumns`."""
+    return {"sigla_uf": state_code(), "id_municipio": municipality_code()}
+
+
 def network_label(column: str = "rede") -> Column:
     """The name of a school network; null for an unknown code."""
     branches = " ".join(f"WHEN {code} THEN '{label}'" for code, label in NETWORK_LABELS.items())

@@ -6,6 +6,7 @@ also takes a `lake`; without one it works in a new lakehouse in the shared scrat
 
 from cartilha.bronze.drift import csv_schema_drift
 from cartilha.bronze.loads import bronze_batch_assessments, bronze_batch_dimensions
+from cartilha.bronze.register_changes import municipality_register_changes
 from cartilha.bronze.registry import incremental_file_ingest, source_file_registry
 from cartilha.bronze.reissues import bronze_partition_overwrite
 from cartilha.bronze.validation import batch_contract_split, rate_unit_audit, source_count_reconciliation
@@ -22,6 +23,7 @@ from cartilha.models.experiments import experiment_run_log
 from cartilha.models.features import model_features
 from cartilha.models.movement import learned_anomaly_scores
 from cartilha.models.regression import model_batch_scoring, rate_regression
+from cartilha.monitoring.costs import run_cost_estimate
 from cartilha.monitoring.producers import (
     daily_volume_anomaly,
     event_duplicate_report,
@@ -40,7 +42,9 @@ from cartilha.profiling.reach import approx_rolling_coverage
 from cartilha.profiling.sample import versioned_test_sample
 from cartilha.quality.coverage import coverage_regression, yearly_coverage_integrity
 from cartilha.quality.gates import blocking_gate, quality_gate
+from cartilha.quality.networks import network_total_consistency
 from cartilha.quality.raw_keys import critical_field_completeness, referential_orphans, state_code_audit
+from cartilha.quality.target_plans import target_plan_audit
 from cartilha.quarantine.replay import quarantine_replay
 from cartilha.quarantine.reports import quarantine_backlog, quarantine_reason_summary, replay_lineage
 from cartilha.serving.documents import serving_document_upsert, serving_municipality_history
@@ -49,6 +53,7 @@ from cartilha.silver.business_keys import batch_stream_agreement, silver_busines
 from cartilha.silver.canonical import silver_measurements, silver_merge_upsert
 from cartilha.silver.enrichment import silver_enriched
 from cartilha.silver.lineage import layer_count_reconciliation, source_file_lineage
+from cartilha.silver.revisions import assessment_revisions
 from cartilha.streaming.drift import event_schema_drift
 from cartilha.streaming.health import (
     approx_delay_percentiles,
@@ -66,6 +71,7 @@ __all__ = [
     "approx_rolling_coverage",
     "approx_source_profile",
     "assessment_grain_check",
+    "assessment_revisions",
     "audit_log_upsert",
     "batch_contract_split",
     "batch_stream_agreement",
@@ -105,6 +111,8 @@ __all__ = [
     "model_features",
     "monitor_table_volumes",
     "municipality_ranking",
+    "municipality_register_changes",
+    "network_total_consistency",
     "producer_delay_slo",
     "quality_gate",
     "quarantine_backlog",
@@ -115,6 +123,7 @@ __all__ = [
     "referential_orphans",
     "replay_lineage",
     "run_alerts",
+    "run_cost_estimate",
     "run_resume_plan",
     "run_totals",
     "serving_document_upsert",
@@ -146,6 +155,7 @@ __all__ = [
     "stream_producer_silences",
     "stream_serving_indicator",
     "stream_silver_merge",
+    "target_plan_audit",
     "target_trend_outlook",
     "task_duration_stats",
     "versioned_test_sample",

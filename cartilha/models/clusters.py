@@ -1,18 +1,19 @@
 """Vulnerability profiles: k-means over literacy, income, rurality and school resources."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.gold.series import yearly_rates
-from cartilha.models.experiments import Experiment, artifact_path, log_experiments, number
+from cartilha.models.experiments import Experiment, artifact_path, log_experiments
+from cartilha.models.expressions import adding, number
 from cartilha.models.features import FeatureTable, store_features, with_context_features
 from cartilha.operators.columns import aliased
 from cartilha.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
@@ -34,10 +35,18 @@ CENTRE_TOLERANCE = 0.02
 POINTS_PER_TASK = 250_000
 
 _COORDINATES = [f"z_{name}" for name in VARIABLES]
+_SUM_OF_SQUARES = f"count(1) * ({' + '.join(f'var_pop({name})' for name in _COORDINATES)})"
 _PARAMETERS = {"model": "k-means", "restarts": RESTARTS, "scaling": "z-score, missing values at the mean"}
 _LIMITATIONS = "The data need not fall into groups; profiles are a summary, not a classification."
+_PROFILE = schema_of(cluster=INT, municipalities=BIGINT, **dict.fromkeys(VARIABLES, DOUBLE))
 _CANDIDATE = schema_of(
-    k=INT, municipalities=BIGINT, total_ss=DOUBLE, within_ss=DOUBLE, smallest_cluster=BIGINT, score=DOUBLE, chosen=BOOLEAN
+    k=INT,
+    municipalities=BIGINT,
+    total_ss=DOUBLE,
+    within_ss=DOUBLE,
+    smallest_cluster=BIGINT,
+    score=DOUBLE,
+    chosen=BOOLEAN,
 )
 
 
@@ -61,10 +70,6 @@ class Grouping:
     within_ss: float
 
 
-def _adding(*expressions: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
-
-
 def latest_attributes(lake: Lakehouse, inputs: Inputs) -> FeatureTable:
     """Each municipality's latest rate over all networks, with the attributes known in that year."""
     rates = yearly_rates(approved_totals(inputs))
@@ -85,7 +90,7 @@ def standardised(municipalities: DataFrame) -> Iterator[Points]:
         for name, (mean, spread) in zip(VARIABLES, scales)
     ]
     scaling = [
-        _adding(*(f"round({value}, 12) AS {name}" for name, value in zip(_COORDINATES, coordinates))),
+        adding(**{name: f"round({value}, 12)" for name, value in zip(_COORDINATES, coordinates)}),
         VectorAssembler(inputCols=_COORDINATES, outputCol="features"),
     ]
     laid_out = municipalities.repartition(count // POINTS_PER_TASK + 1, "id_municipio")
@@ -97,12 +102,9 @@ def standardised(municipalities: DataFrame) -> Iterator[Points]:
         rows.unpersist()
 
 
-_SUM_OF_SQUARES = f"count(1) * ({' + '.join(f'var_pop({name})' for name in _COORDINATES)})"
-
-
 def _fit(points: Points, k: int, seed: int, seeding_steps: int) -> Transformer:
     if k == 1:
-        return _adding("0 AS `group`")
+        return adding(group="0")
     kmeans = KMeans(
         k=k, seed=seed, initSteps=seeding_steps, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="group"
     )
@@ -115,23 +117,38 @@ def _grouping(points: Points, k: int, seed: int, seeding_steps: int = 2) -> Grou
     return Grouping(model, [size for _, size, _ in groups], sum(squares for *_, squares in groups))
 
 
-def best_groupings(points: Points, counts: Iterable[int]) -> dict[int, Grouping]:
+def _with_every_group_filled(points: Points, k: int) -> Grouping:
+    """Few distinct points, or extreme ones, can starve a short seeding of candidates; this seeds for longer."""
+    for seed in range(RESTARTS, 10 * RESTARTS):
+        run = _grouping(points, k, seed, seeding_steps=2 * k)
+        if len(run.sizes) == k:
+            return run
+    raise RuntimeError(f"k-means found no division into {k} non-empty groups")
+
+
+def best_groupings(points: Points, counts: Sequence[int]) -> dict[int, Grouping]:
     """For each k, the tightest of several seeded k-means runs that leaves no group empty."""
     starts = [(k, seed) for k in counts for seed in range(RESTARTS if k > 1 else 1)]
     runs = concurrently(points.rows.sparkSession, *(partial(_grouping, points, k, seed) for k, seed in starts))
-    best = {}
-    for k in dict(starts):
-        complete = [run for (size, _), run in zip(starts, runs) if size == k and len(run.sizes) == min(k, points.count)]
-        for seed in range(RESTARTS, 10 * RESTARTS):
-            if complete:
-                break
-            # Few distinct points, or extreme ones, can starve a short seeding of candidates.
-            run = _grouping(points, k, seed, seeding_steps=2 * k)
-            complete = [run] if len(run.sizes) == k else []
-        if not complete:
-            raise RuntimeError(f"k-means found no division into {k} non-empty groups")
-        best[k] = min(complete, key=lambda run: round(run.within_ss, 6))
-    return best
+    complete = {k: [] for k in counts}
+    for (k, _), run in zip(starts, runs):
+        if len(run.sizes) == min(k, points.count):
+            complete[k].append(run)
+    return {
+        k: min(found or [_with_every_group_filled(points, k)], key=lambda run: round(run.within_ss, 6))
+        for k, found in complete.items()
+    }
+
+
+def _numbering(groups: Sequence[Row]) -> Transformer:
+    """A stage that numbers the groups in the given order, and measures each point's distance to their mean."""
+
+    def per_group(values: Iterable[object]) -> str:
+        branches = " ".join(f"WHEN {it.group} THEN {value}" for it, value in zip(groups, values))
+        return f"CASE `group` {branches} END" if groups else "NULL"
+
+    squares = [f"pow({name} - {per_group(number(it[name]) for it in groups)}, 2)" for name in _COORDINATES]
+    return adding(cluster=f"int({per_group(range(len(groups)))})", distance=f"sqrt({' + '.join(squares)})")
 
 
 def vulnerability_clusters(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -149,15 +166,10 @@ def vulnerability_clusters(spark: SparkSession, data_dir: str, lake: Lakehouse |
         groups = grouping.model.transform(points.rows).groupBy("group").agg(*means).collect()
     groups.sort(key=lambda it: (round(it.rate, 12), it.group))
 
-    def per_group(values: Iterable[object]) -> str:
-        branches = " ".join(f"WHEN {it.group} THEN {value}" for it, value in zip(groups, values))
-        return f"CASE `group` {branches} END" if groups else "NULL"
-
-    squares = " + ".join(f"pow({name} - {per_group(number(it[name]) for it in groups)}, 2)" for name in _COORDINATES)
-    numbering = _adding(f"int({per_group(range(k))}) AS cluster", f"sqrt({squares}) AS distance")
-    model, path = PipelineModel([*points.scaling, grouping.model, numbering]), artifact_path(lake, "cluster_model")
-    profiles = [{**it.asDict(), "cluster": cluster} for cluster, it in enumerate(groups)]
-    profile = schema_of(cluster=INT, municipalities=BIGINT, **dict.fromkeys(VARIABLES, DOUBLE))
+    model = PipelineModel([*points.scaling, grouping.model, _numbering(groups)])
+    path = artifact_path(lake, "cluster_model")
+    profiles = local_rows(spark, ({**it.asDict(), "cluster": cluster} for cluster, it in enumerate(groups)), _PROFILE)
+    concurrently(spark, lambda: model.save(path), lambda: lake.publish(CLUSTER_PROFILES, profiles))
     run = Experiment(
         "vulnerability_clusters",
         features.data_version,
@@ -167,7 +179,6 @@ def vulnerability_clusters(spark: SparkSession, data_dir: str, lake: Lakehouse |
         artifacts={"model": path, "profiles": CLUSTER_PROFILES.name},
         limitations=_LIMITATIONS,
     )
-    concurrently(spark, lambda: model.save(path), lambda: lake.publish(CLUSTER_PROFILES, local_rows(spark, profiles, profile)))
     log_experiments(lake, run.run_name, [run])
     return model.transform(features.rows).select("id_municipio", "ano", "rate", "cluster", "distance")
 
@@ -195,7 +206,8 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, lake: Lakehouse
         }
         for k, grouping in groupings.items()
     }
-    chosen = max((k for k in metrics if metrics[k]["score"] is not None), key=lambda k: metrics[k]["score"], default=None)
+    scores = {k: measured["score"] for k, measured in metrics.items() if measured["score"] is not None}
+    chosen = max(scores, key=scores.get, default=None)
     experiments = [
         Experiment(
             f"cluster_count_selection:{k}",

@@ -5,7 +5,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.models.experiments import Experiment, log_experiments, mae, number, rmse, save_table
+from cartilha.models.experiments import Experiment, log_experiments, save_table
+from cartilha.models.expressions import mae, number, rmse
 from cartilha.models.features import FEATURES, FOLDS, TEST_FOLD, rate_features
 from cartilha.models.least_squares import Moments
 from cartilha.operators.columns import aliased

@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from cartilha.functions.fingerprint import fingerprint
 from cartilha.gold.marts import municipality_indicator
+from cartilha.models.expressions import mae, number, rmse
 from cartilha.monitoring.audit import now
 from cartilha.schemas import DOUBLE, TEXT, TIMESTAMP, schema_of
 from cartilha.session import local_rows, materialize
@@ -43,6 +44,8 @@ GENERAL_LIMITATIONS = (
 
 @dataclass(frozen=True)
 class Experiment:
+    """All that is needed to repeat an experiment and to judge its result."""
+
     run_name: str
     data_version: str
     features: Sequence[str]
@@ -81,19 +84,6 @@ def save_table(lake: Lakehouse, name: str, rows: DataFrame) -> tuple[str, DataFr
     return path, lake.spark.read.schema(rows.schema).parquet(path)
 
 
-def number(value: float | None) -> str:
-    """A fitted value as an SQL literal."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
-
-
-def rmse(prediction: str, label: str = "label") -> Column:
-    return F.expr(f"sqrt(avg(pow(({prediction}) - {label}, 2)))")
-
-
-def mae(prediction: str, label: str = "label") -> Column:
-    return F.expr(f"avg(abs(({prediction}) - {label}))")
-
-
 def log_baseline(lake: Lakehouse, mart: DataFrame) -> DataFrame:
     """Log how well the mean rate predicts the stored mart; any model has to beat this."""
     rate = "taxa_alfabetizacao_media"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import FIRST_YEAR, NETWORK_LABELS
-from cartilha.models.experiments import number
+from cartilha.models.expressions import number
 from cartilha.models.features import NUMERIC_FEATURES
 
 # Years are counted from the first valid one, which keeps their variance clear of rounding error.
@@ -49,6 +49,7 @@ class Moments:
 
     @classmethod
     def of(cls, features: DataFrame) -> "Moments":
+        """The moments of all feature rows, from one scan."""
         missing = [F.isnull(name) for name in NUMERIC_FEATURES]
         sums = ", ".join(f"sum({_TERMS[row]} * {_TERMS[column]})" for row, column in zip(*_PAIRS))
         groups = features.groupBy("fold", "rede", *missing).agg(F.expr(f"array({sums})")).collect()
@@ -60,14 +61,17 @@ class Moments:
         return cls(cells)
 
     def in_folds(self, wanted: Callable[[int], bool]) -> "Moments":
+        """The moments of the rows in some of the folds."""
         return Moments([cell for cell in self.cells if wanted(cell.fold)])
 
     @property
     def rows(self) -> int:
+        """How many feature rows there are."""
         return round(sum(cell.products[0, 0] for cell in self.cells))
 
     @property
     def mean_label(self) -> float:
+        """Their mean label. There must be rows."""
         return sum(cell.products[0, -1] for cell in self.cells) / self.rows
 
     def _feature_means(self) -> np.ndarray:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartilha.domain import SERIES_KEY
 from cartilha.gold.series import with_previous_year, yearly_rates
 from cartilha.models.anomalies import MIN_SPREAD, with_history
-from cartilha.models.experiments import Experiment, artifact_path, log_experiments, mae
+from cartilha.models.experiments import Experiment, artifact_path, log_experiments
+from cartilha.models.expressions import mae
 from cartilha.models.features import CONTEXT_FEATURES, store_features, with_context_features
 from cartilha.models.regression import train
 from cartilha.operators.columns import aliased
@@ -33,9 +34,8 @@ _SPREAD_PER_ERROR = math.sqrt(math.pi / 2)
 def movements(inputs: Inputs) -> DataFrame:
     """Every yearly rate that has an earlier one, with what was known about its municipality."""
     series = with_history(with_previous_year(yearly_rates(approved_records(inputs)))).where("previous_ano IS NOT NULL")
-    own = series.selectExpr(
-        *SERIES_KEY, "ano", "rate", "previous_rate", "history_mean", "history_years", "ano - previous_ano AS years_elapsed"
-    )
+    past = ["previous_rate", "history_mean", "history_years", "ano - previous_ano AS years_elapsed"]
+    own = series.selectExpr(*SERIES_KEY, "ano", "rate", *past)
     located = own.join(inputs["municipio"].select("id_municipio", "sigla_uf"), "id_municipio", "left")
     return with_context_features(located.fillna({"sigla_uf": "unregistered"}), inputs)
 

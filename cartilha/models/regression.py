@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import NETWORK_LABELS, PERIOD_END, SERIES_KEY, TOTAL_NETWORK
-from cartilha.models.experiments import Experiment, artifact_path, log_experiments, mae, number, rmse
+from cartilha.models.experiments import Experiment, artifact_path, log_experiments
+from cartilha.models.expressions import adding, mae, number, rmse
 from cartilha.models.features import FEATURES, NUMERIC_FEATURES, rate_features
 from cartilha.operators.columns import aliased
 from cartilha.session import concurrently
@@ -27,14 +28,12 @@ _LIMITATIONS = "Leans on the previous rate, so it follows a sudden change a year
 
 
 class Trained(NamedTuple):
+    """A fitted model, and the mean training label that it has to beat."""
+
     model: PipelineModel
     mean_label: float | None
 
 
-def _adding(*expressions: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
-
-
 def train(rows: DataFrame, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> Trained:
     """Fit `label` on the numeric features and the network. The model adds a `prediction` within 0..1.
 
@@ -43,14 +42,14 @@ def train(rows: DataFrame, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) ->
     """
     mean_label, *means = rows.agg(*(F.avg(name) for name in ("label", *numeric))).first()
     if mean_label is None:
-        return Trained(PipelineModel([_adding("double(NULL) AS prediction")]), None)
+        return Trained(PipelineModel([adding(prediction=number(None))]), None)
     inputs = {f"{name}_filled": f"coalesce({name}, {number(mean or 0)})" for name, mean in zip(numeric, means)}
     inputs |= {f"network_{code}": f"double(rede = {code})" for code in NETWORK_LABELS if code != TOTAL_NETWORK}
     stages = [
-        _adding(*(f"{expression} AS {name}" for name, expression in inputs.items())),
+        adding(**inputs),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE, predictionCol="estimate"),
-        _adding("least(greatest(estimate, 0), 1) AS prediction"),
+        adding(prediction="least(greatest(estimate, 0), 1)"),
     ]
     return Trained(Pipeline(stages=stages).fit(rows), mean_label)
 
@@ -75,7 +74,15 @@ def rate_regression(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     errors, _ = concurrently(
         spark, lambda: _errors(predictions.where("split = 'test'"), "prediction", "baseline"), lambda: model.save(path)
     )
-    run = Experiment("rate_regression", features.data_version, FEATURES, _PARAMETERS, errors, {"model": path}, _LIMITATIONS)
+    run = Experiment(
+        "rate_regression",
+        features.data_version,
+        FEATURES,
+        parameters=_PARAMETERS,
+        metrics=errors,
+        artifacts={"model": path},
+        limitations=_LIMITATIONS,
+    )
     log_experiments(lake, run.run_name, [run])
     return predictions
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import DELAY_LIMIT_SECONDS, MAX_REJECTION_RATE, MIN_VOLUME_RATIO, RECENT_PERIODS
-from cartilha.functions.times import HOUR, period_number, seconds_between, utc_month
+from cartilha.functions.times import seconds_between, utc_month
 from cartilha.monitoring.audit import FAILED, FINDING_PREFIX, SUCCESS
 from cartilha.operators.columns import aliased
 from cartilha.operators.ordered import (
     distribution,
     duration_slice,
     exact_percentile,
+    with_even_slices,
     with_preceding_max,
     with_trailing_sum,
 )
@@ -121,9 +122,8 @@ def ungated_publications(log: DataFrame) -> DataFrame:
     timeline = task_attempts(log.where(f"task_name = 'quality' OR task_name = 'gold' AND {_SUCCEEDED}"))
     timeline = timeline.withColumn("publishes", F.expr("task_name = 'gold'"))
     gate = F.expr("if(publishes, NULL, struct(started_at, status, finished_at))")
-    looked_back = with_preceding_max(
-        timeline, ["run_id"], ["started_at", "publishes"], period_number("started_at", HOUR), gate
-    )
+    order = ["started_at", "publishes"]
+    looked_back = with_preceding_max(with_even_slices(timeline, ["run_id", *order]), ["run_id"], order, "slice", gate)
     violation = f"""CASE
         WHEN preceding IS NULL THEN 'no_gate'
         WHEN preceding.status != '{SUCCESS}' THEN 'gate_not_passed'

@@ -17,12 +17,12 @@ STAGES = (
     ("serving", "ml"),
     ("monitoring",),
 )
-_STAGE_OF = {task: number for number, stage in enumerate(STAGES) for task in stage}
+STAGE_OF = {task: number for number, stage in enumerate(STAGES) for task in stage}
 
 
 def outstanding_tasks(log: DataFrame) -> DataFrame:
     """Per run, every task that has not succeeded or that comes after one that has not."""
-    attempts = log.where(F.col("task_name").isin(*_STAGE_OF)).select("run_id", "task_name", "started_at", "status")
+    attempts = log.where(F.col("task_name").isin(*STAGE_OF)).select("run_id", "task_name", "started_at", "status")
     runs = (
         greatest_per_key(attempts, ["run_id", "task_name"], ["started_at"])
         .groupBy("run_id")
@@ -30,11 +30,15 @@ def outstanding_tasks(log: DataFrame) -> DataFrame:
     )
     tasks = ", ".join(
         f"struct('{task}' AS task_name, {stage} AS stage, statuses['{task}'] AS last_status)"
-        for task, stage in _STAGE_OF.items()
+        for task, stage in STAGE_OF.items()
     )
     restart = f"array_min(filter(tasks, it -> NOT it.last_status <=> '{SUCCESS}').stage) AS restart_stage"
     planned = runs.selectExpr("run_id", f"array({tasks}) AS tasks").selectExpr("run_id", restart, "inline(tasks)")
-    reason = f"CASE WHEN last_status IS NULL THEN 'not_started' WHEN last_status = '{SUCCESS}' THEN 'upstream' ELSE 'unfinished' END"
+    reason = f"""CASE
+        WHEN last_status IS NULL THEN 'not_started'
+        WHEN last_status = '{SUCCESS}' THEN 'upstream'
+        ELSE 'unfinished'
+    END"""
     return planned.where(f"stage > restart_stage OR NOT last_status <=> '{SUCCESS}'").selectExpr(
         "run_id", "task_name", "last_status", f"{reason} AS reason", "stage = restart_stage AS ready"
     )

@@ -19,7 +19,8 @@ from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
 from cartilha.models.experiments import log_baseline
 from cartilha.monitoring.audit import Attempt, audited, has_succeeded
 from cartilha.monitoring.volumes import MONITORED_TABLES, record_table_volumes
-from cartilha.plans.resume import STAGES
+from cartilha.operators.columns import stacked
+from cartilha.plans.resume import STAGE_OF, STAGES
 from cartilha.plans.setup import set_up
 from cartilha.quality.errors import QualityGateError
 from cartilha.quality.gates import COMPLETENESS_CHECKS, VALUE_CHECKS, enforce, load_report, violation_report
@@ -45,6 +46,7 @@ class Workflow:
 
     @property
     def inputs(self) -> Inputs:
+        """The input tables, opened anew because setup may have just created them."""
         return open_inputs(self.lake.spark, self.data_dir)
 
     def run(self) -> None:
@@ -53,10 +55,17 @@ class Workflow:
             concurrently(self.lake.spark, *(partial(self.run_task, task) for task in stage))
 
     def run_task(self, task: str) -> None:
-        """Run and log one task unless this run has done it; an external scheduler may call this directly."""
-        if not has_succeeded(self.lake, task):
-            with audited(self.lake, task) as attempt:
-                getattr(self, task)(attempt)
+        """Run and log one task unless this run has done it; an external scheduler may call this directly.
+
+        A task is refused until the run has done all before it, so nothing can bypass the gate.
+        """
+        if has_succeeded(self.lake, task):
+            return
+        earlier = [name for stage in STAGES[: STAGE_OF[task]] for name in stage]
+        if missing := [name for name in earlier if not has_succeeded(self.lake, name)]:
+            raise RuntimeError(f"run {self.lake.run_id} must do {', '.join(missing)} before {task}")
+        with audited(self.lake, task) as attempt:
+            getattr(self, task)(attempt)
 
     def setup(self, attempt: Attempt) -> None:
         """Prepare the lakehouse. One that feeds itself also loads its registers, which both ingestions need."""
@@ -64,13 +73,17 @@ class Workflow:
         import_history(self.lake, self.inputs, BRONZE_ASSESSMENTS, BRONZE_EVENTS)
         if self.inputs.belong_to(self.lake):
             load_dimensions(self.lake, self.inputs["raw_files"])
+            if self.inputs["uf"].isEmpty():
+                raise ValueError("deliver the state register first; without it every record would be quarantined")
 
     def bronze_batch(self, attempt: Attempt) -> None:
+        """Validate the new assessment files into bronze."""
         lines = ingest_validated_lines(self.lake, self.inputs["raw_files"], self.inputs["uf"])
         attempt.rows_read, attempt.rows_rejected = lines.selectExpr("count(1)", "count(rejection_reason)").first()
         attempt.rows_written = attempt.rows_read - attempt.rows_rejected
 
     def bronze_streaming(self, attempt: Attempt) -> None:
+        """Validate and deduplicate the newly landed events into bronze."""
         batches = ingest_new_events(self.lake, self.inputs)
         attempt.rows_read = sum(batch.rows_read for batch in batches)
         attempt.rows_written = sum(batch.rows_written for batch in batches)
@@ -78,11 +91,10 @@ class Workflow:
         attempt.max_event_time = max((it.max_event_time for it in batches if it.rows_written), default=None)
 
     def silver(self, attempt: Attempt) -> None:
-        bronze, table = stored_bronze(self.lake), self.lake.snapshot(SILVER)
-        version, *counts = concurrently(
-            self.lake.spark, lambda: table.replace(measurements(bronze)), bronze.assessments.count, bronze.events.count
-        )
-        attempt.rows_read, attempt.rows_written = sum(counts), version.facts["rows"]
+        """Rebuild the canonical table from both bronze tables."""
+        bronze = stored_bronze(self.lake)
+        attempt.rows_read = stacked(*bronze).count()
+        attempt.rows_written = self.lake.snapshot(SILVER).replace(measurements(bronze)).facts["rows"]
 
     def quality(self, attempt: Attempt) -> None:
         """Route every silver record, then judge the approved ones as a whole."""
@@ -106,6 +118,7 @@ class Workflow:
         table.publish(staged)
 
     def gold(self, attempt: Attempt) -> None:
+        """Release all marts together, from the records that the gate approved."""
         table = self.lake.snapshot(APPROVED)
         records = table.read()
         marts = [*main_marts(records), (TEMPORAL_EVOLUTION, temporal_evolution(yearly_rates(records)))]
@@ -115,16 +128,19 @@ class Workflow:
         attempt.rows_written = release(self.lake, self.lake.run_id, marts).rows
 
     def serving(self, attempt: Attempt) -> None:
+        """Upsert the municipality mart into the document store."""
         mart = self.lake.snapshot(MUNICIPALITY_INDICATOR)
         attempt.rows_read = mart.current().facts["rows"]
         attempt.rows_written = self.store.upsert(INDICATORS, indicator_documents(mart.read()), self.lake.run_id)
 
     def ml(self, attempt: Attempt) -> None:
+        """Log the baseline experiment over the municipality mart."""
         mart = self.lake.snapshot(MUNICIPALITY_INDICATOR)
         log_baseline(self.lake, mart.read())
         attempt.rows_read, attempt.rows_written = mart.current().facts["rows"], 1
 
     def monitoring(self, attempt: Attempt) -> None:
+        """Log the size of the main tables."""
         record_table_volumes(self.lake)
         attempt.rows_read = attempt.rows_written = len(MONITORED_TABLES)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import municipality_code, state_code
+from cartilha.functions.keys import normalised_keys
 from cartilha.operators.columns import aliased
 from cartilha.schemas import ASSESSMENTS
 from cartilha.sources.inputs import open_inputs
@@ -44,6 +44,5 @@ def key_report(rows: DataFrame, candidates: Mapping[str, Sequence[str]], measure
 
 def assessment_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test four candidate keys of the assessments, to establish their grain and what deduplication drops."""
-    rows = open_inputs(spark, data_dir)[ASSESSMENTS]
-    normalised = rows.withColumns({"sigla_uf": state_code(), "id_municipio": municipality_code()})
-    return key_report(normalised, ASSESSMENT_KEYS, ["media_portugues", "taxa_alfabetizacao"])
+    rows = open_inputs(spark, data_dir)[ASSESSMENTS].withColumns(normalised_keys())
+    return key_report(rows, ASSESSMENT_KEYS, ["media_portugues", "taxa_alfabetizacao"])

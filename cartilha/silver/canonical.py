@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, PERIOD_START, SCHEMA_VERSION
-from cartilha.functions.keys import finite, municipality_code, network_label, state_code
+from cartilha.functions.keys import finite, network_label, normalised_keys
 from cartilha.functions.times import utc_month
 from cartilha.operators.columns import aliased, conformed, stacked
 from cartilha.operators.joins import broadcast_if_small
@@ -73,8 +73,7 @@ def _record_key() -> Column:
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    normalised = rows.withColumns({"sigla_uf": state_code(), "id_municipio": municipality_code()})
-    return normalised.withColumn("record_key", _record_key())
+    return rows.withColumns(normalised_keys()).withColumn("record_key", _record_key())
 
 
 def event_rows(events: DataFrame, *extra: str) -> DataFrame:

@@ -7,7 +7,7 @@ from cartilha.domain import RATE_SCALES
 from cartilha.functions import csv_text
 from cartilha.functions.json_text import named_members
 from cartilha.operators.columns import aliased
-from cartilha.schemas import CSV_DATASETS
+from cartilha.schemas import CSV_DATASETS, INPUT_TABLES, ORIGIN
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,16 +30,20 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_bulk_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """A dataset's rows, with their origin, from CSV files too large to treat as single deliveries.
+    """A dataset's rows, with their `payload` and origin, from CSV files too large to be single deliveries.
 
     Spark splits plain files among tasks, so lines have no numbers. A wrong header fails the read.
     """
-    schema = CSV_DATASETS[dataset]
-    as_text = ", ".join(f"{name} string" for name in schema.names)
+    types = {it.name: it.dataType.simpleString() for it in INPUT_TABLES[dataset] if it.name not in ORIGIN.names}
+    as_text = ", ".join(f"{name} string" for name in types)
     lines = spark.read.csv(path, schema=as_text, header=True, enforceSchema=False, escape='"')
-    values = {field.name: csv_text.typed_value(field.name, field.dataType.simpleString()) for field in schema}
-    origin = aliased(_source_file="_metadata.file_path", _ingestion_timestamp="_metadata.file_modification_time")
-    return lines.select(*aliased(**values), *origin)
+    columns = aliased(
+        **{name: csv_text.typed_value(name, data_type) for name, data_type in types.items()},
+        payload=F.to_csv(F.struct(*types)),
+        _source_file="_metadata.file_path",
+        _ingestion_timestamp="_metadata.file_modification_time",
+    )
+    return lines.select(*columns)
 
 
 def landed_messages(files: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ class Inputs:
         return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def has(self, name: str) -> bool:
+        """Whether the table exists."""
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
     def belong_to(self, lake: Lakehouse) -> bool:
@@ -54,6 +55,7 @@ class Inputs:
         return Folder(self.spark, self.folder).path == lake.root.path
 
     def or_empty(self, name: str) -> DataFrame:
+        """The table, or no rows if it does not exist."""
         return self[name] if self.has(name) else local_rows(self.spark, [], INPUT_TABLES[name])
 
     def bronze(self) -> Bronze:
