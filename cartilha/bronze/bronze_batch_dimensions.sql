@@ -2,7 +2,8 @@
 WITH tables (dataset, width) AS (
     VALUES ('uf', 3), ('municipio', 6), ('meta_brasil', 2), ('meta_uf', 3), ('meta_municipio', 4)
 ), files AS (
-    SELECT dataset, width, count(*) FILTER (header_line = agreed) AS loaded, count(*) FILTER (header_line != agreed) AS refused
+    SELECT dataset, width, count(*) FILTER (header_line = agreed) AS loaded,
+        count(*) FILTER (header_line != agreed) AS refused
     FROM tables LEFT JOIN (FROM split_files WHERE is_latest) USING (dataset) GROUP BY ALL
 ), cells AS (
     SELECT dataset, CASE dataset

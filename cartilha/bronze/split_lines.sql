@@ -8,7 +8,8 @@ WITH numbered AS (
         lambda field: regexp_extract(field, ',(?:"((?:[^"]|"")*)"?)?([^,]*)', ['quoted', 'plain'])) AS parts
     FROM numbered WHERE line_no > 1 AND payload != ''
 ), texts AS (
-    SELECT *, list_transform(parts, lambda it: nullif(replace(it.quoted, '""', '"') || it.plain, '')) AS fields FROM tokens
+    SELECT *, list_transform(parts, lambda it: nullif(replace(it.quoted, '""', '"') || it.plain, '')) AS fields
+    FROM tokens
 )
 SELECT *,
     list_transform(fields, lambda it: try_cast(regexp_extract(it, '^-?[0-9]+$') AS BIGINT)) AS integers,

@@ -12,7 +12,7 @@ from cartilha.functions.rules import matches
 
 LINE_END = r"\r?\n"
 
-_NUMBER_FORMATS = {"int": "-?[0-9]+", "bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
+_FORMATS = {"int": "-?[0-9]+", "bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?", "boolean": "(?i)true|false"}
 _QUOTED_TEXT = '"((?:[^"]++|"")*+)"?'
 
 
@@ -40,10 +40,10 @@ def split_fields(line: str) -> Column:
 
 
 def typed_value(text: str, data_type: str) -> Column:
-    """A field as a value of the type; null if it is empty or is no plain decimal number that fits."""
+    """A field as a value of the type; null if it is empty, or no plain decimal or truth value that fits."""
     if data_type == "string":
         return F.expr(f"if({text} = '', NULL, {text})")
-    return F.expr(f"if({matches(text, _NUMBER_FORMATS[data_type])}, try_cast({text} AS {data_type}), NULL)")
+    return F.expr(f"if({matches(text, _FORMATS[data_type])}, try_cast({text} AS {data_type}), NULL)")
 
 
 def typed_fields(fields: str, schema: StructType) -> dict[str, Column]:

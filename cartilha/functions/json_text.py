@@ -4,7 +4,8 @@
 `5` and `"5"` as the same string. Two preparations close those gaps at the cost of a single parse:
 
 * every JSON string gets a leading mark, so a member's first character tells its type;
-* the payload is put inside an envelope, so anything after the object is a syntax error.
+* the payload is put in a list before a seal, which is found in second place only if the payload is
+  exactly one value. The seal's name has no mark, so no payload can forge it.
 
 A *member* below is the marked text of a top-level value, or null for an absent or null one.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.rules import matches
 
 _MARK = "~"
+_SEAL = "_seal"
 _STRING_AFTER_QUOTE = r'(?:[^"\\]++|\\.)*+"?'
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -33,11 +35,11 @@ _LOSSLESS_OPTIONS = {
 
 def _parsed(payload: str, object_type: str) -> str:
     marked = f"""regexp_replace({payload}, r'(?s)"({_STRING_AFTER_QUOTE})', '"{_MARK}$1')"""
-    envelope = f"""concat('{{"body":[', {marked}, '],"closed":true}}')"""
-    schema = f"body array<{object_type}>, closed boolean, error string"
+    envelope = f"""concat('{{"body":[', {marked}, ',{{"{_SEAL}":"intact"}}]}}')"""
+    schema = f"body array<{object_type}>, error string"
+    sealed = f"it.error IS NULL AND get(it.body, 1)['{_SEAL}'] IS NOT NULL"
     return f"""transform(
-        array(from_json({envelope}, '{schema}', {_STRICT_OPTIONS})),
-        it -> if(it.closed AND it.error IS NULL AND size(it.body) = 1, it.body[0], NULL))[0]"""
+        array(from_json({envelope}, '{schema}', {_STRICT_OPTIONS})), it -> if({sealed}, it.body[0], NULL))[0]"""
 
 
 def _is_string(member: str) -> str:
@@ -51,7 +53,8 @@ def named_members(payload: str, names: Sequence[str]) -> Column:
     """
     marked = ", ".join(f"`{_MARK}{name}`: string" for name in names)
     plain = ", ".join(f"{name}: string" for name in names)
-    return F.expr(f"cast({_parsed(payload, f'struct<{marked}>')} AS struct<{plain}>)")
+    members = _parsed(payload, f"struct<{marked}, {_SEAL}: string>")
+    return F.expr(f"cast({members} AS struct<{plain}, {_SEAL}: string>)")
 
 
 def all_members(payload: str) -> Column:

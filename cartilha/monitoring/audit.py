@@ -1,5 +1,6 @@
 """The audit log: what each task of each run did, and what it found along the way."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -69,7 +70,10 @@ def record(lake: Lakehouse, *attempts: Attempt, batch_id: str | None = None) ->
 
 
 def record_findings(lake: Lakehouse, topic: str, findings: DataFrame) -> None:
-    """Log any number of failures, each a `subject` with an `error_message` and optional row counts."""
+    """Log any number of failures, each a `subject` with an `error_message` and optional row counts.
+
+    A run that reports on the topic again adds only the subjects that it has not logged yet.
+    """
     rows = findings.withColumns(
         {
             "task_name": F.concat(F.lit(f"{FINDING_PREFIX}{topic}:"), "subject"),
@@ -78,7 +82,11 @@ def record_findings(lake: Lakehouse, topic: str, findings: DataFrame) -> None:
             "finished_at": F.current_timestamp(),
         }
     )
-    _append(lake, rows, entry_id(lake, topic))
+    log, batch_id = lake.log(AUDIT_LOG), entry_id(lake, topic)
+    if log.has_batch(batch_id):
+        logged = log.read().where(F.col("run_id") == lake.run_id)
+        rows, batch_id = rows.join(logged, "task_name", "anti"), entry_id(lake, topic, str(uuid.uuid4()))
+    _append(lake, rows, batch_id)
 
 
 @contextmanager

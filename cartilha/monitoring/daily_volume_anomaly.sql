@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT source, timezone('UTC', _ingestion_timestamp)::DATE AS day, count(*) AS n FROM eventos_streaming GROUP BY ALL
 ), calendar AS (
-    SELECT source, unnest(generate_series(min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE AS ingestion_date
+    SELECT source, unnest(generate_series(min(day), (SELECT max(day) FROM daily), INTERVAL 1 DAY))::DATE
+        AS ingestion_date
     FROM daily GROUP BY source
 ), compared AS (
     SELECT c.*, coalesce(n, 0) AS events,
@@ -10,6 +11,7 @@ WITH daily AS (
     WINDOW week_before AS (PARTITION BY c.source ORDER BY ingestion_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
 SELECT source, ingestion_date, events, recent / 7 AS recent_mean,
-    CASE WHEN recent IS NULL THEN 'warmup' WHEN events * 10 < recent THEN 'drop' WHEN events * 70 > recent * 13 THEN 'rise'
+    CASE WHEN recent IS NULL THEN 'warmup' WHEN events * 10 < recent THEN 'drop'
+        WHEN events * 70 > recent * 13 THEN 'rise'
         ELSE 'normal' END AS status
 FROM compared

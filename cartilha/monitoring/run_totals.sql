@@ -12,7 +12,8 @@ SELECT run_id,
     coalesce(sum(a.rows_written) FILTER (ingests), 0)::BIGINT AS rows_written,
     coalesce(sum(a.rows_rejected) FILTER (ingests), 0)::BIGINT AS rows_rejected,
     CASE WHEN sum(a.rows_read) FILTER (ingests) > 0
-        THEN coalesce(sum(a.rows_rejected) FILTER (ingests), 0) / sum(a.rows_read) FILTER (ingests) END AS rejection_rate,
+        THEN coalesce(sum(a.rows_rejected) FILTER (ingests), 0) / sum(a.rows_read) FILTER (ingests) END
+            AS rejection_rate,
     max(a.max_event_time) FILTER (is_latest) AS max_event_time
 FROM (SELECT *, is_latest AND task_name IN ('bronze_batch', 'bronze_streaming') AS ingests FROM distinct_attempts) a
 WHERE task_name NOT LIKE 'monitor:%' GROUP BY run_id

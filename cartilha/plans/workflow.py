@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.bronze.loads import load_dimensions
 from cartilha.bronze.tables import BRONZE_ASSESSMENTS, BRONZE_EVENTS, import_history, stored_bronze
@@ -17,14 +18,14 @@ from cartilha.gold.releases import current_release, main_marts, release
 from cartilha.gold.series import TEMPORAL_EVOLUTION, temporal_evolution, yearly_rates
 from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
 from cartilha.models.experiments import log_baseline
-from cartilha.monitoring.audit import Attempt, audited, has_succeeded
+from cartilha.monitoring.audit import AUDIT_LOG, Attempt, audited, has_succeeded
 from cartilha.monitoring.volumes import MONITORED_TABLES, record_table_volumes
 from cartilha.operators.columns import stacked
 from cartilha.plans.resume import STAGE_OF, STAGES
 from cartilha.plans.setup import set_up
 from cartilha.quality.errors import QualityGateError
 from cartilha.quality.gates import COMPLETENESS_CHECKS, VALUE_CHECKS, enforce, load_report, violation_report
-from cartilha.quarantine.store import set_aside
+from cartilha.quarantine.store import QUARANTINE, set_aside
 from cartilha.serving.documents import INDICATORS, indicator_documents
 from cartilha.serving.stores import DocumentStore, LakehouseStore
 from cartilha.session import concurrently
@@ -33,7 +34,8 @@ from cartilha.silver.canonical import SILVER, ensure_silver, measurements
 from cartilha.silver.enrichment import yearly_targets
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.streaming.ingest import ingest_new_events
+from cartilha.sources.tables import TableSpec
+from cartilha.streaming.ingest import DUPLICATES_TOPIC, ingest_new_events
 
 
 @dataclass(frozen=True)
@@ -76,19 +78,29 @@ class Workflow:
             if self.inputs["uf"].isEmpty():
                 raise ValueError("deliver the state register first; without it every record would be quarantined")
 
+    def _own_rows(self, spec: TableSpec, run_column: str = "run_id") -> DataFrame:
+        """What this run has appended to a table. Counting there includes the work of stopped attempts."""
+        return self.lake.log(spec).read().where(F.col(run_column) == self.lake.run_id)
+
+    def _quarantined_by(self, task: str) -> int:
+        return self._own_rows(QUARANTINE).where(F.col("task_name") == task).count()
+
     def bronze_batch(self, attempt: Attempt) -> None:
         """Validate the new assessment files into bronze."""
-        lines = ingest_validated_lines(self.lake, self.inputs["raw_files"], self.inputs["uf"])
-        attempt.rows_read, attempt.rows_rejected = lines.selectExpr("count(1)", "count(rejection_reason)").first()
-        attempt.rows_written = attempt.rows_read - attempt.rows_rejected
+        ingest_validated_lines(self.lake, self.inputs["raw_files"], self.inputs["uf"])
+        attempt.rows_written = self._own_rows(BRONZE_ASSESSMENTS, "_pipeline_run_id").count()
+        attempt.rows_rejected = self._quarantined_by(attempt.task_name)
+        attempt.rows_read = attempt.rows_written + attempt.rows_rejected
 
     def bronze_streaming(self, attempt: Attempt) -> None:
         """Validate and deduplicate the newly landed events into bronze."""
-        batches = ingest_new_events(self.lake, self.inputs)
-        attempt.rows_read = sum(batch.rows_read for batch in batches)
-        attempt.rows_written = sum(batch.rows_written for batch in batches)
-        attempt.rows_rejected = sum(batch.rows_rejected for batch in batches)
-        attempt.max_event_time = max((it.max_event_time for it in batches if it.rows_written), default=None)
+        ingest_new_events(self.lake, self.inputs)
+        batches = self._own_rows(AUDIT_LOG).where(F.col("task_name").startswith(DUPLICATES_TOPIC))
+        valid, attempt.rows_written, attempt.max_event_time = batches.selectExpr(
+            "coalesce(sum(rows_read), 0)", "coalesce(sum(rows_written), 0)", "max(unix_micros(max_event_time))"
+        ).first()
+        attempt.rows_rejected = self._quarantined_by(attempt.task_name)
+        attempt.rows_read = valid + attempt.rows_rejected
 
     def silver(self, attempt: Attempt) -> None:
         """Rebuild the canonical table from both bronze tables."""

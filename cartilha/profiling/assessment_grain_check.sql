@@ -2,7 +2,8 @@
 WITH candidates (candidate, parts) AS (VALUES ('municipality', 2), ('network', 3), ('state', 4), ('file', 5)),
 keys AS (
     SELECT parts, count(*) AS size, count(DISTINCT (raw_score, taxa_alfabetizacao)) AS variants
-    FROM (SELECT *, unnest([2, 3, 4, 5]) AS parts FROM canonical_bronze_rows WHERE table_name = 'avaliacao_alfabetizacao')
+    FROM (SELECT *, unnest([2, 3, 4, 5]) AS parts FROM canonical_bronze_rows
+        WHERE table_name = 'avaliacao_alfabetizacao')
     GROUP BY parts, [ano::VARCHAR, id_municipio, rede::VARCHAR, sigla_uf, _source_file][:parts]
 )
 SELECT candidate, count(size) AS key_count, count(*) FILTER (size > 1) AS repeated_keys,

@@ -23,7 +23,8 @@ WITH described AS (
     WHERE NOT starts_with(column_name, '_')
 )
 SELECT table_name, column_name, data_type, count(present) AS row_count,
-    row_count - count(text) - count(number) AS null_count, count(DISTINCT text) + count(DISTINCT number) AS distinct_count,
+    row_count - count(text) - count(number) AS null_count,
+    count(DISTINCT text) + count(DISTINCT number) AS distinct_count,
     min(text) AS min_text, max(text) AS max_text,
     min(number) FILTER (isfinite(number)) AS min_number, max(number) FILTER (isfinite(number)) AS max_number
 FROM typed GROUP BY table_name, column_name, data_type

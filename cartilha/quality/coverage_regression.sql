@@ -5,10 +5,12 @@ WITH calendar AS (
 ), presence AS (
     SELECT sigla_uf, ano, seen IS NOT NULL AS is_covered,
         lag(seen IS NOT NULL) OVER (PARTITION BY id_municipio ORDER BY ano) AS was_covered
-    FROM calendar LEFT JOIN (SELECT DISTINCT id_municipio, ano, true AS seen FROM silver_approved) USING (id_municipio, ano)
+    FROM calendar LEFT JOIN (SELECT DISTINCT id_municipio, ano, true AS seen FROM silver_approved)
+        USING (id_municipio, ano)
 )
 SELECT sigla_uf, ano, count(*) AS registered, count(*) FILTER (is_covered) AS covered, covered / registered AS coverage,
     sum(was_covered::INTEGER)::BIGINT AS previous_covered,
-    sum((was_covered > is_covered)::INTEGER)::BIGINT AS lost, sum((was_covered < is_covered)::INTEGER)::BIGINT AS gained,
+    sum((was_covered > is_covered)::INTEGER)::BIGINT AS lost,
+    sum((was_covered < is_covered)::INTEGER)::BIGINT AS gained,
     covered < previous_covered AS regressed
 FROM presence GROUP BY sigla_uf, ano

@@ -7,5 +7,6 @@ WITH problems AS (
     END AS problem
     FROM canonical_bronze_rows r LEFT JOIN municipio m USING (id_municipio)
 )
-SELECT table_name, sigla_uf, registered_uf, problem, count(*) AS row_count, count(DISTINCT id_municipio) AS municipalities
+SELECT table_name, sigla_uf, registered_uf, problem, count(*) AS row_count,
+    count(DISTINCT id_municipio) AS municipalities
 FROM problems WHERE problem IS NOT NULL GROUP BY ALL

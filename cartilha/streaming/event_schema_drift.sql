@@ -1,13 +1,16 @@
 -- uses: json_objects
 WITH agreed (field_name, agreed_type) AS (
     SELECT unnest(['ano', 'rede', 'taxa_alfabetizacao']), 'number'
-    UNION ALL SELECT unnest(['event_id', 'event_time', 'schema_version', 'sigla_uf', 'id_municipio', 'source']), 'string'
+    UNION ALL SELECT unnest(['event_id', 'event_time', 'schema_version', 'sigla_uf', 'id_municipio', 'source']),
+        'string'
 ), names AS (
-    SELECT arrived_at, members, unnest(list_distinct(map_keys(members) || (SELECT list(field_name) FROM agreed))) AS field_name
+    SELECT arrived_at, members, unnest(list_distinct(map_keys(members) || (SELECT list(field_name) FROM agreed)))
+        AS field_name
     FROM streaming_landing JOIN json_objects ON json_text = payload
 ), typed AS (
     SELECT arrived_at, field_name,
-        CASE json_type(members['schema_version']) WHEN 'VARCHAR' THEN members['schema_version'] ->> '$' END AS schema_version,
+        CASE json_type(members['schema_version'])
+            WHEN 'VARCHAR' THEN members['schema_version'] ->> '$' END AS schema_version,
         CASE
             WHEN NOT map_contains(members, field_name) THEN 'absent'
             WHEN json_type(members[field_name]) = 'VARCHAR' THEN 'string'

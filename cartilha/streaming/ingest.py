@@ -15,6 +15,8 @@ from cartilha.sources.tables import TableSpec
 from cartilha.streaming.events import accepted, judged_stream, parsed_events
 from cartilha.streaming.runner import drain, drain_into
 
+DUPLICATES_TOPIC = f"{audit.FINDING_PREFIX}duplicates_dropped:"
+
 _TASK = "bronze_streaming"
 _LANDED_EVENT = schema_of(EVENT, TECHNICAL_METADATA, message_id=BIGINT)
 
@@ -31,37 +33,36 @@ def _for_bronze(lake: Lakehouse, events: DataFrame) -> DataFrame:
     return with_technical_metadata(events, "event_landing", lake.run_id).drop("payload")
 
 
-def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> list[audit.Attempt]:
+def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> None:
     """Append each valid event with an unknown id to bronze and quarantine the invalid ones.
 
     Ids are checked against the bronze table itself and not against stream state, because a watermark
-    would forget old ids and drop late events. Returns the counts of each batch.
+    would forget old ids and drop late events. Each batch logs its valid, added and dropped events.
     """
-    bronze, batches = lake.log(BRONZE_EVENTS), []
+    bronze = lake.log(BRONZE_EVENTS)
 
     def ingest(batch: DataFrame, batch_id: str) -> None:
         started_at = audit.now()
         messages = materialize(batch, lake.spark)
         valid = _for_bronze(lake, accepted(messages))
         new = first_unseen(valid, bronze.read(), ["event_id"], ["_ingestion_timestamp", "message_id"])
-        added, rejected, candidates = concurrently(
+        added, candidates, _ = concurrently(
             lake.spark,
             lambda: bronze.append(new, batch_id, newest=F.max(F.unix_micros("event_time"))),
-            lambda: set_aside(lake, messages, _TASK, batch_id),
             valid.count,
+            lambda: set_aside(lake, messages, _TASK, batch_id),
         )
-        outcome = {"started_at": started_at, "rows_written": added["rows"], "max_event_time": added["newest"]}
-        duplicates = audit.Attempt(
-            f"{audit.FINDING_PREFIX}duplicates_dropped:{batch_id}",
+        outcome = audit.Attempt(
+            DUPLICATES_TOPIC + batch_id,
+            started_at=started_at,
             rows_read=candidates,
+            rows_written=added["rows"],
             rows_rejected=candidates - added["rows"],
-            **outcome,
+            max_event_time=added["newest"],
         )
-        audit.record(lake, duplicates, batch_id=batch_id)
-        batches.append(audit.Attempt(_TASK, rows_read=candidates + rejected, rows_rejected=rejected, **outcome))
+        audit.record(lake, outcome, batch_id=batch_id)
 
     drain(lake, BRONZE_EVENTS.name, judged_stream(inputs), ingest)
-    return batches
 
 
 def bronze_stream_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -5,4 +5,5 @@ SELECT event_id, event_time, _ingestion_timestamp, CASE
     ELSE 'kept'
 END AS outcome
 FROM eventos_streaming
-QUALIFY outcome != 'kept' OR row_number() OVER (PARTITION BY outcome, event_id, event_time ORDER BY _ingestion_timestamp) = 1
+QUALIFY outcome != 'kept' OR row_number()
+    OVER (PARTITION BY outcome, event_id, event_time ORDER BY _ingestion_timestamp) = 1

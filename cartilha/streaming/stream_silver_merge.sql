@@ -8,5 +8,6 @@ WITH records AS (
     FROM accepted_messages
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY arrived_at DESC, message_id DESC) = 1
 )
-SELECT *, CASE WHEN record_id IN (SELECT record_id FROM silver_measurements) THEN 'updated' ELSE 'inserted' END AS action
+SELECT *, CASE WHEN record_id IN (SELECT record_id FROM silver_measurements)
+    THEN 'updated' ELSE 'inserted' END AS action
 FROM records

@@ -38,7 +38,10 @@ BROKEN_JSON = [
     '{"event_id": "~marked \\"~quote\\" \\\\", "source": {"~a":["~b",1,null]}, "sigla_uf": true, "": 1}',
     '{"event\\u005fid": "escaped name", "ano": 2147483648, "rede": -3, "taxa_alfabetizacao": 1e-1}',
 ]
-ODD_CSV_FIELDS = ["", '""', " 3", "+3", "3.", ".5", "1e0", "NaN", '"0,5"', '"a""b"', '"open', 'x"y', '"a"b', "٣", "9" * 12]
+ODD_NUMBERS = [" 3", "+3", "3.", ".5", "1e0", "NaN", '"0,5"']
+ODD_CSV_FIELDS = ["", '""', *ODD_NUMBERS, '"a""b"', '"open', 'x"y', '"a"b', "٣", "9" * 12]
+ODD_DELAYS = [86400, 86400.000001, -86400, -86400.000001, 3e6, -5]
+ODD_MEMBERS = [{"ano": "2025"}, {"rede": 2.5}, {"id_municipio": 3550300}, {"note": {"rede": []}}]
 
 
 class Maker:
@@ -79,7 +82,7 @@ class Maker:
         }
 
     def event(self, arrived) -> dict:
-        delay = self.pick([0, 1.5, 60, 900, 900.000001, 3600], [86400, 86400.000001, -86400, -86400.000001, 3e6, -5], 0.3)
+        delay = self.pick([0, 1.5, 60, 900, 900.000001, 3600], ODD_DELAYS, 0.3)
         return {
             "event_id": self.pick(self.ids, [None, "", self.ids[0].upper(), self.ids[1] + "\n"]),
             "event_time": self.pick([arrived - timedelta(seconds=delay)], [None], 0.03),
@@ -107,7 +110,7 @@ class Maker:
             local = event["event_time"].astimezone(timezone(timedelta(hours=self.pick([0, -3, 5.5]))))
             written = [local.isoformat(), local.isoformat().replace("+00:00", "Z")]
             event["event_time"] = self.pick(written, ["2026-07-01T10:00:00", "2026-02-30T10:00:00Z", "2026-07-01", 17])
-        event |= self.pick([{}], [{"ano": "2025"}, {"rede": 2.5}, {"id_municipio": 3550300}, {"note": {"rede": []}}], 0.15)
+        event |= self.pick([{}], ODD_MEMBERS, 0.15)
         event.pop(self.pick([None], list(event), 0.05), None)
         return self.pick([json.dumps(event, indent=self.pick([None], [2]))], BROKEN_JSON)
 
@@ -135,7 +138,7 @@ class Maker:
             columns = CSV_DATASETS.get(dataset, CSV_DATASETS["uf"]).names
             unit = self.pick(["fraction", "percent"], [None, "Percent"], 0.15)
             faulty = [[], [";".join(columns)], columns[::-1], columns[1:], [*columns, "", "x", "x", columns[0]]]
-            header = self.pick(["", "﻿"]) + ",".join(self.pick([columns], faulty, 0.25))
+            header = self.pick(["", "\ufeff"]) + ",".join(self.pick([columns], faulty, 0.25))
             lines = [self.csv_line(columns, unit) for _ in range(self.pick([0, 1, 8, 20]))]
             content = self.pick(["\n", "\r\n"]).join([header, *lines]) + self.pick(["", "\n", "\r\n"], ["\r"])
             rows.append(
@@ -153,7 +156,8 @@ class Maker:
 
     def quarantine(self) -> list[dict]:
         ids = self.ids
-        links = [*zip(ids[1:41], ids[:40]), (ids[50], ids[51]), (ids[51], ids[50]), (ids[52], ids[50]), (ids[53], ids[53])]
+        links = list(zip(ids[1:41], ids[:40]))
+        links += [(ids[50], ids[51]), (ids[51], ids[50]), (ids[52], ids[50]), (ids[53], ids[53])]
         links += [(ids[54], "unknown"), (ids[55], ""), (ids[56], 5), (ids[57], "b"), (ids[57], "a"), (7, ids[0])]
         payloads = [json.dumps({"event_id": child, "original_event_id": parent}) for child, parent in links]
         payloads += [*BROKEN_JSON, *(self.payload(at(6, 30)) for _ in range(200))]
@@ -179,6 +183,7 @@ class Maker:
                 for retry in range(self.pick([1], [0, 2, 3], 0.2)):
                     started = at(5, 30, hours=run // 2 * 3 - 1, minutes=20 * (step + retry * self.pick([-1, 1, 4])))
                     finished = started + timedelta(seconds=self.pick([0.5, 60, 1200], [0, -1, 1201], 0.2))
+                    newest = [finished - timedelta(seconds=delay) for delay in (900, 900.001)]
                     attempts[run, task, started] = {
                         "run_id": f"run{run * 7 % 60}",
                         "task_name": task,
@@ -188,7 +193,7 @@ class Maker:
                         "rows_read": self.pick([100], [None, 0, 40, 39], 0.2),
                         "rows_written": self.pick([95], [None, 0], 0.2),
                         "rows_rejected": self.pick([5], [None, 6], 0.2),
-                        "max_event_time": self.pick([None, *(finished - timedelta(seconds=it) for it in (900, 900.001))]),
+                        "max_event_time": self.pick([None, *newest]),
                         "schema_version": "1.0",
                         "error_message": self.pick([None], ["line\n" + "𝔢" * 1200]),
                     }
@@ -224,7 +229,9 @@ class Maker:
             for school in range(30)
             for year in (2021, 2024, 2500)
         ]
-        municipal_targets = [{"ano": year, "id_municipio": code, "meta": target()} for year in years for code in CODES[1:]]
+        municipal_targets = [
+            {"ano": year, "id_municipio": code, "meta": target()} for year in years for code in CODES[1:]
+        ]
         return {
             "avaliacao_alfabetizacao": self.repeated([self.assessment() for _ in range(900)]),
             "eventos_streaming": self.events(),

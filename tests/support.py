@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartilha.schemas import INPUT_TABLES
+from cartilha.sources.lakehouse import Lakehouse
 from cartilha.statements import Statement, sql_statements
 
 STATEMENTS = sql_statements()
@@ -51,6 +52,22 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Mapping]) -> list[dict]:
     return table.to_pylist() if isinstance(table, pa.Table) else [dict(row) for row in table]
 
 
+def values(result: DataFrame, *columns: str) -> list:
+    """The result's values in these columns, sorted: plain for one column, as tuples for several."""
+    found = sorted((tuple(row.values()) for row in rows_of(result.select(*columns))), key=repr)
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def stored(lake: Lakehouse, table: str) -> DataFrame:
+    """A table as SQL users see it."""
+    return lake.spark.table(lake.catalog_name(table))
+
+
+def next_run(lake: Lakehouse) -> Lakehouse:
+    """The same lakehouse under a new run id."""
+    return Lakehouse(lake.spark, lake.root.path, prefix=lake.prefix)
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=2e-8) or (math.isnan(left) and math.isnan(right))
