@@ -14,28 +14,27 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _FILE_COUNTS = schema_of(ingestion_month=DATE, files_before=BIGINT, files_after=BIGINT)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ingestion_month", utc_month("_ingestion_timestamp"))
+def _with_month(rows: DataFrame, timestamp: str) -> DataFrame:
+    return rows.withColumn("ingestion_month", utc_month(timestamp))
 
 
-def _inventory(rows: DataFrame) -> dict:
+def _inventory(rows: DataFrame, timestamp: str) -> dict:
     """Rows and files per month; one entry for each month of the table's life."""
-    per_file = _with_month(rows.select("_ingestion_timestamp", "_metadata.file_path")).groupBy(
-        "ingestion_month", "file_path"
-    )
-    per_month = per_file.count().groupBy("ingestion_month").agg(*aliased(rows="sum(count)", files="count(1)"))
+    located = _with_month(rows.select(timestamp, "_metadata.file_path"), timestamp)
+    per_file = located.groupBy("ingestion_month", "file_path").count()
+    per_month = per_file.groupBy("ingestion_month").agg(*aliased(rows="sum(count)", files="count(1)"))
     return {month.ingestion_month: month for month in per_month.collect()}
 
 
-def compact_by_month(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the table into monthly partitions of files near the target size; return the file counts.
+def compact_by_month(table: AppendTable, timestamp: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the table into files near the target size, per month of `timestamp`; return the file counts.
 
     Readers switch only after every month's rows are accounted for and no batch has come in meanwhile.
     Until then, and after any failure, they read the table as it was. Pause the table's writers first.
     """
     batches, version = table.batch_count(), table.current()
     rows = table.read(version)
-    before = _inventory(rows)
+    before = _inventory(rows, timestamp)
     if not before:
         return local_rows(table.spark, [], _FILE_COUNTS)
 
@@ -49,10 +48,10 @@ def compact_by_month(table: AppendTable, target_file_bytes: int = TARGET_FILE_BY
     # Rows are dealt out by their place in the old files: repeatable, and even for identical rows.
     positioned = rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS position_hash")
     file_number = F.expr(f"int(CASE ingestion_month {' '.join(plan)} END)")
-    laid_out = _with_month(positioned).repartitionById(files, file_number).drop("position_hash")
+    laid_out = _with_month(positioned, timestamp).repartitionById(files, file_number).drop("position_hash")
     staged = table.stage_rewrite(laid_out.write.partitionBy("ingestion_month").parquet)
 
-    after = _inventory(table.read(staged))
+    after = _inventory(table.read(staged), timestamp)
     reconcile(table.spec.name, *({month: found.rows for month, found in side.items()} for side in (before, after)))
     reconcile(f"batches of {table.spec.name}", expected=table.batch_count(), found=batches)
     table.publish(staged)
@@ -65,11 +64,12 @@ def compact_by_month(table: AppendTable, target_file_bytes: int = TARGET_FILE_BY
 
 def compact_events(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact an event table, and sum up each month of the result with its files before and after."""
-    file_counts = compact_by_month(table, target_file_bytes)
+    file_counts = compact_by_month(table, "_ingestion_timestamp", target_file_bytes)
     summary = aliased(
         row_count="count(1)",
         distinct_events="count(DISTINCT event_id)",
         first_ingested_at="min(_ingestion_timestamp)",
         last_ingested_at="max(_ingestion_timestamp)",
     )
-    return _with_month(table.read()).groupBy("ingestion_month").agg(*summary).join(file_counts, "ingestion_month")
+    months = _with_month(table.read(), "_ingestion_timestamp").groupBy("ingestion_month")
+    return months.agg(*summary).join(file_counts, "ingestion_month")

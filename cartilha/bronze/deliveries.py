@@ -66,6 +66,7 @@ def record_refused_files(lake: Lakehouse, deliveries: DataFrame, topic: str) ->
 
 
 def claim_id(number: int) -> str:
+    """The batch id of a claim, both in the ledger and in the table that it is loaded into."""
     return f"claim-{number}"
 
 

@@ -14,7 +14,6 @@ from cartilha.bronze.deliveries import (
     record_refused_files,
     typed_lines,
 )
-from cartilha.bronze.layout import by_state, by_year_and_state
 from cartilha.bronze.tables import with_technical_metadata
 from cartilha.functions.csv_text import data_line_count
 from cartilha.monitoring import audit
@@ -24,6 +23,7 @@ from cartilha.schemas import ASSESSMENT, ASSESSMENTS, CSV_DATASETS, DIMENSIONS,
 from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_state, by_year_and_state
 from cartilha.sources.tables import TableSpec
 
 DELIVERED_ASSESSMENTS = TableSpec(
@@ -91,7 +91,8 @@ def bronze_batch_assessments(spark: SparkSession, data_dir: str, lake: Lakehouse
     """Load the latest assessment files into bronze, typed and partitioned by year and state.
 
     No business rule is applied: text stays as written, an unreadable number is null, and rates keep
-    their file's unit. Files with an unexpected header are refused and logged.
+    their file's unit. Files with an unexpected header are refused and logged. If `data_dir` is a
+    lakehouse, the files are those in its delivery folder, plain or gzipped.
     """
     stored = load_assessments(lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)["raw_files"])
     return stored.select(*ASSESSMENT.names, "rate_unit", "_source_file", "line_no", "_ingestion_timestamp")

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.bronze.deliveries import (
-    CSV_SOURCE_SYSTEM,
-    DELIVERY_ORDER,
-    claim_id,
-    having_ids,
-    open_claims,
-    typed_lines,
-)
+from cartilha.bronze.deliveries import CSV_SOURCE_SYSTEM, DELIVERY_ORDER, claim_id, having_ids, open_claims, typed_lines
 from cartilha.bronze.tables import with_technical_metadata
 from cartilha.functions.times import utc_date
 from cartilha.operators.columns import aliased

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.bronze.layout import by_year_and_state
 from cartilha.domain import MIN_VOLUME_RATIO, PERIOD_START
 from cartilha.functions.keys import state_code
 from cartilha.monitoring.audit import record_findings
@@ -15,6 +14,7 @@ from cartilha.operators.merge import replace_groups
 from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_year_and_state
 from cartilha.sources.tables import TableSpec
 
 ASSESSMENT_EDITIONS = TableSpec(

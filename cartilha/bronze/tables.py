@@ -6,16 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import SCHEMA_VERSION
-from cartilha.schemas import (
-    ASSESSMENT,
-    ASSESSMENTS,
-    BIGINT,
-    EVENT,
-    EVENTS,
-    TECHNICAL_METADATA,
-    TEXT,
-    schema_of,
-)
+from cartilha.schemas import ASSESSMENT, ASSESSMENTS, BIGINT, EVENT, EVENTS, TECHNICAL_METADATA, TEXT, schema_of
 from cartilha.session import concurrently
 from cartilha.sources.inputs import Bronze, Inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -57,4 +48,5 @@ def import_history(lake: Lakehouse, inputs: Inputs, *specs: TableSpec) -> None:
 
 
 def stored_bronze(lake: Lakehouse) -> Bronze:
+    """The lakehouse's own two measurement tables."""
     return Bronze(lake.log(BRONZE_ASSESSMENTS).read(), lake.log(BRONZE_EVENTS).read())

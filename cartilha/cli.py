@@ -10,20 +10,31 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from cartilha import jobs
-from cartilha.bronze.compaction import TARGET_FILE_BYTES, compact_events
+from cartilha.bronze.compaction import TARGET_FILE_BYTES, compact_by_month
 from cartilha.bronze.imports import IMPORTABLE_DATASETS, import_csv
-from cartilha.bronze.tables import BRONZE_EVENTS
+from cartilha.bronze.tables import BRONZE_ASSESSMENTS, BRONZE_EVENTS
 from cartilha.domain import RATE_SCALES
+from cartilha.monitoring.audit import AUDIT_LOG
+from cartilha.monitoring.volumes import record_table_volumes
 from cartilha.plans.resume import STAGE_OF
 from cartilha.plans.setup import set_up
 from cartilha.plans.workflow import Workflow
 from cartilha.quality.errors import QualityGateError
 from cartilha.quality.gates import enforce
+from cartilha.quarantine.store import QUARANTINE
 from cartilha.serving.remote import mongo_store
 from cartilha.serving.stores import LakehouseStore
 from cartilha.session import build_session, materialize
 from cartilha.sources.lakehouse import Lakehouse
 
+# The tables that grow by small batches, each with the column that dates its rows.
+_COMPACTABLE = {
+    "events": (BRONZE_EVENTS, "_ingestion_timestamp"),
+    "assessments": (BRONZE_ASSESSMENTS, "_ingestion_timestamp"),
+    "quarantine": (QUARANTINE, "ingestion_timestamp"),
+    "audit": (AUDIT_LOG, "started_at"),
+}
+
 
 def _instant(text: str) -> datetime:
     """An ISO-8601 date or time; without an offset it is in UTC."""
@@ -66,8 +77,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the small files of the bronze event table into large ones."""
-    compact_events(_lake(spark, options).log(BRONZE_EVENTS), options.file_bytes).show(truncate=False)
+    """Rewrite the small files of an append-only table into large ones."""
+    spec, timestamp = _COMPACTABLE[options.table]
+    compact_by_month(_lake(spark, options).log(spec), timestamp, options.file_bytes).show()
+
+
+def _volumes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the main tables into the audit log, marking those that cannot be read."""
+    record_table_volumes(_lake(spark, options)).select("task_name", "status", "rows_read").show(truncate=False)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartilha", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: as spark-submit decides, else this machine)")
     commands, parsers = parser.add_subparsers(required=True, metavar="command"), {}
-    for name, action in {"setup": _setup, "import": _import, "run": _run, "compact": _compact}.items():
+    actions = {"setup": _setup, "import": _import, "run": _run, "compact": _compact, "volumes": _volumes}
+    for name, action in actions.items():
         parsers[name] = _add_command(commands, name, action)
         parsers[name].set_defaults(action=action)
         _add_lake_options(parsers[name], required=True)
@@ -129,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("DATABASE", "URI_VARIABLE"),
         help="serve to MongoDB, whose connection string the executors find in that environment variable",
     )
+    parsers["compact"].add_argument("table", choices=_COMPACTABLE)
     parsers["compact"].add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size of a file")
 
     job_parser = _add_command(commands, "job", _job)

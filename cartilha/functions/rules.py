@@ -23,6 +23,7 @@ def is_fraction(number: str) -> str:
 
 
 def optional(column: str, rule: str) -> str:
+    """The rule, waived where the column is null."""
     return f"({column} IS NULL OR {rule})"
 
 

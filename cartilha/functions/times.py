@@ -13,6 +13,7 @@ def period_number(timestamp: str, seconds: int) -> Column:
 
 
 def utc_date(timestamp: str) -> Column:
+    """The timestamp's date."""
     return F.date_from_unix_date(period_number(timestamp, DAY))
 
 

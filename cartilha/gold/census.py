@@ -7,7 +7,7 @@ from cartilha.domain import INDICATOR_KEY, LAST_YEAR
 from cartilha.gold.marts import municipality_indicator
 from cartilha.operators.columns import aliased
 from cartilha.operators.joins import lookup
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -64,7 +64,7 @@ def census_enriched_indicator(spark: SparkSession, data_dir: str, lake: Lakehous
     A later census is never used, so the mart shows what could have been known at the time.
     """
     inputs = open_inputs(spark, data_dir)
-    rates = municipality_indicator(approved_records(inputs)).select(*INDICATOR_KEY, "taxa_alfabetizacao_media")
+    rates = municipality_indicator(published_records(inputs)).select(*INDICATOR_KEY, "taxa_alfabetizacao_media")
     located = lookup(rates, inputs["uf"], ["sigla_uf"]).select(*rates.columns, "regiao")
     mart = with_context(located, inputs["municipio"], inputs["censo_escolar"])
     return (lake or Lakehouse.scratch(spark)).publish(ENRICHED_INDICATOR, mart)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import INDICATOR_KEY
 from cartilha.operators.columns import aliased
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -25,11 +25,13 @@ INDICATOR_MEANS = {
 
 
 def municipality_indicator(approved: DataFrame) -> DataFrame:
+    """Mean rate, mean score, literate share and record count per year, state, municipality and network."""
     measures = aliased(**INDICATOR_MEANS, quantidade_registros="count(1)", updated_at="max(processed_at)")
     return approved.groupBy(*INDICATOR_KEY, "rede_label").agg(*measures)
 
 
 def state_summary(approved: DataFrame) -> DataFrame:
+    """Mean rate and distinct municipalities per year, state and network."""
     measures = aliased(
         taxa_alfabetizacao_media="avg(taxa_alfabetizacao)",
         municipios_cobertos="count(DISTINCT id_municipio)",
@@ -43,7 +45,7 @@ def gold_municipality_indicator(spark: SparkSession, data_dir: str, lake: Lakeho
 
     Batch and streamed records weigh the same, each once. A mean without values is null.
     """
-    mart = municipality_indicator(approved_records(open_inputs(spark, data_dir)))
+    mart = municipality_indicator(published_records(open_inputs(spark, data_dir)))
     return (lake or Lakehouse.scratch(spark)).publish(MUNICIPALITY_INDICATOR, mart)
 
 
@@ -52,5 +54,5 @@ def gold_state_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
 
     The mean is over records, so a municipality with many events weighs more.
     """
-    mart = state_summary(approved_records(open_inputs(spark, data_dir)))
+    mart = state_summary(published_records(open_inputs(spark, data_dir)))
     return (lake or Lakehouse.scratch(spark)).publish(STATE_SUMMARY, mart)

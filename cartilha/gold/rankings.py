@@ -11,7 +11,7 @@ from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import distribution, exact_median, fraction_slice, with_ranks
 from cartilha.operators.winners import top_per_key
 from cartilha.session import materialize
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 
 LIST_LENGTH = 10
@@ -62,16 +62,16 @@ def municipality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rates are compared at ten decimals, so summation order cannot break a tie.
     """
-    return ranking(municipality_indicator(approved_records(open_inputs(spark, data_dir))))
+    return ranking(municipality_indicator(published_records(open_inputs(spark, data_dir))))
 
 
 def state_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten best and the ten worst municipalities of each state, per year and network."""
     inputs = open_inputs(spark, data_dir)
-    return state_extremes(yearly_rates(approved_records(inputs)), inputs["municipio"])
+    return state_extremes(yearly_rates(published_records(inputs)), inputs["municipio"])
 
 
 def executive_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the executive dashboard: mean, population-weighted mean, exact median and range of municipal rates."""
     inputs = open_inputs(spark, data_dir)
-    return territorial_rollup(yearly_rates(approved_records(inputs)), inputs["municipio"], inputs["uf"])
+    return territorial_rollup(yearly_rates(published_records(inputs)), inputs["municipio"], inputs["uf"])

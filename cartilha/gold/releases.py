@@ -42,8 +42,8 @@ def _releases(lake: Lakehouse) -> Folder:
 def current_release(lake: Lakehouse) -> Release | None:
     """The last complete release. Marts read through it never mix loads."""
     folder = _releases(lake)
-    names = folder.glob("*.json")
-    return Release(**json.loads(folder.read_text(names[-1]))) if names else None
+    latest = folder.count("*.json")
+    return Release(**json.loads(folder.read_text(f"{latest:010d}.json"))) if latest else None
 
 
 def main_marts(approved: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
@@ -58,7 +58,7 @@ def release(lake: Lakehouse, load_id: str, marts: Sequence[tuple[TableSpec, Data
     versions = {table.spec.name: table.publish(version).number for table, version in zip(tables, staged)}
     published = Release(load_id, versions, sum(version.facts["rows"] for version in staged))
     folder = _releases(lake)
-    folder.write_text(f"{len(folder.glob('*.json')) + 1:010d}.json", json.dumps(asdict(published)))
+    folder.write_text(f"{folder.count('*.json') + 1:010d}.json", json.dumps(asdict(published)))
     return published
 
 

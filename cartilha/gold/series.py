@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import SERIES_KEY
 from cartilha.operators.columns import aliased
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -55,10 +55,10 @@ def yearly_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing years are skipped, not filled, so the change is also given per year elapsed.
     """
-    return with_previous_year(yearly_rates(approved_records(open_inputs(spark, data_dir))))
+    return with_previous_year(yearly_rates(published_records(open_inputs(spark, data_dir))))
 
 
 def gold_temporal_evolution(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish the mart that sums up the history and trend of each municipality and network."""
-    mart = temporal_evolution(yearly_rates(approved_records(open_inputs(spark, data_dir))))
+    mart = temporal_evolution(yearly_rates(published_records(open_inputs(spark, data_dir))))
     return (lake or Lakehouse.scratch(spark)).publish(TEMPORAL_EVOLUTION, mart)

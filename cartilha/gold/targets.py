@@ -7,7 +7,7 @@ from cartilha.domain import LAST_YEAR, TOTAL_NETWORK
 from cartilha.gold.series import yearly_rates
 from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import join_null_safe
-from cartilha.silver.approval import approved_totals
+from cartilha.silver.approval import published_totals
 from cartilha.silver.enrichment import USABLE_TARGET, yearly_targets
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -64,7 +64,7 @@ def trend_outlook(rates: DataFrame, municipal_targets: DataFrame) -> DataFrame:
 def gold_target_vs_result(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish the mart that compares each municipality's observed rate with its target for the year."""
     inputs = open_inputs(spark, data_dir)
-    mart = target_vs_result(approved_totals(inputs), yearly_targets(inputs, "municipio"))
+    mart = target_vs_result(published_totals(inputs), yearly_targets(inputs, "municipio"))
     return (lake or Lakehouse.scratch(spark)).publish(TARGET_VS_RESULT, mart)
 
 
@@ -75,7 +75,7 @@ def state_national_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = open_inputs(spark, data_dir)
     municipal = (
-        target_vs_result(approved_totals(inputs), yearly_targets(inputs, "municipio"))
+        target_vs_result(published_totals(inputs), yearly_targets(inputs, "municipio"))
         .where("taxa_observada IS NOT NULL")
         .join(inputs["municipio"].select("id_municipio", "sigla_uf"), "id_municipio")
     )
@@ -96,4 +96,4 @@ def state_national_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_trend_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project each municipality's trend to its final target year, and tell whether it is on track."""
     inputs = open_inputs(spark, data_dir)
-    return trend_outlook(yearly_rates(approved_totals(inputs)), inputs["meta_municipio"])
+    return trend_outlook(yearly_rates(published_totals(inputs)), inputs["meta_municipio"])

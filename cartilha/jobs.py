@@ -35,7 +35,7 @@ from cartilha.monitoring.runs import gate_order_audit, run_alerts, run_totals, t
 from cartilha.monitoring.task_status import audit_log_upsert
 from cartilha.plans.resume import run_resume_plan
 from cartilha.plans.setup import setup_lakehouse
-from cartilha.plans.workflow import monitor_table_volumes, workflow_full_run
+from cartilha.plans.workflow import workflow_full_run
 from cartilha.profiling.columns import approx_source_profile, source_profile, source_top_values
 from cartilha.profiling.grain import assessment_grain_check
 from cartilha.profiling.reach import approx_rolling_coverage
@@ -109,7 +109,6 @@ __all__ = [
     "model_error_slices",
     "model_feature_importance",
     "model_features",
-    "monitor_table_volumes",
     "municipality_ranking",
     "municipality_register_changes",
     "network_total_consistency",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import BUSINESS_KEY, SERIES_KEY
 from cartilha.gold.series import yearly_rates
 from cartilha.operators.clipping import sigma_clipped
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 
 MIN_HISTORY_YEARS = 3
@@ -32,6 +32,7 @@ def with_history(rates: DataFrame, include_own_year: bool = False) -> DataFrame:
 
 
 def z_score(rate: str) -> Column:
+    """How many spreads the rate lies above its history's mean, rounded so that noise cannot tip a verdict."""
     return F.expr(f"round(({rate} - history_mean) / history_spread, 8)")
 
 
@@ -40,7 +41,7 @@ def history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only rates with at least three earlier years are judged.
     """
-    rates = with_history(yearly_rates(approved_records(open_inputs(spark, data_dir))))
+    rates = with_history(yearly_rates(published_records(open_inputs(spark, data_dir))))
     judged = rates.where(f"history_years >= {MIN_HISTORY_YEARS}").withColumn("z_score", z_score("rate"))
     return judged.withColumn("is_anomaly", F.expr(IS_ANOMALY))
 
@@ -50,5 +51,5 @@ def measurement_outlier_screening(spark: SparkSession, data_dir: str) -> DataFra
 
     An outlier lies over three standard deviations from the remaining measurements of its business key.
     """
-    rated = approved_records(open_inputs(spark, data_dir)).where("taxa_alfabetizacao IS NOT NULL")
+    rated = published_records(open_inputs(spark, data_dir)).where("taxa_alfabetizacao IS NOT NULL")
     return sigma_clipped(rated, BUSINESS_KEY, "taxa_alfabetizacao", SIGMAS, OUTLIER_TOLERANCE)

@@ -18,7 +18,7 @@ from cartilha.models.features import FeatureTable, store_features, with_context_
 from cartilha.operators.columns import aliased
 from cartilha.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from cartilha.session import concurrently, local_rows
-from cartilha.silver.approval import approved_totals
+from cartilha.silver.approval import published_totals
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -32,7 +32,7 @@ MAX_PROFILES = 8
 RESTARTS = 3
 MAX_ITERATIONS = 30
 CENTRE_TOLERANCE = 0.02
-POINTS_PER_TASK = 250_000
+POINTS_PER_TASK = 20_000
 
 _COORDINATES = [f"z_{name}" for name in VARIABLES]
 _SUM_OF_SQUARES = f"count(1) * ({' + '.join(f'var_pop({name})' for name in _COORDINATES)})"
@@ -72,7 +72,7 @@ class Grouping:
 
 def latest_attributes(lake: Lakehouse, inputs: Inputs) -> FeatureTable:
     """Each municipality's latest rate over all networks, with the attributes known in that year."""
-    rates = yearly_rates(approved_totals(inputs))
+    rates = yearly_rates(published_totals(inputs))
     latest = rates.groupBy("id_municipio").agg(*aliased(ano="max(ano)", rate="max_by(rate, ano)"))
     return store_features(lake, CLUSTER_FEATURES, with_context_features(latest, inputs).drop("log_population"))
 

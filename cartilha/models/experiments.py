@@ -14,7 +14,7 @@ from cartilha.models.expressions import mae, number, rmse
 from cartilha.monitoring.audit import now
 from cartilha.schemas import DOUBLE, TEXT, TIMESTAMP, schema_of
 from cartilha.session import local_rows, materialize
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -114,7 +114,7 @@ def experiment_run_log(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
 
     Its data version depends on the mart's rows alone, so equal versions mean comparable experiments.
     """
-    mart = materialize(municipality_indicator(approved_records(open_inputs(spark, data_dir))))
+    mart = materialize(municipality_indicator(published_records(open_inputs(spark, data_dir))))
     return log_baseline(lake or Lakehouse.scratch(spark), mart).selectExpr(
         "run_name",
         "run_id",

@@ -11,7 +11,7 @@ from cartilha.functions.keys import finite, hash_digit
 from cartilha.gold.census import with_context
 from cartilha.gold.series import with_previous_year, yearly_rates
 from cartilha.operators.columns import aliased
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -33,6 +33,8 @@ TEST_FOLD = 0
 
 
 class FeatureTable(NamedTuple):
+    """Stored feature rows, and the fingerprint that experiments on them cite."""
+
     rows: DataFrame
     data_version: str
 
@@ -59,7 +61,8 @@ def store_features(lake: Lakehouse, spec: TableSpec, rows: DataFrame) -> Feature
 
 
 def rate_features(lake: Lakehouse, inputs: Inputs) -> FeatureTable:
-    return store_features(lake, MODEL_FEATURES, feature_rows(approved_records(inputs), inputs))
+    """Build and store the features of the rate models."""
+    return store_features(lake, MODEL_FEATURES, feature_rows(published_records(inputs), inputs))
 
 
 def model_features(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import SERIES_KEY
@@ -15,7 +15,7 @@ from cartilha.models.regression import train
 from cartilha.operators.columns import aliased
 from cartilha.operators.joins import lookup
 from cartilha.session import concurrently, materialize
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -33,7 +33,7 @@ _SPREAD_PER_ERROR = math.sqrt(math.pi / 2)
 
 def movements(inputs: Inputs) -> DataFrame:
     """Every yearly rate that has an earlier one, with what was known about its municipality."""
-    series = with_history(with_previous_year(yearly_rates(approved_records(inputs)))).where("previous_ano IS NOT NULL")
+    series = with_history(with_previous_year(yearly_rates(published_records(inputs)))).where("previous_ano IS NOT NULL")
     past = ["previous_rate", "history_mean", "history_years", "ano - previous_ano AS years_elapsed"]
     own = series.selectExpr(*SERIES_KEY, "ano", "rate", *past)
     located = own.join(inputs["municipio"].select("id_municipio", "sigla_uf"), "id_municipio", "left")
@@ -47,6 +47,24 @@ def with_peer_change(moved: DataFrame) -> DataFrame:
     return lookup(moved, materialize(peers), _PEERS).select(*moved.columns, others.alias("peer_change"))
 
 
+def anomaly_scores(expected: DataFrame) -> DataFrame:
+    """Score rates against their `expected_rate` and `expected_spread`.
+
+    A surprising year may be a lasting change or a one-off. The year after it is therefore held against
+    the nearer of two courses, so that a mere return to normal is not reported as a second anomaly.
+    """
+    series = Window.partitionBy(*SERIES_KEY).orderBy("ano")
+    miss = F.abs(F.col("rate") - F.col("expected_rate"))
+    score = miss / F.col("expected_spread")
+    former_course = F.lag("expected_rate").over(series) + F.zeroifnull("peer_change")
+    is_rebound = (F.lag(score).over(series) > REVIEW_SCORE) & (F.abs(F.col("rate") - former_course) < miss)
+    verdict = aliased(
+        anomaly_score=score, direction="if(rate < expected_rate, 'below', 'above')", needs_review=score > REVIEW_SCORE
+    )
+    revised = expected.withColumn("expected_rate", F.when(is_rebound, former_course).otherwise(F.col("expected_rate")))
+    return revised.select(*SERIES_KEY, "ano", "rate", "previous_rate", "expected_rate", "expected_spread", *verdict)
+
+
 def learned_anomaly_scores(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Score every yearly result by how far it is from the movement that was to be expected.
 
@@ -61,18 +79,8 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str, lake: Lakehouse |
     rate_model = train(rows.withColumn("label", F.col("rate")), PREDICTORS).model
     expected = rate_model.transform(rows).selectExpr(*rows.columns, "prediction AS expected_rate")
     error_model = train(expected.selectExpr("*", "abs(rate - expected_rate) AS label"), PREDICTORS).model
-    spread = f"greatest(prediction * {_SPREAD_PER_ERROR}D, {MIN_SPREAD}D)"
-    scores = error_model.transform(expected).selectExpr(
-        *SERIES_KEY,
-        "ano",
-        "rate",
-        "previous_rate",
-        "expected_rate",
-        f"{spread} AS expected_spread",
-        f"abs(rate - expected_rate) / {spread} AS anomaly_score",
-        "if(rate < expected_rate, 'below', 'above') AS direction",
-    )
-    scores = scores.withColumn("needs_review", F.col("anomaly_score") > REVIEW_SCORE)
+    spread = F.greatest(F.col("prediction") * _SPREAD_PER_ERROR, F.lit(MIN_SPREAD))
+    scores = anomaly_scores(error_model.transform(expected).withColumn("expected_spread", spread))
 
     table = lake.snapshot(ANOMALY_SCORES)
     paths = {name: artifact_path(lake, name) for name in ("expected_rate_model", "expected_error_model")}

@@ -23,6 +23,7 @@ RATE_FORECASTS = TableSpec("gold.rate_forecasts", "Forecast rates of one year. G
 
 # Just enough of a penalty to keep constant or collinear features from making the fit singular.
 RIDGE = 1e-7
+MIN_ROWS_PER_WEIGHT = 30
 _PARAMETERS = {"model": "linear regression", "ridge": RIDGE, "missing_values": "training mean"}
 _LIMITATIONS = "Leans on the previous rate, so it follows a sudden change a year late."
 
@@ -37,14 +38,20 @@ class Trained(NamedTuple):
 def train(rows: DataFrame, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> Trained:
     """Fit `label` on the numeric features and the network. The model adds a `prediction` within 0..1.
 
-    Training means are built into the model to stand in for missing values, or 0 for a feature that was
-    never seen. A model of no rows predicts null.
+    Training means are built into the model to stand in for missing values. The first year of a series
+    has no previous rate to lean on, so it gets weights of its own if there are rows enough to fit them.
+    A model of no rows predicts null.
     """
-    mean_label, *means = rows.agg(*(F.avg(name) for name in ("label", *numeric))).first()
+    counts = [F.count_if(F.isnull("previous_rate")), F.count("previous_rate")]
+    first_years, later_years, mean_label, *means = rows.agg(*counts, *map(F.avg, ("label", *numeric))).first()
     if mean_label is None:
         return Trained(PipelineModel([adding(prediction=number(None))]), None)
-    inputs = {f"{name}_filled": f"coalesce({name}, {number(mean or 0)})" for name, mean in zip(numeric, means)}
+
+    inputs = {f"{name}_centred": f"coalesce({name} - {number(mean)}, 0)" for name, mean in zip(numeric, means)}
     inputs |= {f"network_{code}": f"double(rede = {code})" for code in NETWORK_LABELS if code != TOTAL_NETWORK}
+    if min(first_years, later_years) >= MIN_ROWS_PER_WEIGHT * len(inputs):
+        own = {"intercept": "1D", **{name: it for name, it in inputs.items() if name != "previous_rate_centred"}}
+        inputs |= {f"first_year_{name}": f"if(previous_rate IS NULL, {value}, 0)" for name, value in own.items()}
     stages = [
         adding(**inputs),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),

@@ -80,6 +80,7 @@ def disorder_report(events: DataFrame) -> DataFrame:
 
 
 def weekly_delays(events: DataFrame) -> DataFrame:
+    """Exact delay percentiles and the on-time share per producer and week, from each event's first delivery."""
     order = ["_ingestion_timestamp", "event_time"]
     deliveries = events.dropna(subset=["event_id", "event_time"]).select("source", "event_id", *order)
     delays = least_per_key(deliveries, ["source", "event_id"], order).select(

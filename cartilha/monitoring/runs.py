@@ -84,6 +84,7 @@ def totals_per_run(log: DataFrame, **extra: str) -> DataFrame:
 
 
 def fired_alerts(log: DataFrame) -> DataFrame:
+    """One row per run and alert rule that it trips, with the offending value."""
     runs = totals_per_run(
         log,
         failed_tasks=f"count_if(status = '{FAILED}')",
@@ -101,6 +102,7 @@ def fired_alerts(log: DataFrame) -> DataFrame:
 
 
 def task_statistics(log: DataFrame) -> DataFrame:
+    """Per task and month: reliability over all attempts, and speed over the successful ones."""
     groups = ["task_name", "month_start"]
     attempts = task_attempts(log).withColumn("month_start", utc_month("started_at"))
     outcomes = attempts.groupBy(*groups).agg(*aliased(attempts="count(1)", success_rate=f"avg(double({_SUCCEEDED}))"))

@@ -1,13 +1,11 @@
 """The audit log reduced to one current row per run and task."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import PERIOD_START
-from cartilha.functions.times import utc_month
 from cartilha.monitoring.audit import MAX_ERROR_LENGTH
 from cartilha.operators.columns import aliased, conformed
 from cartilha.operators.joins import first_unseen, lookup
@@ -16,41 +14,50 @@ from cartilha.schemas import BIGINT, RUN_METRIC, schema_of
 from cartilha.session import materialize
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec
 
-TASK_ATTEMPTS = TableSpec("observability.task_attempts", "Each submitted attempt, exactly once.", RUN_METRIC)
+TASK_ATTEMPTS = TableSpec(
+    "observability.task_attempts",
+    "One row per attempt, with the submission that brought it.",
+    schema_of(RUN_METRIC, submission=BIGINT),
+)
 TASK_STATUS = TableSpec(
     "observability.task_status",
     "One row per run and task: its latest attempt.",
-    schema_of(RUN_METRIC, attempts=BIGINT),
-    partitions=lambda: {"started_month": utc_month("started_at")},
+    schema_of(RUN_METRIC, attempts=BIGINT, submission=BIGINT),
+    partitions=lambda: by_month("started_at"),
 )
 _TASK_KEY = ["run_id", "task_name"]
 
 
 def _latest_attempts(attempts: DataFrame) -> DataFrame:
     details = [name for name in RUN_METRIC.names if name not in (*_TASK_KEY, "started_at")]
-    measures = aliased(latest=F.max(F.struct("started_at", *details)), attempts="count(1)")
-    tasks = attempts.groupBy(*_TASK_KEY).agg(*measures)
-    return conformed(tasks.select(*_TASK_KEY, "latest.*", "attempts"), TASK_STATUS.schema)
+    latest = F.max(F.struct("started_at", *details))
+    tasks = attempts.groupBy(*_TASK_KEY).agg(*aliased(latest=latest, attempts="count(1)", submission="max(submission)"))
+    return conformed(tasks.select("*", "latest.*"), TASK_STATUS.schema)
 
 
 def submit_attempts(lake: Lakehouse, submitted: DataFrame) -> None:
     """Bring the status of the submitted runs and tasks up to date.
 
-    Unknown attempts are added to a ledger, and the status is derived from the ledger. Submitting rows
-    again, in any order or after a stop between the two steps, therefore gives the same table.
+    Unknown attempts are added to a ledger, and the status is derived anew for the tasks with attempts
+    that it does not reflect yet. Submitting rows again, in any order or after a stop between the two
+    steps, therefore gives the same table.
     """
     ledger, status = lake.log(TASK_ATTEMPTS), lake.snapshot(TASK_STATUS)
+    submission = ledger.batch_count() + 1
     attempts = submitted.withColumn("error_message", F.substring("error_message", 1, MAX_ERROR_LENGTH))
     unknown = first_unseen(attempts, ledger.read(), [*_TASK_KEY, "started_at"], ["finished_at"])
-    ledger.append(unknown, str(uuid.uuid4()))
+    ledger.append(unknown.withColumn("submission", F.lit(submission)), f"submission-{submission}")
 
     if status.current() is None:
         status.replace(_latest_attempts(ledger.read()))
-    else:
-        concerned = lookup(ledger.read(), submitted.select(*_TASK_KEY).distinct(), _TASK_KEY, "semi")
-        merge(status, materialize(_latest_attempts(concerned)), _TASK_KEY, rows_move=True)
+        return
+    reflected = status.read().agg(F.max("submission")).first()[0] or 0
+    outdated = ledger.read().where(F.col("submission") > reflected).select(*_TASK_KEY).distinct()
+    revised = _latest_attempts(lookup(ledger.read(), outdated, _TASK_KEY, "semi"))
+    merge(status, materialize(revised), _TASK_KEY, rows_move=True)
 
 
 def audit_log_upsert(
@@ -66,4 +73,4 @@ def audit_log_upsert(
     if status.current() is None:
         submit_attempts(lake, log.where(F.col("started_at") < since))
     submit_attempts(lake, log)
-    return status.read()
+    return status.read().drop("submission")

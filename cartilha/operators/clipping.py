@@ -38,8 +38,9 @@ def _clipping(sigmas: float, tolerance: float) -> str:
             {low} AS low, {high} AS high, state.rounds + int(NOT {settled}) AS rounds,
             left.n AS kept, left.mean AS screened_mean,
             {settled} AS settled, NOT {settled} AND exists(bins, bin -> {cuts_bin}) AS blurred))"""
-    start = """struct(0D AS low, 1D AS high, 0 AS rounds, 0L AS kept, 0D AS screened_mean,
-                      false AS settled, false AS blurred)"""
+    # None of n values can lie over (n - 1) / sqrt(n) deviations from their mean, so small groups start settled.
+    start = f"""struct(0D AS low, 1D AS high, 0 AS rounds, records AS kept, raw_mean AS screened_mean,
+                       (records - 1) / sqrt(records) < {sigmas} AS settled, false AS blurred)"""
     # Every step but the last removes at least one bin, so there is a step per bin at most.
     return f"aggregate(bins, {start}, (state, unused) -> if(state.settled OR state.blurred, state, {step}))"
 

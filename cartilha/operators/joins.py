@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cartilha.operators.winners import least_per_key
 from cartilha.session import materialize_measured
@@ -16,22 +17,28 @@ MAX_INLINE_VALUES = 1000
 ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 100_000
 
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 24
 _BYTES_PER_FIELD = 8
 
 
+def _width(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        content = sum(_width(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, it: total + _width(it, data_type.elementType))
+    elif isinstance(data_type, StringType | BinaryType | MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        content = F.lit(0)
+    return F.zeroifnull(content) + _BYTES_PER_FIELD
+
+
 def size_in_memory(rows: DataFrame) -> int:
     """About the bytes that the rows take in a hash table, counted in one scan.
 
     File sizes would prove nothing, since Parquet can shrink repetitive values a thousandfold.
     """
-    width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for name, data_type in rows.dtypes:
-        if data_type in ("string", "binary"):
-            width += F.zeroifnull(F.octet_length(name))
-        elif data_type.startswith(("array", "map", "struct")):
-            width += F.zeroifnull(F.octet_length(F.to_json(name)))
-    return rows.agg(F.sum(width)).first()[0] or 0
+    return rows.agg(F.sum(_width(F.struct("*"), rows.schema) + _BYTES_PER_ROW)).collect()[0][0] or 0
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -24,13 +24,13 @@ from cartilha.operators.columns import stacked
 from cartilha.plans.resume import STAGE_OF, STAGES
 from cartilha.plans.setup import set_up
 from cartilha.quality.errors import QualityGateError
-from cartilha.quality.gates import COMPLETENESS_CHECKS, VALUE_CHECKS, enforce, load_report, violation_report
+from cartilha.quality.gates import APPROVED_CHECKS, enforce, load_report, violation_report
 from cartilha.quarantine.store import QUARANTINE, set_aside
 from cartilha.serving.documents import INDICATORS, indicator_documents
 from cartilha.serving.stores import DocumentStore, LakehouseStore
 from cartilha.session import concurrently
 from cartilha.silver.approval import APPROVED, STATE_TOTALS, approved, rejected, state_totals
-from cartilha.silver.canonical import SILVER, ensure_silver, measurements
+from cartilha.silver.canonical import SILVER, measurements
 from cartilha.silver.enrichment import yearly_targets
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -124,7 +124,7 @@ class Workflow:
         load_checks, value_checks = concurrently(
             lake.spark,
             load_report(records, self.inputs["municipio"]).collect,
-            violation_report(records, VALUE_CHECKS | COMPLETENESS_CHECKS).collect,
+            violation_report(records, APPROVED_CHECKS).collect,
         )
         enforce([*load_checks, *value_checks])
         table.publish(staged)
@@ -171,19 +171,3 @@ def workflow_full_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     published = current_release(lake)
     summary = published.read(lake, STATE_SUMMARY) if published else state_summary(lake.snapshot(SILVER).read().limit(0))
     return summary.drop("updated_at")
-
-
-def monitor_table_volumes(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Count the tables of every layer and log one audit row each, marking those that cannot be read.
-
-    Without a lakehouse, the layers are first built from the inputs in a new one, to show their sizes.
-    """
-    if lake is None:
-        lake, inputs = Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-        concurrently(
-            spark,
-            lambda: import_history(lake, inputs, BRONZE_ASSESSMENTS, BRONZE_EVENTS),
-            lambda: ensure_silver(lake, inputs.bronze()),
-        )
-        release(lake, lake.run_id, main_marts(approved(lake.snapshot(SILVER).read(), inputs["uf"])))
-    return record_table_volumes(lake)

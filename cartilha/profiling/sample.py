@@ -37,6 +37,6 @@ def versioned_test_sample(spark: SparkSession, data_dir: str, lake: Lakehouse |
     manifest = codes.agg(F.count("*").alias("row_count"))
     manifest.write.parquet(samples / f"{draft}/manifest.parquet")
 
-    version = f"v{len(samples.glob('v*')) + 1:04d}"
+    version = f"v{samples.count('v*') + 1:04d}"
     samples.rename(draft, version)
     return spark.read.schema(manifest.schema).parquet(samples / f"{version}/manifest.parquet")

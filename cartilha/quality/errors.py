@@ -16,5 +16,6 @@ class ReconciliationError(RuntimeError):
 
 
 def reconcile(table: str, expected: object, found: object) -> None:
+    """Raise unless what was written to the table is what its source held."""
     if expected != found:
         raise ReconciliationError(f"{table}: expected {expected} from the source, but wrote {found}")

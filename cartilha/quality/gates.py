@@ -20,10 +20,9 @@ from cartilha.sources.lakehouse import Lakehouse
 MIN_INTEGRITY = 0.98
 MIN_COVERAGE = 0.9
 
-# Each check is an aggregate that counts its violations. A null violates no value check.
-VALUE_CHECKS = {
+# Each check is an aggregate that counts its violations. A null violates no format or domain.
+_VALUE_CHECKS = {
     "record_id_not_null": "count_if(record_id IS NULL)",
-    "uf_format": f"count_if(NOT {rules.STATE_FORMAT})",
     "municipio_format": f"count_if(NOT {rules.MUNICIPALITY_FORMAT})",
     "rede_domain": f"count_if(NOT {rules.KNOWN_NETWORK})",
     "taxa_domain": f"count_if(NOT {rules.VALID_RATE})",
@@ -31,10 +30,13 @@ VALUE_CHECKS = {
 SILVER_CHECKS = {
     "silver_not_empty": "bigint(count(1) = 0)",
     "record_id_unique": "count(1) - count(DISTINCT record_id)",
-    **VALUE_CHECKS,
+    "uf_format": f"count_if(NOT {rules.STATE_FORMAT})",
+    **_VALUE_CHECKS,
 }
-COMPLETENESS_CHECKS = {
-    f"{name}_not_null": f"count_if({name} IS NULL)" for name in (*INDICATOR_KEY, "source", "schema_version")
+# For approved records the register has vouched for the states, and `load_report` counts rows and ids.
+APPROVED_CHECKS = {
+    **_VALUE_CHECKS,
+    **{f"{name}_not_null": f"count_if({name} IS NULL)" for name in (*INDICATOR_KEY, "source", "schema_version")},
 }
 
 

@@ -30,6 +30,7 @@ def _with_ids(records: DataFrame, *others: str) -> DataFrame:
 
 
 def reason_summary(quarantine: DataFrame) -> DataFrame:
+    """Distinct records per day, task and reason, with their share of that day and task."""
     day = utc_date("ingestion_timestamp").alias("rejection_date")
     counts = aliased(
         records="count(1)",
@@ -43,6 +44,7 @@ def reason_summary(quarantine: DataFrame) -> DataFrame:
 
 
 def backlog(quarantine: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """Each rejected event id with its rejections, and its first arrival in bronze after them if it has one."""
     history = aliased(
         rejections="count(1)",
         first_rejected_at="min(ingestion_timestamp)",
@@ -65,6 +67,7 @@ def backlog(quarantine: DataFrame, events: DataFrame, as_of: datetime) -> DataFr
 
 
 def replay_chains(quarantine: DataFrame) -> DataFrame:
+    """Each quarantined event id with the attempt before it, and the first of its chain."""
     parent = F.expr("min(nullif(original_event_id, event_id)) AS parent_event_id")
     links = materialize(_with_ids(quarantine.select("payload"), "original_event_id").groupBy("event_id").agg(parent))
     traced = with_roots(links, "event_id", "parent_event_id")

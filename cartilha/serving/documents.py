@@ -11,7 +11,7 @@ from cartilha.gold.series import yearly_rates
 from cartilha.monitoring.audit import audited
 from cartilha.operators.winners import least_per_key
 from cartilha.serving.stores import Collection, LakehouseStore
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import approved_records, published_records
 from cartilha.silver.enrichment import USABLE_TARGET
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -61,7 +61,7 @@ def serving_document_upsert(
         earlier = municipality_indicator(approved_records(inputs, inputs.bronze().before(since)))
         store.upsert(INDICATORS, indicator_documents(earlier), f"before {since.isoformat()}")
 
-    documents = indicator_documents(municipality_indicator(approved_records(inputs)))
+    documents = indicator_documents(municipality_indicator(published_records(inputs)))
     with audited(lake, "serving") as attempt:
         attempt.rows_read = attempt.rows_written = store.upsert(INDICATORS, documents, lake.run_id)
     action = (
@@ -75,7 +75,8 @@ def serving_document_upsert(
 def serving_municipality_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish one nested document per registered municipality, with its yearly results and targets."""
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    documents = history_documents(inputs["municipio"], yearly_rates(approved_records(inputs)), inputs["meta_municipio"])
+    rates = yearly_rates(published_records(inputs))
+    documents = history_documents(inputs["municipio"], rates, inputs["meta_municipio"])
     store = LakehouseStore(lake)
     store.upsert(HISTORIES, documents, lake.run_id)
     return store.read(HISTORIES, documents.schema).select(*documents.columns)

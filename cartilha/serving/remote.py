@@ -27,6 +27,8 @@ class RemoteStore:
     bulk_size: int = 1000
 
     def upsert(self, collection: Collection, documents: DataFrame, publication: str) -> int:
+        """Send the documents in bulks. Only their number comes back from the executors."""
+
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with self.connect(collection.name) as bulk_upsert:
                 for batch in batches:

@@ -92,10 +92,22 @@ def approved_records(inputs: Inputs, bronze: Bronze | None = None) -> DataFrame:
     return approved(measurements(bronze or inputs.bronze()), inputs["uf"])
 
 
-def approved_totals(inputs: Inputs) -> DataFrame:
-    """The approved records that cover all of a municipality's networks together."""
-    silver = measurements(inputs.bronze(), key_part=TOTAL_NETWORK)
-    return approved(silver.where(f"rede = {TOTAL_NETWORK}"), inputs["uf"])
+def published_records(inputs: Inputs) -> DataFrame:
+    """The approved records that marts, reports and models are built from.
+
+    A lakehouse has them stored, from the last load that passed its gate, so they are not deduplicated
+    again for every job. For plain exports they are derived from bronze.
+    """
+    stored = inputs.derived(APPROVED.name)
+    return approved_records(inputs) if stored is None else stored
+
+
+def published_totals(inputs: Inputs) -> DataFrame:
+    """The published records that cover all of a municipality's networks together."""
+    records = inputs.derived(APPROVED.name)
+    if records is None:
+        records = approved(measurements(inputs.bronze(), key_part=TOTAL_NETWORK), inputs["uf"])
+    return records.where(f"rede = {TOTAL_NETWORK}")
 
 
 def silver_approved(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import BATCH_SOURCE, BUSINESS_KEY
 from cartilha.operators.columns import aliased
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
 
 AGREEMENT_TOLERANCE = 0.05
@@ -53,9 +53,9 @@ def silver_business_key_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     A record with a rate beats one without, then the most recent wins. An event counts as measured no
     later than its ingestion, so a future-dated one cannot stay current for ever.
     """
-    return current_records(approved_records(open_inputs(spark, data_dir)))
+    return current_records(published_records(open_inputs(spark, data_dir)))
 
 
 def batch_stream_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the batch and streamed rates of each business key, to find where the sources disagree."""
-    return source_agreement(approved_records(open_inputs(spark, data_dir)))
+    return source_agreement(published_records(open_inputs(spark, data_dir)))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, PERIOD_START, SCHEMA_VERSION
 from cartilha.functions.keys import finite, network_label, normalised_keys
-from cartilha.functions.times import utc_month
 from cartilha.operators.columns import aliased, conformed, stacked
 from cartilha.operators.joins import broadcast_if_small
 from cartilha.operators.merge import merge
@@ -29,6 +28,7 @@ from cartilha.schemas import (
 from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import Bronze, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec, Version
 
 MEASUREMENT = schema_of(
@@ -53,7 +53,7 @@ SILVER = TableSpec(
     "silver.medicoes_alfabetizacao",
     "One row per record_id: the latest version of each batch or streamed measurement, valid or not.",
     schema_of(MEASUREMENT, ORIGIN, _source_table=TEXT, message_id=BIGINT, processed_at=TIMESTAMP),
-    partitions=lambda: {"ingestion_month": utc_month("_ingestion_timestamp")},
+    partitions=lambda: by_month("_ingestion_timestamp"),
 )
 
 # Of the bronze rows of one record, the greatest by these columns wins.
@@ -143,7 +143,8 @@ def silver_measurements(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     """Rebuild the canonical table from batch assessments and streamed events.
 
     Keys are normalised, networks labelled and the literacy flag derived. Copies of a record collapse to
-    the one ingested last. Invalid values pass unchanged; approval is a later step.
+    the one ingested last. Invalid values pass unchanged; approval is a later step. The event table need
+    not exist yet. The number of rows written is logged, and kept as a property of the table.
     """
     records = measurements(open_inputs(spark, data_dir).bronze())
     return (lake or Lakehouse.scratch(spark)).publish(SILVER, records).select(*MEASUREMENT.names, "processed_at")
@@ -169,5 +170,7 @@ def silver_merge_upsert(
         lambda: merge(table, increment, ["record_id"], rows_move=True),
         lambda: materialize(merge_actions(table.read(before), increment)),
     )
-    marked = table.read().join(broadcast_if_small(actions), "record_id", "left")
+    # Older records cannot have come from the increment, so the bulk of the table needs no join.
+    merged, is_recent = table.read(), F.col("_ingestion_timestamp") >= since
+    marked = stacked(merged.where(~is_recent), merged.where(is_recent).join(actions, "record_id", "left"))
     return marked.selectExpr(*MEASUREMENT.names, "coalesce(action, 'untouched') AS action")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.functions import rules
 from cartilha.operators.joins import lookup
 from cartilha.schemas import DIMENSION_KEYS
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.silver.canonical import bronze_rows
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -50,7 +50,7 @@ def silver_enriched(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     """
     inputs = open_inputs(spark, data_dir)
     own = ["record_id", "ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao"]
-    records = approved_records(inputs).select(*own)
+    records = published_records(inputs).select(*own)
     enriched = with_registers_and_targets(records, inputs, like=bronze_rows(inputs.bronze())).selectExpr(
         *own,
         "nome_municipio",

@@ -3,7 +3,7 @@
 All catalog tables are external: dropping or replacing one never touches a file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -47,10 +47,12 @@ def create_or_replace_table(
     spark: SparkSession,
     name: str,
     schema: StructType,
-    comment: str,
     location: str,
-    partition_by: Sequence[str] = (),
-    partition_paths: Sequence[str] = (),
+    *,
+    comment: str,
+    properties: Mapping[str, object],
+    partition_by: Sequence[str],
+    partition_paths: Sequence[str],
 ) -> None:
     """Point `name` at all files under `location`, or, if partitioned, at the given partition folders.
 
@@ -62,11 +64,12 @@ def create_or_replace_table(
         _unregister(spark, draft)
 
     columns = ", ".join(_column_definition(field) for field in schema)
+    settings = ", ".join(f"{_quoted(key)} = {_quoted(str(value))}" for key, value in properties.items())
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})"
     spark.sql(f"""
         CREATE TABLE {draft} ({columns}) USING parquet
         {partitioning if partition_by else "OPTIONS (recursiveFileLookup true)"}
-        COMMENT {_quoted(comment)} LOCATION {_quoted(location)}
+        COMMENT {_quoted(comment)} LOCATION {_quoted(location)} TBLPROPERTIES ({settings})
     """)
     if partition_by and partition_paths:
         clauses = " ".join(_partition_clause(path, len(partition_by)) for path in partition_paths)

@@ -20,6 +20,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
         return self._fs.exists(self._at(name))
 
     def make(self, name: str) -> str:
@@ -33,6 +34,10 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
+    def count(self, pattern: str) -> int:
+        """How many names match the pattern."""
+        return len(self._fs.globStatus(self._at(pattern)) or [])
+
     def size_of(self, name: str) -> int:
         """The bytes of all files under the name."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -45,6 +50,7 @@ class Folder:
             raise OSError(f"cannot rename {self / name} to {new_name}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -50,6 +50,12 @@ class Inputs:
         """Whether the table exists."""
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
+    def derived(self, table: str) -> DataFrame | None:
+        """A `layer.table` that was built from these inputs earlier, if one is stored with them."""
+        stored = Lakehouse(self.spark, self.folder).table(table)
+        version = stored.current()
+        return stored.read(version) if version else None
+
     def belong_to(self, lake: Lakehouse) -> bool:
         """Whether these are the lakehouse's own tables."""
         return Folder(self.spark, self.folder).path == lake.root.path
@@ -105,12 +111,14 @@ class LakehouseInputs(Inputs):
         return landed_messages(reader.text(self.lake.path(LANDING_FOLDER), wholetext=True, recursiveFileLookup=True))
 
     def stream(self, name: str) -> DataFrame:
+        """The landing folder, or the batches appended to a table, as a stream. Compaction adds nothing to it."""
         if name == "streaming_landing":
             return self._landing(self.spark.readStream)
         appended_batches = f"{self.lake.path(self._qualified(name))}/load=*/batch-*"
         return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(appended_batches)
 
     def has(self, name: str) -> bool:
+        """Whether the table has been published."""
         return self.lake.table(self._qualified(name)).current() is not None
 
 

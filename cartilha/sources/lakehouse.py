@@ -56,6 +56,7 @@ class Lakehouse:
         return cls(spark, scratch_path(spark, "lakehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def create_namespace(self, layer: str) -> None:
+        """Make the layer known to the catalog, unless it is."""
         with self._lock:
             if layer not in self._namespaces:
                 catalog.create_namespace(self.spark, _checked(self.prefix + _checked(layer)), self.root / layer)
@@ -70,6 +71,7 @@ class Lakehouse:
         return self.root / "/".join(_layer_and_name(name))
 
     def create_folder(self, name: str) -> None:
+        """Create a working folder, unless it exists."""
         self.root.make("/".join(_layer_and_name(name)))
 
     def table(self, name: str) -> Table:
@@ -77,9 +79,11 @@ class Lakehouse:
         return Table(self.spark, TableSpec(name, ""), self.path(name), self.catalog_name(name))
 
     def table_names(self) -> list[str]:
+        """The stored tables of all layers."""
         return [".".join(found.split("/")[:2]) for found in self.root.glob("*/*/_versions")]
 
     def snapshot(self, spec: TableSpec) -> SnapshotTable:
+        """A table that is replaced or merged into."""
         self.create_namespace(_layer_and_name(spec.name)[0])
         return SnapshotTable(self.spark, spec, self.path(spec.name), self.catalog_name(spec.name))
 

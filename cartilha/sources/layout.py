@@ -1,4 +1,4 @@
-"""Partition columns for bronze tables, whose keys are not validated yet.
+"""Partition columns for tables whose values are not validated.
 
 A file with shifted columns can hold a million different "years". So that it cannot create a million
 folders, all impossible values share one partition. The rows themselves keep their values as written.
@@ -7,8 +7,10 @@ folders, all impossible values share one partition. The rows themselves keep the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartilha.domain import FIRST_YEAR, LAST_YEAR
 from cartilha.functions.keys import state_code
 from cartilha.functions.rules import VALID_YEAR
+from cartilha.functions.times import utc_date
 
 
 def by_state(column: str = "sigla_uf") -> dict[str, Column]:
@@ -20,3 +22,10 @@ def by_state(column: str = "sigla_uf") -> dict[str, Column]:
 def by_year_and_state(column: str = "sigla_uf") -> dict[str, Column]:
     """A partition per valid year, and 0 for any other, each divided by state."""
     return {"ano_part": F.expr(f"if({VALID_YEAR}, ano, 0)"), **by_state(column)}
+
+
+def by_month(timestamp: str) -> dict[str, Column]:
+    """A partition such as 202606 per UTC month of the valid years, and 0 for any other time."""
+    day = utc_date(timestamp)
+    year = F.year(day)
+    return {"month_part": F.when(year.between(FIRST_YEAR, LAST_YEAR), year * 100 + F.month(day)).otherwise(0)}

@@ -72,10 +72,12 @@ class Version:
         return self.folders
 
     def to_json(self) -> str:
+        """The text of the pointer file."""
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> "Version":
+        """The version that a pointer file describes."""
         values = json.loads(text)
         return cls(**{**values, "schema": StructType.fromJson(values["schema"])})
 
@@ -102,12 +104,13 @@ class Table:
         self.catalog_name = catalog_name
 
     def version(self, number: int) -> Version:
+        """A published version. They are numbered from 1."""
         return Version.from_json(self.folder.read_text(f"_versions/{number:010d}.json"))
 
     def current(self) -> Version | None:
         """The version that readers see; None if the table does not exist."""
-        pointers = self.folder.glob("_versions/*.json")
-        return Version.from_json(self.folder.read_text(pointers[-1])) if pointers else None
+        latest = self.folder.count("_versions/*.json")
+        return self.version(latest) if latest else None
 
     def publish(self, version: Version) -> Version:
         """Switch readers to `version`. Fails if another writer published since it was begun."""
@@ -121,7 +124,14 @@ class Table:
         paths = [self.folder / name for name in version.folders]
         location = paths[0] if paths and not version.partition_by else self.folder.make("empty")
         catalog.create_or_replace_table(
-            self.spark, self.catalog_name, version.schema, version.comment, location, version.partition_by, paths
+            self.spark,
+            self.catalog_name,
+            version.schema,
+            location,
+            comment=version.comment,
+            properties={"version": version.number, **({} if version.base else version.facts)},
+            partition_by=version.partition_by,
+            partition_paths=paths,
         )
 
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
@@ -209,10 +219,12 @@ class AppendTable(Table):
         return self.read(replace(self.current(), folders=folders)) if folders else None
 
     def has_batch(self, batch_id: str) -> bool:
-        return bool(self.folder.glob(f"load=*/{self._folder_name(batch_id)}"))
+        """Whether this id has been appended, before or after any compaction."""
+        return self.folder.count(f"load=*/{self._folder_name(batch_id)}") > 0
 
     def batch_count(self) -> int:
-        return len(self.folder.glob("load=*/batch-*"))
+        """How many batches have ever been appended."""
+        return self.folder.count("load=*/batch-*")
 
     def append(self, rows: DataFrame, batch_id: str, **facts: Column) -> dict[str, Any]:
         """Add a batch unless its id is known. Either way, return its number of `rows` and the `facts`."""

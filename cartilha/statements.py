@@ -15,6 +15,8 @@ from pathlib import Path
 
 @dataclass(frozen=True)
 class Statement:
+    """Runnable SQL, and the columns of the job's result that it leaves out."""
+
     text: str
     omits: list[str]
 

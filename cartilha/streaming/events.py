@@ -44,8 +44,10 @@ def judged_events(messages: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def judged_stream(inputs: Inputs) -> DataFrame:
+    """The landing as a stream of judged events."""
     return judged_events(inputs.stream("streaming_landing"), inputs["uf"])
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The judged events that break no rule."""
     return judged.where("rejection_reason IS NULL").drop("rejection_reason")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import DELAY_LIMIT_SECONDS, MAX_REJECTION_RATE
-from cartilha.functions.times import HOUR, delivery_delay, seconds_between, utc_month
+from cartilha.functions.times import HOUR, delivery_delay, seconds_between
 from cartilha.operators.columns import aliased
 from cartilha.schemas import EVENTS
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec
 from cartilha.streaming.events import judged_stream
 from cartilha.streaming.runner import keep_current
@@ -23,7 +24,7 @@ DELAY_BUCKET_RATIO = 1.01
 
 
 def _by_month() -> dict[str, Column]:
-    return {"window_month": utc_month("window_start")}
+    return by_month("window_start")
 
 
 INGEST_METRICS = TableSpec("observability.ingest_metrics", "One row per hour of arrival.", partitions=_by_month)

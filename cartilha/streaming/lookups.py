@@ -11,7 +11,7 @@ from cartilha.operators.columns import aliased
 from cartilha.operators.joins import lookup
 from cartilha.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from cartilha.session import materialize
-from cartilha.silver.approval import approved_records
+from cartilha.silver.approval import published_records
 from cartilha.silver.enrichment import TARGET_LEVELS, with_registers_and_targets
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -94,7 +94,7 @@ def stream_history_alerts(spark: SparkSession, data_dir: str, lake: Lakehouse |
     The history is taken once from the approved records; arriving events do not extend it.
     """
     inputs = open_inputs(spark, data_dir)
-    histories = materialize(series_histories(yearly_rates(approved_records(inputs))))
+    histories = materialize(series_histories(yearly_rates(published_records(inputs))))
     return drain_into(
         lake or Lakehouse.scratch(spark),
         HISTORY_ALERTS,

@@ -63,6 +63,11 @@ def sample() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def larger_sample() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def outcomes() -> dict:
     return {}

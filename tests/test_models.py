@@ -155,13 +155,19 @@ def test_held_out_labels_do_not_influence_the_rate_model(spark, country, given):
 
 def test_forecasts_match_least_squares_without_seeing_their_year(spark, country, given, lake):
     features = features_of(country)
-    past, current = features[features.ano < 2026], features[features.ano == 2026]
+    # Every series here has a previous rate by 2026, so the weights of first years play no part.
+    past, current = features[features.ano.between(2022, 2025)], features[features.ano == 2026]
     found = frame(jobs.model_batch_scoring(spark, with_other_labels(given, lambda row: row["ano"] == 2026), lake))
     assert list(found.prediction) == pytest.approx(list(linear_predictions(past, current, FEATURES)), abs=1e-4)
     assert list(found.naive) == pytest.approx(list(current.previous_rate))
     assert set(values(stored(lake, "gold.rate_forecasts"), "model_run_id")) == {lake.run_id}
 
 
+def test_forecasts_beat_last_years_rate(spark, larger_sample):
+    found = frame(jobs.model_batch_scoring(spark, larger_sample))
+    assert rmse(found.prediction, found.label) < rmse(found.naive, found.label)
+
+
 def test_there_is_no_forecast_without_earlier_years(spark, country):
     assert set(values(jobs.model_batch_scoring(spark, country, year=2021), "naive", "prediction")) == {(None, None)}
 
@@ -215,6 +221,12 @@ def test_sudden_drops_score_highest_and_a_statewide_fall_alarms_nobody(spark, co
     assert scores.needs_review.mean() < 0.01 and fallen.needs_review.mean() < 0.03
 
 
+def test_the_return_from_a_one_off_spike_is_no_second_anomaly(spark, given):
+    spiked = with_other_labels(given, lambda row: [row[name] for name in KEY] == ["3500009", 3, 2024])
+    series = jobs.learned_anomaly_scores(spark, spiked).where("id_municipio = '3500009' AND rede = 3")
+    assert values(series.where("needs_review AND ano <= 2025"), "ano", "direction") == [(2024, "above")]
+
+
 def test_every_awkward_movement_gets_a_finite_score(spark, awkward):
     scores, changes = frame(jobs.learned_anomaly_scores(spark, awkward)), run_sql(awkward, "yearly_rate_change")
     assert len(scores) == len(changes["previous_ano"].drop_null()) and np.isfinite(scores.anomaly_score).all()

@@ -5,7 +5,6 @@ import random
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartilha.operators import clipping, joins, ordered
 from cartilha.operators.chains import with_roots

@@ -19,7 +19,7 @@ def test_silver_is_built_from_assessments_alone_before_any_event_has_come(spark,
     (record,) = jobs.silver_measurements(spark, data, lake).collect()
     assert record.record_id == hashlib.sha256(b"2025|SP|0000042|3|batch_inep|batch").hexdigest()
     assert (record.rede_label, record.alfabetizado, record.schema_version) == ("municipal", True, "1.0")
-    assert lake.table("silver.medicoes_alfabetizacao").current().facts["rows"] == 1
+    assert ("rows", "1") in spark.sql(f"SHOW TBLPROPERTIES {lake.prefix}silver.medicoes_alfabetizacao").collect()
 
 
 def test_keys_that_differ_only_in_where_a_null_is_are_one_record(spark, given):

@@ -95,6 +95,7 @@ def test_a_load_that_fails_the_gate_leaves_gold_and_serving_as_they_were(spark,
     given(streaming_landing=[message(4, payload(4, id_municipio="9999999", taxa_alfabetizacao=1.0))])
     assert_same_rows(jobs.workflow_full_run(spark, data, next_run(lake)), published)
     assert {name: lake.table(name).current() for name in gold} == gold
+    assert set(values(jobs.yearly_rate_change(spark, lake.root.path), "id_municipio")) == {"3500001"}
     failures = stored(lake, "observability.run_metrics").where("status = 'FAILED'")
     assert values(failures, "task_name", "error_message") == [("quality", "quality gate failed: integrity")]
     assert values(jobs.run_resume_plan(spark, lake.root.path).where("ready"), "task_name") == ["quality"]
