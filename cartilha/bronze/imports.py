@@ -25,7 +25,7 @@ def import_csv(lake: Lakehouse, dataset: str, path: str, rate_unit: str = "fract
     """
     lines = read_bulk_csv(lake.spark, path, dataset)
     rows = with_technical_metadata(lines, "csv_import", lake.run_id).drop("payload")
-    with audit.audited(lake, f"{audit.FINDING_PREFIX}import:{path}") as attempt:
+    with audit.audited(lake, audit.finding_name("import", path)) as attempt:
         if dataset == ASSESSMENTS:
             fractions = rows.withColumn("taxa_alfabetizacao", F.col("taxa_alfabetizacao") / RATE_SCALES[rate_unit])
             facts = lake.log(BRONZE_ASSESSMENTS).append(fractions, f"import/{path}")

@@ -64,7 +64,7 @@ def load_assessments(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
 def _load_dimension(lake: Lakehouse, files: DataFrame, dataset: str, available: bool) -> None:
     table = lake.snapshot(DIMENSION_TABLES[dataset])
     rows = _bronze_rows(lake, files, dataset)
-    with audit.audited(lake, f"{audit.FINDING_PREFIX}load:{table.spec.name}") as attempt:
+    with audit.audited(lake, audit.finding_name("load", table.spec.name)) as attempt:
         if available:
             attempt.rows_read = attempt.rows_written = table.replace(rows).facts["rows"]
         else:

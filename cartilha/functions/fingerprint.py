@@ -12,9 +12,9 @@ _GRID = 1e9
 _GRID_SHIFT = (5**0.5 - 2) / 2
 
 
-def row_hash(values: Iterable[str]) -> Column:
-    """A 64-bit hash of SQL expressions. Plain `xxhash64` skips nulls, and so confuses (1, null) with (null, 1)."""
-    return F.expr(f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})")
+def row_hash(values: Iterable[str]) -> str:
+    """SQL for a hash of the values. Plain `xxhash64` skips nulls, and so confuses (1, null) with (null, 1)."""
+    return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
 
 
 def fingerprint(columns: Iterable[StructField]) -> Column:
@@ -23,5 +23,5 @@ def fingerprint(columns: Iterable[StructField]) -> Column:
         f"rint({it.name} * {_GRID}D + {_GRID_SHIFT}D)" if isinstance(it.dataType, DoubleType) else it.name
         for it in columns
     ]
-    checksum = F.sum(row_hash(values).cast("decimal(28, 0)"))
-    return F.md5(F.concat_ws(":", F.count("*").cast("string"), checksum.cast("string")))
+    checksum = f"sum(cast({row_hash(values)} AS decimal(28, 0)))"
+    return F.expr(f"md5(concat_ws(':', string(count(1)), string({checksum})))")

@@ -32,7 +32,7 @@ def state_extremes(rates: DataFrame, municipalities: DataFrame, length: int = LI
     lists = ["ano", "sigla_uf", "rede", "side"]
     entries = rates.join(municipalities.select("id_municipio", "sigla_uf", "nome"), "id_municipio")
     entries = entries.withColumn("rate", F.round("rate", 10)).selectExpr("*", "explode(array('top', 'bottom')) AS side")
-    listed = top_per_key(entries, lists, [F.expr("if(side = 'top', -rate, rate)"), "id_municipio"], length)
+    listed = top_per_key(entries, lists, ["if(side = 'top', -rate, rate)", "id_municipio"], length)
     return listed.select(*lists, "position", "id_municipio", "nome", "rate")
 
 

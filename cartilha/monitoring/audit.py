@@ -21,7 +21,8 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 NOT_AVAILABLE = "NOT_AVAILABLE"
 
-# Rows whose task name starts with this describe a table, file or batch. They are not tasks of the run.
+# Rows whose task name starts with this describe a table, file, batch or single job. They are no tasks of
+# a run, so the reports on runs leave them out.
 FINDING_PREFIX = "monitor:"
 MAX_ERROR_LENGTH = 1000
 
@@ -57,6 +58,11 @@ def _append(lake: Lakehouse, rows: DataFrame, batch_id: str) -> None:
     lake.log(AUDIT_LOG).append(stamped, batch_id)
 
 
+def finding_name(*subject: str) -> str:
+    """The task name under which to log something that is no task of a run."""
+    return FINDING_PREFIX + ":".join(subject)
+
+
 def entry_id(lake: Lakehouse, *subject: str) -> str:
     """The batch id under which this run logs the subject, so that it logs it once."""
     return "/".join([lake.run_id, *subject])
@@ -76,7 +82,7 @@ def record_findings(lake: Lakehouse, topic: str, findings: DataFrame) -> None:
     """
     rows = findings.withColumns(
         {
-            "task_name": F.concat(F.lit(f"{FINDING_PREFIX}{topic}:"), "subject"),
+            "task_name": F.concat(F.lit(finding_name(topic, "")), "subject"),
             "status": F.lit(FAILED),
             "started_at": F.current_timestamp(),
             "finished_at": F.current_timestamp(),

@@ -23,7 +23,7 @@ MONITORED_TABLES = (
 
 
 def _count(lake: Lakehouse, table: str, started_at: datetime) -> audit.Attempt:
-    task_name = audit.FINDING_PREFIX + table
+    task_name = audit.finding_name(table)
     try:
         rows = lake.table(table).read().count()
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:

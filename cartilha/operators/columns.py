@@ -25,11 +25,11 @@ def aliased(**columns: Column | str) -> list[Column]:
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that `rows` lack are null."""
     present = set(rows.columns)
-    casts = {
-        field.name: f"cast({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
+    casts = [
+        f"cast({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in schema
-    }
-    return rows.select(*aliased(**casts))
+    ]
+    return rows.selectExpr(*casts)
 
 
 def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -17,20 +17,21 @@ MAX_INLINE_VALUES = 1000
 ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 100_000
 
-_BYTES_PER_ROW = 24
+_BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
 
-def _width(value: Column, data_type: DataType) -> Column:
+def _width(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes."""
     if isinstance(data_type, StructType):
-        content = sum(_width(value[field.name], field.dataType) for field in data_type)
+        content = " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in data_type)
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, it: total + _width(it, data_type.elementType))
+        content = f"aggregate({value}, 0, (total, it) -> total + {_width('it', data_type.elementType)})"
     elif isinstance(data_type, StringType | BinaryType | MapType):
-        content = F.octet_length(value.cast("string"))
+        content = f"octet_length(string({value}))"
     else:
-        content = F.lit(0)
-    return F.zeroifnull(content) + _BYTES_PER_FIELD
+        content = "0"
+    return f"{_BYTES_PER_FIELD} + coalesce({content}, 0)"
 
 
 def size_in_memory(rows: DataFrame) -> int:
@@ -38,7 +39,8 @@ def size_in_memory(rows: DataFrame) -> int:
 
     File sizes would prove nothing, since Parquet can shrink repetitive values a thousandfold.
     """
-    return rows.agg(F.sum(_width(F.struct("*"), rows.schema) + _BYTES_PER_ROW)).collect()[0][0] or 0
+    fields = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + {fields}), 0)").collect()[0][0]
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -5,34 +5,32 @@ therefore reduces its own rows first: a key with millions of copies sends `k` ro
 piles up in one place. Unlike an aggregate over a struct, this leaves unused columns out of the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cartilha.functions.fingerprint import row_hash
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows of each key by `order`, with their `position` from 1."""
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first `k` rows of each key by the SQL sort expressions in `order`, with their `position` from 1."""
     # With a hash in front, the sorts rarely have to compare whole keys.
-    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {k}")
+    key = ", ".join(keys)
+    position = f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {', '.join(order)}) AS position"
+    return rows.selectExpr("*", position).where(f"position <= {k}")
 
 
-def _first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
-) -> DataFrame:
+def _first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     tie_breaker = [row_hash(others)] if others else []
-    return top_per_key(rows, keys, [*map(direction, order), *tie_breaker], 1).drop("position")
+    return top_per_key(rows, keys, [f"{name} {direction}" for name in order] + tie_breaker, 1).drop("position")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by `order`, null lowest and NaN highest. A hash of the rest breaks ties."""
-    return _first_per_key(rows, keys, order, F.desc)
+    return _first_per_key(rows, keys, order, "DESC NULLS LAST")
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`, null lowest and NaN highest. A hash of the rest breaks ties."""
-    return _first_per_key(rows, keys, order, F.asc)
+    return _first_per_key(rows, keys, order, "ASC NULLS FIRST")

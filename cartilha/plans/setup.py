@@ -7,6 +7,7 @@ from cartilha.bronze.tables import import_history
 from cartilha.monitoring.audit import AUDIT_LOG
 from cartilha.operators.columns import stacked
 from cartilha.quarantine.store import QUARANTINE
+from cartilha.sources import catalog
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import LAYERS, WORKING_FOLDERS, Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -17,8 +18,8 @@ OBSERVABILITY_TABLES = (AUDIT_LOG, QUARANTINE)
 def set_up(lake: Lakehouse) -> None:
     """Create the namespaces, working folders, audit log and quarantine that are absent.
 
-    Stored tables that the session's catalog does not know are registered again, so a lakehouse does not
-    depend on a persistent metastore.
+    Stored tables that the catalog does not know, or knows in an older version, are registered again. A
+    lakehouse thus needs no persistent metastore, and recovers from a stop just after a publication.
     """
     for layer in LAYERS:
         lake.create_namespace(layer)
@@ -27,7 +28,8 @@ def set_up(lake: Lakehouse) -> None:
     for spec in OBSERVABILITY_TABLES:
         lake.log(spec)
     for table in map(lake.table, lake.table_names()):
-        if not lake.spark.catalog.tableExists(table.catalog_name) and (version := table.current()):
+        version = table.current()
+        if version and catalog.table_property(lake.spark, table.catalog_name, "version") != str(version.number):
             table.register(version)
 
 

@@ -76,7 +76,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], k: int = TOP_VALUES
     values = ", ".join(f"'{name}', string({name})" for name in columns)
     cells = rows.selectExpr(f"stack({len(columns)}, {values}) AS (column_name, value)")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("occurrences"))
-    top = top_per_key(counts, ["column_name"], [F.desc("occurrences"), "value"], k)
+    top = top_per_key(counts, ["column_name"], ["occurrences DESC", "value NULLS FIRST"], k)
     share = F.col("occurrences") / rows.agg(F.count("*")).scalar()
     return top.select("column_name", "position", "value", "occurrences", share.alias("share"))
 

@@ -94,10 +94,10 @@ def enforce(checks: Iterable[Row]) -> None:
         raise QualityGateError(failed)
 
 
-def record_verdict(lake: Lakehouse, task_name: str, checks: list[Row]) -> bool:
+def record_verdict(lake: Lakehouse, subject: str, checks: list[Row]) -> bool:
     """Log the verdict of a collected `load_report`, and return whether the gate passed."""
     try:
-        with audit.audited(lake, task_name) as attempt:
+        with audit.audited(lake, audit.finding_name(subject)) as attempt:
             attempt.rows_read = next(int(check.value) for check in checks if check.check_name == "volume")
             enforce(checks)
     except QualityGateError:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.tables import BRONZE_EVENTS, with_technical_metadata
 from cartilha.functions import json_text
-from cartilha.monitoring.audit import audited
+from cartilha.monitoring.audit import audited, finding_name
 from cartilha.operators.columns import aliased, computed_once, stacked
 from cartilha.operators.joins import first_unseen
 from cartilha.schemas import EVENTS
@@ -69,7 +69,7 @@ def quarantine_replay(
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
     bronze = lake.log(BRONZE_EVENTS)
     published = bronze.read() if inputs.belong_to(lake) else stacked(inputs.or_empty(EVENTS), bronze.read())
-    with audited(lake, "quarantine_replay") as attempt:
+    with audited(lake, finding_name("quarantine_replay")) as attempt:
         corrected = materialize(corrected_events(inputs["quarantine_records"], inputs["uf"], as_of))
         results, (attempt.rows_read, attempt.rows_rejected) = materialize_measured(
             with_outcomes(corrected, published), F.expr("struct(count(1), count(rejection_reason))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import BUSINESS_KEY, PERIOD_START, TOTAL_NETWORK
 from cartilha.gold.marts import municipality_indicator
 from cartilha.gold.series import yearly_rates
-from cartilha.monitoring.audit import audited
+from cartilha.monitoring.audit import audited, finding_name
 from cartilha.operators.winners import least_per_key
 from cartilha.serving.stores import Collection, LakehouseStore
 from cartilha.silver.approval import approved_records, published_records
@@ -62,7 +62,7 @@ def serving_document_upsert(
         store.upsert(INDICATORS, indicator_documents(earlier), f"before {since.isoformat()}")
 
     documents = indicator_documents(municipality_indicator(published_records(inputs)))
-    with audited(lake, "serving") as attempt:
+    with audited(lake, finding_name("upserts", INDICATORS.name)) as attempt:
         attempt.rows_read = attempt.rows_written = store.upsert(INDICATORS, documents, lake.run_id)
     action = (
         F.when(F.col("last_publication") != lake.run_id, "kept")

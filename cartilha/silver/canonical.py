@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, PERIOD_START, SCHEMA_VERSION
 from cartilha.functions.keys import finite, network_label, normalised_keys
-from cartilha.operators.columns import aliased, conformed, stacked
+from cartilha.operators.columns import conformed, stacked
 from cartilha.operators.joins import broadcast_if_small
 from cartilha.operators.merge import merge
 from cartilha.operators.winners import greatest_per_key
@@ -66,31 +66,29 @@ _PRECEDENCE = [
     "_source_file",
 ]
 
-
-def _record_key() -> Column:
-    """The text whose SHA-256 is the record id: business key and origin, null parts skipped."""
-    return F.concat_ws("|", *INDICATOR_KEY, "source", F.coalesce("event_id", F.lit("batch")))
+# The text whose SHA-256 is the record id: business key and origin, null parts skipped.
+_RECORD_KEY = f"concat_ws('|', {', '.join(INDICATOR_KEY)}, source, coalesce(event_id, 'batch'))"
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(normalised_keys()).withColumn("record_key", _record_key())
+    return rows.withColumns(normalised_keys()).withColumn("record_key", F.expr(_RECORD_KEY))
 
 
 def event_rows(events: DataFrame, *extra: str) -> DataFrame:
     """Events with normalised keys and their `record_key`."""
-    constants = aliased(media_portugues="double(NULL)", _source_table=f"'{EVENTS}'")
-    return _keyed(events.select(*EVENT.names, *ORIGIN.names, *extra, *constants))
+    constants = ["double(NULL) AS media_portugues", f"'{EVENTS}' AS _source_table"]
+    return _keyed(events.selectExpr(*EVENT.names, *ORIGIN.names, *extra, *constants))
 
 
 def bronze_rows(bronze: Bronze) -> DataFrame:
     """Every row of both sources with normalised keys and its `record_key`."""
-    constants = aliased(
-        event_id="string(NULL)",
-        source=f"'{BATCH_SOURCE}'",
-        schema_version=f"'{SCHEMA_VERSION}'",
-        _source_table=f"'{ASSESSMENTS}'",
-    )
-    assessments = _keyed(bronze.assessments.select(*ASSESSMENT.names, *ORIGIN.names, *constants))
+    constants = [
+        "string(NULL) AS event_id",
+        f"'{BATCH_SOURCE}' AS source",
+        f"'{SCHEMA_VERSION}' AS schema_version",
+        f"'{ASSESSMENTS}' AS _source_table",
+    ]
+    assessments = _keyed(bronze.assessments.selectExpr(*ASSESSMENT.names, *ORIGIN.names, *constants))
     return stacked(assessments, event_rows(bronze.events))
 
 

@@ -37,6 +37,13 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A property of the table; None if the catalog knows no such table or property."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
+
 def refresh(spark: SparkSession, name: str) -> None:
     """Let SQL in this session see files added to the table, if the catalog knows it."""
     if spark.catalog.tableExists(name):

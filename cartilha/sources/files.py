@@ -10,8 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path = self._fs.makeQualified(self._new_path(path)).toString()
+        location = self._new_path(str(path))
+        self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(location).toString()
 
     def _at(self, name: str):
         return self._new_path(self / name)

@@ -36,29 +36,27 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = Folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder / f"{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files added to it."""
         # Braces make the path a pattern; a stream refuses the plain path of a single file.
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(self.folder / f"{{{name}.parquet}}")
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+        return self.folder.has(f"{name}.parquet")
 
     def derived(self, table: str) -> DataFrame | None:
-        """A `layer.table` that was built from these inputs earlier, if one is stored with them."""
-        stored = Lakehouse(self.spark, self.folder).table(table)
-        version = stored.current()
-        return stored.read(version) if version else None
+        """A `layer.table` that was built from these inputs and is stored with them. Exports have none."""
+        return None
 
     def belong_to(self, lake: Lakehouse) -> bool:
         """Whether these are the lakehouse's own tables."""
-        return Folder(self.spark, self.folder).path == lake.root.path
+        return self.folder.path == lake.root.path
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it does not exist."""
@@ -121,8 +119,14 @@ class LakehouseInputs(Inputs):
         """Whether the table has been published."""
         return self.lake.table(self._qualified(name)).current() is not None
 
+    def derived(self, table: str) -> DataFrame | None:
+        """The lakehouse's table of that name, if it has been published."""
+        stored = self.lake.table(table)
+        version = stored.current()
+        return stored.read(version) if version else None
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The input tables at `data_dir`: a lakehouse's root, or a folder of Parquet exports."""
-    is_lakehouse = Folder(spark, data_dir).has("observability/run_metrics")
-    return LakehouseInputs(spark, data_dir) if is_lakehouse else Inputs(spark, data_dir)
+    exports = Inputs(spark, data_dir)
+    return LakehouseInputs(spark, data_dir) if exports.folder.has("observability/run_metrics") else exports

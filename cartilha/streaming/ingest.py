@@ -15,7 +15,7 @@ from cartilha.sources.tables import TableSpec
 from cartilha.streaming.events import accepted, judged_stream, parsed_events
 from cartilha.streaming.runner import drain, drain_into
 
-DUPLICATES_TOPIC = f"{audit.FINDING_PREFIX}duplicates_dropped:"
+DUPLICATES_TOPIC = audit.finding_name("duplicates_dropped")
 
 _TASK = "bronze_streaming"
 _LANDED_EVENT = schema_of(EVENT, TECHNICAL_METADATA, message_id=BIGINT)
@@ -53,7 +53,7 @@ def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> None:
             lambda: set_aside(lake, messages, _TASK, batch_id),
         )
         outcome = audit.Attempt(
-            DUPLICATES_TOPIC + batch_id,
+            f"{DUPLICATES_TOPIC}:{batch_id}",
             started_at=started_at,
             rows_read=candidates,
             rows_written=added["rows"],

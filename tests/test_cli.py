@@ -58,7 +58,7 @@ def test_files_become_a_mart_and_a_corrected_event_joins_it_in_the_next_run(oper
     assert operator.run("compact", "events") == operator.run("compact", "audit") == operator.run("run") == 0
     assert values(operator.table("gold.indicador_municipio"), *figures) == [(pytest.approx(0.7), 4)]
     assert operator.table("gold.indicador_municipio_documents").count() == 1
-    assert values(jobs.run_totals(operator.spark, str(operator.root)), "status") == ["INCOMPLETE", "SUCCESS", "SUCCESS"]
+    assert values(jobs.run_totals(operator.spark, str(operator.root)), "status") == ["SUCCESS", "SUCCESS"]
 
     assert operator.run("job", "stream_delay_windows", "--data", str(operator.root)) == 0
     assert values(operator.table("observability.delay_windows"), "events") == [3]

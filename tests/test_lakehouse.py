@@ -43,11 +43,12 @@ def test_setup_creates_layers_folders_and_commented_tables(spark, lake):
         assert all(column.description for column in spark.catalog.listColumns(name))
 
 
-def test_setup_registers_stored_tables_that_the_catalog_does_not_know(spark, lake, rows):
-    lake.publish(BY_YEAR, rows(("a", 1, 2024), ("b", 2, 2025)))
+def test_setup_brings_a_catalog_up_to_date_with_the_stored_tables(spark, lake, rows):
     elsewhere = Lakehouse(spark, lake.root.path, prefix=f"{lake.prefix}again_")
-    set_up(elsewhere)
-    assert values(stored(elsewhere, BY_YEAR.name), "key", "year") == [("a", 2024), ("b", 2025)]
+    for key in ("first", "second"):
+        lake.publish(BY_YEAR, rows((key, 1, 2024), (key, 2, 2025)))
+        set_up(elsewhere)
+        assert values(stored(elsewhere, BY_YEAR.name), "key", "year") == [(key, 2024), (key, 2025)]
 
 
 def test_replacing_changes_rows_and_schema_but_not_what_a_reader_has_open(spark, lake, rows):

@@ -1,11 +1,13 @@
 """Publishing documents, to the lakehouse's own store and to a remote one."""
 
 import json
+import sys
 import uuid
 from contextlib import contextmanager
+from unittest.mock import MagicMock
 
 from cartilha import jobs
-from cartilha.serving.remote import RemoteStore
+from cartilha.serving.remote import RemoteStore, mongo_store
 from cartilha.serving.stores import Collection, LakehouseStore
 from tests.support import assert_same_rows, rows_of, stored, values
 
@@ -31,7 +33,8 @@ def test_publishing_the_mart_again_changes_no_document(spark, awkward, lake):
     first = rows_of(jobs.serving_document_upsert(spark, awkward, lake))
     assert_same_rows(jobs.serving_document_upsert(spark, awkward, lake), first)
     upserts = sum(row["action"] != "kept" for row in first)
-    assert values(stored(lake, "observability.run_metrics"), "task_name", "rows_written") == [("serving", upserts)]
+    logged = values(stored(lake, "observability.run_metrics"), "task_name", "rows_written")
+    assert logged == [("monitor:upserts:indicador_municipio", upserts)]
 
 
 def test_publishing_histories_again_changes_no_document(spark, awkward, lake):
@@ -51,3 +54,17 @@ def test_a_remote_store_gets_bounded_bulks_from_the_executors(spark, tmp_path):
     assert sorted(map(len, bulks)) == [2, 3, 10, 10]
     sent = sorted((pair for bulk in bulks for pair in bulk), key=lambda pair: pair[0]["code"])
     assert sent == [[{"code": code}, {"code": code, "rate": None}] for code in range(25)]
+
+
+def test_mongodb_gets_unordered_keyed_upserts_at_the_address_in_the_environment(monkeypatch):
+    # The client library is a stand-in, and the address is made up for the test.
+    pymongo = MagicMock()
+    monkeypatch.setitem(sys.modules, "pymongo", pymongo)
+    monkeypatch.setenv("SERVING_URI", "mongodb://example.invalid")
+    with mongo_store("literacy", "SERVING_URI").connect("rates") as bulk_upsert:
+        bulk_upsert([({"code": 1}, {"code": 1, "rate": None})])
+
+    pymongo.MongoClient.assert_called_once_with("mongodb://example.invalid")
+    pymongo.UpdateOne.assert_called_once_with({"code": 1}, {"$set": {"code": 1, "rate": None}}, upsert=True)
+    collection = pymongo.MongoClient().__enter__()["literacy"]["rates"]
+    collection.bulk_write.assert_called_once_with([pymongo.UpdateOne()], ordered=False)
