@@ -45,7 +45,7 @@ def territorial_rollup(rates: DataFrame, municipalities: DataFrame, states: Data
         "ano", "rede", "rate", "weight", f"{levels} AS (level, regiao, sigla_uf)"
     )
     groups = ["ano", "rede", "level", "regiao", "sigla_uf"]
-    spread = distribution(members, groups, "rate", fraction_slice("rate"), F.sum("weight").alias("weight"))
+    spread = distribution(members, groups, "rate", F.sum("weight").alias("weight"), slices=fraction_slice("rate"))
     figures = aliased(
         municipios="sum(frequency)",
         mean_rate="sum(rate * frequency) / sum(frequency)",

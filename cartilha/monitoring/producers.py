@@ -14,19 +14,10 @@ from cartilha.domain import (
     RECENT_PERIODS,
 )
 from cartilha.functions.keys import state_code
-from cartilha.functions.times import (
-    DAY,
-    HOUR,
-    delivery_delay,
-    period_number,
-    seconds_between,
-    seconds_waited,
-    utc_date,
-    utc_week,
-)
+from cartilha.functions.times import DAY, HOUR, delivery_delay, seconds_between, seconds_waited, utc_date, utc_week
 from cartilha.operators.columns import aliased
 from cartilha.operators.joins import flag_listed, lookup
-from cartilha.operators.ordered import distribution, duration_slice, exact_percentile, with_preceding_max
+from cartilha.operators.ordered import distribution, exact_percentile, with_even_slices, with_preceding_max
 from cartilha.operators.winners import least_per_key
 from cartilha.schemas import ASSESSMENTS, EVENT, EVENTS
 from cartilha.session import materialize
@@ -60,10 +51,10 @@ def disorder_report(events: DataFrame) -> DataFrame:
     """Frontiers are worked out per load, a producer's rows of one instant, and then joined to the rows."""
     used = events.where("event_time <= _ingestion_timestamp").select("source", "_ingestion_timestamp", "event_time")
     loads = used.groupBy("source", "_ingestion_timestamp").agg(F.max("event_time").alias("newest"))
-    hours = period_number("_ingestion_timestamp", HOUR)
+    sliced = with_even_slices(loads, ["source", "_ingestion_timestamp"])
     # As a struct, the key of a load matches even where the source is null.
     load = F.struct("source", "_ingestion_timestamp").alias("load")
-    frontiers = with_preceding_max(loads, ["source"], ["_ingestion_timestamp"], hours, "newest")
+    frontiers = with_preceding_max(sliced, ["source"], ["_ingestion_timestamp"], "slice", "newest")
     compared = lookup(used.select(load, "event_time"), materialize(frontiers.select(load, "preceding")), ["load"])
     measures = aliased(
         events="count(1)",
@@ -93,7 +84,7 @@ def weekly_delays(events: DataFrame) -> DataFrame:
         on_time_share=f"{on_time} / sum(frequency)",
         slo_met=f"{on_time} >= {ON_TIME_OBJECTIVE} * sum(frequency)",
     )
-    return distribution(delays, groups, "delay", duration_slice("delay")).groupBy(*groups).agg(*measures)
+    return distribution(delays, groups, "delay").groupBy(*groups).agg(*measures)
 
 
 def daily_volumes(events: DataFrame) -> DataFrame:

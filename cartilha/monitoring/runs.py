@@ -11,7 +11,6 @@ from cartilha.monitoring.audit import FAILED, FINDING_PREFIX, SUCCESS
 from cartilha.operators.columns import aliased
 from cartilha.operators.ordered import (
     distribution,
-    duration_slice,
     exact_percentile,
     with_even_slices,
     with_preceding_max,
@@ -107,7 +106,7 @@ def task_statistics(log: DataFrame) -> DataFrame:
     attempts = task_attempts(log).withColumn("month_start", utc_month("started_at"))
     outcomes = attempts.groupBy(*groups).agg(*aliased(attempts="count(1)", success_rate=f"avg(double({_SUCCEEDED}))"))
     timed = attempts.where(f"{_SUCCEEDED} AND seconds > 0")
-    spread = distribution(timed, groups, "seconds", duration_slice("seconds"), F.sum("rows_read").alias("rows_read"))
+    spread = distribution(timed, groups, "seconds", F.sum("rows_read").alias("rows_read"))
     timings = aliased(
         p50_seconds=exact_percentile("seconds", 50),
         p95_seconds=exact_percentile("seconds", 95),

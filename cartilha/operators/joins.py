@@ -56,8 +56,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
 ) -> DataFrame:
-    # Keys are hashed as text, so that equal values of different types find each other.
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_key_hash")
+    # Equal values hash alike only if they are of one type.
+    types = dict(dimension.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
     slices = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS _slices"))
     # The limit bounds the broadcast below. Any key beyond it holds under 1 / MAX_SALTED_KEYS of the facts,
     # and is joined like all the others, unsalted.

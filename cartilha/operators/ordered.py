@@ -16,20 +16,14 @@ from cartilha.operators.joins import lookup
 from cartilha.session import concurrently, materialize
 
 _SLICES_PER_UNIT = 1024
-_SLICES_PER_E_FOLD = 64
 _ROWS_PER_BLOCK = 65_536
 
 
 def fraction_slice(column: str) -> Column:
-    """Slices for values within 0..1."""
+    """Fixed slices for values within 0..1. They cost nothing, and suit groups with a row per municipality."""
     return F.expr(f"floor({column} * {_SLICES_PER_UNIT})")
 
 
-def duration_slice(column: str) -> Column:
-    """Slices for non-negative seconds, each about 1.6% wider than the one before."""
-    return F.expr(f"floor(log1p({column} * 1000) * {_SLICES_PER_E_FOLD})")
-
-
 def with_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `slice`: consecutive ranges of `order` with about as many rows each, whatever the values.
 
@@ -108,13 +102,18 @@ def with_trailing_sum(rows: DataFrame, order: Sequence[str], value: str, length:
     )
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, slices: Column, *aggregates: Column) -> DataFrame:
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, slices: Column | None = None
+) -> DataFrame:
     """One row per group and distinct non-null `value`, to draw ranks and exact quantiles from.
 
     `frequency` counts the rows with the value, `preceding` the group's rows with a smaller one, and
-    `total` all of the group's rows. Further `aggregates` are computed per value.
+    `total` all of the group's rows. Further `aggregates` are computed per value. Without fixed `slices`,
+    even ones are drawn, which stay balanced however closely the values crowd together.
     """
     frequencies = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"), *aggregates)
+    if slices is None:
+        frequencies, slices = with_even_slices(frequencies, [*keys, value]), F.col("slice")
     return with_preceding_sum(frequencies, keys, [value], slices, "frequency")
 
 
@@ -138,7 +137,7 @@ def with_ranks(rows: DataFrame, value: str, slices: Column, **scopes: Sequence[s
     def ranks(scope: str) -> DataFrame:
         rank, count = f"total - preceding - frequency + 1 AS {scope}_rank", f"total AS {scope}_count"
         keys = scopes[scope]
-        return materialize(distribution(rows, keys, value, slices).selectExpr(*keys, value, rank, count))
+        return materialize(distribution(rows, keys, value, slices=slices).selectExpr(*keys, value, rank, count))
 
     ranked = rows
     for keys, table in zip(scopes.values(), concurrently(rows.sparkSession, *(partial(ranks, it) for it in scopes))):

@@ -15,10 +15,15 @@ from tests.support import assert_same_rows, rows_of, values
 
 @pytest.fixture
 def scores(spark):
-    """Values with many ties in three groups, one of them large and one with a null key."""
+    """Values with many ties in three groups, one of them large and one with a null key.
+
+    Small partitions are not merged meanwhile, so that a group really falls into several slices.
+    """
     draw = random.Random(2)
     rows = [(number, draw.choice(["a", "a", "b", None]), draw.randrange(41) / 40) for number in range(400)]
-    return rows, spark.createDataFrame(rows, "number int, key string, score double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield rows, spark.createDataFrame(rows, "number int, key string, score double")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_winners_rank_null_lowest_and_nan_highest(spark):
@@ -44,6 +49,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, monkeypatch, scores, how):
     assert_same_rows(joins.lookup(facts, names, ["key"], how), facts.join(names, "key", how))
 
 
+@pytest.mark.parametrize("zero", ["-0.0D", "0"])
+def test_a_hot_key_finds_its_equal_in_another_form(spark, monkeypatch, zero):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    facts, keys = spark.range(100).selectExpr("id", f"{zero} AS key"), spark.range(2).selectExpr("double(id) AS key")
+    assert joins.lookup(facts, keys, ["key"], "inner").count() == 100
+
+
 def test_sizes_are_measured_uncompressed(spark):
     rows = spark.range(1000).selectExpr("repeat('x', 5000) AS a", "array_repeat(id, 500) AS b", "string(NULL) AS c")
     assert 6_000_000 < joins.size_in_memory(rows) < 10_000_000
@@ -61,9 +74,10 @@ def test_ranks_share_ties_and_leave_gaps(scores):
     assert sorted(values(ranked, "number", "own_rank", "own_count")) == expected
 
 
-def test_quantiles_are_exact(scores):
+@pytest.mark.parametrize("fixed", [True, False])
+def test_quantiles_are_exact(scores, fixed):
     rows, table = scores
-    spread = ordered.distribution(table, ["key"], "score", ordered.duration_slice("score"))
+    spread = ordered.distribution(table, ["key"], "score", slices=ordered.fraction_slice("score") if fixed else None)
     found = spread.groupBy("key").agg(ordered.exact_median("score"), ordered.exact_percentile("score", 95)).collect()
     assert len(found) == 3
     for key, median, p95 in found:

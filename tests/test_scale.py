@@ -12,7 +12,8 @@ from cartilha.silver.approval import approved_records
 from cartilha.sources.inputs import open_inputs
 from tests.support import STATEMENTS, assert_matches_statement, at, values
 
-JOINING_JOBS = [
+JOINING_OR_SLICING_JOBS = [
+    "assessment_revisions",
     "audit_log_upsert",
     "batch_contract_split",
     "bronze_partition_overwrite",
@@ -20,11 +21,14 @@ JOINING_JOBS = [
     "event_duplicate_report",
     "event_out_of_order",
     "executive_rollup",
+    "gate_order_audit",
     "gold_incremental_refresh",
     "municipality_ranking",
+    "producer_delay_slo",
     "quarantine_backlog",
     "quarantine_replay",
     "replay_lineage",
+    "run_alerts",
     "serving_document_upsert",
     "silver_enriched",
     "silver_merge_upsert",
@@ -33,6 +37,7 @@ JOINING_JOBS = [
     "stream_enrich_targets",
     "stream_history_alerts",
     "stream_silver_merge",
+    "task_duration_stats",
 ]
 
 
@@ -59,8 +64,8 @@ def plan(capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", JOINING_JOBS)
-def test_results_do_not_depend_on_broadcasts(spark, awkward, nothing_is_small, side_by_side, name):
+@pytest.mark.parametrize("name", JOINING_OR_SLICING_JOBS)
+def test_results_do_not_depend_on_table_sizes(spark, awkward, nothing_is_small, side_by_side, name):
     def check(name):
         assert_matches_statement(getattr(jobs, name)(spark, awkward).toArrow(), STATEMENTS[name], awkward)
 
