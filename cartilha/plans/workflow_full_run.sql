@@ -11,14 +11,15 @@ WITH batch AS (
     FROM (
         SELECT 'batch_inep' AS source, '1.0' AS schema_version, * FROM batch
         UNION ALL BY NAME SELECT * FROM eventos_streaming
-        UNION ALL BY NAME SELECT * FROM stream_dedup_events
+        UNION ALL BY NAME SELECT added.*, file_name AS _source_file
+        FROM stream_dedup_events added JOIN streaming_landing USING (message_id)
     )
 ), winners AS (
     SELECT * FROM enlarged
     QUALIFY row_number() OVER (
         PARTITION BY concat_ws('|', ano, sigla_uf, id_municipio, rede, source, coalesce(event_id, 'batch'))
         ORDER BY _ingestion_timestamp DESC, taxa_alfabetizacao DESC NULLS LAST, media_portugues DESC NULLS LAST,
-            event_time DESC NULLS LAST, schema_version DESC NULLS LAST) = 1
+            event_time DESC NULLS LAST, schema_version DESC NULLS LAST, _source_file DESC) = 1
 ), sound AS (
     SELECT * FROM winners
     WHERE ano BETWEEN 2000 AND 2100 AND sigla_uf IN (SELECT sigla_uf FROM uf)
