@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartilha.operators.joins import broadcast_if_small, in_groups, join_null_safe
+from cartilha.operators.joins import in_groups, is_small, join_null_safe
 from cartilha.sources.tables import SnapshotTable
 
 
@@ -30,11 +31,11 @@ def merge(
         table.replace(changes)
         return
 
-    changed_keys = broadcast_if_small(changes.select(*keys))
+    touched = changes.select(*keys)
+    are_few = is_small(touched)
+    changed_keys = F.broadcast(touched) if are_few else touched
     if rows_move:
         touched = join_null_safe(table.read(before), changed_keys, keys, "semi").unionByName(changes)
-    else:
-        touched = changes.select(*keys)
     partitions = table.partitions_of(touched)
     if not partitions:
         return
@@ -42,8 +43,11 @@ def merge(
     stored = table.read(before, partitions)
     if resolve:
         changes = resolve(join_null_safe(stored, changed_keys, keys, "semi"), changes)
-    rewritten = join_null_safe(stored, changed_keys, keys, "anti").unionByName(changes)
-    table.replace_partitions(before, partitions, rewritten)
+    # Filtered by a broadcast, the other stored rows go from their old files to new ones without a shuffle.
+    others = join_null_safe(stored, changed_keys, keys, "anti")
+    changes = changes.select(*others.columns)
+    staged = table.stage(changes, unmoved=others) if are_few else table.stage(others.union(changes))
+    table.replace_partitions(before, partitions, staged)
 
 
 def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFrame) -> None:
@@ -54,4 +58,4 @@ def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFr
     before, partitions = table.current(), table.partitions_of(groups)
     if partitions:
         others = in_groups(table.read(before, partitions), groups, "anti")
-        table.replace_partitions(before, partitions, others.unionByName(replacements))
+        table.replace_partitions(before, partitions, table.stage(others.unionByName(replacements)))

@@ -155,13 +155,18 @@ class SnapshotTable(Table):
         """Make the table exist, empty, unless it does."""
         return self.current() or self.publish(Version(1, self.spec.comment, schema, []))
 
-    def stage(self, rows: DataFrame, **facts: Column) -> Version:
-        """Write the next version without showing it to readers, measuring `rows` and the `facts`."""
+    def stage(self, rows: DataFrame, unmoved: DataFrame | None = None, **facts: Column) -> Version:
+        """Write the next version without showing it to readers, measuring `rows` and the `facts`.
+
+        `unmoved` are further rows that come straight from the table's partitions, and so need no shuffle.
+        """
         before, load, observation = self.current(), _new_load(), Observation()
         partitions = self.spec.partitions()
         laid_out = rows.withColumns(partitions)
         if partitions:
             laid_out = laid_out.hint("rebalance", *partitions)
+        if unmoved is not None:
+            laid_out = laid_out.unionByName(unmoved.withColumns(partitions))
         measured = laid_out.observe(observation, *_measures(facts))
         measured.write.partitionBy(*partitions).parquet(self.folder / load)
         return Version(
@@ -178,9 +183,8 @@ class SnapshotTable(Table):
         """Create the table with these rows, or replace its rows and schema."""
         return self.publish(self.stage(rows, **facts))
 
-    def replace_partitions(self, before: Version, partitions: Collection[str], rows: DataFrame) -> Version:
-        """Follow `before` by a version in which the `partitions` hold `rows`; the others keep their files."""
-        staged = self.stage(rows)
+    def replace_partitions(self, before: Version, partitions: Collection[str], staged: Version) -> Version:
+        """Follow `before` by a version in which the `partitions` hold the staged rows; the others keep their files."""
         kept = [name for name in before.folders if _partition_of(name) not in partitions]
         strays = set(map(_partition_of, staged.folders)) & set(map(_partition_of, kept))
         if strays:

@@ -1,8 +1,8 @@
 -- uses: json_objects
 WITH agreed (field_name, agreed_type) AS (
     SELECT unnest(['ano', 'rede', 'taxa_alfabetizacao']), 'number'
-    UNION ALL SELECT unnest(['event_id', 'event_time', 'schema_version', 'sigla_uf', 'id_municipio', 'source']),
-        'string'
+    UNION ALL
+    SELECT unnest(['event_id', 'event_time', 'schema_version', 'sigla_uf', 'id_municipio', 'source']), 'string'
 ), names AS (
     SELECT arrived_at, members, unnest(list_distinct(map_keys(members) || (SELECT list(field_name) FROM agreed)))
         AS field_name

@@ -39,11 +39,13 @@ _USABLE_EVENT = {
 _COPY_ORDER = ["_ingestion_timestamp", "event_time", "taxa_alfabetizacao"]
 
 
-def _last_arrivals(*records: DataFrame) -> DataFrame:
-    """One row per record: a message before a row built from bronze, then the message that came last."""
-    marked = stacked(*records).withColumn("from_message", F.isnotnull("message_id"))
-    order = ["from_message", "_ingestion_timestamp", "message_id"]
-    return greatest_per_key(marked, ["record_id"], order).drop("from_message")
+def _last_arrivals(records: DataFrame) -> DataFrame:
+    return greatest_per_key(records, ["record_id"], ["_ingestion_timestamp", "message_id"])
+
+
+def _unless_overtaken(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """A message replaces any record built from bronze, but not one from a message that came after it."""
+    return _last_arrivals(stacked(stored.where("message_id IS NOT NULL"), arriving))
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def stream_silver_merge(spark: SparkSession, data_dir: str, lake: Lakehouse | No
 
     def upsert(records: DataFrame, _: str) -> None:
         changes = materialize(_last_arrivals(records), spark)
-        merge(silver, changes, ["record_id"], resolve=_last_arrivals, rows_move=True)
+        merge(silver, changes, ["record_id"], resolve=_unless_overtaken, rows_move=True)
 
     drain(lake, SILVER.name, as_records(event_rows(accepted(judged_stream(inputs)), "message_id")), upsert)
     streamed = materialize(silver.read().where("message_id IS NOT NULL").select(*MEASUREMENT.names, "message_id"))
