@@ -1,10 +1,22 @@
 """Shaping the columns of a DataFrame."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def private_name(stem: str) -> str:
+    """A name for a working column that no column of the caller can have."""
+    return f"_{stem}_{uuid.uuid4().hex[:12]}"
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, evaluated once per row however often they are used.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cartilha.operators.columns import column, private_name
 from cartilha.operators.winners import least_per_key
 from cartilha.session import materialize_measured
 
@@ -53,29 +54,33 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, counted: DataFrame
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:
+    """`lookup` for a dimension that grows with the facts: it is neither measured nor broadcast."""
+    hashed, slices, salt = (private_name(stem) for stem in ("hash", "slices", "salt"))
     # Equal values hash alike only if they are of one type.
     types = dict(dimension.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
-    slices = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS _slices"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias(hashed)
+    counted = facts if like is None else like
+    sizes = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS {slices}"))
     # The limit bounds the broadcast below. Any key beyond it holds under 1 / MAX_SALTED_KEYS of the facts,
     # and is joined like all the others, unsalted.
-    hottest = slices.where("_slices > 1").orderBy(F.desc("_slices"), "_key_hash").limit(MAX_SALTED_KEYS)
+    hottest = sizes.where(f"{slices} > 1").orderBy(F.desc(slices), hashed).limit(MAX_SALTED_KEYS)
     hot_keys, found = materialize_measured(hottest, F.count("*"))
     if not found:
         return facts.join(dimension, list(keys), how)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return sized.selectExpr(*side.columns, f"{salt} AS _salt")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), hashed, "left")
+        return sized.withColumn(salt, value).drop(hashed, slices)
 
     # The partition number spreads identical rows. Like the row's hash, it is the same in a retried task.
-    draw = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
-    salted_facts = salted(facts, f"pmod({draw}, coalesce(_slices, 1))")
-    salted_dimension = salted(dimension, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return salted_facts.join(salted_dimension, [*keys, "_salt"], how).drop("_salt")
+    hashable = [column(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    count = F.coalesce(slices, F.lit(1))
+    salted_facts = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count))
+    salted_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted_facts.join(salted_dimension, [*keys, salt], how).drop(salt)
 
 
 def lookup(
@@ -93,9 +98,7 @@ def lookup(
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(dimension, list(keys), how)
-    return _salted_join(facts, dimension, keys, how, facts if like is None else like)
+    return salted_join(facts, dimension, keys, how, like=like)
 
 
 def in_groups(rows: DataFrame, groups: DataFrame, how: str = "semi") -> DataFrame:
