@@ -1,9 +1,10 @@
 """Strict reading of JSON objects that keeps the JSON type of each member.
 
 `from_json` alone is too forgiving for validation: it ignores text after the object, and it reads both
-`5` and `"5"` as the same string. Two preparations close those gaps at the cost of a single parse:
+`5` and `"5"` as the same string and `1.10` as `1.1`. Three preparations close those gaps in a single parse:
 
 * every JSON string gets a leading mark, so a member's first character tells its type;
+* every number becomes a string with another mark, so its text survives as written;
 * the payload is put in a list before a seal, which is found in second place only if the payload is
   exactly one value. The seal's name has no mark, so no payload can forge it.
 
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from cartilha.functions.rules import matches
 
 _MARK = "~"
+_NUMBER_MARK = "#"
 _SEAL = "_seal"
 _STRING_AFTER_QUOTE = r'(?:[^"\\]++|\\.)*+"?'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_AFTER_QUOTE})*+)'
+# A number before a colon stays as it is, or quoting would make a valid name of it.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'error')"
@@ -35,6 +40,7 @@ _LOSSLESS_OPTIONS = {
 
 def _parsed(payload: str, object_type: str) -> str:
     marked = f"""regexp_replace({payload}, r'(?s)"({_STRING_AFTER_QUOTE})', '"{_MARK}$1')"""
+    marked = f"""regexp_replace({marked}, r'(?s){_UP_TO_NUMBER}{_NUMBER}', '$1"{_NUMBER_MARK}$2"')"""
     envelope = f"""concat('{{"body":[', {marked}, ',{{"{_SEAL}":"intact"}}]}}')"""
     schema = f"body array<{object_type}>, error string"
     sealed = f"it.error IS NULL AND get(it.body, 1)['{_SEAL}'] IS NOT NULL"
@@ -91,9 +97,11 @@ def typed_value(member: str, data_type: str) -> Column:
     A string column takes anything, other values as their JSON text. Numbers must be unquoted, and
     integers whole and in range. A timestamp is an ISO-8601 date and time with `Z` or an offset.
     """
+    is_number = f"startswith({member}, '{_NUMBER_MARK}')"
     if data_type == "string":
-        unmarked = f"""regexp_replace({member}, r'(?s)"{_MARK}({_STRING_AFTER_QUOTE})', '"$1')"""
-        return F.expr(f"if({_is_string(member)}, substr({member}, 2), {unmarked})")
+        marks = f'(?s)("){_MARK}({_STRING_AFTER_QUOTE})|"{_NUMBER_MARK}([^"]*+)"'
+        unmarked = f"regexp_replace({member}, r'{marks}', '$1$2$3')"
+        return F.expr(f"if({_is_string(member)} OR {is_number}, substr({member}, 2), {unmarked})")
     if data_type == "timestamp":
         with_seconds = matches(member, rf"{_MARK}{_ISO_MINUTE}:\d\d([.,]\d+)?{_ISO_ZONE}")
         without_seconds = matches(member, f"{_MARK}{_ISO_MINUTE}{_ISO_ZONE}")
@@ -102,7 +110,7 @@ def typed_value(member: str, data_type: str) -> Column:
                 WHEN {with_seconds} THEN replace(substr({member}, 2), ',', '.')
                 WHEN {without_seconds} THEN regexp_replace({member}, r'{_MARK}({_ISO_MINUTE})', '$1:00')
             END AS timestamp)""")
-    return F.expr(f"try_cast({member} AS {data_type})")
+    return F.expr(f"try_cast(if({is_number}, substr({member}, 2), NULL) AS {data_type})")
 
 
 def overlaid(base: Column, patch: Column) -> Column:
