@@ -10,6 +10,11 @@ def number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def varies(mean: float | None, spread: float | None) -> bool:
+    """Whether a variable's spread is more than rounding error, so that it can be standardised."""
+    return bool(spread) and spread > 1e-12 * abs(mean)
+
+
 def adding(**columns: str) -> SQLTransformer:
     """A pipeline stage that adds columns, and is saved and loaded with its model."""
     added = ", ".join(f"{expression} AS `{name}`" for name, expression in columns.items())

@@ -1,8 +1,10 @@
 """The deployable rate model: a Spark ML pipeline that carries its own feature preparation."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import NETWORK_LABELS, PERIOD_END, SERIES_KEY, TOTAL_NETWORK
 from cartilha.models.experiments import Experiment, artifact_path, log_experiments
-from cartilha.models.expressions import adding, mae, number, rmse
+from cartilha.models.expressions import adding, mae, number, rmse, varies
 from cartilha.models.features import FEATURES, NUMERIC_FEATURES, rate_features
 from cartilha.operators.columns import aliased
 from cartilha.session import concurrently
@@ -23,42 +25,65 @@ RATE_FORECASTS = TableSpec("gold.rate_forecasts", "Forecast rates of one year. G
 
 # Just enough of a penalty to keep constant or collinear features from making the fit singular.
 RIDGE = 1e-7
-MIN_ROWS_PER_WEIGHT = 30
-_PARAMETERS = {"model": "linear regression", "ridge": RIDGE, "missing_values": "training mean"}
+
+# About so many first and later years, thirty per weight, are needed to tell how differently the two behave.
+SEPARATING_ROWS = 300
+
+_PARAMETERS = {
+    "model": "linear regression, with a shrunken linear correction for the first year of a series",
+    "ridge": RIDGE,
+    "separating_rows": SEPARATING_ROWS,
+    "missing_values": "training mean",
+}
 _LIMITATIONS = "Leans on the previous rate, so it follows a sudden change a year late."
 
 
 class Trained(NamedTuple):
-    """A fitted model, and the mean training label that it has to beat."""
+    """A fitted model, the mean training label that it has to beat, and how far it sets first years apart, 0 to 1."""
 
     model: PipelineModel
     mean_label: float | None
+    separation: float
+
+
+def _residual_fit(estimated: DataFrame, terms: Sequence[str]) -> str:
+    """SQL for the ridge regression of what `estimate` misses on the terms, from one scan of sums of products."""
+    sums = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in terms for other in (*terms, "(label - estimate)"))
+    products = np.reshape(estimated.selectExpr(f"array({sums})").first()[0], (len(terms), -1))
+    weights = np.linalg.solve(products[:, :-1] + np.eye(len(terms)), products[:, -1])
+    return " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, terms))
 
 
 def train(rows: DataFrame, numeric: Sequence[str] = tuple(NUMERIC_FEATURES)) -> Trained:
     """Fit `label` on the numeric features and the network. The model adds a `prediction` within 0..1.
 
     Training means are built into the model to stand in for missing values. The first year of a series
-    has no previous rate to lean on, so it gets weights of its own if there are rows enough to fit them.
+    has no previous rate to lean on, so its estimate gets a correction. The model has this one form at every
+    size: as rows get fewer, the correction shrinks smoothly away and first years join the main fit instead.
     A model of no rows predicts null.
     """
-    counts = [F.count_if(F.isnull("previous_rate")), F.count("previous_rate")]
-    first_years, later_years, mean_label, *means = rows.agg(*counts, *map(F.avg, ("label", *numeric))).first()
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in numeric]
+    scarcer_kind = F.least(F.count_if(F.isnull("previous_rate")), F.count("previous_rate"))
+    evidence, mean_label, *scales = rows.agg(scarcer_kind, F.avg("label"), *moments).first()
+    separation = 1 - math.exp(-((evidence / SEPARATING_ROWS) ** 2))
     if mean_label is None:
-        return Trained(PipelineModel([adding(prediction=number(None))]), None)
-
-    inputs = {f"{name}_centred": f"coalesce({name} - {number(mean)}, 0)" for name, mean in zip(numeric, means)}
-    inputs |= {f"network_{code}": f"double(rede = {code})" for code in NETWORK_LABELS if code != TOTAL_NETWORK}
-    if min(first_years, later_years) >= MIN_ROWS_PER_WEIGHT * len(inputs):
-        own = {"intercept": "1D", **{name: it for name, it in inputs.items() if name != "previous_rate_centred"}}
-        inputs |= {f"first_year_{name}": f"if(previous_rate IS NULL, {value}, 0)" for name, value in own.items()}
+        return Trained(PipelineModel([adding(prediction=number(None))]), None, separation)
+
+    standard = {
+        name: f"coalesce(({name} - {number(mean)}) / {number(spread)}, 0)" if varies(mean, spread) else "0D"
+        for name, (mean, spread) in zip(numeric, scales)
+    }
+    standard |= {f"network_{code}": f"double(rede = {code})" for code in NETWORK_LABELS if code != TOTAL_NETWORK}
+    inputs = {f"standard_{name}": value for name, value in standard.items()}
     stages = [
-        adding(**inputs),
+        adding(**inputs, weight=f"if(previous_rate IS NULL, {number(1 - separation)}, 1)"),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE, predictionCol="estimate"),
-        adding(prediction="least(greatest(estimate, 0), 1)"),
+        LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight", predictionCol="estimate"),
     ]
-    return Trained(Pipeline(stages=stages).fit(rows), mean_label)
+    later_years = Pipeline(stages=stages).fit(rows)
+    correction = _residual_fit(later_years.transform(rows.where("previous_rate IS NULL")), ["1D", *inputs])
+    corrected = f"least(greatest(estimate + if(previous_rate IS NULL, {number(separation)} * ({correction}), 0), 0), 1)"
+    return Trained(PipelineModel([*later_years.stages, adding(prediction=corrected)]), mean_label, separation)
 
 
 def _errors(predictions: DataFrame, *columns: str) -> dict[str, float | None]:
@@ -73,7 +98,7 @@ def rate_regression(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     """
     lake = lake or Lakehouse.scratch(spark)
     features = rate_features(lake, open_inputs(spark, data_dir))
-    model, baseline = train(features.rows.where("split = 'train'"))
+    model, baseline, separation = train(features.rows.where("split = 'train'"))
     predictions = model.transform(features.rows).selectExpr(
         *SERIES_KEY, "ano", "split", "label", f"{number(baseline)} AS baseline", "prediction"
     )
@@ -85,7 +110,7 @@ def rate_regression(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
         "rate_regression",
         features.data_version,
         FEATURES,
-        parameters=_PARAMETERS,
+        parameters={**_PARAMETERS, "separation": separation},
         metrics=errors,
         artifacts={"model": path},
         limitations=_LIMITATIONS,
@@ -103,7 +128,7 @@ def model_batch_scoring(
     """
     lake = lake or Lakehouse.scratch(spark)
     features = rate_features(lake, open_inputs(spark, data_dir))
-    model, mean_label = train(features.rows.where(f"ano < {year}"))
+    model, mean_label, separation = train(features.rows.where(f"ano < {year}"))
     path = artifact_path(lake, "forecast_model")
     model.save(path)
 
@@ -115,7 +140,7 @@ def model_batch_scoring(
         "model_batch_scoring",
         features.data_version,
         FEATURES,
-        parameters={**_PARAMETERS, "scoring_year": year},
+        parameters={**_PARAMETERS, "separation": separation, "scoring_year": year},
         metrics=_errors(stored, "prediction", "naive"),
         artifacts={"model": path},
         limitations=_LIMITATIONS,
