@@ -31,8 +31,9 @@ def compact_by_month(table: AppendTable, timestamp: str, target_file_bytes: int
 
     Readers switch only after every month's rows are accounted for and no batch has come in meanwhile.
     Until then, and after any failure, they read the table as it was. Pause the table's writers first.
+    A table that is not partitioned by month keeps its own partitions, in files of Spark's advisory size.
     """
-    batches, version = table.batch_count(), table.current()
+    batches, version = table.batches(), table.current()
     rows = table.read(version)
     before = _inventory(rows, timestamp)
     if not before:
@@ -49,11 +50,12 @@ def compact_by_month(table: AppendTable, timestamp: str, target_file_bytes: int
     positioned = rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS position_hash")
     file_number = F.expr(f"int(CASE ingestion_month {' '.join(plan)} END)")
     laid_out = _with_month(positioned, timestamp).repartitionById(files, file_number).drop("position_hash")
-    staged = table.stage_rewrite(laid_out.write.partitionBy("ingestion_month").parquet)
+    is_monthly = "month_part" in table.spec.partitions()
+    staged = table.stage_compaction(laid_out if is_monthly else rows, batches, rebalance=not is_monthly)
 
     after = _inventory(table.read(staged), timestamp)
     reconcile(table.spec.name, *({month: found.rows for month, found in side.items()} for side in (before, after)))
-    reconcile(f"batches of {table.spec.name}", expected=table.batch_count(), found=batches)
+    reconcile(f"batches of {table.spec.name}", expected=table.batches(), found=batches)
     table.publish(staged)
     counts = [
         {"ingestion_month": month, "files_before": found.files, "files_after": after[month].files}

@@ -1,6 +1,6 @@
-"""From delivered CSV files to typed lines, and the ledger that loads each delivery exactly once."""
+"""From delivered CSV files to typed lines."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cartilha.functions import csv_text
 from cartilha.monitoring.audit import record_findings
 from cartilha.operators.columns import aliased, computed_once
-from cartilha.operators.joins import broadcast_if_small
+from cartilha.operators.joins import broadcast_if_small, lookup
 from cartilha.operators.winners import greatest_per_key
-from cartilha.schemas import CSV_DATASETS
+from cartilha.schemas import CSV_DATASETS, csv_columns
+from cartilha.sources.delivered_files import UNRECOGNISED, bulk_names, is_bulk, numbered_lines, plain_lines
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.tables import AppendTable
 
 CSV_SOURCE_SYSTEM = "csv_delivery"
 DELIVERY_ORDER = ["delivered_at", "file_id"]
@@ -29,15 +29,15 @@ def latest_deliveries(deliveries: DataFrame, *datasets: str) -> DataFrame:
     return having_ids(deliveries.where(F.col("dataset").isin(*datasets)), latest)
 
 
-def expected_header() -> Column:
-    """The header agreed for the delivery's dataset; null for an unknown dataset."""
-    branches = " ".join(f"WHEN '{name}' THEN '{','.join(schema.names)}'" for name, schema in CSV_DATASETS.items())
+def expected_header(datasets: Iterable[str] = CSV_DATASETS) -> Column:
+    """The header agreed for the delivery's dataset; null for any other dataset."""
+    branches = " ".join(f"WHEN '{name}' THEN '{','.join(csv_columns(name).names)}'" for name in datasets)
     return F.expr(f"CASE dataset {branches} END")
 
 
-def has_expected_header() -> Column:
+def has_expected_header(datasets: Iterable[str] = CSV_DATASETS) -> Column:
     """Whether the file may be loaded. Any other header is refused, never guessed at."""
-    return csv_text.header_line("content") == expected_header()
+    return csv_text.header_line("content").eqNullSafe(expected_header(datasets))
 
 
 def typed_lines(deliveries: DataFrame, dataset: str) -> DataFrame:
@@ -46,40 +46,36 @@ def typed_lines(deliveries: DataFrame, dataset: str) -> DataFrame:
     A row has the dataset's columns, the line's number, `payload` and raw `fields`, and its file's id,
     rate unit and origin. No business rule is applied.
     """
-    files = deliveries.where((F.col("dataset") == dataset) & has_expected_header())
-    about_file = ["file_id", "rate_unit", "_source_file", "_ingestion_timestamp"]
-    lines = (
-        files.withColumnsRenamed({"file_name": "_source_file", "delivered_at": "_ingestion_timestamp"})
-        .select(*about_file, F.posexplode(F.split("content", csv_text.LINE_END)).alias("position", "payload"))
-        .where("position > 0 AND payload != ''")
-        .selectExpr(*about_file, "position + 1L AS line_no", "payload")
+    files = deliveries.where((F.col("dataset") == dataset) & has_expected_header([dataset]))
+    about_file = ["file_id", "rate_unit", "file_name", "delivered_at"]
+    each_line = F.posexplode(F.split("content", csv_text.LINE_END)).alias("position", "payload")
+    lines = files.select(*about_file, each_line).selectExpr(*about_file, "position + 1L AS line_no", "payload")
+    if names := bulk_names(files):
+        described = files.where(is_bulk(files)).select(*about_file)
+        lines = lines.unionByName(lookup(numbered_lines(files.sparkSession, names), described, ["file_name"]))
+    data = lines.where("line_no > 1 AND payload != ''")
+    located = data.withColumnsRenamed({"file_name": "_source_file", "delivered_at": "_ingestion_timestamp"})
+    split = computed_once(located, fields=csv_text.split_fields("payload"))
+    return split.withColumns(csv_text.typed_fields("fields", csv_columns(dataset)))
+
+
+def with_line_counts(deliveries: DataFrame) -> DataFrame:
+    """Add `lines_found`: how many non-empty lines follow the first. They are counted apart from the parsing."""
+    found = csv_text.data_line_count("content")
+    if not (names := bulk_names(deliveries)):
+        return deliveries.withColumn("lines_found", found)
+    filled = plain_lines(deliveries.sparkSession, names).where("payload != ''").groupBy("file_name").count()
+    after_header = F.expr("count - int(content != '')")
+    return lookup(deliveries, filled, ["file_name"]).withColumn("lines_found", F.coalesce(after_header, found))
+
+
+def record_refused_files(
+    lake: Lakehouse, deliveries: DataFrame, topic: str, datasets: Iterable[str] = CSV_DATASETS
+) -> None:
+    """Log every delivery whose header is not the agreed one, or that feeds no dataset at all."""
+    expected, found = expected_header(datasets), csv_text.header_line("content")
+    message = F.when(F.col("dataset") == UNRECOGNISED, "not a CSV file whose name mentions a dataset").otherwise(
+        F.concat(F.lit("expected "), expected, F.lit(" but found "), found)
     )
-    split = computed_once(lines, fields=csv_text.split_fields("payload"))
-    return split.withColumns(csv_text.typed_fields("fields", CSV_DATASETS[dataset]))
-
-
-def record_refused_files(lake: Lakehouse, deliveries: DataFrame, topic: str) -> None:
-    """Log every delivery whose header is not the agreed one."""
-    message = F.concat(F.lit("expected "), expected_header(), F.lit(" but found "), csv_text.header_line("content"))
-    refused = deliveries.where(~has_expected_header()).select(*aliased(subject="file_name", error_message=message))
-    record_findings(lake, topic, refused)
-
-
-def claim_id(number: int) -> str:
-    """The batch id of a claim, both in the ledger and in the table that it is loaded into."""
-    return f"claim-{number}"
-
-
-def open_claims(ledger: AppendTable, entries: DataFrame, target: AppendTable) -> Iterator[int]:
-    """Claim the deliveries not yet in the ledger, and yield the claims that the caller must load.
-
-    `entries` has one row per `file_id`. A claim is written before anything is loaded, and is settled by
-    appending to `target` under its `claim_id`. A claim that a stopped run left open comes first, with
-    exactly the files it had then, so no file is lost or loaded twice.
-    """
-    last = ledger.batch_count()
-    if last and not target.has_batch(claim_id(last)):
-        yield last
-    new = entries.join(ledger.read(), "file_id", "anti") if last else entries
-    ledger.append(new.withColumn("claim", F.lit(last + 1)), claim_id(last + 1))
-    yield last + 1
+    refused = deliveries.where(~has_expected_header(datasets))
+    record_findings(lake, topic, refused.select(*aliased(subject="file_name", error_message=message)))

@@ -1,35 +1,58 @@
-"""Bulk loads of CSV exports, such as a source's whole history, that are too large for single deliveries."""
+"""Loads of CSV exports that lie outside the delivery folder, such as a source's whole history."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.bronze.deliveries import has_expected_header, record_refused_files, typed_lines
 from cartilha.bronze.loads import DIMENSION_TABLES
-from cartilha.bronze.tables import BRONZE_ASSESSMENTS, with_technical_metadata
-from cartilha.domain import RATE_SCALES
+from cartilha.bronze.tables import with_technical_metadata
+from cartilha.bronze.validation import ingest_validated_lines
 from cartilha.monitoring import audit
-from cartilha.schemas import ASSESSMENTS
-from cartilha.sources.delivered_files import read_bulk_csv
+from cartilha.quarantine.store import set_aside_new
+from cartilha.schemas import ASSESSMENTS, TECHNICAL_METADATA, csv_columns
+from cartilha.sources.delivered_files import read_deliveries
+from cartilha.sources.inputs import LakehouseInputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 SCHOOL_CENSUS = TableSpec("bronze.censo_escolar", "One row per school and census year, as delivered.")
 
+_SOURCE_SYSTEM = "csv_import"
 _REPLACED_TABLES = {**DIMENSION_TABLES, "censo_escolar": SCHOOL_CENSUS}
 IMPORTABLE_DATASETS = (ASSESSMENTS, *_REPLACED_TABLES)
 
 
+def _add_assessments(lake: Lakehouse, files: DataFrame) -> tuple[int, int]:
+    states = LakehouseInputs(lake).or_empty("uf")
+    if states.isEmpty():
+        raise ValueError("import the state register first; without it every line would be quarantined")
+    lines = ingest_validated_lines(lake, files, states, _SOURCE_SYSTEM)
+    return lines.selectExpr("count_if(rejection_reason IS NULL)", "count(rejection_reason)").first()
+
+
+def _replace_table(lake: Lakehouse, files: DataFrame, dataset: str) -> tuple[int, int]:
+    if files.where(has_expected_header([dataset])).isEmpty():
+        raise ValueError(f"no file has the header of {dataset}, so the table stays as it is")
+    lines, columns = typed_lines(files, dataset), csv_columns(dataset).names
+    is_whole = F.size("fields") == len(columns)
+    rejected = set_aside_new(lake, lines.withColumn("rejection_reason", F.when(~is_whole, "field_count")), "import")
+    rows = with_technical_metadata(lines.where(is_whole), _SOURCE_SYSTEM, lake.run_id)
+    version = lake.snapshot(_REPLACED_TABLES[dataset]).replace(rows.select(*columns, *TECHNICAL_METADATA.names))
+    return version.facts["rows"], rejected
+
+
 def import_csv(lake: Lakehouse, dataset: str, path: str, rate_unit: str = "fraction") -> int:
-    """Load the CSV files at `path` into the dataset's bronze table, and return the number of rows.
+    """Load the CSV files at `path` into the dataset's bronze table, and return the number of rows written.
 
-    Assessments are added to their history, once per path and with rates as fractions; silver sets the
-    invalid ones aside later. Any other dataset replaces its table.
+    Assessments are validated like delivered ones and added, each file once, so importing a folder again loads just
+    its new files. Any other dataset replaces its table. Bad lines are quarantined, and files not loaded are logged.
     """
-    lines = read_bulk_csv(lake.spark, path, dataset)
-    rows = with_technical_metadata(lines, "csv_import", lake.run_id).drop("payload")
-    with audit.audited(lake, audit.finding_name("import", path)) as attempt:
+    with audit.audited(lake, audit.finding_name("import", path), once=False) as attempt:
+        files = read_deliveries(lake.spark, path, dataset).withColumn("rate_unit", F.lit(rate_unit))
         if dataset == ASSESSMENTS:
-            fractions = rows.withColumn("taxa_alfabetizacao", F.col("taxa_alfabetizacao") / RATE_SCALES[rate_unit])
-            facts = lake.log(BRONZE_ASSESSMENTS).append(fractions, f"import/{path}")
+            attempt.rows_written, attempt.rows_rejected = _add_assessments(lake, files)
         else:
-            facts = lake.snapshot(_REPLACED_TABLES[dataset]).replace(rows).facts
-        attempt.rows_read = attempt.rows_written = facts["rows"]
-    return facts["rows"]
+            record_refused_files(lake, files, "refused_import", [dataset])
+            attempt.rows_written, attempt.rows_rejected = _replace_table(lake, files, dataset)
+        attempt.rows_read = attempt.rows_written + attempt.rows_rejected
+    return attempt.rows_written

@@ -13,24 +13,20 @@ from cartilha.bronze.deliveries import (
     latest_deliveries,
     record_refused_files,
     typed_lines,
+    with_line_counts,
 )
-from cartilha.bronze.tables import with_technical_metadata
-from cartilha.functions.csv_text import data_line_count
+from cartilha.bronze.tables import BRONZE_ASSESSMENTS, assessment_rows, with_technical_metadata
 from cartilha.monitoring import audit
 from cartilha.operators.columns import aliased, stacked
 from cartilha.quality.errors import reconcile
-from cartilha.schemas import ASSESSMENT, ASSESSMENTS, CSV_DATASETS, DIMENSIONS, TECHNICAL_METADATA
+from cartilha.schemas import ASSESSMENT, ASSESSMENTS, DIMENSIONS, TECHNICAL_METADATA
 from cartilha.session import concurrently, materialize
+from cartilha.sources.delivered_files import UNRECOGNISED
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.layout import by_state, by_year_and_state
+from cartilha.sources.layout import by_state
 from cartilha.sources.tables import TableSpec
 
-DELIVERED_ASSESSMENTS = TableSpec(
-    "bronze.delivered_assessments",
-    "One row per line of the latest assessment files, with rates in the file's own unit.",
-    partitions=by_year_and_state,
-)
 DIMENSION_TABLES = {
     "uf": TableSpec("bronze.uf", "States, as delivered."),
     "municipio": TableSpec("bronze.municipio", "Municipalities, as delivered."),
@@ -42,28 +38,29 @@ DIMENSION_TABLES = {
 }
 
 
-def _bronze_rows(lake: Lakehouse, files: DataFrame, dataset: str, *extra: str) -> DataFrame:
-    lines = with_technical_metadata(typed_lines(files, dataset), CSV_SOURCE_SYSTEM, lake.run_id)
-    return lines.select(*CSV_DATASETS[dataset].names, *extra, *TECHNICAL_METADATA.names)
-
+def load_assessments(lake: Lakehouse, deliveries: DataFrame) -> int:
+    """Overwrite the delivered lines in bronze, provided that none got lost on the way, and return their number.
 
-def load_assessments(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
-    """Overwrite the table of delivered assessments, provided that no line got lost on the way."""
-    files = latest_deliveries(deliveries, ASSESSMENTS)
-    table = lake.snapshot(DELIVERED_ASSESSMENTS)
+    Rows that came another way, as imports and replays do, cannot be read again from the files, and so stay.
+    """
+    files, table = latest_deliveries(deliveries, ASSESSMENTS, UNRECOGNISED), lake.log(BRONZE_ASSESSMENTS)
+    is_delivered = F.col("_source_system").eqNullSafe(CSV_SOURCE_SYSTEM)
+    lines = assessment_rows(typed_lines(files, ASSESSMENTS), CSV_SOURCE_SYSTEM, lake.run_id)
+    rows = stacked(lines, table.read().where(~is_delivered))
     staged, (lines_read,), _ = concurrently(
         lake.spark,
-        lambda: table.stage(_bronze_rows(lake, files, ASSESSMENTS, "rate_unit", "line_no")),
-        lambda: files.where(has_expected_header()).agg(F.sum(data_line_count("content"))).first(),
+        lambda: table.stage_overwrite(rows, lines=F.count_if(is_delivered)),
+        lambda: with_line_counts(files.where(has_expected_header())).agg(F.sum("lines_found")).first(),
         lambda: record_refused_files(lake, files, "refused_assessment_file"),
     )
-    reconcile(DELIVERED_ASSESSMENTS.name, expected=lines_read or 0, found=staged.facts["rows"])
-    return table.read(table.publish(staged))
+    reconcile(BRONZE_ASSESSMENTS.name, expected=lines_read or 0, found=staged.facts["lines"])
+    return table.publish(staged).facts["lines"]
 
 
 def _load_dimension(lake: Lakehouse, files: DataFrame, dataset: str, available: bool) -> None:
     table = lake.snapshot(DIMENSION_TABLES[dataset])
-    rows = _bronze_rows(lake, files, dataset)
+    lines = with_technical_metadata(typed_lines(files, dataset), CSV_SOURCE_SYSTEM, lake.run_id)
+    rows = lines.select(*DIMENSIONS[dataset].names, *TECHNICAL_METADATA.names)
     with audit.audited(lake, audit.finding_name("load", table.spec.name)) as attempt:
         if available:
             attempt.rows_read = attempt.rows_written = table.replace(rows).facts["rows"]
@@ -77,9 +74,8 @@ def load_dimensions(lake: Lakehouse, deliveries: DataFrame) -> Counter[tuple[str
 
     Returns the number of files by dataset and by whether they were loaded.
     """
-    verdicts = materialize(
-        latest_deliveries(deliveries, *DIMENSIONS).select("file_id", "dataset", has_expected_header().alias("ok"))
-    )
+    latest = latest_deliveries(deliveries, *DIMENSIONS, UNRECOGNISED)
+    verdicts = materialize(latest.select("file_id", "dataset", has_expected_header().alias("ok")))
     tally = Counter({(name, ok): files for name, ok, files in verdicts.groupBy("dataset", "ok").count().collect()})
     files = having_ids(deliveries, verdicts)
     loads = [partial(_load_dimension, lake, files, name, tally[name, True] > 0) for name in DIMENSIONS]
@@ -91,10 +87,12 @@ def bronze_batch_assessments(spark: SparkSession, data_dir: str, lake: Lakehouse
     """Load the latest assessment files into bronze, typed and partitioned by year and state.
 
     No business rule is applied: text stays as written, an unreadable number is null, and rates keep
-    their file's unit. Files with an unexpected header are refused and logged. If `data_dir` is a
+    their file's unit, which silver converts. Refused files are logged. If `data_dir` is a
     lakehouse, the files are those in its delivery folder, plain or gzipped.
     """
-    stored = load_assessments(lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)["raw_files"])
+    lake = lake or Lakehouse.scratch(spark)
+    load_assessments(lake, open_inputs(spark, data_dir)["raw_files"])
+    stored = lake.log(BRONZE_ASSESSMENTS).read().where(F.col("_source_system") == CSV_SOURCE_SYSTEM)
     return stored.select(*ASSESSMENT.names, "rate_unit", "_source_file", "line_no", "_ingestion_timestamp")
 
 

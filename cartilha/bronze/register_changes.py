@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.bronze.deliveries import latest_deliveries, typed_lines
+from cartilha.bronze.deliveries import has_expected_header, latest_deliveries, typed_lines
 from cartilha.operators.winners import greatest_per_key
 from cartilha.schemas import DIMENSIONS
 from cartilha.sources.inputs import open_inputs
@@ -11,17 +11,18 @@ _ATTRIBUTES = [name for name in DIMENSIONS["municipio"].names if name != "id_mun
 
 
 def register_changes(lines: DataFrame, register: DataFrame) -> DataFrame:
-    """The codes whose newest delivered line is not in the register as it stands."""
+    """The codes whose newest delivered line is not in the register as it stands, and those that no line lists."""
     coded = lines.where("id_municipio IS NOT NULL").drop("payload", "fields")
     delivered = greatest_per_key(coded, ["id_municipio"], ["_ingestion_timestamp", "file_id", "line_no"])
     stored = register.selectExpr("id_municipio", f"struct({', '.join(_ATTRIBUTES)}) AS stored")
     differing = ", ".join(f"if({name} <=> stored.{name}, NULL, '{name}')" for name in _ATTRIBUTES)
     change = """CASE
         WHEN stored IS NULL THEN 'added'
+        WHEN line_no IS NULL THEN 'removed'
         WHEN NOT sigla_uf <=> stored.sigla_uf THEN 'moved'
         ELSE 'revised'
     END"""
-    compared = delivered.join(stored, "id_municipio", "left").selectExpr(
+    compared = delivered.join(stored, "id_municipio", "full").selectExpr(
         "id_municipio",
         f"{change} AS change",
         f"array_compact(array({differing})) AS changed_columns",
@@ -30,15 +31,16 @@ def register_changes(lines: DataFrame, register: DataFrame) -> DataFrame:
         "_source_file AS source_file",
         "line_no",
     )
-    return compared.where("change = 'added' OR size(changed_columns) > 0")
+    return compared.where("change IN ('added', 'removed') OR size(changed_columns) > 0")
 
 
 def municipality_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the delivered municipality files: which codes they add, move to another state or revise.
+    """Preview the delivered municipality files: which codes they add, remove, move to another state or revise.
 
     Coverage, rankings and state results all follow the register, so a wrong edition shifts them without
-    any measurement changing. Files may be partial, so a code that none lists is not reported as removed.
+    any measurement changing. Loading replaces the register, unless no file can be loaded.
     """
     inputs = open_inputs(spark, data_dir)
-    lines = typed_lines(latest_deliveries(inputs["raw_files"], "municipio"), "municipio")
-    return register_changes(lines, inputs["municipio"])
+    files, register = latest_deliveries(inputs["raw_files"], "municipio"), inputs["municipio"]
+    replaced = register.limit(0) if files.where(has_expected_header()).isEmpty() else register
+    return register_changes(typed_lines(files, "municipio"), replaced)

@@ -3,30 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.bronze.deliveries import CSV_SOURCE_SYSTEM, DELIVERY_ORDER, claim_id, having_ids, open_claims, typed_lines
-from cartilha.bronze.tables import with_technical_metadata
+from cartilha.bronze.deliveries import CSV_SOURCE_SYSTEM, DELIVERY_ORDER, having_ids, typed_lines
+from cartilha.bronze.tables import BRONZE_ASSESSMENTS, assessment_rows
 from cartilha.functions.times import utc_date
 from cartilha.operators.columns import aliased
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import with_even_slices, with_preceding_max, with_preceding_sum
 from cartilha.operators.winners import least_per_key
-from cartilha.schemas import ASSESSMENT, ASSESSMENTS, BIGINT, TECHNICAL_METADATA, TEXT, schema_of
+from cartilha.schemas import ASSESSMENT, ASSESSMENTS
+from cartilha.sources.claims import open_claims
+from cartilha.sources.delivered_files import is_bulk
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 FILE_REGISTRY = TableSpec("observability.file_registry", "One row per delivered file, with hash and version.")
 INGESTED_FILES = TableSpec("observability.ingested_files", "Assessment deliveries that incremental loads saw.")
-ASSESSMENT_VERSIONS = TableSpec(
-    "bronze.assessment_versions",
-    "One row per line of every distinct assessment file ever delivered.",
-    schema_of(ASSESSMENT, TECHNICAL_METADATA, rate_unit=TEXT, file_id=BIGINT, line_no=BIGINT),
-)
 
 
 def _hashed(deliveries: DataFrame) -> DataFrame:
-    digest = aliased(content_hash="sha2(content, 256)", size_bytes="bigint(octet_length(content))")
-    return deliveries.select("file_name", *DELIVERY_ORDER, *digest)
+    """No task holds the content of a bulk file, so its name, time and size stand for it."""
+    content = F.concat("content", F.when(is_bulk(deliveries), F.col("file_id").cast("string")).otherwise(""))
+    size = "size_bytes" if "size_bytes" in deliveries.columns else "bigint(octet_length(content))"
+    return deliveries.select("file_name", *DELIVERY_ORDER, *aliased(content_hash=F.sha2(content, 256), size_bytes=size))
 
 
 def versioned_deliveries(hashed: DataFrame) -> DataFrame:
@@ -64,15 +63,15 @@ def register_deliveries(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
 
 
 def ingest_new_contents(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
-    """Append the lines of assessment files whose content was never delivered before; return the table."""
-    ledger, table = lake.log(INGESTED_FILES), lake.log(ASSESSMENT_VERSIONS)
+    """Append the lines of assessment files with a new content to bronze, and return all its delivered lines."""
+    ledger, table = lake.log(INGESTED_FILES), lake.log(BRONZE_ASSESSMENTS)
     assessments = deliveries.where(F.col("dataset") == ASSESSMENTS)
     for claim in open_claims(ledger, _hashed(assessments), table):
         seen = ledger.read().select("content_hash", "claim", *DELIVERY_ORDER)
-        originals = least_per_key(seen, ["content_hash"], ["claim", *DELIVERY_ORDER]).where(f"claim = {claim}")
+        originals = least_per_key(seen, ["content_hash"], ["claim", *DELIVERY_ORDER]).where(f"claim = {claim.number}")
         lines = typed_lines(having_ids(assessments, originals), ASSESSMENTS)
-        table.append(with_technical_metadata(lines, CSV_SOURCE_SYSTEM, lake.run_id), claim_id(claim))
-    return table.read()
+        table.append(assessment_rows(lines, CSV_SOURCE_SYSTEM, lake.run_id), claim.batch_id)
+    return table.read().where(F.col("_source_system") == CSV_SOURCE_SYSTEM)
 
 
 def source_file_registry(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

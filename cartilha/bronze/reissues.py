@@ -1,18 +1,19 @@
 """Replacing the years and states that a new batch reissues, and nothing else."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import MIN_VOLUME_RATIO, PERIOD_START
-from cartilha.functions.keys import state_code
 from cartilha.monitoring.audit import record_findings
 from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import in_groups
 from cartilha.operators.merge import replace_groups
+from cartilha.schemas import ASSESSMENTS
 from cartilha.session import concurrently, materialize
-from cartilha.sources.inputs import open_inputs
+from cartilha.sources.inputs import WITHDRAWALS, edition, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.layout import by_year_and_state
 from cartilha.sources.tables import TableSpec
@@ -26,30 +27,45 @@ _EDITION_KEY = ["ano", "state"]
 
 
 def _with_state(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("state", F.coalesce(state_code(), F.lit("")))
+    return rows.withColumn("state", edition().state)
 
 
 def apply_reissue(lake: Lakehouse, batch: DataFrame) -> DataFrame:
     """Replace each year and state that the batch has rows for, and return the table.
 
-    An edition much smaller than the stored one is probably a cut file. It is held back and logged.
+    An edition much smaller than the stored one is probably a cut file. It is held back and logged. The rows that
+    lose, replaced or held back, are also noted as withdrawn, so that silver follows the editions in force.
     """
     table, batch = lake.snapshot(ASSESSMENT_EDITIONS), _with_state(batch)
     if table.current() is None:
         return lake.publish(ASSESSMENT_EDITIONS, batch).drop("state")
 
-    sides = stacked(table.read().withColumn("new", F.lit(False)), batch.withColumn("new", F.lit(True)))
-    sizes = sides.groupBy(*_EDITION_KEY).agg(*aliased(stored="count_if(NOT new)", incoming="count_if(new)"))
-    reissued = materialize(sizes.where("incoming > 0"))
-    complete = F.expr(f"incoming >= {MIN_VOLUME_RATIO} * stored")
+    stored = table.read(partitions=table.partitions_of(batch))
+    sides = stacked(stored.withColumn("new", F.lit(False)), batch.withColumn("new", F.lit(True)))
+    measures = aliased(
+        stored="count_if(NOT new)",
+        incoming="count_if(new)",
+        first="min(_ingestion_timestamp) FILTER (WHERE new)",
+        after_last="timestamp_micros(unix_micros(max(_ingestion_timestamp) FILTER (WHERE new)) + 1)",
+    )
+    reissued = materialize(sides.groupBy(*_EDITION_KEY).agg(*measures).where("incoming > 0"))
+    complete = f"incoming >= {MIN_VOLUME_RATIO} * stored"
 
     replaced = reissued.where(complete).select(*_EDITION_KEY)
-    held_back = reissued.where(~complete).selectExpr(
+    held_back = reissued.where(f"NOT {complete}").selectExpr(
         "format_string('%s/%s', ano, state) AS subject",
         "incoming AS rows_read",
         "incoming AS rows_rejected",
         "format_string('%s rows would replace %s', incoming, stored) AS error_message",
     )
+    losers = aliased(
+        start=f"if({complete}, timestamp_seconds(0), first)",
+        end=f"if({complete}, first, after_last)",
+        edition="struct(ano, state)",
+        reason=f"if({complete}, 'reissued', 'held back')",
+        run_id=F.lit(lake.run_id),
+    )
+    lake.log(WITHDRAWALS).append(reissued.select(*losers), f"reissue/{uuid.uuid4()}")
     concurrently(
         lake.spark,
         lambda: replace_groups(table, replaced, in_groups(batch, replaced)),
@@ -64,10 +80,10 @@ def bronze_partition_overwrite(
     """Let the assessments ingested `since` an instant replace the partitions that they reissue.
 
     A partition is a year and a state. One that would shrink by more than 30% keeps its stored rows. If
-    the table does not exist yet, it starts with the earlier rows.
+    the table does not exist yet, it starts with the earlier rows. The next run brings silver in line.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    bronze = open_inputs(spark, data_dir).bronze()
+    lake, assessments = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)[ASSESSMENTS]
+    is_new = F.col("_ingestion_timestamp") >= since
     if lake.snapshot(ASSESSMENT_EDITIONS).current() is None:
-        apply_reissue(lake, bronze.before(since).assessments)
-    return apply_reissue(lake, bronze.since(since).assessments)
+        apply_reissue(lake, assessments.where(~is_new))
+    return apply_reissue(lake, assessments.where(is_new))

@@ -6,21 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import SCHEMA_VERSION
+from cartilha.functions.keys import rate_scale
 from cartilha.schemas import ASSESSMENT, ASSESSMENTS, BIGINT, EVENT, EVENTS, TECHNICAL_METADATA, TEXT, schema_of
 from cartilha.session import concurrently
-from cartilha.sources.inputs import Bronze, Inputs
+from cartilha.sources.inputs import Inputs
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month, by_year_and_state
 from cartilha.sources.tables import TableSpec
 
 BRONZE_ASSESSMENTS = TableSpec(
     f"bronze.{ASSESSMENTS}",
-    "Every accepted assessment line, with its rate as a fraction.",
-    schema_of(ASSESSMENT, TECHNICAL_METADATA),
+    "Assessment lines, each with the unit of its rate. One whose unit is unknown keeps its text as payload.",
+    schema_of(
+        ASSESSMENT,
+        TECHNICAL_METADATA,
+        rate_unit=TEXT,
+        file_id=BIGINT,
+        line_no=BIGINT,
+        correction_id=BIGINT,
+        payload=TEXT,
+    ),
+    partitions=by_year_and_state,
 )
 BRONZE_EVENTS = TableSpec(
     f"bronze.{EVENTS}",
     "Measurement events as they were sent. Replayed ones name the event that they correct.",
     schema_of(EVENT, TECHNICAL_METADATA, message_id=BIGINT, original_event_id=TEXT),
+    partitions=lambda: by_month("_ingestion_timestamp"),
 )
 
 
@@ -36,17 +48,26 @@ def with_technical_metadata(rows: DataFrame, source_system: str, run_id: str) ->
     )
 
 
+def as_fractions(assessments: DataFrame) -> DataFrame:
+    """Assessments whose rates have been converted, marked so."""
+    return assessments.withColumn("rate_unit", F.lit("fraction"))
+
+
+def assessment_rows(lines: DataFrame, source_system: str, run_id: str) -> DataFrame:
+    """Typed lines as bronze stores them."""
+    described = with_technical_metadata(lines, source_system, run_id)
+    return described.withColumn("payload", F.when(rate_scale().isNull(), F.col("payload")))
+
+
 def import_history(lake: Lakehouse, inputs: Inputs, *specs: TableSpec) -> None:
     """Start append-only tables with the rows of the like-named inputs, unchanged and only once.
 
     Nothing is copied when the inputs are this lakehouse's own tables.
     """
-    tables = {spec.name.partition(".")[2]: lake.log(spec) for spec in specs}
-    if not inputs.belong_to(lake):
-        copies = [partial(table.append, inputs.or_empty(name), "history") for name, table in tables.items()]
-        concurrently(lake.spark, *copies)
 
+    def copy(spec: TableSpec) -> None:
+        table = lake.log(spec)
+        if not inputs.belong_to(lake) and not table.has_batch("history"):
+            table.append(as_fractions(inputs.or_empty(spec.name.partition(".")[2])), "history")
 
-def stored_bronze(lake: Lakehouse) -> Bronze:
-    """The lakehouse's own two measurement tables."""
-    return Bronze(lake.log(BRONZE_ASSESSMENTS).read(), lake.log(BRONZE_EVENTS).read())
+    concurrently(lake.spark, *(partial(copy, spec) for spec in specs))

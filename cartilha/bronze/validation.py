@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.deliveries import (
     CSV_SOURCE_SYSTEM,
-    claim_id,
     has_expected_header,
     having_ids,
     latest_deliveries,
-    open_claims,
     record_refused_files,
     typed_lines,
+    with_line_counts,
 )
-from cartilha.bronze.tables import BRONZE_ASSESSMENTS, with_technical_metadata
+from cartilha.bronze.tables import BRONZE_ASSESSMENTS, as_fractions, assessment_rows
 from cartilha.domain import MUNICIPALITY_CODE_DIGITS, RATE_SCALES
 from cartilha.functions import rules
-from cartilha.functions.csv_text import data_line_count
 from cartilha.functions.keys import rate_scale, state_code
 from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import flag_listed
 from cartilha.quarantine.store import set_aside
 from cartilha.schemas import ASSESSMENT, ASSESSMENTS
 from cartilha.session import concurrently, materialize
+from cartilha.sources.claims import Claim, open_claims
+from cartilha.sources.delivered_files import UNRECOGNISED
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -46,32 +46,38 @@ LINE_RULES = {
 }
 
 
-def judged_lines(files: DataFrame, states: DataFrame) -> DataFrame:
-    """The files' assessment lines with a `rejection_reason`, and rates as fractions of the declared unit."""
-    lines = typed_lines(files, ASSESSMENTS)
+def with_line_verdicts(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """Typed assessment lines with a `rejection_reason`, and rates as fractions of the declared unit."""
     lines = lines.withColumn("taxa_alfabetizacao", F.col("taxa_alfabetizacao") / rate_scale())
     lines = flag_listed(lines, "known_state", state_code(), states.select("sigla_uf"))
     return lines.withColumn("rejection_reason", rules.first_broken(LINE_RULES)).drop("fields", "known_state")
 
 
-def ingest_validated_lines(lake: Lakehouse, deliveries: DataFrame, states: DataFrame) -> DataFrame:
+def judged_lines(files: DataFrame, states: DataFrame) -> DataFrame:
+    """The files' assessment lines with their verdicts."""
+    return with_line_verdicts(typed_lines(files, ASSESSMENTS), states)
+
+
+def ingest_validated_lines(
+    lake: Lakehouse, deliveries: DataFrame, states: DataFrame, source_system: str = CSV_SOURCE_SYSTEM
+) -> DataFrame:
     """Send each line of the new assessment files to bronze or to quarantine, and return those lines."""
     ledger, bronze = lake.log(VALIDATED_FILES), lake.log(BRONZE_ASSESSMENTS)
 
-    def ingest(batch_id: str) -> DataFrame:
-        files = having_ids(deliveries, ledger.read_batch(batch_id))
+    def ingest(claim: Claim) -> DataFrame:
+        files = having_ids(deliveries, claim.files)
         lines, _ = concurrently(
             lake.spark,
             lambda: materialize(judged_lines(files, states)),
-            lambda: record_refused_files(lake, files, f"refused_in_{batch_id}"),
+            lambda: record_refused_files(lake, files, f"refused_in_claim-{claim.number}"),
         )
-        set_aside(lake, lines, "bronze_batch", batch_id)
-        accepted = with_technical_metadata(lines.where("rejection_reason IS NULL"), CSV_SOURCE_SYSTEM, lake.run_id)
-        bronze.append(accepted, batch_id)
+        set_aside(lake, lines, "bronze_batch", claim.batch_id)
+        accepted = as_fractions(lines.where("rejection_reason IS NULL"))
+        bronze.append(assessment_rows(accepted, source_system, lake.run_id), claim.batch_id)
         return lines
 
-    entries = latest_deliveries(deliveries, ASSESSMENTS).select("file_id", "file_name", "delivered_at")
-    return stacked(*(ingest(claim_id(claim)) for claim in open_claims(ledger, entries, bronze)))
+    entries = latest_deliveries(deliveries, ASSESSMENTS, UNRECOGNISED).select("file_id", "file_name", "delivered_at")
+    return stacked(*map(ingest, open_claims(ledger, entries, bronze)))
 
 
 def batch_contract_split(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -125,11 +131,8 @@ def source_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     inputs = open_inputs(spark, data_dir)
     files = latest_deliveries(inputs["raw_files"], ASSESSMENTS)
-    found = files.select(
-        "file_id",
-        "file_name",
-        "declared_rows",
-        *aliased(lines_found=data_line_count("content"), loadable=has_expected_header()),
+    found = with_line_counts(files).select(
+        "file_id", "file_name", "declared_rows", "lines_found", has_expected_header().alias("loadable")
     )
     outcomes = (
         judged_lines(files, inputs["uf"])

@@ -18,13 +18,15 @@ from cartilha.monitoring.audit import AUDIT_LOG
 from cartilha.monitoring.volumes import record_table_volumes
 from cartilha.plans.resume import STAGE_OF
 from cartilha.plans.setup import set_up
-from cartilha.plans.workflow import Workflow
+from cartilha.plans.workflow import CatalogWorkflow, ExternalBronzeWorkflow, Workflow
+from cartilha.quality.checks import enforce
 from cartilha.quality.errors import QualityGateError
-from cartilha.quality.gates import enforce
 from cartilha.quarantine.store import QUARANTINE
 from cartilha.serving.remote import mongo_store
-from cartilha.serving.stores import LakehouseStore
+from cartilha.serving.stores import DocumentStore
 from cartilha.session import build_session, materialize
+from cartilha.silver.withdrawal import withdraw_load
+from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 
 # The tables that grow by small batches, each with the column that dates its rows.
@@ -34,6 +36,8 @@ _COMPACTABLE = {
     "quarantine": (QUARANTINE, "ingestion_timestamp"),
     "audit": (AUDIT_LOG, "started_at"),
 }
+_WORKFLOWS = {"validated": Workflow, "raw": CatalogWorkflow, "external": ExternalBronzeWorkflow}
+_DATA_HELP = "a lakehouse's root, a folder of Parquet exports, or catalog:PREFIX"
 
 
 def _instant(text: str) -> datetime:
@@ -46,10 +50,14 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lake, options.run_id, options.prefix)
 
 
+def _store(options: argparse.Namespace) -> DocumentStore | None:
+    return mongo_store(*options.mongodb) if options.mongodb else None
+
+
 def _settings_of(job: Callable) -> dict[str, object]:
     """The job's own keyword arguments, with their defaults."""
     parameters = inspect.signature(job).parameters.values()
-    return {it.name: it.default for it in parameters if it.name != "lake" and it.default is not it.empty}
+    return {it.name: it.default for it in parameters if it.default not in (None, it.empty)}
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -58,7 +66,7 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load large CSV exports, plain or compressed, straight into bronze."""
+    """Load CSV exports from any folder, plain or compressed, into bronze."""
     lake = _lake(spark, options)
     set_up(lake)
     print(f"{import_csv(lake, options.dataset, options.path, options.rate_unit)} rows")
@@ -67,8 +75,8 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take what has been delivered through bronze, silver and the gate to gold and serving."""
     lake = _lake(spark, options)
-    store = mongo_store(*options.mongodb) if options.mongodb else LakehouseStore(lake)
-    workflow = Workflow(lake, options.data or options.lake, store)
+    switches = {name: True for name in ("incremental", "protect_coverage") if getattr(options, name)}
+    workflow = _WORKFLOWS[options.bronze](lake, options.data or options.lake, _store(options), **switches)
     print(f"run id: {lake.run_id}")
     if options.task:
         workflow.run_task(options.task)
@@ -76,6 +84,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         workflow.run()
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take back what was ingested in a period, and correct silver and the marts."""
+    inputs = open_inputs(spark, options.data or options.lake)
+    affected = withdraw_load(_lake(spark, options), inputs, options.start, options.end, options.reason)
+    affected.groupBy("action").count().show()
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the small files of an append-only table into large ones."""
     spec, timestamp = _COMPACTABLE[options.table]
@@ -93,6 +108,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {name: getattr(options, name) for name in _settings_of(job)}
     if options.lake:
         settings["lake"] = _lake(spark, options)
+    if options.mongodb:
+        settings["store"] = _store(options)
     result = job(spark, options.data, **settings)
     is_gate = "gate_passed" in result.columns
     if is_gate:
@@ -116,11 +133,35 @@ def _add_lake_options(parser: argparse.ArgumentParser, required: bool) -> None:
     parser.add_argument("--prefix", default="", help="prefix of the lakehouse's namespaces in the catalog")
 
 
+def _add_store_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--mongodb",
+        nargs=2,
+        metavar=("DATABASE", "URI_VARIABLE"),
+        help="serve to MongoDB, whose connection string the executors find in that environment variable",
+    )
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--task", choices=STAGE_OF, help="run only this task of the run with --run-id")
+    parser.add_argument("--incremental", action="store_true", help="merge only new bronze batches into silver")
+    parser.add_argument("--protect-coverage", action="store_true", help="hold back a load that covers less")
+    parser.add_argument(
+        "--bronze",
+        choices=_WORKFLOWS,
+        default="validated",
+        help="validate on the way into bronze, load raw and read by catalog name, or use the bronze tables of --data",
+    )
+    _add_store_option(parser)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.add_argument("--data", required=True, help="a lakehouse's root, or a folder of Parquet exports")
+    parser.add_argument("--data", required=True, help=_DATA_HELP)
     parser.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
     if "lake" in inspect.signature(job).parameters:
         _add_lake_options(parser, required=False)
+    if "store" in inspect.signature(job).parameters:
+        _add_store_option(parser)
     for name, default in _settings_of(job).items():
         parse = _instant if isinstance(default, datetime) else type(default)
         parser.add_argument(f"--{name.replace('_', '-')}", type=parse, default=default, help="default: %(default)s")
@@ -130,8 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartilha", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: as spark-submit decides, else this machine)")
     commands, parsers = parser.add_subparsers(required=True, metavar="command"), {}
-    actions = {"setup": _setup, "import": _import, "run": _run, "compact": _compact, "volumes": _volumes}
-    for name, action in actions.items():
+    for action in (_setup, _import, _run, _withdraw, _compact, _volumes):
+        name = action.__name__.removeprefix("_")
         parsers[name] = _add_command(commands, name, action)
         parsers[name].set_defaults(action=action)
         _add_lake_options(parsers[name], required=True)
@@ -139,19 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     parsers["import"].add_argument("dataset", choices=IMPORTABLE_DATASETS)
     parsers["import"].add_argument("path", help="a CSV file, a folder of them, or a pattern")
     parsers["import"].add_argument("--rate-unit", choices=RATE_SCALES, default="fraction", help="of assessment rates")
-    parsers["run"].add_argument("--data", help="folder of Parquet exports to load (default: the lakehouse's folders)")
-    parsers["run"].add_argument("--task", choices=STAGE_OF, help="run only this task of the run with --run-id")
-    parsers["run"].add_argument(
-        "--mongodb",
-        nargs=2,
-        metavar=("DATABASE", "URI_VARIABLE"),
-        help="serve to MongoDB, whose connection string the executors find in that environment variable",
-    )
+    for name in ("run", "withdraw"):
+        parsers[name].add_argument("--data", help=f"{_DATA_HELP} (default: the lakehouse itself)")
+    _add_run_options(parsers["run"])
+    parsers["withdraw"].add_argument("start", type=_instant, help="first instant of ingestion to withdraw")
+    parsers["withdraw"].add_argument("end", type=_instant, help="first instant to keep")
+    parsers["withdraw"].add_argument("--reason", default="", help="kept with the withdrawal")
     parsers["compact"].add_argument("table", choices=_COMPACTABLE)
     parsers["compact"].add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="target size of a file")
 
     job_parser = _add_command(commands, "job", _job)
-    job_parser.set_defaults(action=_job, lake=None)
+    job_parser.set_defaults(action=_job, lake=None, mongodb=None)
     job_names = job_parser.add_subparsers(dest="job", required=True, metavar="name")
     for name in jobs.__all__:
         job = getattr(jobs, name)

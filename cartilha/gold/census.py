@@ -64,7 +64,7 @@ def census_enriched_indicator(spark: SparkSession, data_dir: str, lake: Lakehous
     A later census is never used, so the mart shows what could have been known at the time.
     """
     inputs = open_inputs(spark, data_dir)
-    rates = municipality_indicator(published_records(inputs)).select(*INDICATOR_KEY, "taxa_alfabetizacao_media")
+    rates = municipality_indicator(published_records(inputs, lake)).select(*INDICATOR_KEY, "taxa_alfabetizacao_media")
     located = lookup(rates, inputs["uf"], ["sigla_uf"]).select(*rates.columns, "regiao")
     mart = with_context(located, inputs["municipio"], inputs["censo_escolar"])
     return (lake or Lakehouse.scratch(spark)).publish(ENRICHED_INDICATOR, mart)

@@ -1,13 +1,11 @@
 """The two main marts: indicators per municipality, and the summary per state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import INDICATOR_KEY
+from cartilha.functions.fingerprint import row_hash
 from cartilha.operators.columns import aliased
-from cartilha.silver.approval import published_records
-from cartilha.sources.inputs import open_inputs
-from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 MUNICIPALITY_INDICATOR = TableSpec(
@@ -16,7 +14,14 @@ MUNICIPALITY_INDICATOR = TableSpec(
     partitions=lambda: {"ano": F.col("ano")},
 )
 STATE_SUMMARY = TableSpec("gold.resumo_uf", "Mean rate and municipalities covered. Grain: ano, sigla_uf, rede.")
+INDICATOR_SUMS = TableSpec(
+    "gold.indicator_sums",
+    "What all marts are refreshed from. Grain: ano, sigla_uf, id_municipio, rede.",
+    partitions=MUNICIPALITY_INDICATOR.partitions,
+)
 
+STATE_KEY = ["ano", "sigla_uf", "rede"]
+MEAN_RATE = "try_divide(sum(rate_sum), sum(rated))"
 INDICATOR_MEANS = {
     "taxa_alfabetizacao_media": "avg(taxa_alfabetizacao)",
     "media_portugues": "avg(media_portugues)",
@@ -24,35 +29,33 @@ INDICATOR_MEANS = {
 }
 
 
-def municipality_indicator(approved: DataFrame) -> DataFrame:
+def municipality_indicator(approved: DataFrame, *more: Column) -> DataFrame:
     """Mean rate, mean score, literate share and record count per year, state, municipality and network."""
     measures = aliased(**INDICATOR_MEANS, quantidade_registros="count(1)", updated_at="max(processed_at)")
-    return approved.groupBy(*INDICATOR_KEY, "rede_label").agg(*measures)
-
+    return approved.groupBy(*INDICATOR_KEY, "rede_label").agg(*measures, *more)
 
-def state_summary(approved: DataFrame) -> DataFrame:
-    """Mean rate and distinct municipalities per year, state and network."""
-    measures = aliased(
-        taxa_alfabetizacao_media="avg(taxa_alfabetizacao)",
-        municipios_cobertos="count(DISTINCT id_municipio)",
-        updated_at="max(processed_at)",
-    )
-    return approved.groupBy("ano", "sigla_uf", "rede", "rede_label").agg(*measures)
 
+def indicator_sums(approved: DataFrame) -> DataFrame:
+    """The municipality mart, with what coarser marts are summed from and a `checksum` of each key's records."""
+    record = row_hash(["record_id", "taxa_alfabetizacao", "media_portugues", "alfabetizado"])
+    sums = aliased(rate_sum="sum(taxa_alfabetizacao)", rated="count(taxa_alfabetizacao)", checksum=f"bit_xor({record})")
+    return municipality_indicator(approved, *sums)
 
-def gold_municipality_indicator(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Publish the main mart: literacy indicators per year, municipality and school network.
 
-    Batch and streamed records weigh the same, each once. A mean without values is null.
-    """
-    mart = municipality_indicator(published_records(open_inputs(spark, data_dir)))
-    return (lake or Lakehouse.scratch(spark)).publish(MUNICIPALITY_INDICATOR, mart)
+def as_sums(rows: DataFrame) -> DataFrame:
+    """Approved records as sums of one record each. Rows of `indicator_sums` stay as they are."""
+    if "rate_sum" in rows.columns:
+        return rows
+    rate = "taxa_alfabetizacao"
+    single = aliased(rate_sum=rate, rated=f"int({rate} IS NOT NULL)", quantidade_registros="1L")
+    return rows.select("*", *single).withColumnRenamed("processed_at", "updated_at")
 
 
-def gold_state_summary(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Publish the executive mart: mean rate and municipalities covered per year, state and network.
-
-    The mean is over records, so a municipality with many events weighs more.
-    """
-    mart = state_summary(published_records(open_inputs(spark, data_dir)))
-    return (lake or Lakehouse.scratch(spark)).publish(STATE_SUMMARY, mart)
+def state_summary(approved: DataFrame) -> DataFrame:
+    """Mean rate and distinct municipalities per year, state and network, from records or their sums."""
+    measures = aliased(
+        taxa_alfabetizacao_media=MEAN_RATE,
+        municipios_cobertos="count(DISTINCT id_municipio)",
+        updated_at="max(updated_at)",
+    )
+    return as_sums(approved).groupBy(*STATE_KEY, "rede_label").agg(*measures)

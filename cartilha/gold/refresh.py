@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import INDICATOR_KEY, PERIOD_START
+from cartilha.functions.rules import VALID_YEAR
 from cartilha.gold.marts import INDICATOR_MEANS, MUNICIPALITY_INDICATOR, municipality_indicator
-from cartilha.operators.joins import broadcast_if_small, lookup
-from cartilha.operators.merge import replace_groups
+from cartilha.gold.publishing import is_gated, release_through_gate
+from cartilha.operators.joins import broadcast_if_small, lookup, materialize_sized
+from cartilha.operators.merge import merge, replace_groups
 from cartilha.session import concurrently, materialize
 from cartilha.silver.approval import approved, approved_records
-from cartilha.silver.canonical import bronze_rows, latest_records
-from cartilha.sources.inputs import Bronze, open_inputs
+from cartilha.silver.canonical import SILVER, bronze_rows, later_records, latest_records, measurements
+from cartilha.silver.upkeep import bronze_in_force, ensure_silver, merge_new_batches
+from cartilha.sources.inputs import Bronze, Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 
 CHANGE_TOLERANCE = 1e-9
@@ -24,8 +27,10 @@ def touched_indicators(new: Bronze) -> DataFrame:
 
 
 def recomputed_indicators(bronze: Bronze, states: DataFrame, keys: DataFrame) -> DataFrame:
-    """The mart rows for the given keys. Only their bronze rows are deduplicated and aggregated."""
-    rows = lookup(bronze_rows(bronze), keys, INDICATOR_KEY, "semi")
+    """The mart rows for the given keys. Only their years are read, and only their rows deduplicated."""
+    years = keys.where(VALID_YEAR).select(F.collect_set("ano")).first()[0]
+    # A row without a year can still spell the id of a record that has one.
+    rows = lookup(bronze_rows(bronze.where(F.col("ano").isin(years) | F.isnull("ano"))), keys, INDICATOR_KEY, "semi")
     return municipality_indicator(approved(latest_records(rows), states))
 
 
@@ -51,29 +56,46 @@ def indicator_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _refresh_from_bronze(lake: Lakehouse, inputs: Inputs, since: datetime, touched: DataFrame) -> None:
+    mart, bronze = lake.snapshot(MUNICIPALITY_INDICATOR), bronze_in_force(lake, inputs)
+
+    def start_mart() -> None:
+        if mart.current() is None:
+            mart.replace(municipality_indicator(approved_records(inputs, bronze.before(since))))
+
+    fresh = recomputed_indicators(bronze, inputs["uf"], touched)
+    replace_groups(mart, touched, concurrently(lake.spark, lambda: materialize(fresh), start_mart)[0])
+
+
+def _refresh_through_gate(lake: Lakehouse, inputs: Inputs, since: datetime) -> None:
+    if inputs.belong_to(lake):
+        merge_new_batches(lake)
+    else:
+        bronze = bronze_in_force(lake, inputs)
+        ensure_silver(lake, bronze.before(since))
+        increment = materialize(measurements(bronze.since(since)))
+        merge(lake.snapshot(SILVER), increment, ["record_id"], resolve=later_records)
+    release_through_gate(lake, inputs)
+
+
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, since: datetime = PERIOD_START
 ) -> DataFrame:
     """Refresh only the indicators that rows ingested `since` an instant touch, as a rebuild would leave them.
 
     Touched keys are recomputed from old and new rows together; one left without approved records is
-    removed. If the mart does not exist yet, it starts with the earlier rows. Returns the whole mart.
+    removed. If the mart does not exist yet, it starts with the earlier rows. In a lakehouse that stores
+    silver, the new rows go through it and the gate, and a failure raises. Returns the whole mart.
     """
-    inputs, mart = open_inputs(spark, data_dir), (lake or Lakehouse.scratch(spark)).snapshot(MUNICIPALITY_INDICATOR)
-    bronze = inputs.bronze()
-
-    def start_mart() -> None:
-        if mart.current() is None:
-            mart.replace(municipality_indicator(approved_records(inputs, bronze.before(since))))
-
-    def recompute() -> tuple[DataFrame, DataFrame]:
-        keys = materialize(touched_indicators(bronze.since(since)))
-        return keys, materialize(recomputed_indicators(bronze, inputs["uf"], keys))
-
-    _, (touched, fresh) = concurrently(spark, start_mart, recompute)
-    replace_groups(mart, touched, fresh)
+    lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
+    touched = materialize_sized(touched_indicators(bronze_in_force(lake, inputs).since(since)))
+    if is_gated(lake, inputs):
+        _refresh_through_gate(lake, inputs, since)
+    else:
+        _refresh_from_bronze(lake, inputs, since, touched)
     marks = broadcast_if_small(touched.selectExpr("*", "true AS refreshed"))
-    return mart.read().drop("updated_at").join(marks, INDICATOR_KEY, "left").fillna({"refreshed": False})
+    mart = lake.rows_of(MUNICIPALITY_INDICATOR.name).drop("updated_at")
+    return mart.join(marks, INDICATOR_KEY, "left").fillna({"refreshed": False})
 
 
 def indicator_regression_diff(spark: SparkSession, data_dir: str, since: datetime = PERIOD_START) -> DataFrame:

@@ -1,69 +1,128 @@
-"""Publishing several marts as one release, and only from a load that passed the gate."""
+"""Publishing the four marts as one release, only from records that passed the gate.
 
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+The records are scanned once, into sums per indicator key, and every mart follows from those. A later release scans
+only the partitions of silver that have changed since, and rewrites only the keys whose records differ. It needs no
+list of changes, so it also catches up on failed runs, replays and withdrawals.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-
-from cartilha.domain import INDICATOR_KEY
-from cartilha.gold.marts import MUNICIPALITY_INDICATOR, STATE_SUMMARY, municipality_indicator, state_summary
+from pyspark.sql import functions as F
+
+from cartilha.domain import INDICATOR_KEY, SERIES_KEY
+from cartilha.functions.fingerprint import fingerprint
+from cartilha.gold.marts import (
+    INDICATOR_SUMS,
+    MUNICIPALITY_INDICATOR,
+    STATE_KEY,
+    STATE_SUMMARY,
+    indicator_sums,
+    state_summary,
+)
+from cartilha.gold.series import TEMPORAL_EVOLUTION, temporal_evolution, yearly_rates
+from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
 from cartilha.operators.columns import stacked
-from cartilha.quality.gates import load_report, packed_id, record_verdict
-from cartilha.session import concurrently, materialize
-from cartilha.silver.approval import approved_records
-from cartilha.sources.files import Folder
+from cartilha.operators.joins import in_groups
+from cartilha.operators.merge import stage_groups
+from cartilha.quality.checks import measure_load, record_verdict, routed
+from cartilha.quality.errors import NOT_ADMITTED, QualityGateError
+from cartilha.session import concurrently, local_rows, materialize
+from cartilha.silver.approval import Admission, approved
+from cartilha.silver.canonical import SILVER, in_silver_partitions, measurements
+from cartilha.silver.enrichment import yearly_targets
 from cartilha.sources.inputs import Bronze, Inputs
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.tables import TableSpec
-
-_MART_INPUTS = [*INDICATOR_KEY, "rede_label", "taxa_alfabetizacao", "media_portugues", "alfabetizado", "processed_at"]
-
-
-@dataclass(frozen=True)
-class Release:
-    """The table versions that were built together from one load."""
-
-    load_id: str
-    versions: dict[str, int]
-    rows: int
-
-    def read(self, lake: Lakehouse, mart: TableSpec) -> DataFrame:
-        """A mart as this release published it."""
-        table = lake.table(mart.name)
-        return table.read(table.version(self.versions[mart.name]))
-
-
-def _releases(lake: Lakehouse) -> Folder:
-    return Folder(lake.spark, lake.path("gold.releases"))
-
-
-def current_release(lake: Lakehouse) -> Release | None:
-    """The last complete release. Marts read through it never mix loads."""
-    folder = _releases(lake)
-    latest = folder.count("*.json")
-    return Release(**json.loads(folder.read_text(f"{latest:010d}.json"))) if latest else None
-
-
-def main_marts(approved: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
-    """The municipality and state marts of one load, ready to be released."""
-    return [(MUNICIPALITY_INDICATOR, municipality_indicator(approved)), (STATE_SUMMARY, state_summary(approved))]
-
-
-def release(lake: Lakehouse, load_id: str, marts: Sequence[tuple[TableSpec, DataFrame]]) -> Release:
-    """Write all marts, and only then show any. A failure on the way leaves the earlier release in place."""
-    tables = [lake.snapshot(spec) for spec, _ in marts]
-    staged = concurrently(lake.spark, *(partial(table.stage, rows) for table, (_, rows) in zip(tables, marts)))
-    versions = {table.spec.name: table.publish(version).number for table, version in zip(tables, staged)}
-    published = Release(load_id, versions, sum(version.facts["rows"] for version in staged))
-    folder = _releases(lake)
-    folder.write_text(f"{folder.count('*.json') + 1:010d}.json", json.dumps(asdict(published)))
-    return published
+from cartilha.sources.releases import Release
+from cartilha.sources.tables import TableSpec, Version
+
+
+class _Mart(NamedTuple):
+    spec: TableSpec
+    key: list[str]
+    from_sums: Callable[[DataFrame], DataFrame]
+
+
+def _marts(targets: DataFrame) -> list[_Mart]:
+    return [
+        _Mart(MUNICIPALITY_INDICATOR, INDICATOR_KEY, lambda sums: sums.drop("rate_sum", "rated", "checksum")),
+        _Mart(STATE_SUMMARY, STATE_KEY, state_summary),
+        _Mart(TARGET_VS_RESULT, ["ano", "id_municipio"], lambda sums: target_vs_result(sums, targets)),
+        _Mart(TEMPORAL_EVOLUTION, SERIES_KEY, lambda sums: temporal_evolution(yearly_rates(sums))),
+    ]
+
+
+def _release(
+    lake: Lakehouse,
+    before: Release | None,
+    load_id: str,
+    registers: Inputs,
+    stage_sums: Callable[[], tuple[Version, DataFrame | None]],
+    note: Mapping[str, Any],
+) -> int:
+    """Write the sums, then the marts for the keys that they touch or else whole. Only then is any of them shown."""
+    targets = yearly_targets(registers, "municipio")
+    identify_targets = targets.agg(fingerprint(targets.schema)).first
+    (sums, touched), (targets_now,) = concurrently(lake.spark, stage_sums, identify_targets)
+    all_sums = lake.snapshot(INDICATOR_SUMS).read(sums)
+
+    def stage(mart: _Mart) -> tuple[str, Version]:
+        table = lake.snapshot(mart.spec)
+        if touched is None or (mart.spec is TARGET_VS_RESULT and before.sources["targets"] != targets_now):
+            return mart.spec.name, table.stage(mart.from_sums(all_sums))
+        groups = touched.select(*mart.key).distinct()
+        return mart.spec.name, stage_groups(table, groups, mart.from_sums(in_groups(all_sums, groups)))
+
+    marts = dict(concurrently(lake.spark, *(partial(stage, mart) for mart in _marts(targets))))
+    sources = {"admission": note, "targets": targets_now}
+    lake.releases.publish(before, load_id, {**marts, INDICATOR_SUMS.name: sums}, sources)
+    return sum(it.facts["rows"] for name, it in marts.items() if not before or it != before.versions[name])
+
+
+def _whole_sums(lake: Lakehouse, records: DataFrame) -> tuple[Version, None]:
+    return lake.snapshot(INDICATOR_SUMS).stage(indicator_sums(records)), None
+
+
+def _changed_sums(lake: Lakehouse, admission: Admission, partitions: set[str]) -> tuple[Version, DataFrame]:
+    table = lake.snapshot(INDICATOR_SUMS)
+    fresh = materialize(indicator_sums(approved(admission.records(partitions), admission.states)))
+    paired = stacked(fresh, table.read().where(in_silver_partitions(partitions))).groupBy(*INDICATOR_KEY)
+    compared = paired.agg(F.expr("count(1) = 1 OR min(checksum) != max(checksum) AS differs"))
+    touched = materialize(compared.where("differs").drop("differs"))
+    return stage_groups(table, touched, in_groups(fresh, touched)), touched
+
+
+def release_records(lake: Lakehouse, admission: Admission, registers: Inputs) -> int:
+    """Bring all marts in line with these records, and return the number of rows written."""
+    before = lake.releases.current()
+    if before and before.sources["admission"]:
+        stage_sums = partial(_changed_sums, lake, admission, admission.changed_since(before.sources["admission"]))
+    else:
+        stage_sums = partial(_whole_sums, lake, approved(admission.records(), admission.states))
+    return _release(lake, before, lake.run_id, registers, stage_sums, admission.note)
+
+
+def release_admitted(lake: Lakehouse, registers: Inputs) -> int:
+    """Release the marts of stored silver. Raises unless it has passed the gate as it is now."""
+    admission = Admission.last_of(lake)
+    if admission is None or admission.version != admission.silver.current():
+        raise QualityGateError([NOT_ADMITTED])
+    return release_records(lake, admission, registers)
+
+
+def released(lake: Lakehouse, spec: TableSpec) -> DataFrame:
+    """A mart as readers see it now; without rows until there is a release."""
+    if (rows := lake.rows_of(spec.name)) is not None:
+        return rows
+    no_records = local_rows(lake.spark, [], SILVER.schema)
+    no_targets = no_records.selectExpr("ano", "id_municipio", "double(NULL) AS meta")
+    return next(mart for mart in _marts(no_targets) if mart.spec is spec).from_sums(indicator_sums(no_records))
 
 
 def offer_loads(lake: Lakehouse, inputs: Inputs, loads: Iterable[Bronze]) -> DataFrame:
-    """Offer loads to gold in turn: one that passes the gate replaces both marts, any other nothing.
+    """Offer loads to gold in turn: one that passes the gate replaces all marts, any other nothing.
 
     Each verdict is logged. Returns the state summary that readers saw after each load, numbered from 1,
     with the load that it was computed from; that is null for a release of an earlier run. Loads are
@@ -71,17 +130,15 @@ def offer_loads(lake: Lakehouse, inputs: Inputs, loads: Iterable[Bronze]) -> Dat
     """
 
     def judge(load: Bronze) -> tuple[DataFrame, list]:
-        approved = materialize(approved_records(inputs, load).select(packed_id(), *_MART_INPUTS))
-        return approved, load_report(approved, inputs["municipio"]).collect()
+        sound = routed(measurements(load), inputs["uf"]).where("is_approved")
+        records = materialize(sound.drop("event_id", "event_time", "_source_file"))
+        return records, measure_load(records, inputs["municipio"]).checks()
 
-    seen, numbers = [], {}
-    for number, (approved, checks) in enumerate(concurrently(lake.spark, *(partial(judge, it) for it in loads)), 1):
-        load_id = f"{lake.run_id}/{number}"
-        numbers[load_id] = number
+    seen, published_load = [], "NULL"
+    for number, (records, checks) in enumerate(concurrently(lake.spark, *(partial(judge, it) for it in loads)), 1):
         if record_verdict(lake, f"blocking_gate:load_{number}", checks):
-            release(lake, load_id, main_marts(approved))
-        current = current_release(lake)
-        summary = current.read(lake, STATE_SUMMARY) if current else state_summary(approved.limit(0))
-        source = numbers.get(current.load_id, "NULL") if current else "NULL"
-        seen.append(summary.selectExpr(f"{number} AS after_load", f"int({source}) AS published_load", "*"))
+            load_id, published_load = f"{lake.run_id}/{number}", number
+            _release(lake, lake.releases.current(), load_id, inputs, partial(_whole_sums, lake, records), {})
+        summary = released(lake, STATE_SUMMARY)
+        seen.append(summary.selectExpr(f"{number} AS after_load", f"int({published_load}) AS published_load", "*"))
     return stacked(*seen).drop("updated_at")

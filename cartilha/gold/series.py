@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import SERIES_KEY
+from cartilha.gold.marts import MEAN_RATE, as_sums
 from cartilha.operators.columns import aliased
 from cartilha.silver.approval import published_records
 from cartilha.sources.inputs import open_inputs
-from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 TEMPORAL_EVOLUTION = TableSpec("gold.evolucao_temporal", "History and trend of the rate. Grain: id_municipio, rede.")
 
 
 def yearly_rates(approved: DataFrame) -> DataFrame:
-    """The mean `rate` per municipality, network and year, for the years that have one."""
-    rated = approved.where("taxa_alfabetizacao IS NOT NULL")
-    return rated.groupBy(*SERIES_KEY, "ano").agg(F.avg("taxa_alfabetizacao").alias("rate"))
+    """The mean `rate` per municipality, network and year, for the years that have one, from records or their sums."""
+    rated = as_sums(approved).where("rate_sum IS NOT NULL")
+    return rated.groupBy(*SERIES_KEY, "ano").agg(F.expr(MEAN_RATE).alias("rate"))
 
 
 def with_previous_year(rates: DataFrame) -> DataFrame:
@@ -56,9 +56,3 @@ def yearly_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing years are skipped, not filled, so the change is also given per year elapsed.
     """
     return with_previous_year(yearly_rates(published_records(open_inputs(spark, data_dir))))
-
-
-def gold_temporal_evolution(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Publish the mart that sums up the history and trend of each municipality and network."""
-    mart = temporal_evolution(yearly_rates(published_records(open_inputs(spark, data_dir))))
-    return (lake or Lakehouse.scratch(spark)).publish(TEMPORAL_EVOLUTION, mart)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LAST_YEAR, TOTAL_NETWORK
+from cartilha.gold.marts import MEAN_RATE, as_sums
 from cartilha.gold.series import yearly_rates
 from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import join_null_safe
 from cartilha.silver.approval import published_totals
 from cartilha.silver.enrichment import USABLE_TARGET, yearly_targets
 from cartilha.sources.inputs import open_inputs
-from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
 TARGET_VS_RESULT = TableSpec("gold.meta_vs_resultado", "Observed rate against target. Grain: ano, id_municipio.")
@@ -25,8 +25,8 @@ def _with_gap(results: DataFrame) -> DataFrame:
 def target_vs_result(approved: DataFrame, targets: DataFrame) -> DataFrame:
     """Each municipality's yearly rate over all its networks together, beside its target if it has one."""
     keys = ["ano", "id_municipio"]
-    observed = aliased(taxa_observada="avg(taxa_alfabetizacao)", quantidade_registros="count(1)")
-    results = approved.where(f"rede = {TOTAL_NETWORK}").groupBy(*keys).agg(*observed)
+    observed = aliased(taxa_observada=MEAN_RATE, quantidade_registros="sum(quantidade_registros)")
+    results = as_sums(approved).where(f"rede = {TOTAL_NETWORK}").groupBy(*keys).agg(*observed)
     return _with_gap(results.join(targets, keys, "left"))
 
 
@@ -61,13 +61,6 @@ def trend_outlook(rates: DataFrame, municipal_targets: DataFrame) -> DataFrame:
     )
 
 
-def gold_target_vs_result(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Publish the mart that compares each municipality's observed rate with its target for the year."""
-    inputs = open_inputs(spark, data_dir)
-    mart = target_vs_result(published_totals(inputs), yearly_targets(inputs, "municipio"))
-    return (lake or Lakehouse.scratch(spark)).publish(TARGET_VS_RESULT, mart)
-
-
 def state_national_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each state's and the country's yearly result with their targets.
 

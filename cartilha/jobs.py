@@ -11,16 +11,22 @@ from cartilha.bronze.registry import incremental_file_ingest, source_file_regist
 from cartilha.bronze.reissues import bronze_partition_overwrite
 from cartilha.bronze.validation import batch_contract_split, rate_unit_audit, source_count_reconciliation
 from cartilha.gold.census import census_enriched_indicator, census_municipality_profile
-from cartilha.gold.marts import gold_municipality_indicator, gold_state_summary
+from cartilha.gold.publishing import (
+    gold_municipality_indicator,
+    gold_state_summary,
+    gold_target_vs_result,
+    gold_temporal_evolution,
+)
 from cartilha.gold.rankings import executive_rollup, municipality_ranking, state_top_municipalities
 from cartilha.gold.refresh import gold_incremental_refresh, indicator_regression_diff
-from cartilha.gold.series import gold_temporal_evolution, yearly_rate_change
-from cartilha.gold.targets import gold_target_vs_result, state_national_targets, target_trend_outlook
+from cartilha.gold.series import yearly_rate_change
+from cartilha.gold.targets import state_national_targets, target_trend_outlook
 from cartilha.models.anomalies import history_anomalies, measurement_outlier_screening
 from cartilha.models.clusters import cluster_count_selection, vulnerability_clusters
 from cartilha.models.evaluation import model_comparison, model_error_slices, model_feature_importance
 from cartilha.models.experiments import experiment_run_log
 from cartilha.models.features import model_features
+from cartilha.models.leaderboard import experiment_leaderboard
 from cartilha.models.movement import learned_anomaly_scores
 from cartilha.models.regression import model_batch_scoring, rate_regression
 from cartilha.monitoring.costs import run_cost_estimate
@@ -45,15 +51,16 @@ from cartilha.quality.gates import blocking_gate, quality_gate
 from cartilha.quality.networks import network_total_consistency
 from cartilha.quality.raw_keys import critical_field_completeness, referential_orphans, state_code_audit
 from cartilha.quality.target_plans import target_plan_audit
+from cartilha.quarantine.line_replay import quarantine_line_replay
 from cartilha.quarantine.replay import quarantine_replay
 from cartilha.quarantine.reports import quarantine_backlog, quarantine_reason_summary, replay_lineage
 from cartilha.serving.documents import serving_document_upsert, serving_municipality_history
 from cartilha.silver.approval import silver_approved, silver_quarantine, silver_state_level
 from cartilha.silver.business_keys import batch_stream_agreement, silver_business_key_latest
-from cartilha.silver.canonical import silver_measurements, silver_merge_upsert
 from cartilha.silver.enrichment import silver_enriched
 from cartilha.silver.lineage import layer_count_reconciliation, source_file_lineage
 from cartilha.silver.revisions import assessment_revisions
+from cartilha.silver.upkeep import silver_measurements, silver_merge_upsert
 from cartilha.streaming.drift import event_schema_drift
 from cartilha.streaming.health import (
     approx_delay_percentiles,
@@ -66,100 +73,4 @@ from cartilha.streaming.ingest import bronze_stream_events, stream_contract_spli
 from cartilha.streaming.lookups import stream_enrich_targets, stream_history_alerts
 from cartilha.streaming.upserts import stream_serving_indicator, stream_silver_merge
 
-__all__ = [
-    "approx_delay_percentiles",
-    "approx_rolling_coverage",
-    "approx_source_profile",
-    "assessment_grain_check",
-    "assessment_revisions",
-    "audit_log_upsert",
-    "batch_contract_split",
-    "batch_stream_agreement",
-    "blocking_gate",
-    "bronze_batch_assessments",
-    "bronze_batch_dimensions",
-    "bronze_partition_overwrite",
-    "bronze_stream_events",
-    "census_enriched_indicator",
-    "census_municipality_profile",
-    "cluster_count_selection",
-    "coverage_regression",
-    "critical_field_completeness",
-    "csv_schema_drift",
-    "daily_volume_anomaly",
-    "event_duplicate_report",
-    "event_out_of_order",
-    "event_schema_drift",
-    "executive_rollup",
-    "experiment_run_log",
-    "gate_order_audit",
-    "gold_incremental_refresh",
-    "gold_municipality_indicator",
-    "gold_state_summary",
-    "gold_target_vs_result",
-    "gold_temporal_evolution",
-    "history_anomalies",
-    "incremental_file_ingest",
-    "indicator_regression_diff",
-    "layer_count_reconciliation",
-    "learned_anomaly_scores",
-    "measurement_outlier_screening",
-    "model_batch_scoring",
-    "model_comparison",
-    "model_error_slices",
-    "model_feature_importance",
-    "model_features",
-    "municipality_ranking",
-    "municipality_register_changes",
-    "network_total_consistency",
-    "producer_delay_slo",
-    "quality_gate",
-    "quarantine_backlog",
-    "quarantine_reason_summary",
-    "quarantine_replay",
-    "rate_regression",
-    "rate_unit_audit",
-    "referential_orphans",
-    "replay_lineage",
-    "run_alerts",
-    "run_cost_estimate",
-    "run_resume_plan",
-    "run_totals",
-    "serving_document_upsert",
-    "serving_municipality_history",
-    "setup_lakehouse",
-    "silver_approved",
-    "silver_business_key_latest",
-    "silver_enriched",
-    "silver_measurements",
-    "silver_merge_upsert",
-    "silver_quarantine",
-    "silver_state_level",
-    "source_count_reconciliation",
-    "source_file_lineage",
-    "source_file_registry",
-    "source_freshness",
-    "source_profile",
-    "source_top_values",
-    "state_code_audit",
-    "state_national_targets",
-    "state_top_municipalities",
-    "stream_contract_split",
-    "stream_dedup_bounded_state",
-    "stream_dedup_events",
-    "stream_delay_windows",
-    "stream_enrich_targets",
-    "stream_history_alerts",
-    "stream_ingest_metrics",
-    "stream_producer_silences",
-    "stream_serving_indicator",
-    "stream_silver_merge",
-    "target_plan_audit",
-    "target_trend_outlook",
-    "task_duration_stats",
-    "versioned_test_sample",
-    "vulnerability_clusters",
-    "workflow_full_run",
-    "yearly_coverage_integrity",
-    "yearly_rate_change",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

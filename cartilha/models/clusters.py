@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.gold.series import yearly_rates
 from cartilha.models.experiments import Experiment, artifact_path, log_experiments
-from cartilha.models.expressions import adding, number
+from cartilha.models.expressions import adding, number, varies
 from cartilha.models.features import FeatureTable, store_features, with_context_features
 from cartilha.operators.columns import aliased
 from cartilha.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
@@ -30,13 +30,21 @@ VARIABLES = ["rate", "renda_per_capita", "pct_rural", "pupils_per_teacher", "lib
 PROFILES = 4
 MAX_PROFILES = 8
 RESTARTS = 3
-MAX_ITERATIONS = 30
-CENTRE_TOLERANCE = 0.02
 POINTS_PER_TASK = 20_000
 
+# A fit runs until no centre moves further than this many standard deviations. One that has not got there after
+# the most iterations fails the job.
+CENTRE_TOLERANCE = 1e-4
+MAX_ITERATIONS = 5_000
+
 _COORDINATES = [f"z_{name}" for name in VARIABLES]
 _SUM_OF_SQUARES = f"count(1) * ({' + '.join(f'var_pop({name})' for name in _COORDINATES)})"
-_PARAMETERS = {"model": "k-means", "restarts": RESTARTS, "scaling": "z-score, missing values at the mean"}
+_PARAMETERS = {
+    "model": "k-means",
+    "restarts": RESTARTS,
+    "tolerance": CENTRE_TOLERANCE,
+    "scaling": "z-score, missing values at the mean",
+}
 _LIMITATIONS = "The data need not fall into groups; profiles are a summary, not a classification."
 _PROFILE = schema_of(cluster=INT, municipalities=BIGINT, **dict.fromkeys(VARIABLES, DOUBLE))
 _CANDIDATE = schema_of(
@@ -68,11 +76,12 @@ class Grouping:
     model: Transformer
     sizes: list[int]
     within_ss: float
+    iterations: int
 
 
 def latest_attributes(lake: Lakehouse, inputs: Inputs) -> FeatureTable:
     """Each municipality's latest rate over all networks, with the attributes known in that year."""
-    rates = yearly_rates(published_totals(inputs))
+    rates = yearly_rates(published_totals(inputs, lake))
     latest = rates.groupBy("id_municipio").agg(*aliased(ano="max(ano)", rate="max_by(rate, ano)"))
     return store_features(lake, CLUSTER_FEATURES, with_context_features(latest, inputs).drop("log_population"))
 
@@ -86,7 +95,7 @@ def standardised(municipalities: DataFrame) -> Iterator[Points]:
     moments = ", ".join(f"struct(avg({name}) AS mean, stddev({name}) AS spread)" for name in VARIABLES)
     count, scales = municipalities.agg(F.count("*"), F.expr(f"array({moments})")).first()
     coordinates = [
-        f"coalesce(({name} - {number(mean)}) / {number(spread)}, 0)" if spread and spread > 1e-12 * abs(mean) else "0D"
+        f"coalesce(({name} - {number(mean)}) / {number(spread)}, 0)" if varies(mean, spread) else "0D"
         for name, (mean, spread) in zip(VARIABLES, scales)
     ]
     scaling = [
@@ -102,19 +111,22 @@ def standardised(municipalities: DataFrame) -> Iterator[Points]:
         rows.unpersist()
 
 
-def _fit(points: Points, k: int, seed: int, seeding_steps: int) -> Transformer:
+def _fit(points: Points, k: int, seed: int, seeding_steps: int) -> tuple[Transformer, int]:
     if k == 1:
-        return adding(group="0")
+        return adding(group="0"), 0
     kmeans = KMeans(
         k=k, seed=seed, initSteps=seeding_steps, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="group"
     )
-    return kmeans.fit(points.rows)
+    model = kmeans.fit(points.rows)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"k-means with {k} groups has not converged after {MAX_ITERATIONS} iterations")
+    return model, model.summary.numIter
 
 
 def _grouping(points: Points, k: int, seed: int, seeding_steps: int = 2) -> Grouping:
-    model = _fit(points, k, seed, seeding_steps)
+    model, iterations = _fit(points, k, seed, seeding_steps)
     groups = model.transform(points.rows).groupBy("group").agg(F.count("*"), F.expr(_SUM_OF_SQUARES)).collect()
-    return Grouping(model, [size for _, size, _ in groups], sum(squares for *_, squares in groups))
+    return Grouping(model, [size for _, size, _ in groups], sum(squares for *_, squares in groups), iterations)
 
 
 def _with_every_group_filled(points: Points, k: int) -> Grouping:
@@ -174,7 +186,7 @@ def vulnerability_clusters(spark: SparkSession, data_dir: str, lake: Lakehouse |
         "vulnerability_clusters",
         features.data_version,
         VARIABLES,
-        parameters={**_PARAMETERS, "k": k},
+        parameters={**_PARAMETERS, "k": k, "iterations": grouping.iterations},
         metrics={"municipalities": points.count, "total_ss": points.total_ss, "within_ss": grouping.within_ss},
         artifacts={"model": path, "profiles": CLUSTER_PROFILES.name},
         limitations=_LIMITATIONS,
@@ -213,7 +225,7 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, lake: Lakehouse
             f"cluster_count_selection:{k}",
             features.data_version,
             VARIABLES,
-            parameters={**_PARAMETERS, "k": k, "chosen": k == chosen},
+            parameters={**_PARAMETERS, "k": k, "iterations": groupings[k].iterations, "chosen": k == chosen},
             metrics=measured,
             limitations=_LIMITATIONS,
         )

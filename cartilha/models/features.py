@@ -62,7 +62,7 @@ def store_features(lake: Lakehouse, spec: TableSpec, rows: DataFrame) -> Feature
 
 def rate_features(lake: Lakehouse, inputs: Inputs) -> FeatureTable:
     """Build and store the features of the rate models."""
-    return store_features(lake, MODEL_FEATURES, feature_rows(published_records(inputs), inputs))
+    return store_features(lake, MODEL_FEATURES, feature_rows(published_records(inputs, lake), inputs))
 
 
 def model_features(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

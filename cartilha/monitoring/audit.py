@@ -13,9 +13,15 @@ from cartilha.domain import SCHEMA_VERSION
 from cartilha.schemas import RUN_METRIC
 from cartilha.session import local_rows
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec
 
-AUDIT_LOG = TableSpec("observability.run_metrics", "One row per attempt at a task of a run.", RUN_METRIC)
+AUDIT_LOG = TableSpec(
+    "observability.run_metrics",
+    "One row per attempt at a task of a run.",
+    RUN_METRIC,
+    partitions=lambda: by_month("started_at"),
+)
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -55,7 +61,7 @@ def _append(lake: Lakehouse, rows: DataFrame, batch_id: str) -> None:
             "error_message": F.substring("error_message", 1, MAX_ERROR_LENGTH),
         }
     )
-    lake.log(AUDIT_LOG).append(stamped, batch_id)
+    lake.log(AUDIT_LOG).append(stamped, batch_id, rows_read=F.sum("rows_read"))
 
 
 def finding_name(*subject: str) -> str:
@@ -96,8 +102,11 @@ def record_findings(lake: Lakehouse, topic: str, findings: DataFrame) -> None:
 
 
 @contextmanager
-def audited(lake: Lakehouse, task_name: str) -> Iterator[Attempt]:
-    """Log the enclosed work as an attempt, which the work fills in. An error is logged and passed on."""
+def audited(lake: Lakehouse, task_name: str, once: bool = True) -> Iterator[Attempt]:
+    """Log the enclosed work as an attempt, which the work fills in. An error is logged and passed on.
+
+    Unset `once` for work that a run may do several times, with other rows each time.
+    """
     attempt = Attempt(task_name)
     try:
         yield attempt
@@ -106,7 +115,7 @@ def audited(lake: Lakehouse, task_name: str) -> Iterator[Attempt]:
         raise
     finally:
         attempt.finished_at = now()
-        record(lake, attempt)
+        record(lake, attempt, batch_id=None if once else str(uuid.uuid4()))
 
 
 def has_succeeded(lake: Lakehouse, task_name: str) -> bool:

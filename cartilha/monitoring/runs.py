@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import DELAY_LIMIT_SECONDS, MAX_REJECTION_RATE, MIN_VOLUME_RATIO, RECENT_PERIODS
 from cartilha.functions.times import seconds_between, utc_month
 from cartilha.monitoring.audit import FAILED, FINDING_PREFIX, SUCCESS
-from cartilha.operators.columns import aliased
+from cartilha.operators.columns import aliased, conformed
 from cartilha.operators.ordered import (
     distribution,
     exact_percentile,
@@ -17,6 +17,7 @@ from cartilha.operators.ordered import (
     with_trailing_sum,
 )
 from cartilha.schemas import DOUBLE, TEXT, schema_of
+from cartilha.session import materialize
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -150,15 +151,16 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_alerts(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Evaluate the six operational alerts for every run, store those not raised before, and return all.
+    """Evaluate the six operational alerts for every run, store those not raised before, and return those that fire.
 
     They are: a failed task, empty silver after a load, over 5% rejections, a volume over 30% below the
-    seven runs before, events over 15 minutes old, and no new gold.
+    seven runs before, events over 15 minutes old, and no new gold. The table keeps an alert after a retry has
+    cleared it.
     """
     alerts = (lake or Lakehouse.scratch(spark)).log(RUN_ALERTS)
-    fired = fired_alerts(open_inputs(spark, data_dir)["run_metrics"])
+    fired = materialize(conformed(fired_alerts(open_inputs(spark, data_dir)["run_metrics"]), RUN_ALERTS.schema))
     alerts.append(fired.join(alerts.read(), ["run_id", "rule"], "anti"), str(uuid.uuid4()))
-    return alerts.read()
+    return fired
 
 
 def task_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:

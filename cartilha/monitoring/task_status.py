@@ -1,5 +1,6 @@
 """The audit log reduced to one current row per run and task."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import PERIOD_START
 from cartilha.monitoring.audit import MAX_ERROR_LENGTH
-from cartilha.operators.columns import aliased, conformed
-from cartilha.operators.joins import first_unseen, lookup
+from cartilha.operators.columns import aliased, conformed, stacked
+from cartilha.operators.joins import first_unseen
 from cartilha.operators.merge import merge
 from cartilha.schemas import BIGINT, RUN_METRIC, schema_of
 from cartilha.session import materialize
@@ -18,46 +19,42 @@ from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec
 
 TASK_ATTEMPTS = TableSpec(
-    "observability.task_attempts",
-    "One row per attempt, with the submission that brought it.",
-    schema_of(RUN_METRIC, submission=BIGINT),
+    "observability.task_attempts", "One row per attempt.", RUN_METRIC, partitions=lambda: by_month("started_at")
 )
 TASK_STATUS = TableSpec(
     "observability.task_status",
     "One row per run and task: its latest attempt.",
-    schema_of(RUN_METRIC, attempts=BIGINT, submission=BIGINT),
-    partitions=lambda: by_month("started_at"),
+    schema_of(RUN_METRIC, attempts=BIGINT),
+    partitions=lambda: {"run_part": F.pmod(F.xxhash64("run_id"), F.lit(16))},
 )
 _TASK_KEY = ["run_id", "task_name"]
 
 
-def _latest_attempts(attempts: DataFrame) -> DataFrame:
+def _latest_attempts(*parts: DataFrame) -> DataFrame:
     details = [name for name in RUN_METRIC.names if name not in (*_TASK_KEY, "started_at")]
-    latest = F.max(F.struct("started_at", *details))
-    tasks = attempts.groupBy(*_TASK_KEY).agg(*aliased(latest=latest, attempts="count(1)", submission="max(submission)"))
-    return conformed(tasks.select("*", "latest.*"), TASK_STATUS.schema)
+    measures = aliased(latest=F.max(F.struct("started_at", *details)), attempts="sum(attempts)")
+    return conformed(stacked(*parts).groupBy(*_TASK_KEY).agg(*measures).select("*", "latest.*"), TASK_STATUS.schema)
 
 
 def submit_attempts(lake: Lakehouse, submitted: DataFrame) -> None:
     """Bring the status of the submitted runs and tasks up to date.
 
-    Unknown attempts are added to a ledger, and the status is derived anew for the tasks with attempts
-    that it does not reflect yet. Submitting rows again, in any order or after a stop between the two
-    steps, therefore gives the same table.
+    Attempts that the ledger lacks in their months are added to it. The status then takes in the ledger's new
+    batches, and notes so in the same step. Submitting rows again, in any order or after a stop between the two,
+    therefore gives the same table.
     """
     ledger, status = lake.log(TASK_ATTEMPTS), lake.snapshot(TASK_STATUS)
-    submission = ledger.batch_count() + 1
     attempts = submitted.withColumn("error_message", F.substring("error_message", 1, MAX_ERROR_LENGTH))
-    unknown = first_unseen(attempts, ledger.read(), [*_TASK_KEY, "started_at"], ["finished_at"])
-    ledger.append(unknown.withColumn("submission", F.lit(submission)), f"submission-{submission}")
+    known = ledger.read_partitions_of(attempts)
+    ledger.append(first_unseen(attempts, known, [*_TASK_KEY, "started_at"], ["finished_at"]), str(uuid.uuid4()))
 
-    if status.current() is None:
-        status.replace(_latest_attempts(ledger.read()))
-        return
-    reflected = status.read().agg(F.max("submission")).first()[0] or 0
-    outdated = ledger.read().where(F.col("submission") > reflected).select(*_TASK_KEY).distinct()
-    revised = _latest_attempts(lookup(ledger.read(), outdated, _TASK_KEY, "semi"))
-    merge(status, materialize(revised), _TASK_KEY, rows_move=True)
+    before = status.current()
+    present, new = ledger.batches_after(before.sources["batches"] if before else ())
+    added = _latest_attempts(ledger.read_batches(present if new is None else new).withColumn("attempts", F.lit(1)))
+    if before is None or new is None:
+        status.replace(added, {"batches": present})
+    else:
+        merge(status, materialize(added), _TASK_KEY, resolve=_latest_attempts, sources={"batches": present})
 
 
 def audit_log_upsert(
@@ -73,4 +70,4 @@ def audit_log_upsert(
     if status.current() is None:
         submit_attempts(lake, log.where(F.col("started_at") < since))
     submit_attempts(lake, log)
-    return status.read().drop("submission")
+    return status.read()

@@ -1,9 +1,10 @@
 """Joins that broadcast only after measuring a size, and that split hot keys when they cannot.
 
-Measuring reads a side once more, so the side should be stored or cheaply derived from stored rows.
+Measuring reads a side once more, unless it comes from `materialize_sized`.
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 MAX_INLINE_VALUES = 1000
 ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 100_000
+STREAM_SLICES = 16
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
+_KNOWN_SIZES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def _width(value: str, data_type: DataType) -> str:
@@ -35,13 +38,24 @@ def _width(value: str, data_type: DataType) -> str:
     return f"{_BYTES_PER_FIELD} + coalesce({content}, 0)"
 
 
+def _total_width(rows: DataFrame) -> Column:
+    fields = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({_BYTES_PER_ROW} + {fields}), 0)")
+
+
 def size_in_memory(rows: DataFrame) -> int:
     """About the bytes that the rows take in a hash table, counted in one scan.
 
     File sizes would prove nothing, since Parquet can shrink repetitive values a thousandfold.
     """
-    fields = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"coalesce(sum({_BYTES_PER_ROW} + {fields}), 0)").collect()[0][0]
+    return _KNOWN_SIZES[rows] if rows in _KNOWN_SIZES else rows.select(_total_width(rows)).collect()[0][0]
+
+
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """`materialize` for the side of a later join, which is measured while it is written."""
+    stored, size = materialize_measured(rows, _total_width(rows))
+    _KNOWN_SIZES[stored] = size
+    return stored
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -59,28 +73,28 @@ def salted_join(
 ) -> DataFrame:
     """`lookup` for a dimension that grows with the facts: it is neither measured nor broadcast."""
     hashed, slices, salt = (private_name(stem) for stem in ("hash", "slices", "salt"))
-    # Equal values hash alike only if they are of one type.
-    types = dict(dimension.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias(hashed)
-    counted = facts if like is None else like
-    sizes = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS {slices}"))
-    # The limit bounds the broadcast below. Any key beyond it holds under 1 / MAX_SALTED_KEYS of the facts,
-    # and is joined like all the others, unsalted.
-    hottest = sizes.where(f"{slices} > 1").orderBy(F.desc(slices), hashed).limit(MAX_SALTED_KEYS)
-    hot_keys, found = materialize_measured(hottest, F.count("*"))
-    if not found:
-        return facts.join(dimension, list(keys), how)
-
-    def salted(side: DataFrame, value: Column) -> DataFrame:
-        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), hashed, "left")
-        return sized.withColumn(salt, value).drop(hashed, slices)
+    if facts.isStreaming:
+        sides = [side.withColumn(slices, F.lit(STREAM_SLICES)) for side in (facts, dimension)]
+    else:
+        # Equal values hash alike only if they are of one type.
+        types = dict(dimension.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).alias(hashed)
+        counted = facts if like is None else like
+        sizes = counted.groupBy(key_hash).agg(F.expr(f"ceil(count(1) / {ROWS_PER_SLICE}) AS {slices}"))
+        # The limit bounds the broadcast below. Any key beyond it holds under 1 / MAX_SALTED_KEYS of the facts,
+        # and is joined like all the others, unsalted.
+        hottest = sizes.where(f"{slices} > 1").orderBy(F.desc(slices), hashed).limit(MAX_SALTED_KEYS)
+        hot_keys, found = materialize_measured(hottest, F.count("*"))
+        if not found:
+            return facts.join(dimension, list(keys), how)
+        sides = [side.select("*", key_hash).join(F.broadcast(hot_keys), hashed, "left") for side in (facts, dimension)]
 
     # The partition number spreads identical rows. Like the row's hash, it is the same in a retried task.
     hashable = [column(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     count = F.coalesce(slices, F.lit(1))
-    salted_facts = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count))
-    salted_dimension = salted(dimension, F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted_facts.join(salted_dimension, [*keys, salt], how).drop(salt)
+    salted_facts = sides[0].withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), count))
+    salted_dimension = sides[1].withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted_facts.drop(hashed, slices).join(salted_dimension.drop(hashed, slices), [*keys, salt], how).drop(salt)
 
 
 def lookup(
@@ -94,7 +108,7 @@ def lookup(
 
     Where the facts are costly to compute, pass cheaper rows with about the same keys as `like`, to be
     counted in their place. They affect only the balance of the join, never its result. A stream cannot
-    be counted, so join it to a large dimension inside `foreachBatch`.
+    be counted, so all its keys are salted alike.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)

@@ -1,12 +1,15 @@
-"""Keyed upserts into a stored table, rewriting only the partitions that they touch."""
+"""Keyed upserts into a stored table, reading and rewriting only the partitions that they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import in_groups, is_small, join_null_safe
-from cartilha.sources.tables import SnapshotTable
+from cartilha.session import concurrently
+from cartilha.sources.tables import SnapshotTable, Version
 
 
 def merge(
@@ -16,46 +19,63 @@ def merge(
     *,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     rows_move: bool = False,
-) -> None:
-    """Upsert `changes` into a table. Both have one row per key, and null is a key like any other.
+    sources: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Upsert `changes` into a table, and return the stored rows that they matched.
 
-    With `resolve`, the matched stored rows and the changes are combined into `resolve(matched, changes)`,
-    which must leave a change without a match as it is. Set `rows_move` if the keys do not determine a
-    row's partition; the stored keys are then searched for the rows to replace.
+    Both have one row per key, and null is a key like any other. With `resolve`, the matched rows and the
+    changes are combined into `resolve(matched, changes)`, which must leave a change without a match as it is.
+    Set `rows_move` if rows of one key can belong in different partitions; the stored keys are then searched
+    for the rows to replace. `sources` are added to those of the table's version.
 
     Readers see the table as it was until the merge is complete, and merging the same changes again
     leaves the same rows. `changes` are read several times, so pass stored rows.
     """
     before = table.current()
     if before is None:
-        table.replace(changes)
-        return
+        table.replace(changes, sources)
+        return changes.limit(0)
 
-    touched = changes.select(*keys)
-    are_few = is_small(touched)
-    changed_keys = F.broadcast(touched) if are_few else touched
+    own_keys = changes.select(*keys)
+    are_few, partitions = concurrently(table.spark, lambda: is_small(own_keys), lambda: table.partitions_of(changes))
+    changed_keys = F.broadcast(own_keys) if are_few else own_keys
     if rows_move:
-        touched = join_null_safe(table.read(before), changed_keys, keys, "semi").unionByName(changes)
-    partitions = table.partitions_of(touched)
+        partitions |= table.partitions_of(join_null_safe(table.read(before), changed_keys, keys, "semi"))
+    noted = before.sources | dict(sources or {})
     if not partitions:
-        return
+        if noted != before.sources:
+            table.publish(replace(before, number=before.number + 1, sources=noted))
+        return changes.limit(0)
 
     stored = table.read(before, partitions)
+    matched = join_null_safe(stored, changed_keys, keys, "semi")
     if resolve:
-        changes = resolve(join_null_safe(stored, changed_keys, keys, "semi"), changes)
+        changes = resolve(matched, changes)
     # Filtered by a broadcast, the other stored rows go from their old files to new ones without a shuffle.
     others = join_null_safe(stored, changed_keys, keys, "anti")
     changes = changes.select(*others.columns)
     staged = table.stage(changes, unmoved=others) if are_few else table.stage(others.union(changes))
-    table.replace_partitions(before, partitions, staged)
+    table.publish(replace(table.patched(before, partitions, staged), sources=noted))
+    return matched
 
 
-def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFrame) -> None:
-    """In one step, remove all stored rows of the `groups` and add the `replacements`, if there are any.
+def stage_groups(
+    table: SnapshotTable, groups: DataFrame, replacements: DataFrame, partitions: Collection[str] | None = None
+) -> Version:
+    """The table's next version, not yet shown to readers: without the rows of the `groups`, with the `replacements`.
 
-    `groups` has one row per group. Its columns identify the group and determine its partition.
+    `groups` has one row per group, whose columns identify it. They must also determine its partition, unless the
+    `partitions` of all groups are given. Without groups, this is the current version.
     """
-    before, partitions = table.current(), table.partitions_of(groups)
-    if partitions:
-        others = in_groups(table.read(before, partitions), groups, "anti")
-        table.replace_partitions(before, partitions, table.stage(others.unionByName(replacements)))
+    before, partitions = table.current(), table.partitions_of(groups) if partitions is None else partitions
+    if not partitions:
+        return before
+    others = in_groups(table.read(before, partitions), groups, "anti")
+    return table.patched(before, partitions, table.stage(others.unionByName(replacements)))
+
+
+def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFrame) -> None:
+    """In one step, remove all stored rows of the `groups` and add the `replacements`, if there are any."""
+    before, staged = table.current(), stage_groups(table, groups, replacements)
+    if staged.number != before.number:
+        table.publish(staged)

@@ -21,13 +21,17 @@ def set_up(lake: Lakehouse) -> None:
     Stored tables that the catalog does not know, or knows in an older version, are registered again. A
     lakehouse thus needs no persistent metastore, and recovers from a stop just after a publication.
     """
+    lake.note_prefix()
     for layer in LAYERS:
         lake.create_namespace(layer)
     for folder in WORKING_FOLDERS:
         lake.create_folder(folder)
     for spec in OBSERVABILITY_TABLES:
         lake.log(spec)
-    for table in map(lake.table, lake.table_names()):
+    release = lake.releases.current()
+    if release:
+        lake.releases.register(release)
+    for table in map(lake.table, set(lake.table_names()).difference(release.versions if release else ())):
         version = table.current()
         if version and catalog.table_property(lake.spark, table.catalog_name, "version") != str(version.number):
             table.register(version)

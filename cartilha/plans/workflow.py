@@ -4,58 +4,87 @@ Tasks hand over through tables only, and each can be repeated without duplicatin
 restarted under its id skips the tasks that the audit log shows as done.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartilha.bronze.loads import load_dimensions
-from cartilha.bronze.tables import BRONZE_ASSESSMENTS, BRONZE_EVENTS, import_history, stored_bronze
+from cartilha.bronze.loads import load_assessments, load_dimensions
+from cartilha.bronze.tables import BRONZE_ASSESSMENTS, BRONZE_EVENTS, import_history
 from cartilha.bronze.validation import ingest_validated_lines
-from cartilha.gold.marts import MUNICIPALITY_INDICATOR, STATE_SUMMARY, state_summary
-from cartilha.gold.releases import current_release, main_marts, release
-from cartilha.gold.series import TEMPORAL_EVOLUTION, temporal_evolution, yearly_rates
-from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
+from cartilha.gold.marts import MUNICIPALITY_INDICATOR, STATE_SUMMARY
+from cartilha.gold.releases import release_admitted, released
 from cartilha.models.experiments import log_baseline
 from cartilha.monitoring.audit import AUDIT_LOG, Attempt, audited, has_succeeded
 from cartilha.monitoring.volumes import MONITORED_TABLES, record_table_volumes
-from cartilha.operators.columns import stacked
-from cartilha.plans.resume import STAGE_OF, STAGES
+from cartilha.plans.resume import STAGES
 from cartilha.plans.setup import set_up
+from cartilha.quality.checks import enforce
 from cartilha.quality.errors import QualityGateError
-from cartilha.quality.gates import APPROVED_CHECKS, enforce, load_report, violation_report
-from cartilha.quarantine.store import QUARANTINE, set_aside
+from cartilha.quality.gates import gate_silver
+from cartilha.quarantine.store import QUARANTINE
 from cartilha.serving.documents import INDICATORS, indicator_documents
 from cartilha.serving.stores import DocumentStore, LakehouseStore
 from cartilha.session import concurrently
-from cartilha.silver.approval import APPROVED, STATE_TOTALS, approved, rejected, state_totals
-from cartilha.silver.canonical import SILVER, measurements
-from cartilha.silver.enrichment import yearly_targets
-from cartilha.sources.inputs import Inputs, open_inputs
+from cartilha.silver.approval import ADMITTED_STATES
+from cartilha.silver.upkeep import bronze_in_force, merge_new_batches, rebuild_silver
+from cartilha.sources.inputs import CatalogInputs, Inputs, LakehouseInputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
-from cartilha.streaming.ingest import DUPLICATES_TOPIC, ingest_new_events
+from cartilha.streaming.ingest import ingest_new_events, ingest_raw_events
+
+# The part of a run that follows whatever has filled bronze.
+FROM_BRONZE = (("silver",), ("quality",), ("gold",))
 
 
 @dataclass(frozen=True)
 class Workflow:
-    """The tasks of a run, as methods named like them. Each notes its row counts on the attempt."""
+    """The tasks of a run, as methods named like them. Each notes its row counts on the attempt.
+
+    An `incremental` run merges only the new batches of the lakehouse's bronze into silver. One that must
+    `protect_coverage` fails the gate if it covers less than the last publication. The age of the data is
+    measured at `started_at`, by default now.
+    """
 
     lake: Lakehouse
-    data_dir: str
-    store: DocumentStore
+    data: str | Inputs
+    store: DocumentStore | None = None
+    stages: Sequence[Sequence[str]] = STAGES
+    incremental: bool = False
+    protect_coverage: bool = False
+    started_at: datetime | None = None
 
     @property
     def inputs(self) -> Inputs:
-        """The input tables, opened anew because setup may have just created them."""
-        return open_inputs(self.lake.spark, self.data_dir)
+        """The deliveries and landed events, opened anew because setup may have just created their folders."""
+        return open_inputs(self.lake.spark, self.data)
+
+    @property
+    def registers(self) -> Inputs:
+        """The states, municipalities and targets."""
+        return self.inputs
+
+    @property
+    def bronze(self) -> Inputs:
+        """The tables that silver is built from."""
+        return LakehouseInputs(self.lake)
 
     def run(self) -> None:
         """Run the outstanding tasks in order. A failed gate raises, and nothing after it runs."""
-        for stage in STAGES:
+        for stage in self.stages:
             concurrently(self.lake.spark, *(partial(self.run_task, task) for task in stage))
 
+    def publishes(self) -> bool:
+        """Like `run`, but tell whether the gate passed. Its verdict is in the audit log."""
+        try:
+            self.run()
+        except QualityGateError:
+            return False
+        return True
+
     def run_task(self, task: str) -> None:
         """Run and log one task unless this run has done it; an external scheduler may call this directly.
 
@@ -63,7 +92,7 @@ class Workflow:
         """
         if has_succeeded(self.lake, task):
             return
-        earlier = [name for stage in STAGES[: STAGE_OF[task]] for name in stage]
+        earlier = chain(*takewhile(lambda stage: task not in stage, self.stages))
         if missing := [name for name in earlier if not has_succeeded(self.lake, name)]:
             raise RuntimeError(f"run {self.lake.run_id} must do {', '.join(missing)} before {task}")
         with audited(self.lake, task) as attempt:
@@ -78,78 +107,61 @@ class Workflow:
             if self.inputs["uf"].isEmpty():
                 raise ValueError("deliver the state register first; without it every record would be quarantined")
 
-    def _own_rows(self, spec: TableSpec, run_column: str = "run_id") -> DataFrame:
-        """What this run has appended to a table. Counting there includes the work of stopped attempts."""
-        return self.lake.log(spec).read().where(F.col(run_column) == self.lake.run_id)
+    def _added(self, spec: TableSpec, id_prefix: str, fact: str = "rows") -> list[int]:
+        """A fact of each batch that this run has appended to a table, in stopped attempts too."""
+        return [batch[fact] for batch in self.lake.log(spec).added_by_run(id_prefix) if batch.get(fact) is not None]
 
-    def _quarantined_by(self, task: str) -> int:
-        return self._own_rows(QUARANTINE).where(F.col("task_name") == task).count()
+    def _count_events(self, attempt: Attempt) -> None:
+        attempt.rows_written = sum(self._added(BRONZE_EVENTS, BRONZE_EVENTS.name))
+        attempt.max_event_time = max(self._added(BRONZE_EVENTS, BRONZE_EVENTS.name, "newest"), default=None)
 
     def bronze_batch(self, attempt: Attempt) -> None:
         """Validate the new assessment files into bronze."""
-        ingest_validated_lines(self.lake, self.inputs["raw_files"], self.inputs["uf"])
-        attempt.rows_written = self._own_rows(BRONZE_ASSESSMENTS, "_pipeline_run_id").count()
-        attempt.rows_rejected = self._quarantined_by(attempt.task_name)
+        ingest_validated_lines(self.lake, self.inputs["raw_files"], self.registers["uf"])
+        attempt.rows_written = sum(self._added(BRONZE_ASSESSMENTS, "claim"))
+        attempt.rows_rejected = sum(self._added(QUARANTINE, attempt.task_name))
         attempt.rows_read = attempt.rows_written + attempt.rows_rejected
 
     def bronze_streaming(self, attempt: Attempt) -> None:
         """Validate and deduplicate the newly landed events into bronze."""
         ingest_new_events(self.lake, self.inputs)
-        batches = self._own_rows(AUDIT_LOG).where(F.col("task_name").startswith(DUPLICATES_TOPIC))
-        valid, attempt.rows_written, attempt.max_event_time = batches.selectExpr(
-            "coalesce(sum(rows_read), 0)", "coalesce(sum(rows_written), 0)", "max(unix_micros(max_event_time))"
-        ).first()
-        attempt.rows_rejected = self._quarantined_by(attempt.task_name)
-        attempt.rows_read = valid + attempt.rows_rejected
+        self._count_events(attempt)
+        attempt.rows_rejected = sum(self._added(QUARANTINE, attempt.task_name))
+        attempt.rows_read = sum(self._added(AUDIT_LOG, BRONZE_EVENTS.name, "rows_read")) + attempt.rows_rejected
 
     def silver(self, attempt: Attempt) -> None:
-        """Rebuild the canonical table from both bronze tables."""
-        bronze = stored_bronze(self.lake)
-        attempt.rows_read = stacked(*bronze).count()
-        attempt.rows_written = self.lake.snapshot(SILVER).replace(measurements(bronze)).facts["rows"]
+        """Bring the canonical table in line with both bronze tables."""
+        bronze = self.bronze
+        is_merge = self.incremental and bronze.belong_to(self.lake)
+        counts = merge_new_batches(self.lake) if is_merge else rebuild_silver(self.lake, bronze)
+        attempt.rows_read, attempt.rows_written, attempt.rows_rejected = counts
 
     def quality(self, attempt: Attempt) -> None:
-        """Route every silver record, then judge the approved ones as a whole."""
-        lake, states = self.lake, self.inputs["uf"]
-        silver, table = lake.snapshot(SILVER).read(), lake.snapshot(APPROVED)
-        staged, totals, attempt.rows_rejected = concurrently(
-            lake.spark,
-            lambda: table.stage(approved(silver, states)),
-            lambda: lake.snapshot(STATE_TOTALS).replace(state_totals(silver, states)),
-            lambda: set_aside(lake, rejected(silver, states), "quality", lake.run_id),
+        """Route the stored silver records, then judge the approved ones as a whole and against earlier loads."""
+        bronze = bronze_in_force(self.lake, self.bronze)
+        checks, measures = gate_silver(
+            self.lake, self.registers, bronze, started_at=self.started_at, protect_coverage=self.protect_coverage
         )
-        attempt.rows_written = staged.facts["rows"] + totals.facts["rows"]
-        attempt.rows_read = attempt.rows_written + attempt.rows_rejected
-        records = table.read(staged)
-        load_checks, value_checks = concurrently(
-            lake.spark,
-            load_report(records, self.inputs["municipio"]).collect,
-            violation_report(records, APPROVED_CHECKS).collect,
-        )
-        enforce([*load_checks, *value_checks])
-        table.publish(staged)
+        attempt.rows_read, attempt.rows_rejected = measures.records, measures.rejected
+        attempt.rows_written = measures.records - measures.rejected
+        enforce(checks)
 
     def gold(self, attempt: Attempt) -> None:
-        """Release all marts together, from the records that the gate approved."""
-        table = self.lake.snapshot(APPROVED)
-        records = table.read()
-        marts = [*main_marts(records), (TEMPORAL_EVOLUTION, temporal_evolution(yearly_rates(records)))]
-        if self.inputs.has("meta_municipio"):
-            marts.append((TARGET_VS_RESULT, target_vs_result(records, yearly_targets(self.inputs, "municipio"))))
-        attempt.rows_read = table.current().facts["rows"]
-        attempt.rows_written = release(self.lake, self.lake.run_id, marts).rows
+        """Release all marts together, from the records that the gate admitted."""
+        attempt.rows_written = release_admitted(self.lake, self.registers)
+        attempt.rows_read = self.lake.table(ADMITTED_STATES.name).current().facts["approved"]
 
     def serving(self, attempt: Attempt) -> None:
         """Upsert the municipality mart into the document store."""
-        mart = self.lake.snapshot(MUNICIPALITY_INDICATOR)
-        attempt.rows_read = mart.current().facts["rows"]
-        attempt.rows_written = self.store.upsert(INDICATORS, indicator_documents(mart.read()), self.lake.run_id)
+        mart, store = released(self.lake, MUNICIPALITY_INDICATOR), self.store or LakehouseStore(self.lake)
+        attempt.rows_written = store.upsert(INDICATORS, indicator_documents(mart), self.lake.run_id)
+        attempt.rows_read = mart.count()
 
     def ml(self, attempt: Attempt) -> None:
         """Log the baseline experiment over the municipality mart."""
-        mart = self.lake.snapshot(MUNICIPALITY_INDICATOR)
-        log_baseline(self.lake, mart.read())
-        attempt.rows_read, attempt.rows_written = mart.current().facts["rows"], 1
+        mart = released(self.lake, MUNICIPALITY_INDICATOR)
+        log_baseline(self.lake, mart)
+        attempt.rows_read, attempt.rows_written = mart.count(), 1
 
     def monitoring(self, attempt: Attempt) -> None:
         """Log the size of the main tables."""
@@ -157,6 +169,51 @@ class Workflow:
         attempt.rows_read = attempt.rows_written = len(MONITORED_TABLES)
 
 
+@dataclass(frozen=True)
+class CatalogWorkflow(Workflow):
+    """A run up to gold whose tasks find their tables by catalog name, so that others may own the registers.
+
+    Bronze keeps files and events as they came, and all validation is left to silver and the gate.
+    """
+
+    stages: Sequence[Sequence[str]] = (*STAGES[:2], *FROM_BRONZE)
+
+    @property
+    def registers(self) -> Inputs:
+        """The lakehouse's namespaces. A new session is first told about the tables that earlier tasks stored."""
+        set_up(self.lake)
+        return CatalogInputs(self.lake.spark, self.lake.prefix)
+
+    bronze = registers
+
+    def setup(self, attempt: Attempt) -> None:
+        """Prepare the lakehouse."""
+        set_up(self.lake)
+
+    def bronze_batch(self, attempt: Attempt) -> None:
+        """Load the latest assessment files as they are."""
+        attempt.rows_read = attempt.rows_written = load_assessments(self.lake, self.inputs["raw_files"])
+
+    def bronze_streaming(self, attempt: Attempt) -> None:
+        """Load the newly landed events as they are."""
+        ingest_raw_events(self.lake, self.inputs)
+        self._count_events(attempt)
+        attempt.rows_read = attempt.rows_written
+
+
+@dataclass(frozen=True)
+class ExternalBronzeWorkflow(Workflow):
+    """Silver, the gate and gold over bronze tables that something else fills, and that may therefore shrink."""
+
+    stages: Sequence[Sequence[str]] = FROM_BRONZE
+    protect_coverage: bool = True
+
+    @property
+    def bronze(self) -> Inputs:
+        """The inputs themselves."""
+        return self.inputs
+
+
 def workflow_full_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Run setup, both ingestions, silver, the gate, gold, serving, the experiment and monitoring.
 
@@ -164,10 +221,6 @@ def workflow_full_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     stays as it was, so a first run then returns no rows.
     """
     lake = lake or Lakehouse.scratch(spark)
-    try:
-        Workflow(lake, data_dir, LakehouseStore(lake)).run()
-    except QualityGateError:
+    if not Workflow(lake, data_dir).publishes():
         record_table_volumes(lake)
-    published = current_release(lake)
-    summary = published.read(lake, STATE_SUMMARY) if published else state_summary(lake.snapshot(SILVER).read().limit(0))
-    return summary.drop("updated_at")
+    return released(lake, STATE_SUMMARY).drop("updated_at")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.columns import aliased
-from cartilha.quality.gates import MIN_COVERAGE, MIN_INTEGRITY
+from cartilha.quality.checks import MIN_COVERAGE, MIN_INTEGRITY
 from cartilha.session import materialize
 from cartilha.silver.approval import approved_records
 from cartilha.sources.inputs import open_inputs

@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+# The failure of asking for gold from silver that has not passed the gate.
+NOT_ADMITTED = "silver_not_admitted"
+
 
 class QualityGateError(RuntimeError):
     """A load failed blocking checks; `failed` names all of them."""

@@ -1,108 +1,108 @@
-"""The blocking checks between silver and gold. Every check is evaluated before anything is decided."""
+"""The gates between silver and gold. In a lakehouse they inspect the stored table, and never recompute it."""
 
-from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import INDICATOR_KEY
 from cartilha.functions import rules
-from cartilha.monitoring import audit
+from cartilha.functions.fingerprint import fingerprint
+from cartilha.monitoring.audit import now
 from cartilha.operators.columns import aliased, stacked
-from cartilha.quality.errors import QualityGateError
-from cartilha.quarantine.store import REJECTION_COLUMNS, set_aside
-from cartilha.session import local_rows, materialize
-from cartilha.silver.approval import with_verdicts
-from cartilha.silver.canonical import measurements
-from cartilha.sources.inputs import open_inputs
+from cartilha.quality import trends
+from cartilha.quality.checks import Check, LoadMeasures, enforce, measure_load, record_verdict, routed
+from cartilha.quarantine.store import REJECTION_COLUMNS, set_aside_new
+from cartilha.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
+from cartilha.session import concurrently, local_rows, materialize
+from cartilha.silver.approval import ADMITTED_STATES, STATE_TOTALS, Admission, rejected, state_totals, with_verdicts
+from cartilha.silver.canonical import SILVER, in_silver_partitions, silver_records
+from cartilha.silver.upkeep import bronze_in_force
+from cartilha.sources.inputs import Bronze, Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
-
-MIN_INTEGRITY = 0.98
-MIN_COVERAGE = 0.9
+from cartilha.sources.tables import Version
 
 # Each check is an aggregate that counts its violations. A null violates no format or domain.
-_VALUE_CHECKS = {
-    "record_id_not_null": "count_if(record_id IS NULL)",
-    "municipio_format": f"count_if(NOT {rules.MUNICIPALITY_FORMAT})",
-    "rede_domain": f"count_if(NOT {rules.KNOWN_NETWORK})",
-    "taxa_domain": f"count_if(NOT {rules.VALID_RATE})",
-}
 SILVER_CHECKS = {
     "silver_not_empty": "bigint(count(1) = 0)",
     "record_id_unique": "count(1) - count(DISTINCT record_id)",
     "uf_format": f"count_if(NOT {rules.STATE_FORMAT})",
-    **_VALUE_CHECKS,
-}
-# For approved records the register has vouched for the states, and `load_report` counts rows and ids.
-APPROVED_CHECKS = {
-    **_VALUE_CHECKS,
-    **{f"{name}_not_null": f"count_if({name} IS NULL)" for name in (*INDICATOR_KEY, "source", "schema_version")},
+    "record_id_not_null": "count_if(record_id IS NULL)",
+    "municipio_format": f"count_if(NOT {rules.MUNICIPALITY_FORMAT})",
+    "rede_domain": f"count_if(NOT {rules.KNOWN_NETWORK})",
+    "taxa_domain": f"count_if(NOT {rules.VALID_RATE})",
 }
 
-
-def packed_id() -> Column:
-    """The record id as 32 bytes. That is enough to count ids, and half as much to store and shuffle."""
-    return F.unhex("record_id").alias("record_id")
+_LOAD_REPORT = schema_of(check_name=TEXT, value=DOUBLE, threshold=DOUBLE, passed=BOOLEAN, gate_passed=BOOLEAN)
 
 
-def _report(measures: DataFrame, checks: Iterable[str]) -> DataFrame:
-    """One row per check struct over a single row of measures, each with the verdict of the whole gate."""
-    listed = measures.selectExpr(f"array({', '.join(checks)}) AS checks")
+def violation_report(silver: DataFrame) -> DataFrame:
+    """The violations of each check, all counted in one scan, each with the verdict of the whole gate."""
+    checks = (f"struct('{name}' AS check_name, {name} AS violations, {name} = 0 AS passed)" for name in SILVER_CHECKS)
+    listed = silver.agg(*aliased(**SILVER_CHECKS)).selectExpr(f"array({', '.join(checks)}) AS checks")
     return listed.selectExpr("inline(checks)", "array_min(checks.passed) AS gate_passed")
 
 
-def violation_report(silver: DataFrame, checks: Mapping[str, str] = SILVER_CHECKS) -> DataFrame:
-    """The violations of each check, all counted in one scan."""
-    return _report(
-        silver.agg(*aliased(**checks)),
-        (f"struct('{name}' AS check_name, {name} AS violations, {name} = 0 AS passed)" for name in checks),
-    )
-
-
-def load_report(records: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Whether approved records, as a whole, are enough, unique, registered and cover the country."""
-    ids = records.agg(F.count_distinct("record_id").alias("ids"))
-    register = municipalities.selectExpr("id_municipio", "true AS is_registered")
-    per_code = records.groupBy("id_municipio").count().join(register, "id_municipio", "full")
-    territory = per_code.agg(
-        *aliased(
-            records="coalesce(sum(count), 0)",
-            registered_records="sum(count) FILTER (WHERE is_registered)",
-            registered="count(is_registered)",
-            covered="count_if(is_registered AND count > 0)",
-        )
-    )
-    parts = stacked(ids, territory)
-    limits = {
-        "volume": ("records", ">=", 1),
-        "duplicate_ids": ("records - ids", "=", 0),
-        "integrity": ("coalesce(try_divide(registered_records, records), 0)", ">=", MIN_INTEGRITY),
-        "coverage": ("coalesce(try_divide(covered, registered), 0)", ">=", MIN_COVERAGE),
-    }
-    checks = (
-        f"""struct('{name}' AS check_name, double({value}) AS value, {threshold}D AS threshold,
-                   {value} {comparison} {threshold}D AS passed)"""
-        for name, (value, comparison, threshold) in limits.items()
+def candidate_for_gate(lake: Lakehouse, registers: Inputs) -> tuple[Admission, Version]:
+    """Stored silver with a copy of today's states, and the version whose publication admits the two."""
+    silver, table = lake.table(SILVER.name), lake.snapshot(ADMITTED_STATES)
+    if (version := silver.current()) is None:
+        raise FileNotFoundError(f"table {SILVER.name} must be built before it can be judged")
+    codes = registers["uf"].select("sigla_uf")
+    staged = table.stage(codes, fingerprint=fingerprint(codes.schema))
+    note = {"silver": version.number, "states": staged.facts["fingerprint"]}
+    return Admission(silver, table.read(staged), note), replace(staged, sources=note)
+
+
+def _route_state_totals(lake: Lakehouse, candidate: Admission) -> None:
+    table = lake.snapshot(STATE_TOTALS)
+    earlier = table.current().sources if table.current() else {}
+    changed = candidate.changed_since(earlier)
+    totals = state_totals(candidate.records(changed), candidate.states)
+    if earlier:
+        totals = stacked(totals, table.read().where(~in_silver_partitions(changed)))
+    table.replace(totals, candidate.note)
+
+
+def gate_silver(
+    lake: Lakehouse,
+    registers: Inputs,
+    bronze: Bronze,
+    *,
+    started_at: datetime | None = None,
+    protect_coverage: bool = False,
+    recheck: bool = False,
+) -> tuple[list[Check], LoadMeasures]:
+    """Route the records of stored silver, judge the approved ones as a whole, and admit them if every check passes.
+
+    Partitions that are as they were at the last admission are only counted, unless `recheck` is set. The load is
+    also set against those published before, and its figures and alerts are stored. With `protect_coverage`, it
+    fails if it covers fewer municipalities and years than the last of them.
+    """
+    (candidate, staged), last = candidate_for_gate(lake, registers), Admission.last_of(lake)
+    records, states = candidate.records(), candidate.states
+    unchecked = records if recheck or not last else candidate.records(candidate.changed_since(last.note))
+    measures, standing, *_ = concurrently(
+        lake.spark,
+        lambda: measure_load(routed(records, states), registers["municipio"], routed(unchecked, states)),
+        lambda: trends.standing(lake, bronze),
+        lambda: set_aside_new(lake, rejected(unchecked, states), "quality"),
+        lambda: _route_state_totals(lake, candidate),
     )
-    return _report(parts.agg(*(F.max(name).alias(name) for name in parts.columns)), checks)
-
-
-def enforce(checks: Iterable[Row]) -> None:
-    """Raise one error that names every failed check of the collected reports."""
-    failed = [check.check_name for check in checks if not check.passed]
-    if failed:
-        raise QualityGateError(failed)
+    figures, checks = trends.load_figures(measures, standing, started_at or now()), measures.checks()
+    if protect_coverage and "coverage_loss" in figures["alerts"]:
+        checks.append(Check("coverage_loss", figures["covered"], figures["previous_covered"], passed=False))
+    passed = all(check.passed for check in checks)
+    trends.record_figures(lake, candidate.note["silver"], figures, passed)
+    if passed:
+        lake.snapshot(ADMITTED_STATES).publish(replace(staged, facts={"approved": measures.approved}))
+    return checks, measures
 
 
-def record_verdict(lake: Lakehouse, subject: str, checks: list[Row]) -> bool:
-    """Log the verdict of a collected `load_report`, and return whether the gate passed."""
-    try:
-        with audit.audited(lake, audit.finding_name(subject)) as attempt:
-            attempt.rows_read = next(int(check.value) for check in checks if check.check_name == "volume")
-            enforce(checks)
-    except QualityGateError:
-        return False
-    return True
+def gate_unless_judged(lake: Lakehouse, inputs: Inputs) -> None:
+    """Put a new version of stored silver through the gate, and raise if it fails. An earlier verdict stands."""
+    if not trends.was_judged(lake, lake.table(SILVER.name).current().number):
+        enforce(gate_silver(lake, inputs, bronze_in_force(lake, inputs))[0])
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +110,24 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The report is returned even when the gate fails; `enforce` turns it into an error.
     """
-    return violation_report(measurements(open_inputs(spark, data_dir).bronze()))
+    return violation_report(silver_records(open_inputs(spark, data_dir)))
 
 
 def blocking_gate(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Quarantine faulty records, then decide whether the rest may be published, and log the verdict.
 
     A bad record is no reason to stop, but an empty load, repeated ids, many unregistered codes or thin
-    coverage are. The report is returned even when the gate fails; `enforce` turns it into an error.
+    coverage are. Silver that `lake` stores is admitted to gold if it passes. The report is returned even
+    when the gate fails; `enforce` turns it into an error.
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    records = with_verdicts(measurements(inputs.bronze()), inputs["uf"])
-    verdicts = materialize(records.select(packed_id(), "id_municipio", "is_approved", *REJECTION_COLUMNS))
-    set_aside(lake, verdicts, "quality", lake.run_id)
-    report = load_report(verdicts.where("is_approved"), inputs["municipio"])
-    checks = report.collect()
-    record_verdict(lake, "blocking_gate", checks)
-    return local_rows(spark, (check.asDict() for check in checks), report.schema)
+    if lake.table(SILVER.name).current():
+        checks, _ = gate_silver(lake, inputs, bronze_in_force(lake, inputs), recheck=True)
+    else:
+        routes = aliased(record_id=F.unhex("record_id"), is_rejected="rejection_reason IS NOT NULL")
+        records = with_verdicts(silver_records(inputs), inputs["uf"])
+        verdicts = materialize(records.select("ano", "id_municipio", "is_approved", *routes, *REJECTION_COLUMNS))
+        set_aside_new(lake, verdicts, "quality")
+        checks = measure_load(verdicts, inputs["municipio"]).checks()
+    passed = record_verdict(lake, "blocking_gate", checks)
+    return local_rows(spark, ({**check._asdict(), "gate_passed": passed} for check in checks), _LOAD_REPORT)

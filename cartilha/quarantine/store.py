@@ -1,26 +1,56 @@
 """The quarantine table, where a bad record waits with its reason instead of stopping a load."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import lookup
 from cartilha.schemas import QUARANTINE_RECORD
+from cartilha.session import materialize_measured
 from cartilha.sources.lakehouse import Lakehouse
+from cartilha.sources.layout import by_month
 from cartilha.sources.tables import TableSpec
 
 QUARANTINE = TableSpec(
-    "observability.quarantine_records", "One row per rejected record, as it was received.", QUARANTINE_RECORD
+    "observability.quarantine_records",
+    "One row per rejected record, as it was received.",
+    QUARANTINE_RECORD,
+    partitions=lambda: by_month("ingestion_timestamp"),
 )
 REJECTION_COLUMNS = ["rejection_reason", "payload", "_ingestion_timestamp"]
 
 
+def _records(lake: Lakehouse, judged: DataFrame, task_name: str) -> DataFrame:
+    return (
+        judged.where("rejection_reason IS NOT NULL")
+        .select(F.lit(lake.run_id).alias("run_id"), F.lit(task_name).alias("task_name"), *REJECTION_COLUMNS)
+        .withColumnRenamed("_ingestion_timestamp", "ingestion_timestamp")
+    )
+
+
 def set_aside(lake: Lakehouse, judged: DataFrame, task_name: str, batch_id: str) -> int:
     """Quarantine the rows that have a `rejection_reason`, once per batch id, and return their number.
 
     The rows need the `REJECTION_COLUMNS`.
     """
-    rejected = (
-        judged.where("rejection_reason IS NOT NULL")
-        .select(F.lit(lake.run_id).alias("run_id"), F.lit(task_name).alias("task_name"), *REJECTION_COLUMNS)
-        .withColumnRenamed("_ingestion_timestamp", "ingestion_timestamp")
-    )
-    return lake.log(QUARANTINE).append(rejected, f"{task_name}/{batch_id}")["rows"]
+    return lake.log(QUARANTINE).append(_records(lake, judged, task_name), f"{task_name}/{batch_id}")["rows"]
+
+
+def set_aside_new(lake: Lakehouse, judged: DataFrame, task_name: str) -> int:
+    """`set_aside` for stored rows, which run after run judges again: each is quarantined only the first time."""
+    table, records = lake.log(QUARANTINE), _records(lake, judged, task_name)
+    identity, kind = ["payload", "ingestion_timestamp"], f"stored/{task_name}/"
+
+    def append(rows: DataFrame) -> int:
+        # Stored rows span many months, so without this every task would write a file to each.
+        by_partition = rows.withColumns(QUARANTINE.partitions()).hint("rebalance", *QUARANTINE.partitions())
+        return table.append(by_partition, f"{kind}{uuid.uuid4()}")["rows"]
+
+    if not table.has_batch_like(kind):
+        return append(records)
+    records, count = materialize_measured(records, F.count("*"))
+    if count:
+        known = table.read_partitions_of(records).where(F.col("task_name") == task_name)
+        append(lookup(records, known.select(*identity).distinct(), identity, "anti"))
+    return count

@@ -1,6 +1,7 @@
 """The agreed schemas of the input tables. Nothing in the library infers a schema."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -123,4 +124,26 @@ INPUT_TABLES = {
     "streaming_landing": schema_of(message_id=BIGINT, file_name=TEXT, arrived_at=TIMESTAMP, payload=TEXT),
     "run_metrics": RUN_METRIC,
     "quarantine_records": schema_of(QUARANTINE_RECORD, correction=TEXT),
+    "quarantine_corrections": schema_of(
+        correction_id=BIGINT, task_name=TEXT, payload=TEXT, rate_unit=TEXT, correction=TEXT, submitted_at=TIMESTAMP
+    ),
+    "experiment_studies": schema_of(study_id=BIGINT, name=TEXT, objective=TEXT, maximize=BOOLEAN),
+    "experiment_runs": schema_of(
+        experiment_run_id=BIGINT,
+        study_id=BIGINT,
+        model=TEXT,
+        is_baseline=BOOLEAN,
+        data_version=TEXT,
+        status=TEXT,
+        started_at=TIMESTAMP,
+        finished_at=TIMESTAMP,
+        features=ArrayType(TEXT),
+        params=ArrayType(schema_of(name=TEXT, value=TEXT)),
+        metrics=ArrayType(schema_of(name=TEXT, value=DOUBLE)),
+    ),
 }
+
+
+def csv_columns(dataset: str) -> StructType:
+    """The columns that a CSV file of an input table has."""
+    return StructType([field for field in INPUT_TABLES[dataset] if field.name not in ORIGIN.names])

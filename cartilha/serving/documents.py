@@ -1,6 +1,7 @@
 """The documents that applications read: one per indicator, and one history per municipality."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from cartilha.gold.marts import municipality_indicator
 from cartilha.gold.series import yearly_rates
 from cartilha.monitoring.audit import audited, finding_name
 from cartilha.operators.winners import least_per_key
-from cartilha.serving.stores import Collection, LakehouseStore
-from cartilha.silver.approval import approved_records, published_records
+from cartilha.serving.stores import Collection, DocumentStore, LakehouseStore, read_back
+from cartilha.session import concurrently, materialize
+from cartilha.silver.approval import approved_records, gated_records, published_records
 from cartilha.silver.enrichment import USABLE_TARGET
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -48,35 +50,44 @@ def history_documents(municipalities: DataFrame, rates: DataFrame, municipal_tar
 
 
 def serving_document_upsert(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, since: datetime = PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    since: datetime = PERIOD_START,
+    store: DocumentStore | None = None,
 ) -> DataFrame:
     """Publish the municipality mart to the document store by keyed upsert, never emptying the collection.
 
-    A collection that does not exist yet starts with the mart as it stood before `since`. Returns all
-    documents, each marked as inserted or updated by this run's publication, or kept from an earlier one.
+    The default `store` is the lakehouse's own. Fed from plain tables, it starts with the mart as it stood before
+    `since`. Returns its documents, each marked as inserted or updated by this run's publication, or kept from an
+    earlier one. Of another store, returns the documents that were sent, unmarked.
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    store = LakehouseStore(lake)
-    if not store.has(INDICATORS):
-        earlier = municipality_indicator(approved_records(inputs, inputs.bronze().before(since)))
-        store.upsert(INDICATORS, indicator_documents(earlier), f"before {since.isoformat()}")
+    own = LakehouseStore(lake)
+    documents = indicator_documents(municipality_indicator(published_records(inputs, lake)))
+    if store is None and not own.has(INDICATORS) and gated_records(inputs, lake) is None:
+        earlier = indicator_documents(municipality_indicator(approved_records(inputs, inputs.bronze().before(since))))
+        start = partial(own.upsert, INDICATORS, earlier, f"before {since.isoformat()}")
+        documents, _ = concurrently(spark, partial(materialize, documents), start)
 
-    documents = indicator_documents(municipality_indicator(published_records(inputs)))
+    store = store or own
     with audited(lake, finding_name("upserts", INDICATORS.name)) as attempt:
         attempt.rows_read = attempt.rows_written = store.upsert(INDICATORS, documents, lake.run_id)
     action = (
         F.when(F.col("last_publication") != lake.run_id, "kept")
         .when(F.col("first_publication") != lake.run_id, "updated")
-        .otherwise("inserted")
+        .when(F.col("first_publication") == lake.run_id, "inserted")
     )
-    return store.read(INDICATORS, documents.schema).select(*documents.columns, action.alias("action"))
+    return read_back(store, INDICATORS, documents).select(*documents.columns, action.alias("action"))
 
 
-def serving_municipality_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def serving_municipality_history(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, store: DocumentStore | None = None
+) -> DataFrame:
     """Publish one nested document per registered municipality, with its yearly results and targets."""
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    rates = yearly_rates(published_records(inputs))
+    rates = yearly_rates(published_records(inputs, lake))
     documents = history_documents(inputs["municipio"], rates, inputs["meta_municipio"])
-    store = LakehouseStore(lake)
+    store = store or LakehouseStore(lake)
     store.upsert(HISTORIES, documents, lake.run_id)
-    return store.read(HISTORIES, documents.schema).select(*documents.columns)
+    return read_back(store, HISTORIES, documents).select(*documents.columns)

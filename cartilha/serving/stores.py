@@ -75,3 +75,10 @@ class LakehouseStore:
             return local_rows(self.lake.spark, [], schema_of(schema, _PUBLICATIONS))
         parsed = computed_once(self._table(collection).read(), fields=F.from_json("document", schema))
         return parsed.select("fields.*", *_PUBLICATIONS.names)
+
+
+def read_back(store: DocumentStore, collection: Collection, sent: DataFrame) -> DataFrame:
+    """The collection as `LakehouseStore.read` gives it. Of a store that is only written, it is what was `sent`."""
+    if isinstance(store, LakehouseStore):
+        return store.read(collection, sent.schema)
+    return sent.withColumns(dict.fromkeys(_PUBLICATIONS.names, F.lit(None).cast("string")))

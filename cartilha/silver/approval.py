@@ -1,5 +1,8 @@
 """The row contract, which splits silver into approved records, state totals and quarantine."""
 
+from collections.abc import Collection, Mapping
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +11,17 @@ from cartilha.functions import rules
 from cartilha.functions.json_text import json_document
 from cartilha.operators.columns import aliased
 from cartilha.operators.joins import flag_listed
-from cartilha.quarantine.store import set_aside
+from cartilha.quality.errors import NOT_ADMITTED, QualityGateError
+from cartilha.quarantine.store import set_aside_new
 from cartilha.session import materialize
-from cartilha.silver.canonical import MEASUREMENT, measurements
+from cartilha.silver.canonical import MEASUREMENT, SILVER, measurements, silver_records
 from cartilha.sources.inputs import Bronze, Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.tables import TableSpec
+from cartilha.sources.tables import Table, TableSpec, Version
 
 APPROVED = TableSpec("silver.approved_measurements", "One row per record_id that meets the row contract.")
 STATE_TOTALS = TableSpec("silver.state_totals", "One row per assessment record that describes a whole state.")
+ADMITTED_STATES = TableSpec("silver.admitted_states", "The states with which silver last passed the gate.")
 
 RECORD_RULES = {
     "ano": rules.VALID_YEAR,
@@ -92,43 +97,84 @@ def approved_records(inputs: Inputs, bronze: Bronze | None = None) -> DataFrame:
     return approved(measurements(bronze or inputs.bronze()), inputs["uf"])
 
 
-def published_records(inputs: Inputs) -> DataFrame:
+class Admission(NamedTuple):
+    """A version of stored silver with the states that it is judged against.
+
+    Silver's files never change, so the `note` of the two stands for the approved records without copying them.
+    """
+
+    silver: Table
+    states: DataFrame
+    note: dict[str, Any]
+
+    @classmethod
+    def last_of(cls, lake: Lakehouse) -> "Admission | None":
+        """What passed the lakehouse's gate last."""
+        table = lake.table(ADMITTED_STATES.name)
+        version = table.current()
+        return cls(lake.table(SILVER.name), table.read(version), version.sources) if version else None
+
+    @property
+    def version(self) -> Version:
+        """That version of silver."""
+        return self.silver.version(self.note["silver"])
+
+    def records(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Its records, valid or not, optionally of some partitions only."""
+        return self.silver.read(self.version, partitions)
+
+    def changed_since(self, earlier: Mapping[str, Any]) -> set[str]:
+        """The partitions whose approved records may differ from those under an earlier note, which may be empty."""
+        version, before = self.version, self.silver.version(earlier["silver"]) if earlier else None
+        changed = version.changed_since(before)
+        return changed if earlier.get("states") == self.note["states"] else changed | version.partitions
+
+
+def gated_records(inputs: Inputs, lake: Lakehouse | None = None) -> DataFrame | None:
+    """The approved records that last passed the gate of `lake` or of the inputs' lakehouse; None without silver."""
+    for home in filter(None, (lake, inputs.lake)):
+        if admission := Admission.last_of(home):
+            return approved(admission.records(), admission.states)
+        if home.table(SILVER.name).current():
+            raise QualityGateError([NOT_ADMITTED])
+    return None
+
+
+def published_records(inputs: Inputs, lake: Lakehouse | None = None, key_part: int | None = None) -> DataFrame:
     """The approved records that marts, reports and models are built from.
 
-    A lakehouse has them stored, from the last load that passed its gate, so they are not deduplicated
-    again for every job. For plain exports they are derived from bronze.
+    Where silver is stored, only a version that has passed the gate counts. For plain tables they are derived
+    from bronze; `key_part` is as for `measurements`.
     """
-    stored = inputs.derived(APPROVED.name)
-    return approved_records(inputs) if stored is None else stored
+    gated = gated_records(inputs, lake)
+    return approved(silver_records(inputs, key_part), inputs["uf"]) if gated is None else gated
 
 
-def published_totals(inputs: Inputs) -> DataFrame:
+def published_totals(inputs: Inputs, lake: Lakehouse | None = None) -> DataFrame:
     """The published records that cover all of a municipality's networks together."""
-    records = inputs.derived(APPROVED.name)
-    if records is None:
-        records = approved(measurements(inputs.bronze(), key_part=TOTAL_NETWORK), inputs["uf"])
-    return records.where(f"rede = {TOTAL_NETWORK}")
+    return published_records(inputs, lake, TOTAL_NETWORK).where(f"rede = {TOTAL_NETWORK}")
 
 
 def silver_approved(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Store the canonical records that meet the row contract; all marts are built from these.
+    """Store the canonical records that meet the row contract; marts take them once they have passed the gate.
 
     Deduplication comes first, so an older valid copy never stands in for an invalid revision.
     """
-    stored = (lake or Lakehouse.scratch(spark)).publish(APPROVED, approved_records(open_inputs(spark, data_dir)))
+    inputs = open_inputs(spark, data_dir)
+    stored = (lake or Lakehouse.scratch(spark)).publish(APPROVED, approved(silver_records(inputs), inputs["uf"]))
     return stored.select(*MEASUREMENT.names, "alfabetizacao_rule_version")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Quarantine the canonical records that break the row contract, once per run, with every reason."""
+    """Quarantine the canonical records that break the row contract, each once, with every reason."""
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    records = materialize(rejected(measurements(inputs.bronze()), inputs["uf"]))
-    set_aside(lake, records, "quality", lake.run_id)
+    records = materialize(rejected(silver_records(inputs), inputs["uf"]))
+    set_aside_new(lake, records, "quality")
     return records.drop("_ingestion_timestamp")
 
 
 def silver_state_level(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Route state totals to a table of their own, and compare each with its municipalities' mean."""
     inputs = open_inputs(spark, data_dir)
-    totals = state_totals(measurements(inputs.bronze(), key_part=BATCH_SOURCE), inputs["uf"])
+    totals = state_totals(silver_records(inputs, key_part=BATCH_SOURCE), inputs["uf"])
     return (lake or Lakehouse.scratch(spark)).publish(STATE_TOTALS, totals)

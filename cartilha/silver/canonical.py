@@ -1,15 +1,14 @@
 """The canonical measurement: batch and streamed rows in one shape, one row per record id."""
 
-from datetime import datetime
+from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, PERIOD_START, SCHEMA_VERSION
+from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, SCHEMA_VERSION
 from cartilha.functions.keys import finite, network_label, normalised_keys
 from cartilha.operators.columns import conformed, stacked
-from cartilha.operators.joins import broadcast_if_small
-from cartilha.operators.merge import merge
 from cartilha.operators.winners import greatest_per_key
 from cartilha.schemas import (
     ASSESSMENT,
@@ -25,11 +24,9 @@ from cartilha.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from cartilha.session import concurrently, materialize
-from cartilha.sources.inputs import Bronze, open_inputs
-from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.layout import by_month
-from cartilha.sources.tables import TableSpec, Version
+from cartilha.sources.inputs import Bronze, Inputs
+from cartilha.sources.layout import by_leading_year_and_state
+from cartilha.sources.tables import TableSpec
 
 MEASUREMENT = schema_of(
     ano=INT,
@@ -47,13 +44,13 @@ MEASUREMENT = schema_of(
     record_id=TEXT,
 )
 
-# Partitioned by arrival: new records land in the current month, so a merge leaves old months alone
-# unless it revises one of their records.
+# Partitioned by the text behind the record id. So a change names its partition, even where different
+# keys with nulls in them spell the same id.
 SILVER = TableSpec(
     "silver.medicoes_alfabetizacao",
     "One row per record_id: the latest version of each batch or streamed measurement, valid or not.",
     schema_of(MEASUREMENT, ORIGIN, _source_table=TEXT, message_id=BIGINT, processed_at=TIMESTAMP),
-    partitions=lambda: by_month("_ingestion_timestamp"),
+    partitions=lambda: by_leading_year_and_state(F.expr(_RECORD_KEY)),
 )
 
 # Of the bronze rows of one record, the greatest by these columns wins.
@@ -70,6 +67,12 @@ _PRECEDENCE = [
 _RECORD_KEY = f"concat_ws('|', {', '.join(INDICATOR_KEY)}, source, coalesce(event_id, 'batch'))"
 
 
+def in_silver_partitions(partitions: Collection[str]) -> Column:
+    """Whether the records of a valid `ano` and `sigla_uf` lie in one of these partitions."""
+    by_own_key = replace(SILVER, partitions=lambda: by_leading_year_and_state(F.concat_ws("|", "ano", "sigla_uf")))
+    return F.array_contains(F.split(F.lit(" ".join(partitions)), " "), by_own_key.partition_name())
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(normalised_keys()).withColumn("record_key", F.expr(_RECORD_KEY))
 
@@ -80,16 +83,21 @@ def event_rows(events: DataFrame, *extra: str) -> DataFrame:
     return _keyed(events.selectExpr(*EVENT.names, *ORIGIN.names, *extra, *constants))
 
 
-def bronze_rows(bronze: Bronze) -> DataFrame:
-    """Every row of both sources with normalised keys and its `record_key`."""
+def keyed_assessments(assessments: DataFrame) -> DataFrame:
+    """Assessments with normalised keys and their `record_key`."""
     constants = [
         "string(NULL) AS event_id",
         f"'{BATCH_SOURCE}' AS source",
         f"'{SCHEMA_VERSION}' AS schema_version",
         f"'{ASSESSMENTS}' AS _source_table",
     ]
-    assessments = _keyed(bronze.assessments.selectExpr(*ASSESSMENT.names, *ORIGIN.names, *constants))
-    return stacked(assessments, event_rows(bronze.events))
+    return _keyed(assessments.selectExpr("*", *constants))
+
+
+def bronze_rows(bronze: Bronze) -> DataFrame:
+    """Every row of both sources with normalised keys and its `record_key`."""
+    assessments = bronze.assessments.select(*ASSESSMENT.names, *ORIGIN.names)
+    return stacked(keyed_assessments(assessments), event_rows(bronze.events))
 
 
 def as_records(winners: DataFrame) -> DataFrame:
@@ -122,53 +130,12 @@ def measurements(bronze: Bronze, key_part: str | int | None = None) -> DataFrame
     return latest_records(rows)
 
 
-def ensure_silver(lake: Lakehouse, bronze: Bronze) -> Version:
-    """The current version of the silver table, which is built from `bronze` if it does not exist."""
-    table = lake.snapshot(SILVER)
-    return table.current() or table.replace(measurements(bronze))
+def silver_records(inputs: Inputs, key_part: str | int | None = None) -> DataFrame:
+    """The silver table that is stored with the inputs. Without one, it is derived from their bronze rows."""
+    stored = inputs.derived(SILVER.name)
+    return measurements(inputs.bronze(), key_part) if stored is None else stored
 
 
-def merge_actions(before: DataFrame, increment: DataFrame) -> DataFrame:
-    """The `action` that merging takes for each record of the increment."""
-    revised = before.join(broadcast_if_small(increment.select("record_id")), "record_id", "semi")
-    old = revised.select("record_id", F.struct(*MEASUREMENT.names).alias("old"))
-    new = increment.select("record_id", F.struct(*MEASUREMENT.names).alias("new"))
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"
-    return new.join(old, "record_id", "left").selectExpr("record_id", f"{action} AS action")
-
-
-def silver_measurements(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Rebuild the canonical table from batch assessments and streamed events.
-
-    Keys are normalised, networks labelled and the literacy flag derived. Copies of a record collapse to
-    the one ingested last. Invalid values pass unchanged; approval is a later step. The event table need
-    not exist yet. The number of rows written is logged, and kept as a property of the table.
-    """
-    records = measurements(open_inputs(spark, data_dir).bronze())
-    return (lake or Lakehouse.scratch(spark)).publish(SILVER, records).select(*MEASUREMENT.names, "processed_at")
-
-
-def silver_merge_upsert(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, since: datetime = PERIOD_START
-) -> DataFrame:
-    """Merge the bronze rows ingested `since` an instant into the stored silver table by record id.
-
-    Returns the whole table, each record marked inserted, updated, unchanged or untouched. If the table
-    does not exist yet, it starts with the earlier rows.
-    """
-    lake = lake or Lakehouse.scratch(spark)
-    bronze, table = open_inputs(spark, data_dir).bronze(), lake.snapshot(SILVER)
-    before, increment = concurrently(
-        spark,
-        lambda: ensure_silver(lake, bronze.before(since)),
-        lambda: materialize(measurements(bronze.since(since))),
-    )
-    _, actions = concurrently(
-        spark,
-        lambda: merge(table, increment, ["record_id"], rows_move=True),
-        lambda: materialize(merge_actions(table.read(before), increment)),
-    )
-    # Older records cannot have come from the increment, so the bulk of the table needs no join.
-    merged, is_recent = table.read(), F.col("_ingestion_timestamp") >= since
-    marked = stacked(merged.where(~is_recent), merged.where(is_recent).join(actions, "record_id", "left"))
-    return marked.selectExpr(*MEASUREMENT.names, "coalesce(action, 'untouched') AS action")
+def later_records(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Of a stored and an arriving version of a record, the one that a rebuild would keep."""
+    return greatest_per_key(stacked(stored, arriving), ["record_id"], _PRECEDENCE)

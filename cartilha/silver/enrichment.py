@@ -22,7 +22,7 @@ def yearly_targets(inputs: Inputs, level: str) -> DataFrame:
     """One usable `meta` per key of a level's targets, for the years that a measurement can have."""
     table = f"meta_{level}"
     territory = [key for key in DIMENSION_KEYS[table] if key != "ano"]
-    usable = inputs[table].where(f"{USABLE_TARGET} AND {rules.VALID_YEAR}")
+    usable = inputs.or_empty(table).where(f"{USABLE_TARGET} AND {rules.VALID_YEAR}")
     return usable.selectExpr("int(ano) AS ano", *territory, "meta").distinct()
 
 
@@ -50,7 +50,7 @@ def silver_enriched(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     """
     inputs = open_inputs(spark, data_dir)
     own = ["record_id", "ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao"]
-    records = published_records(inputs).select(*own)
+    records = published_records(inputs, lake).select(*own)
     enriched = with_registers_and_targets(records, inputs, like=bronze_rows(inputs.bronze())).selectExpr(
         *own,
         "nome_municipio",

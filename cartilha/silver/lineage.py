@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import INDICATOR_KEY
-from cartilha.operators.columns import aliased
+from cartilha.gold.marts import MUNICIPALITY_INDICATOR, municipality_indicator
+from cartilha.operators.columns import aliased, stacked
 from cartilha.operators.joins import join_null_safe
 from cartilha.schemas import ASSESSMENTS, EVENTS
-from cartilha.silver.approval import IS_APPROVED, IS_REJECTED, IS_STATE_TOTAL, judged
-from cartilha.silver.canonical import measurements
+from cartilha.session import materialize
+from cartilha.silver.approval import IS_APPROVED, IS_REJECTED, IS_STATE_TOTAL, approved, judged
+from cartilha.silver.canonical import SILVER, silver_records
 from cartilha.sources.inputs import Inputs, open_inputs
 
 _ROUTE_COUNTS = {
@@ -21,7 +23,7 @@ _ROUTE_COUNTS = {
 
 def _with_fates(bronze_counts: DataFrame, inputs: Inputs, keys: list[str]) -> DataFrame:
     """Add to each group the silver records that it won, by route, and the mart rows that those feed."""
-    records = judged(measurements(inputs.bronze()), inputs["uf"]).withColumnRenamed("_source_table", "table_name")
+    records = judged(silver_records(inputs), inputs["uf"]).withColumnRenamed("_source_table", "table_name")
     per_indicator = records.groupBy(*dict.fromkeys([*keys, *INDICATOR_KEY])).agg(*aliased(**_ROUTE_COUNTS))
     fates = per_indicator.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in _ROUTE_COUNTS), F.expr("count_if(approved_rows > 0) AS gold_rows")
@@ -30,19 +32,27 @@ def _with_fates(bronze_counts: DataFrame, inputs: Inputs, keys: list[str]) -> Da
 
 
 def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row per year: collapsed as a copy, quarantined, routed or published."""
+    """Account for every bronze row in force per year: collapsed as a copy, quarantined, routed or published.
+
+    Each layer is counted by itself, in a lakehouse as it is stored. So `gold_records` falls short of
+    `approved_rows` where a load was held back or the mart has lost rows.
+    """
     inputs = open_inputs(spark, data_dir)
-    received = aliased(
-        batch_rows=f"count_if(table_name = '{ASSESSMENTS}')", stream_rows=f"count_if(table_name = '{EVENTS}')"
-    )
-    years = inputs.labelled(ASSESSMENTS, EVENTS).groupBy("ano").agg(*received)
-    return _with_fates(years, inputs, ["ano"]).selectExpr(
-        *years.columns,
-        "batch_rows + stream_rows - silver_rows AS duplicates_dropped",
-        *_ROUTE_COUNTS,
-        "gold_rows",
-        "approved_rows AS gold_records",
-    )
+    bronze, silver, mart = inputs.bronze(), inputs.derived(SILVER.name), inputs.derived(MUNICIPALITY_INDICATOR.name)
+    if silver is None:
+        silver = materialize(silver_records(inputs).drop("record_id", "event_id", "_source_file"))
+        mart = municipality_indicator(approved(silver, inputs["uf"])) if mart is None else mart
+    layers = [
+        (bronze.assessments, {"batch_rows": "count(1)"}),
+        (bronze.events, {"stream_rows": "count(1)"}),
+        (judged(silver, inputs["uf"]), _ROUTE_COUNTS),
+        (mart, {"gold_rows": "count(1)", "gold_records": "sum(quantidade_registros)"}),
+    ]
+    counted = stacked(*(rows.groupBy("ano").agg(*aliased(**counts)) for rows, counts in layers if rows is not None))
+    totals = {it: f"coalesce(sum({it}), 0)" if it in counted.columns else "0L" for _, counts in layers for it in counts}
+    received, fates = list(totals)[:2], list(totals)[2:]
+    years = counted.groupBy("ano").agg(*aliased(**totals))
+    return years.selectExpr("ano", *received, "batch_rows + stream_rows - silver_rows AS duplicates_dropped", *fates)
 
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

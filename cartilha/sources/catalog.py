@@ -85,3 +85,19 @@ def create_or_replace_table(
     if replacing:
         _unregister(spark, name)
         spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog, if it is there."""
+    if spark.catalog.tableExists(name):
+        _unregister(spark, name)
+
+
+def create_or_replace_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
+    """Make `name` a view of the query. An existing view changes in one step."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+            return
+        _unregister(spark, name)
+    spark.sql(f"CREATE VIEW {name} COMMENT {_quoted(comment)} AS {query}")

@@ -1,66 +1,135 @@
-"""Reading the files that senders drop into a folder: CSV deliveries and JSON events."""
+"""Reading the files that senders drop into a folder: CSV deliveries and JSON events.
 
-from pyspark.sql import DataFrame, SparkSession
+The inventory comes from the folder's listing, so an empty or strangely named file is accounted for like any other.
+Only names that start with `_` or `.` are passed over, since they mark uploads in progress.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import RATE_SCALES
 from cartilha.functions import csv_text
 from cartilha.functions.json_text import named_members
-from cartilha.operators.columns import aliased
-from cartilha.schemas import CSV_DATASETS, INPUT_TABLES, ORIGIN
+from cartilha.operators.columns import aliased, stacked
+from cartilha.operators.joins import lookup
+from cartilha.schemas import CSV_DATASETS, TEXT, TIMESTAMP, schema_of
+from cartilha.session import local_rows, materialize
+from cartilha.sources.files import modified_at
 
+# A file that is stored in more bytes is never held whole: it is read by lines, a plain one by many tasks.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under the folder, plain or compressed, shaped like the `raw_files` table.
+# The dataset of a file that is no CSV file, or whose name mentions none.
+UNRECOGNISED = ""
 
-    A file feeds the dataset that its name mentions first. It declares its rate unit by lying in a
-    subfolder `fraction` or `percent`. Uploading a name again makes a new delivery.
-    """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv*")
-    datasets = "|".join(sorted(CSV_DATASETS, key=len, reverse=True))
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size) AS file_id",
-        "_metadata.file_path AS file_name",
-        f"regexp_extract(_metadata.file_name, '(?<![a-z])({datasets})(?![a-z])') AS dataset",
-        "_metadata.file_modification_time AS delivered_at",
-        f"nullif(regexp_extract(_metadata.file_path, '/({'|'.join(RATE_SCALES)})/[^/]*$'), '') AS rate_unit",
-        "bigint(NULL) AS declared_rows",
-        "value AS content",
-    )
+_CSV_NAME = r"(?i)\.csv(\.\w+)?$"
+_NAMED = schema_of(file_name=TEXT, modified_at=TIMESTAMP)
+_PATH = "_metadata.file_path AS file_name"
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name`, `modified_at`, `size_bytes` and `file_id` of every file under a path."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    filled = files.selectExpr(_PATH, "modificationTime AS modified_at", "length AS size_bytes")
+    # Scans skip empty files, so those are the listed ones that a scan does not return.
+    listed = local_rows(spark, ({"file_name": name.replace(":///", ":/")} for name in files.inputFiles()), _NAMED)
+    skipped = listed.join(filled, "file_name", "anti").collect()
+    empty = ({"file_name": it.file_name, "modified_at": modified_at(spark, it.file_name)} for it in skipped)
+    inventory = stacked(filled, local_rows(spark, empty, _NAMED).withColumn("size_bytes", F.lit(0)))
+    return inventory.withColumn("file_id", F.xxhash64("file_name", "modified_at", "size_bytes"))
+
+
+def names_of(files: DataFrame) -> list[str]:
+    """The files' names, to hand to a reader."""
+    return [name for (name,) in files.select("file_name").collect()]
+
+
+def _text(spark: SparkSession, names: Sequence[str], **options) -> DataFrame:
+    literal = ["".join(f"\\{it}" if it in "{}[]*?\\" else it for it in unquote(name)) for name in names]
+    return spark.read.text(literal, **options)
+
+
+def whole_texts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The `content` of each `file_name`."""
+    return _text(spark, names, wholetext=True).selectExpr(_PATH, "value AS content")
 
 
-def read_bulk_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """A dataset's rows, with their `payload` and origin, from CSV files too large to be single deliveries.
+def plain_lines(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Every line of the files as a `payload`, with the `block` of its `file_name` that one task has read."""
+    payload = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS payload"
+    return _text(spark, names, lineSep="\n").selectExpr(_PATH, "_metadata.file_block_start AS block", payload)
 
-    Spark splits plain files among tasks, so lines have no numbers. A wrong header fails the read.
+
+def numbered_lines(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Every line of the files as a `payload`, with its `file_name` and its `line_no` from 1. No line is shuffled."""
+    lines = materialize(plain_lines(spark, names).withColumn("serial", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "block").agg(*aliased(first="min(serial)", lines="count(1)"))
+    up_to_here = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (up_to_here - F.col("lines") - F.col("first") + 1).alias("shift"))
+    placed = lookup(lines, materialize(shifts), ["file_name", "block"])
+    return placed.selectExpr("file_name", "serial + shift AS line_no", "payload")
+
+
+def _first_lines(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    opening = plain_lines(spark, names).where("block = 0").withColumn("serial", F.monotonically_increasing_id())
+    return materialize(opening.groupBy("file_name").agg(F.min_by("payload", "serial").alias("content")))
+
+
+def is_bulk(deliveries: DataFrame) -> Column:
+    """Whether a delivery's `content` is only its header, because its lines are too many to travel as one value."""
+    return F.col("size_bytes") > WHOLE_FILE_BYTES if "size_bytes" in deliveries.columns else F.lit(False)
+
+
+def bulk_names(deliveries: DataFrame) -> list[str]:
+    """The files of the deliveries whose lines have to be read from there."""
+    return names_of(deliveries.where(is_bulk(deliveries))) if "size_bytes" in deliveries.columns else []
+
+
+def read_deliveries(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
+    """One row per file under the path, plain or compressed, shaped like the `raw_files` table, with `size_bytes`.
+
+    A CSV file feeds the given dataset, or else the first that its name mentions. It declares its rate unit by
+    lying in a subfolder `fraction` or `percent`. Uploading a name again makes a new delivery.
     """
-    types = {it.name: it.dataType.simpleString() for it in INPUT_TABLES[dataset] if it.name not in ORIGIN.names}
-    as_text = ", ".join(f"{name} string" for name in types)
-    lines = spark.read.csv(path, schema=as_text, header=True, enforceSchema=False, escape='"')
-    columns = aliased(
-        **{name: csv_text.typed_value(name, data_type) for name, data_type in types.items()},
-        payload=F.to_csv(F.struct(*types)),
-        _source_file="_metadata.file_path",
-        _ingestion_timestamp="_metadata.file_modification_time",
+    files = materialize(list_files(spark, path))
+    is_csv = F.col("file_name").rlike(_CSV_NAME)
+    readable = files.where(is_csv & (F.col("size_bytes") > 0))
+    contents = [files.where(~is_csv | (F.col("size_bytes") == 0)).withColumn("content", F.lit(""))]
+    for read, chosen in ((whole_texts, ~is_bulk(files)), (_first_lines, is_bulk(files))):
+        if names := names_of(readable.where(chosen)):
+            contents.append(lookup(read(spark, names), readable.where(chosen), ["file_name"], "inner"))
+
+    datasets = "|".join(sorted(CSV_DATASETS, key=len, reverse=True))
+    base_name = F.lower(F.substring_index("file_name", "/", -1))
+    mentioned = F.regexp_extract(base_name, f"(?<![a-z])({datasets})(?![a-z])", 1)
+    described = aliased(
+        dataset=F.when(is_csv, dataset or mentioned).otherwise(UNRECOGNISED),
+        delivered_at="modified_at",
+        rate_unit=f"nullif(regexp_extract(file_name, '/({'|'.join(RATE_SCALES)})/[^/]*$'), '')",
+        declared_rows="bigint(NULL)",
     )
-    return lines.select(*columns)
+    return stacked(*contents).select("file_id", "file_name", *described, "content", "size_bytes")
 
 
 def landed_messages(files: DataFrame) -> DataFrame:
-    """Whole JSON files, read as a batch or a stream, shaped like the `streaming_landing` table.
+    """The messages in listed JSON files, shaped like the `streaming_landing` table.
 
-    A file that is one JSON object, even over several lines, is one message. In any other file each
-    non-empty line is one. Message ids follow the line order within a file.
+    A small file that is one JSON object, even over several lines, is one message. In any other file each non-empty
+    line is one, and a small file without such a line is one empty message. Message ids follow the line order.
     """
-    one_object = named_members("value", ["event_id"]).isNotNull()
-    payloads = F.when(one_object, F.array("value")).otherwise(F.split("value", csv_text.LINE_END))
-    return (
-        files.select("_metadata", F.posexplode(payloads).alias("position", "payload"))
-        .where("payload != ''")
-        .selectExpr(
-            "shiftrightunsigned(xxhash64(_metadata.file_path), 2) + position AS message_id",
-            "_metadata.file_path AS file_name",
-            "_metadata.file_modification_time AS arrived_at",
-            "payload",
-        )
+    spark = files.sparkSession
+    parts = [files.where("size_bytes = 0").selectExpr("file_name", "1L AS line_no", "'' AS payload")]
+    if names := names_of(files.where(F.col("size_bytes").between(1, WHOLE_FILE_BYTES))):
+        is_single = named_members("content", ["event_id"]).isNotNull() | F.col("content").rlike(r"\A[\r\n]*\z")
+        filled_lines = F.transform(F.split("content", csv_text.LINE_END), lambda line: F.when(line != "", line))
+        payloads = F.when(is_single, F.array("content")).otherwise(filled_lines)
+        lines = whole_texts(spark, names).select("file_name", F.posexplode(payloads).alias("position", "payload"))
+        parts.append(lines.where("payload IS NOT NULL").selectExpr("file_name", "position + 1L AS line_no", "payload"))
+    if names := bulk_names(files):
+        parts.append(numbered_lines(spark, names).where("payload != ''"))
+    return lookup(stacked(*parts), files.select("file_name", "file_id", "modified_at"), ["file_name"]).selectExpr(
+        "shiftrightunsigned(file_id, 2) + line_no AS message_id", "file_name", "modified_at AS arrived_at", "payload"
     )

@@ -1,10 +1,29 @@
 """The few file-system operations that tables need, on any file system that Spark can reach."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def last_of(exists: Callable[[int], bool]) -> int:
+    """The last of things numbered from 1 without gaps, or 0. Takes a few probes where a listing would grow."""
+    beyond = 1
+    while exists(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not exists(number)) - 1
+
+
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    """When a file, as Spark names it, was last written."""
+    jvm = spark.sparkContext._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it. Nothing here deletes."""
 
@@ -58,12 +77,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. The name must be free."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._at(draft), False)
+    def create(self, name: str, text: str) -> None:
+        """Create a small file in a folder that nobody reads yet. The name must be free."""
+        stream = self._fs.create(self._at(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The name must be free."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text)
         self.rename(draft, name)

@@ -1,54 +1,113 @@
-"""The tables that jobs read, from a folder of Parquet exports or from a running lakehouse."""
+"""The tables that jobs read: from a folder of Parquet exports, from a catalog, or from a running lakehouse."""
 
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.keys import rate_scale, state_code
 from cartilha.operators.columns import conformed, stacked
 from cartilha.operators.joins import lookup
 from cartilha.operators.winners import greatest_per_key
-from cartilha.schemas import ASSESSMENTS, DIMENSION_KEYS, EVENTS, INPUT_TABLES
+from cartilha.schemas import ASSESSMENTS, DIMENSION_KEYS, EVENTS, INPUT_TABLES, INT, TEXT, TIMESTAMP, schema_of
 from cartilha.session import local_rows
-from cartilha.sources.delivered_files import landed_messages, read_deliveries
+from cartilha.sources.claims import take_in_landing
+from cartilha.sources.delivered_files import read_deliveries
 from cartilha.sources.files import Folder
-from cartilha.sources.lakehouse import LANDING_FOLDER, QUARANTINE_FOLDER, RAW_FILES_FOLDER, Lakehouse
+from cartilha.sources.lakehouse import QUARANTINE_FOLDER, RAW_FILES_FOLDER, Lakehouse
+from cartilha.sources.layout import dated
+from cartilha.sources.tables import APPENDED_BATCH, TableSpec
+
+CATALOG_SCHEME = "catalog:"
+
+WITHDRAWALS = TableSpec(
+    "bronze.withdrawals",
+    "Periods of ingestion whose rows silver leaves out: of both sources, or only those of one assessment edition.",
+    schema_of(start=TIMESTAMP, end=TIMESTAMP, edition=schema_of(ano=INT, state=TEXT), reason=TEXT, run_id=TEXT),
+)
+
+
+def edition() -> Column:
+    """The year and state whose assessments are issued, and reissued, together."""
+    return F.struct("ano", F.coalesce(state_code(), F.lit("")).alias("state"))
+
+
+def _in_fractions(assessments: DataFrame) -> DataFrame:
+    """Rates as fractions, less the lines whose unit is unknown. A table that states no units has fractions."""
+    if "rate_unit" not in assessments.columns:
+        return assessments
+    converted = assessments.withColumn("taxa_alfabetizacao", F.col("taxa_alfabetizacao") / rate_scale())
+    return converted.where(rate_scale().isNotNull())
 
 
 class Bronze(NamedTuple):
-    """The two sources of measurements."""
+    """The two sources of measurements, with all rates as fractions."""
 
     assessments: DataFrame
     events: DataFrame
 
+    @classmethod
+    def of(cls, assessments: DataFrame, events: DataFrame) -> "Bronze":
+        """The sources from their tables as stored."""
+        return cls(conformed(_in_fractions(assessments), INPUT_TABLES[ASSESSMENTS]), events)
+
     def before(self, instant: datetime) -> "Bronze":
         """The rows ingested before the instant."""
-        return Bronze(*(rows.where(F.col("_ingestion_timestamp") < instant) for rows in self))
+        return Bronze(*(dated(rows, "_ingestion_timestamp", before=instant) for rows in self))
 
     def since(self, instant: datetime) -> "Bronze":
         """The rows ingested at the instant or later."""
-        return Bronze(*(rows.where(F.col("_ingestion_timestamp") >= instant) for rows in self))
+        return Bronze(*(dated(rows, "_ingestion_timestamp", since=instant) for rows in self))
+
+    def where(self, condition: Column) -> "Bronze":
+        """The rows of both sources that meet the condition."""
+        return Bronze(*(rows.where(condition) for rows in self))
+
+    def without(self, withdrawals: DataFrame | None) -> "Bronze":
+        """The rows that are in force. Each withdrawal of a whole period is an operator's act, so those are few."""
+        if withdrawals is None:
+            return self
+        ingested, remaining = F.col("_ingestion_timestamp"), self
+        for start, end in withdrawals.where("edition IS NULL").select(*map(F.unix_micros, ("start", "end"))).collect():
+            remaining = remaining.where(~F.unix_micros(ingested).between(start, end - 1))
+        editions = withdrawals.where("edition IS NOT NULL").groupBy("edition")
+        periods = editions.agg(F.collect_set(F.struct("start", "end")).alias("periods"))
+        marked = lookup(remaining.assessments.withColumn("edition", edition()), periods, ["edition"])
+        withdrawn = F.exists("periods", lambda it: (ingested >= it.start) & (ingested < it.end))
+        return Bronze(marked.where(~withdrawn.eqNullSafe(True)).select(*self.assessments.columns), remaining.events)
+
+
+def _qualified(name: str) -> str:
+    return f"{'observability' if name.startswith(('run_', 'quarantine_', 'experiment_')) else 'bronze'}.{name}"
 
 
 class Inputs:
     """Input tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    # The lakehouse whose own tables these are, if any.
+    lake: Lakehouse | None = None
+
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = Folder(spark, folder)
+        self.location = location
+
+    def stored(self, name: str) -> DataFrame:
+        """The table as it lies there, possibly with further columns."""
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.location}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.folder / f"{name}.parquet")
+        rows = _in_fractions(self.stored(name)) if name == ASSESSMENTS else self.stored(name)
+        return rows if rows.schema == INPUT_TABLES[name] else conformed(rows, INPUT_TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files added to it."""
         # Braces make the path a pattern; a stream refuses the plain path of a single file.
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(self.folder / f"{{{name}.parquet}}")
+        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{self.location}/{{{name}.parquet}}")
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return self.folder.has(f"{name}.parquet")
+        return Folder(self.spark, self.location).has(f"{name}.parquet")
 
     def derived(self, table: str) -> DataFrame | None:
         """A `layer.table` that was built from these inputs and is stored with them. Exports have none."""
@@ -56,77 +115,117 @@ class Inputs:
 
     def belong_to(self, lake: Lakehouse) -> bool:
         """Whether these are the lakehouse's own tables."""
-        return self.folder.path == lake.root.path
+        return self.lake is not None and self.lake.root.path == lake.root.path
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it does not exist."""
         return self[name] if self.has(name) else local_rows(self.spark, [], INPUT_TABLES[name])
 
-    def bronze(self) -> Bronze:
+    def all_bronze(self) -> Bronze:
         """Both measurement sources. The event table need not exist yet."""
-        return Bronze(self[ASSESSMENTS], self.or_empty(EVENTS))
+        return Bronze(self[ASSESSMENTS], self.stored(EVENTS) if self.has(EVENTS) else self.or_empty(EVENTS))
+
+    def bronze(self) -> Bronze:
+        """The measurements that have not been withdrawn."""
+        return self.all_bronze().without(self.derived(WITHDRAWALS.name))
 
     def labelled(self, *names: str) -> DataFrame:
         """The rows of several tables together, each with its `table_name`."""
         return stacked(*(self[name].selectExpr(f"'{name}' AS table_name", "*") for name in names))
 
 
+class CatalogInputs(Inputs):
+    """Tables or views of any format and owner, named `<prefix>bronze.<name>` or `<prefix>observability.<name>`.
+
+    The prefix may name a catalog, as `main.` does. Columns that a table lacks are null.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, prefix)
+        if spark.catalog.databaseExists(f"{prefix}silver"):
+            root = (spark.catalog.getDatabase(f"{prefix}silver").locationUri or "").rpartition("/")[0]
+            self.lake = Lakehouse(spark, root, prefix=prefix) if root and _is_lakehouse(spark, root) else None
+
+    def stored(self, name: str) -> DataFrame:
+        """The table of that name."""
+        return self.spark.table(self.location + _qualified(name))
+
+    def all_bronze(self) -> Bronze:
+        """Both measurement sources in their agreed columns and types."""
+        return Bronze(self[ASSESSMENTS], self.or_empty(EVENTS))
+
+    def stream(self, name: str) -> DataFrame:
+        """The rows added to the table, if its format can be streamed."""
+        return conformed(self.spark.readStream.table(self.location + _qualified(name)), INPUT_TABLES[name])
+
+    def has(self, name: str) -> bool:
+        """Whether the catalog knows the table."""
+        return self.spark.catalog.tableExists(self.location + _qualified(name))
+
+    def derived(self, table: str) -> DataFrame | None:
+        """The catalog's table of that name, if there is one."""
+        name = self.location + table
+        return self.spark.table(name) if self.spark.catalog.tableExists(name) else None
+
+
 class LakehouseInputs(Inputs):
     """The same tables as a lakehouse holds them, with deliveries and events read from its folders.
 
     Of several delivered rows for one register or target key, the newest counts. Operators submit
-    corrections as JSON lines `{"payload": ..., "correction": ...}` in the quarantine folder; here too
-    the newest one for a payload counts.
+    corrections as JSON lines in the quarantine folder; of those for one event, too, the newest counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.lake = Lakehouse(spark, folder)
-
-    @staticmethod
-    def _qualified(name: str) -> str:
-        return f"{'observability' if name in ('run_metrics', 'quarantine_records') else 'bronze'}.{name}"
+    def __init__(self, lake: Lakehouse):
+        super().__init__(lake.spark, lake.root.path)
+        self.lake = lake
 
     def _corrections(self) -> DataFrame:
-        submitted = self.spark.read.json(self.lake.path(QUARANTINE_FOLDER), "payload string, correction string")
-        dated = submitted.selectExpr("*", "_metadata.file_modification_time AS submitted_at")
-        return greatest_per_key(dated, ["payload"], ["submitted_at"])
+        submitted = self.spark.read.json(self.lake.path(QUARANTINE_FOLDER), INPUT_TABLES["quarantine_corrections"])
+        return submitted.withColumn("submitted_at", F.col("_metadata.file_modification_time"))
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name == "raw_files":
-            return read_deliveries(self.spark, self.lake.path(RAW_FILES_FOLDER))
+    def stored(self, name: str) -> DataFrame:
+        """The lakehouse's table, with the columns that name its folders."""
         if name == "streaming_landing":
-            return self._landing(self.spark.read)
-        rows = self.lake.table(self._qualified(name)).read()
+            return take_in_landing(self.lake).read()
+        if name == "quarantine_corrections":
+            return self._corrections().where("correction_id IS NOT NULL")
+        rows = self.lake.table(_qualified(name)).read(with_layout=name == EVENTS)
         if name == "quarantine_records":
-            rows = lookup(rows, self._corrections(), ["payload"])
-        elif name in DIMENSION_KEYS:
+            newest = greatest_per_key(self._corrections(), ["payload"], ["submitted_at"])
+            return lookup(rows, newest.select("payload", "correction"), ["payload"])
+        if name in DIMENSION_KEYS:
             keys = DIMENSION_KEYS[name]
-            rows = greatest_per_key(rows.dropna(subset=keys), keys, ["_ingestion_timestamp"])
-        return conformed(rows, INPUT_TABLES[name])
+            return greatest_per_key(rows.dropna(subset=keys), keys, ["_ingestion_timestamp"])
+        return rows
 
-    def _landing(self, reader) -> DataFrame:
-        return landed_messages(reader.text(self.lake.path(LANDING_FOLDER), wholetext=True, recursiveFileLookup=True))
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "raw_files":
+            return read_deliveries(self.spark, self.lake.path(RAW_FILES_FOLDER))
+        return super().__getitem__(name)
 
     def stream(self, name: str) -> DataFrame:
-        """The landing folder, or the batches appended to a table, as a stream. Compaction adds nothing to it."""
-        if name == "streaming_landing":
-            return self._landing(self.spark.readStream)
-        appended_batches = f"{self.lake.path(self._qualified(name))}/load=*/batch-*"
-        return self.spark.readStream.schema(INPUT_TABLES[name]).parquet(appended_batches)
+        """The landed messages, or the batches appended to a table, as a stream. Compaction adds nothing to it."""
+        table = take_in_landing(self.lake) if name == "streaming_landing" else self.lake.table(_qualified(name))
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
+        return reader.parquet(table.folder / f"load=*/{APPENDED_BATCH}*")
 
     def has(self, name: str) -> bool:
         """Whether the table has been published."""
-        return self.lake.table(self._qualified(name)).current() is not None
+        return self.lake.table(_qualified(name)).current() is not None
 
     def derived(self, table: str) -> DataFrame | None:
         """The lakehouse's table of that name, if it has been published."""
-        stored = self.lake.table(table)
-        version = stored.current()
-        return stored.read(version) if version else None
+        return self.lake.rows_of(table)
+
+
+def _is_lakehouse(spark: SparkSession, root: str) -> bool:
+    return Folder(spark, root).has("observability/run_metrics")
 
 
-def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The input tables at `data_dir`: a lakehouse's root, or a folder of Parquet exports."""
-    exports = Inputs(spark, data_dir)
-    return LakehouseInputs(spark, data_dir) if exports.folder.has("observability/run_metrics") else exports
+def open_inputs(spark: SparkSession, data: str | Inputs) -> Inputs:
+    """The input tables at a lakehouse's root, in a folder of Parquet exports, or under `catalog:<prefix>`."""
+    if isinstance(data, Inputs):
+        return data
+    if data.startswith(CATALOG_SCHEME):
+        return CatalogInputs(spark, data.removeprefix(CATALOG_SCHEME))
+    return LakehouseInputs(Lakehouse.at(spark, data)) if _is_lakehouse(spark, data) else Inputs(spark, data)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.session import scratch_path
 from cartilha.sources import catalog
 from cartilha.sources.files import Folder
+from cartilha.sources.releases import ReleasedTable, Releases
 from cartilha.sources.tables import AppendTable, SnapshotTable, Table, TableSpec
 
 LAYERS = ("bronze", "silver", "gold", "observability")
@@ -20,6 +21,8 @@ CHECKPOINTS_FOLDER = "observability.checkpoints"
 QUARANTINE_FOLDER = "observability.quarantine"
 WORKING_FOLDERS = (RAW_FILES_FOLDER, LANDING_FOLDER, CHECKPOINTS_FOLDER, QUARANTINE_FOLDER)
 
+_PREFIX_NOTE = "_catalog_prefix"
+
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -55,6 +58,21 @@ class Lakehouse:
         """A new, empty lakehouse in the shared folder, with namespaces of its own."""
         return cls(spark, scratch_path(spark, "lakehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "Lakehouse":
+        """An existing lakehouse, under the prefix that it was first set up with."""
+        folder = Folder(spark, root)
+        return cls(spark, root, prefix=folder.read_text(_PREFIX_NOTE) if folder.has(_PREFIX_NOTE) else "")
+
+    def note_prefix(self) -> None:
+        """Keep the prefix with the tables, unless one is kept."""
+        if not self.root.has(_PREFIX_NOTE):
+            self.root.write_text(_PREFIX_NOTE, self.prefix)
+
+    def for_run(self, run_id: str | None = None) -> "Lakehouse":
+        """The same lakehouse as another run sees it, by default a new one."""
+        return Lakehouse(self.spark, self.root.path, run_id, self.prefix)
+
     def create_namespace(self, layer: str) -> None:
         """Make the layer known to the catalog, unless it is."""
         with self._lock:
@@ -74,23 +92,43 @@ class Lakehouse:
         """Create a working folder, unless it exists."""
         self.root.make("/".join(_layer_and_name(name)))
 
+    def _own_table(self, spec: TableSpec) -> SnapshotTable:
+        return SnapshotTable(self.spark, spec, self.path(spec.name), self.catalog_name(spec.name))
+
+    def _opened(self, spec: TableSpec) -> SnapshotTable:
+        table, release = self._own_table(spec), spec.name.startswith("gold.") and self.releases.current()
+        return ReleasedTable(table, release.versions[spec.name]) if release and spec.name in release.versions else table
+
+    @property
+    def releases(self) -> Releases:
+        """The gold tables that are published together."""
+        return Releases(lambda name: self._own_table(TableSpec(name, "")))
+
     def table(self, name: str) -> Table:
         """Any table by name, for reading."""
-        return Table(self.spark, TableSpec(name, ""), self.path(name), self.catalog_name(name))
+        return self._opened(TableSpec(name, ""))
+
+    def rows_of(self, name: str) -> DataFrame | None:
+        """The current rows of a table; None if it does not exist."""
+        table = self.table(name)
+        version = table.current()
+        return table.read(version) if version else None
 
     def table_names(self) -> list[str]:
         """The stored tables of all layers."""
-        return [".".join(found.split("/")[:2]) for found in self.root.glob("*/*/_versions")]
+        release = self.releases.current()
+        single = {".".join(found.split("/")[:2]) for found in self.root.glob("*/*/_versions")}
+        return sorted(single.union(release.versions if release else ()))
 
     def snapshot(self, spec: TableSpec) -> SnapshotTable:
         """A table that is replaced or merged into."""
         self.create_namespace(_layer_and_name(spec.name)[0])
-        return SnapshotTable(self.spark, spec, self.path(spec.name), self.catalog_name(spec.name))
+        return self._opened(spec)
 
     def log(self, spec: TableSpec) -> AppendTable:
         """An append-only table. One that declares its schema is created if absent."""
         self.create_namespace(_layer_and_name(spec.name)[0])
-        table = AppendTable(self.spark, spec, self.path(spec.name), self.catalog_name(spec.name))
+        table = AppendTable(self.spark, spec, self.path(spec.name), self.catalog_name(spec.name), self.run_id)
         if spec.schema:
             table.create()
         return table

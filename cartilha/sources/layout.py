@@ -4,7 +4,9 @@ A file with shifted columns can hold a million different "years". So that it can
 folders, all impossible values share one partition. The rows themselves keep their values as written.
 """
 
-from pyspark.sql import Column
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import FIRST_YEAR, LAST_YEAR
@@ -29,3 +31,29 @@ def by_month(timestamp: str) -> dict[str, Column]:
     day = utc_date(timestamp)
     year = F.year(day)
     return {"month_part": F.when(year.between(FIRST_YEAR, LAST_YEAR), year * 100 + F.month(day)).otherwise(0)}
+
+
+def by_leading_year_and_state(key: Column) -> dict[str, Column]:
+    """Like `by_year_and_state`, from the first two parts of a `|`-separated key. Equal keys share a partition."""
+    year = F.substring_index(key, "|", 1).try_cast("int")
+    state = F.regexp_extract(key, r"^[^|]*\|([A-Z]{2})(?:\||\z)", 1)
+    return {
+        "ano_part": F.when(year.between(FIRST_YEAR, LAST_YEAR), year).otherwise(0),
+        "sigla_uf_part": F.when(state != "", state).otherwise("other"),
+    }
+
+
+def dated(rows: DataFrame, timestamp: str, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
+    """The rows of a period. If they show their `month_part`, the files of other months are not opened."""
+
+    def month_of(instant: datetime) -> int:
+        return int(instant.astimezone(timezone.utc).strftime("%Y%m"))
+
+    if since:
+        rows = rows.where(F.col(timestamp) >= since)
+    if before:
+        rows = rows.where(F.col(timestamp) < before)
+    if "month_part" in rows.columns:
+        first, last = month_of(since) if since else 0, month_of(before) if before else LAST_YEAR * 100 + 12
+        rows = rows.where(f"month_part = 0 OR (month_part >= {first} AND month_part <= {last})")
+    return rows

@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 from cartilha.operators.columns import aliased, conformed
 from cartilha.session import local_rows
 from cartilha.sources import catalog
-from cartilha.sources.files import Folder
+from cartilha.sources.files import Folder, last_of
+
+APPENDED_BATCH = "batch=id-"
 
 _LOG = logging.getLogger(__name__)
 _CREATING = threading.Lock()
@@ -46,12 +48,18 @@ class TableSpec:
     schema: StructType | None = None
     partitions: Callable[[], dict[str, Column]] = dict
 
+    def partition_name(self) -> Column:
+        """The partition that a row belongs in. An unpartitioned table has one, named ''."""
+        parts = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitions().items()]
+        return F.concat_ws("/", *parts)
+
 
 @dataclass(frozen=True)
 class Version:
     """The content of a pointer file: one state of a table, and `facts` measured while writing it.
 
-    A version that replaced only some partitions names the last one written whole as its `base`.
+    A version that replaced only some partitions names the last one written whole as its `base`. In
+    `sources`, a job notes how far it had got in its inputs, so that the note and the rows change together.
     """
 
     number: int
@@ -62,23 +70,32 @@ class Version:
     hidden: list[str] = field(default_factory=list)
     facts: dict[str, Any] = field(default_factory=dict)
     base: int | None = None
+    sources: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return set(map(_partition_of, self.folders))
+
+    def changed_since(self, earlier: "Version | None") -> set[str]:
+        """The partitions that were added, rewritten or removed after an earlier version."""
+        return set(map(_partition_of, set(self.folders) ^ set(earlier.folders if earlier else ())))
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         """The folders to read for some partitions, or for all. One load is listed faster from its top."""
-        if partitions is not None:
+        if partitions is not None and not self.partitions <= set(partitions):
             return [name for name in self.folders if _partition_of(name) in partitions]
         if self.partition_by and self.base is None:
             return sorted({name.partition("/")[0] for name in self.folders})
         return self.folders
 
-    def to_json(self) -> str:
-        """The text of the pointer file."""
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+    def to_values(self) -> dict[str, Any]:
+        """The version as plain values, for a pointer file."""
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
-    def from_json(cls, text: str) -> "Version":
+    def from_values(cls, values: Mapping[str, Any]) -> "Version":
         """The version that a pointer file describes."""
-        values = json.loads(text)
         return cls(**{**values, "schema": StructType.fromJson(values["schema"])})
 
 
@@ -90,6 +107,14 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
+def _compaction_of(batches: Collection[str]) -> str:
+    return f"batch=compacted-{_digest(' '.join(sorted(batches)))}"
+
+
 def _measures(facts: Mapping[str, Column]) -> list[Column]:
     return aliased(rows="count(1)", **facts)
 
@@ -105,27 +130,27 @@ class Table:
 
     def version(self, number: int) -> Version:
         """A published version. They are numbered from 1."""
-        return Version.from_json(self.folder.read_text(f"_versions/{number:010d}.json"))
+        return Version.from_values(json.loads(self.folder.read_text(f"_versions/{number:010d}.json")))
 
     def current(self) -> Version | None:
         """The version that readers see; None if the table does not exist."""
-        latest = self.folder.count("_versions/*.json")
+        latest = last_of(lambda number: self.folder.has(f"_versions/{number:010d}.json"))
         return self.version(latest) if latest else None
 
     def publish(self, version: Version) -> Version:
         """Switch readers to `version`. Fails if another writer published since it was begun."""
-        self.folder.write_text(f"_versions/{version.number:010d}.json", version.to_json())
+        self.folder.write_text(f"_versions/{version.number:010d}.json", json.dumps(version.to_values()))
         self.register(version)
         _LOG.info("published version %d of %s: %s", version.number, self.spec.name, version.facts)
         return version
 
-    def register(self, version: Version) -> None:
-        """Make the catalog name show `version`."""
-        paths = [self.folder / name for name in version.folders]
+    def register(self, version: Version, name: str | None = None) -> None:
+        """Make the table's catalog name, or another, show `version`."""
+        paths = [self.folder / folder for folder in version.folders]
         location = paths[0] if paths and not version.partition_by else self.folder.make("empty")
         catalog.create_or_replace_table(
             self.spark,
-            self.catalog_name,
+            name or self.catalog_name,
             version.schema,
             location,
             comment=version.comment,
@@ -134,18 +159,24 @@ class Table:
             partition_paths=paths,
         )
 
-    def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the current one, optionally of some partitions only."""
+    def read(
+        self, version: Version | None = None, partitions: Collection[str] | None = None, with_layout: bool = False
+    ) -> DataFrame:
+        """The rows of a version, by default the current one, optionally of some partitions only.
+
+        `with_layout` also shows the columns that name their folders, so that filters on them skip files.
+        """
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.folder.path}")
         folders = version.folders_of(partitions)
         if not folders:
             return local_rows(self.spark, [], version.schema).drop(*version.hidden)
-        layout = {"basePath": self.folder.path} if version.partition_by else {"recursiveFileLookup": "true"}
+        discovered = version.partition_by or with_layout
+        layout = {"basePath": self.folder.path} if discovered else {"recursiveFileLookup": "true"}
         reader = self.spark.read.schema(version.schema).options(**layout)
         rows = reader.parquet(*(self.folder / name for name in folders))
-        return rows.select(*(name for name in version.schema.names if name not in version.hidden))
+        return rows if with_layout else rows.select(*(it for it in version.schema.names if it not in version.hidden))
 
 
 class SnapshotTable(Table):
@@ -179,32 +210,47 @@ class SnapshotTable(Table):
             facts=observation.get,
         )
 
-    def replace(self, rows: DataFrame, **facts: Column) -> Version:
+    def replace(self, rows: DataFrame, sources: Mapping[str, Any] | None = None, **facts: Column) -> Version:
         """Create the table with these rows, or replace its rows and schema."""
-        return self.publish(self.stage(rows, **facts))
+        return self.publish(replace(self.stage(rows, **facts), sources=dict(sources or {})))
 
-    def replace_partitions(self, before: Version, partitions: Collection[str], staged: Version) -> Version:
-        """Follow `before` by a version in which the `partitions` hold the staged rows; the others keep their files."""
+    def patched(self, before: Version, partitions: Collection[str], staged: Version) -> Version:
+        """The version after `before` in which the `partitions` hold the staged rows; the others keep their files."""
         kept = [name for name in before.folders if _partition_of(name) not in partitions]
-        strays = set(map(_partition_of, staged.folders)) & set(map(_partition_of, kept))
-        if strays:
+        if strays := staged.partitions & set(map(_partition_of, kept)):
             raise ValueError(f"rows fall into partitions that are to be kept: {sorted(strays)}")
-        base = before.base or before.number
-        return self.publish(replace(staged, number=before.number + 1, base=base, folders=kept + staged.folders))
+        base, folders = before.base or before.number, kept + staged.folders
+        return replace(staged, number=before.number + 1, base=base, folders=folders, sources=before.sources)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in. An unpartitioned table has one, named ''."""
-        parts = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.spec.partitions().items()]
-        return {name for (name,) in rows.select(F.concat_ws("/", *parts)).distinct().collect()}
+        """The partitions that these rows belong in."""
+        return {name for (name,) in rows.select(self.spec.partition_name()).distinct().collect()}
 
 
 class AppendTable(Table):
-    """A table that grows by whole batches, each at most once. Different batches may be added at once."""
+    """A table that grows by whole batches, each at most once. Different batches may be added at once.
+
+    A batch's folder holds its partitions, and a note of the run that added it and of what it measured.
+    """
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, catalog_name: str, run_id: str):
+        super().__init__(spark, spec, path, catalog_name)
+        self._note = f"_run-{_digest(run_id)}.json"
 
     @staticmethod
-    def _folder_name(batch_id: str) -> str:
-        readable = re.sub(r"[^A-Za-z0-9]+", "-", batch_id)[:100]
-        return f"batch-{readable}-{hashlib.sha256(batch_id.encode()).hexdigest()[:16]}"
+    def _readable(batch_id: str) -> str:
+        return f"{APPENDED_BATCH}{re.sub(r'[^A-Za-z0-9]+', '-', batch_id)[:100]}"
+
+    def _folder_name(self, batch_id: str) -> str:
+        return f"{self._readable(batch_id)}-{_digest(batch_id)}"
+
+    def _write(self, rows: DataFrame, folder: str, facts: Mapping[str, Column], rebalance: bool) -> dict[str, Any]:
+        partitions, observation = self.spec.partitions(), Observation()
+        laid_out = conformed(rows, self.create(rows.schema).schema).withColumns(partitions)
+        if rebalance:
+            laid_out = laid_out.hint("rebalance", *partitions)
+        laid_out.observe(observation, *_measures(facts)).write.partitionBy(*partitions).parquet(self.folder / folder)
+        return observation.get
 
     def create(self, schema: StructType | None = None) -> Version:
         """Make the table exist, empty, unless it does. `schema` serves if the spec declares none."""
@@ -217,6 +263,29 @@ class AppendTable(Table):
             first = Version(1, self.spec.comment, self.spec.schema or schema, [load])
             return self.current() or self.publish(first)
 
+    def batches(self) -> list[str]:
+        """The names of the batches that make up the table now."""
+        return [_partition_of(name) for name in self.folder.glob(f"{self.create().folders[0]}/batch=*")]
+
+    def batches_after(self, earlier: Collection[str]) -> tuple[list[str], list[str] | None]:
+        """The present batches, and those added since the table was the `earlier` ones; None if it was replaced."""
+        present, compacted = self.batches(), _compaction_of(earlier)
+        known = {compacted} if compacted in present else set(earlier)
+        return present, [name for name in present if name not in known] if known <= set(present) else None
+
+    def read_batches(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the `batches`. No other folder is listed."""
+        version = self.create()
+        return self.read(replace(version, folders=[f"{version.folders[0]}/{name}" for name in names]))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that these rows would belong in."""
+        stored, partitions = self.read(with_layout=True), self.spec.partitions()
+        if partitions.keys() <= set(stored.columns):
+            for name, values in zip(partitions, rows.select(*map(F.collect_set, partitions.values())).first()):
+                stored = stored.where(F.col(name).isin(values))
+        return stored.select(*self.current().schema.names)
+
     def read_batch(self, batch_id: str) -> DataFrame | None:
         """The rows that were appended under this id; None if it has not been appended."""
         folders = self.folder.glob(f"load=*/{self._folder_name(batch_id)}")
@@ -226,24 +295,41 @@ class AppendTable(Table):
         """Whether this id has been appended, before or after any compaction."""
         return self.folder.count(f"load=*/{self._folder_name(batch_id)}") > 0
 
-    def batch_count(self) -> int:
-        """How many batches have ever been appended."""
-        return self.folder.count("load=*/batch-*")
+    def has_batch_like(self, id_prefix: str) -> bool:
+        """Whether an id that starts so has been appended."""
+        return self.folder.count(f"load=*/{self._readable(id_prefix)}*") > 0
+
+    def last_numbered(self, batch_id: Callable[[int], str]) -> int:
+        """The last of the batches that were appended under consecutive numbers from 1, or 0."""
+        return last_of(lambda number: self.has_batch(batch_id(number)))
+
+    def added_by_run(self, id_prefix: str = "") -> list[dict[str, Any]]:
+        """What `append` returned for this run's batches whose ids start so, those of stopped attempts too."""
+        notes = self.folder.glob(f"load=*/{self._readable(id_prefix)}*/{self._note}")
+        return [json.loads(self.folder.read_text(note)) for note in notes]
 
     def append(self, rows: DataFrame, batch_id: str, **facts: Column) -> dict[str, Any]:
         """Add a batch unless its id is known. Either way, return its number of `rows` and the `facts`."""
-        version = self.create(rows.schema)
         known = self.read_batch(batch_id)
         if known is not None:
             return known.agg(*_measures(facts)).first().asDict()
-        draft, observation = f"_draft-{uuid.uuid4()}", Observation()
-        conformed(rows, version.schema).observe(observation, *_measures(facts)).write.parquet(self.folder / draft)
+        # A batch spans few periods of time. With a second partition column, every task would write every folder.
+        draft = f"_draft-{uuid.uuid4()}"
+        measured = self._write(rows, draft, facts, rebalance=len(self.spec.partitions()) > 1)
+        self.folder.create(f"{draft}/{self._note}", json.dumps(measured))
         self.folder.rename(draft, f"{self.current().folders[0]}/{self._folder_name(batch_id)}")
         catalog.refresh(self.spark, self.catalog_name)
-        return observation.get
+        return measured
+
+    def _stage(self, rows: DataFrame, batch: str, facts: Mapping[str, Column], rebalance: bool) -> Version:
+        before, load = self.create(rows.schema), _new_load()
+        measured = self._write(rows, f"{load}/{batch}", facts, rebalance)
+        return replace(before, number=before.number + 1, folders=[load], facts=measured, base=before.number)
+
+    def stage_overwrite(self, rows: DataFrame, **facts: Column) -> Version:
+        """Write other rows in place of all batches, not yet shown to readers."""
+        return self._stage(rows, f"batch=all-{uuid.uuid4().hex}", facts, rebalance=True)
 
-    def stage_rewrite(self, write: Callable[[str], None]) -> Version:
-        """Have `write` store the same rows in a better layout at a new path, not yet shown to readers."""
-        before, load = self.current(), _new_load()
-        write(self.folder / f"{load}/compacted")
-        return replace(before, number=before.number + 1, folders=[load])
+    def stage_compaction(self, rows: DataFrame, batches: Collection[str], rebalance: bool) -> Version:
+        """Write the `rows` of all these batches as one, not yet shown to readers."""
+        return self._stage(rows, _compaction_of(batches), {}, rebalance)

@@ -82,7 +82,8 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse |
 def stream_delay_windows(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Keep the delay from event to ingestion per producer and event hour, against a 15-minute limit.
 
-    A late row revises the old hour that it belongs to.
+    A late row revises the old hour that it belongs to, so no hour's state is ever dropped. On a cluster, keep it
+    off the heap by setting `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
     """
     hours = _per_window(
         _with_delay(open_inputs(spark, data_dir).stream(EVENTS)),

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.bronze.tables import BRONZE_EVENTS, with_technical_metadata
 from cartilha.domain import CLOCK_SKEW_SECONDS
 from cartilha.functions import rules
 from cartilha.functions.json_text import json_document
 from cartilha.operators.columns import stacked
 from cartilha.operators.winners import least_per_key
 from cartilha.quarantine.store import QUARANTINE, set_aside
-from cartilha.schemas import EVENTS, INPUT_TABLES, TEXT, TIMESTAMP, schema_of
+from cartilha.schemas import EVENTS, TEXT, TIMESTAMP, schema_of
 from cartilha.session import concurrently
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -26,7 +27,7 @@ _HORIZON_RULES = {
     "future": NOT_TOO_EARLY,
 }
 
-TIMELY_EVENTS = TableSpec("bronze.timely_events", "The first timely copy of each event.", INPUT_TABLES[EVENTS])
+TIMELY_EVENTS = TableSpec("silver.timely_events", "The first timely copy of each event.", BRONZE_EVENTS.schema)
 REMEMBERED_EVENTS = TableSpec("observability.remembered_events", "Events of which a timely copy may still come.")
 
 
@@ -36,30 +37,35 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, lake: Lakehou
     A copy more than a day late is set aside anyway, so an id can be forgotten once ingestion has moved a
     day past its event time. The remembered ids are a table and not watermarked state: a watermark drops
     late rows without trace, keeps an arbitrary copy, and must hold a whole backlog in executor memory.
-    Returns every kept and set-aside row with its outcome.
+    Events from elsewhere are kept in bronze. Those that come from the lakehouse's own bronze are already on their
+    way to silver, and are kept in a table of their own. Returns every kept and set-aside row with its outcome.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    kept, remembered = lake.log(TIMELY_EVENTS), lake.snapshot(REMEMBERED_EVENTS)
+    lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
+    kept = lake.log(TIMELY_EVENTS if inputs.belong_to(lake) else BRONZE_EVENTS)
+    remembered = lake.snapshot(REMEMBERED_EVENTS)
     remembered.create(_IDENTITY)
 
     def sift(events: DataFrame, batch_id: str) -> None:
         judged = events.withColumn("rejection_reason", rules.first_broken(_HORIZON_RULES))
         timely, known = judged.where("rejection_reason IS NULL").select(*events.columns), remembered.read()
         new = least_per_key(timely, _IDENTITY.names, ["_ingestion_timestamp"]).join(known, _IDENTITY.names, "anti")
+        payload = json_document(*events.columns)
+        described = with_technical_metadata(new.withColumn("payload", payload), _TASK, lake.run_id)
         added, _ = concurrently(
             spark,
-            lambda: kept.append(new, batch_id, clock=F.max(F.unix_micros("_ingestion_timestamp"))),
-            lambda: set_aside(lake, judged.withColumn("payload", json_document(*events.columns)), _TASK, batch_id),
+            lambda: kept.append(described, batch_id, clock=F.max(F.unix_micros("_ingestion_timestamp"))),
+            lambda: set_aside(lake, judged.withColumn("payload", payload), _TASK, batch_id),
         )
         # Remembering comes last: were the batch repeated, it must not find its own ids before it is stored.
         if added["rows"]:
             seen = stacked(known, kept.read_batch(batch_id).select(*_IDENTITY.names))
             remembered.replace(seen.where(F.unix_micros("event_time") >= added["clock"] - _HORIZON_MICROS).distinct())
 
-    drain(lake, TIMELY_EVENTS.name, open_inputs(spark, data_dir).stream(EVENTS), sift)
+    drain(lake, TIMELY_EVENTS.name, inputs.stream(EVENTS), sift)
     quarantined = lake.log(QUARANTINE).read().where(F.col("task_name") == _TASK)
+    own = kept.read().where(F.col("_source_system") == _TASK)
     return stacked(
-        kept.read().selectExpr(*_IDENTITY.names, "_ingestion_timestamp", "'kept' AS outcome"),
+        own.selectExpr(*_IDENTITY.names, "_ingestion_timestamp", "'kept' AS outcome"),
         quarantined.withColumn("event", F.from_json("payload", _IDENTITY)).selectExpr(
             "event.*", "ingestion_timestamp AS _ingestion_timestamp", "rejection_reason AS outcome"
         ),

@@ -1,27 +1,30 @@
-"""Three ways to take landed events into bronze: raw, validated, or validated and deduplicated."""
+"""Three ways to take landed events into bronze: raw, validated, or validated and deduplicated.
 
-from pyspark.sql import DataFrame, SparkSession
+They fill the same table from the same checkpoint, so each message is taken once, by whichever runs next.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.bronze.tables import BRONZE_EVENTS, import_history, with_technical_metadata
 from cartilha.monitoring import audit
-from cartilha.operators.joins import first_unseen
+from cartilha.operators.key_index import stored_matches
+from cartilha.operators.winners import least_per_key
 from cartilha.quarantine.store import set_aside
-from cartilha.schemas import BIGINT, EVENT, TECHNICAL_METADATA, TEXT, schema_of
+from cartilha.schemas import BIGINT, EVENT, TEXT, schema_of
 from cartilha.session import concurrently, materialize
 from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 from cartilha.streaming.events import accepted, judged_stream, parsed_events
-from cartilha.streaming.runner import drain, drain_into
+from cartilha.streaming.runner import drain
 
 DUPLICATES_TOPIC = audit.finding_name("duplicates_dropped")
 
 _TASK = "bronze_streaming"
-_LANDED_EVENT = schema_of(EVENT, TECHNICAL_METADATA, message_id=BIGINT)
 
-LANDED_EVENTS = TableSpec("bronze.landed_events", "One row per landed message, valid or not.", _LANDED_EVENT)
-VALID_EVENTS = TableSpec("bronze.valid_events", "One row per valid landed message, resends too.", _LANDED_EVENT)
 MESSAGE_ROUTES = TableSpec(
     "observability.message_routes",
     "One row per landed message: why it was quarantined, if it was.",
@@ -29,10 +32,20 @@ MESSAGE_ROUTES = TableSpec(
 )
 
 
+def _newest_event() -> Column:
+    return F.max(F.unix_micros("event_time"))
+
+
 def _for_bronze(lake: Lakehouse, events: DataFrame) -> DataFrame:
     return with_technical_metadata(events, "event_landing", lake.run_id).drop("payload")
 
 
+def ingest_raw_events(lake: Lakehouse, inputs: Inputs) -> None:
+    """Append every newly landed message to bronze, valid or not."""
+    bronze, events = lake.log(BRONZE_EVENTS), parsed_events(inputs.stream("streaming_landing"))
+    drain(lake, BRONZE_EVENTS.name, _for_bronze(lake, events), partial(bronze.append, newest=_newest_event()))
+
+
 def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> None:
     """Append each valid event with an unknown id to bronze and quarantine the invalid ones.
 
@@ -45,10 +58,11 @@ def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> None:
         started_at = audit.now()
         messages = materialize(batch, lake.spark)
         valid = _for_bronze(lake, accepted(messages))
-        new = first_unseen(valid, bronze.read(), ["event_id"], ["_ingestion_timestamp", "message_id"])
+        first = least_per_key(valid, ["event_id"], ["_ingestion_timestamp", "message_id"])
+        new = first.join(stored_matches(bronze, valid, ["event_id"]).distinct(), "event_id", "anti")
         added, candidates, _ = concurrently(
             lake.spark,
-            lambda: bronze.append(new, batch_id, newest=F.max(F.unix_micros("event_time"))),
+            lambda: bronze.append(new, batch_id, newest=_newest_event()),
             valid.count,
             lambda: set_aside(lake, messages, _TASK, batch_id),
         )
@@ -71,8 +85,8 @@ def bronze_stream_events(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     Nothing is validated, normalised or deduplicated. A payload that is no JSON object gives nine nulls.
     """
     lake = lake or Lakehouse.scratch(spark)
-    events = parsed_events(open_inputs(spark, data_dir).stream("streaming_landing"))
-    stored = drain_into(lake, LANDED_EVENTS, _for_bronze(lake, events))
+    ingest_raw_events(lake, open_inputs(spark, data_dir))
+    stored = lake.log(BRONZE_EVENTS).read().where("message_id IS NOT NULL")
     return stored.select("message_id", *EVENT.names, "_ingestion_timestamp", "_source_file", "_payload_hash")
 
 
@@ -82,7 +96,7 @@ def stream_contract_split(spark: SparkSession, data_dir: str, lake: Lakehouse |
     Returns where each message went and, if it was rejected, the first rule that it breaks.
     """
     lake = lake or Lakehouse.scratch(spark)
-    bronze, routes = lake.log(VALID_EVENTS), lake.log(MESSAGE_ROUTES)
+    bronze, routes = lake.log(BRONZE_EVENTS), lake.log(MESSAGE_ROUTES)
 
     def route(batch: DataFrame, batch_id: str) -> None:
         messages = materialize(batch, spark)
@@ -93,7 +107,7 @@ def stream_contract_split(spark: SparkSession, data_dir: str, lake: Lakehouse |
             lambda: routes.append(messages, batch_id),
         )
 
-    drain(lake, VALID_EVENTS.name, judged_stream(open_inputs(spark, data_dir)), route)
+    drain(lake, BRONZE_EVENTS.name, judged_stream(open_inputs(spark, data_dir)), route)
     destination = "if(rejection_reason IS NULL, 'bronze', 'quarantine') AS destination"
     return routes.read().selectExpr("message_id", "event_id", destination, "rejection_reason")
 

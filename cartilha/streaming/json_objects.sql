@@ -3,6 +3,7 @@ WITH texts AS (
     SELECT payload AS json_text FROM streaming_landing
     UNION SELECT payload FROM quarantine_records
     UNION SELECT correction FROM quarantine_records
+    UNION SELECT unnest([payload, correction]) FROM quarantine_corrections
 ), objects AS MATERIALIZED (
     -- DuckDB also accepts trailing commas, NaN and Infinity, which JSON does not.
     SELECT json_text FROM texts

@@ -7,36 +7,47 @@ from cartilha.domain import BUSINESS_KEY
 from cartilha.functions import rules
 from cartilha.functions.keys import municipality_code
 from cartilha.operators.columns import aliased, stacked
-from cartilha.operators.joins import lookup, stored_keys
+from cartilha.operators.joins import in_groups, stored_keys
+from cartilha.operators.key_index import stored_matches
 from cartilha.operators.merge import merge
 from cartilha.operators.winners import greatest_per_key, least_per_key
-from cartilha.schemas import BIGINT, DOUBLE, EVENTS, INT, TEXT, TIMESTAMP, schema_of
-from cartilha.serving.stores import Collection, DocumentStore, LakehouseStore
-from cartilha.session import materialize
-from cartilha.silver.canonical import MEASUREMENT, SILVER, as_records, ensure_silver, event_rows
+from cartilha.schemas import DOUBLE, EVENTS, INT, TEXT, TIMESTAMP, schema_of
+from cartilha.serving.stores import Collection, DocumentStore, LakehouseStore, read_back
+from cartilha.session import concurrently, materialize, materialize_measured
+from cartilha.silver.canonical import MEASUREMENT, SILVER, as_records, event_rows
+from cartilha.silver.upkeep import bronze_in_force, ensure_silver
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
-from cartilha.sources.tables import TableSpec
+from cartilha.sources.tables import AppendTable, SnapshotTable, TableSpec
 from cartilha.streaming.events import EVENT_RULES, accepted, judged_stream
 from cartilha.streaming.runner import drain
 
-SERVED_EVENTS = TableSpec("silver.served_events", "The usable event rows behind the live indicators.")
+SERVED_EVENTS = TableSpec(
+    "silver.served_events",
+    "The usable event rows behind the live indicators.",
+    schema_of(
+        ano=INT,
+        id_municipio=TEXT,
+        rede=INT,
+        event_id=TEXT,
+        _ingestion_timestamp=TIMESTAMP,
+        event_time=TIMESTAMP,
+        taxa_alfabetizacao=DOUBLE,
+    ),
+)
+LIVE_SUMS = TableSpec(
+    "silver.live_sums",
+    "Running figures of those events. Grain: ano, id_municipio, rede.",
+    partitions=lambda: {"ano": F.col("ano")},
+)
 LIVE_INDICATORS = Collection("live_indicator", BUSINESS_KEY, partition_by=["ano"])
 
-_LIVE_INDICATOR = schema_of(
-    ano=INT,
-    id_municipio=TEXT,
-    rede=INT,
-    events=BIGINT,
-    mean_rate=DOUBLE,
-    latest_event_time=TIMESTAMP,
-    latest_rate=DOUBLE,
-)
 _USABLE_EVENT = {
     "event_id": "event_id IS NOT NULL",
     **{name: EVENT_RULES[name] for name in ("event_time", *BUSINESS_KEY, "taxa_alfabetizacao")},
 }
 _COPY_ORDER = ["_ingestion_timestamp", "event_time", "taxa_alfabetizacao"]
+_EVENT_KEY = [*BUSINESS_KEY, "event_id"]
 
 
 def _last_arrivals(records: DataFrame) -> DataFrame:
@@ -50,66 +61,101 @@ def _unless_overtaken(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 def first_copies(events: DataFrame) -> DataFrame:
     """The copy of each event that reached a business key first."""
-    return least_per_key(events, [*BUSINESS_KEY, "event_id"], _COPY_ORDER)
+    return least_per_key(events, _EVENT_KEY, _COPY_ORDER)
+
+
+def _summed(*parts: DataFrame) -> DataFrame:
+    measures = aliased(events="sum(events)", rate_sum="sum(rate_sum)", latest="max(latest)")
+    return stacked(*parts).groupBy(*BUSINESS_KEY).agg(*measures)
+
 
+def _as_sums(events: DataFrame) -> DataFrame:
+    latest = "struct(event_time, event_id, taxa_alfabetizacao) AS latest"
+    return events.selectExpr(*BUSINESS_KEY, "1L AS events", "taxa_alfabetizacao AS rate_sum", latest)
 
-def live_indicators(events: DataFrame) -> DataFrame:
-    """Count, mean rate and latest rate per business key, from one row per event."""
-    measures = aliased(
-        events="count(1)",
-        mean_rate="avg(taxa_alfabetizacao)",
-        latest="max(struct(event_time, event_id, taxa_alfabetizacao))",
+
+def _revised_sums(sums: SnapshotTable, served: AppendTable, arriving: DataFrame) -> DataFrame:
+    """The sums of the keys that arriving first copies change.
+
+    New ids are added to the stored sums. Only a key in which a copy overtakes its original is summed up anew.
+    """
+    copy = f"struct({', '.join(_COPY_ORDER)})"
+    originals = stored_matches(served, arriving, _EVENT_KEY, *_COPY_ORDER).groupBy(*_EVENT_KEY)
+    compared, overtakes = materialize_measured(
+        arriving.join(originals.agg(F.expr(f"min({copy}) AS original")), _EVENT_KEY, "left"),
+        F.expr(f"count_if({copy} < original)"),
     )
-    latest = aliased(latest_event_time="latest.event_time", latest_rate="latest.taxa_alfabetizacao")
-    return events.groupBy(*BUSINESS_KEY).agg(*measures).select(*BUSINESS_KEY, "events", "mean_rate", *latest)
+    new = compared.where("original IS NULL")
+    touched = new.select(*BUSINESS_KEY).distinct()
+    revised = _summed(in_groups(sums.read(partitions=sums.partitions_of(touched)), touched), _as_sums(new))
+    if not overtakes:
+        return revised
+    overtaken = compared.where(f"{copy} < original").select(*BUSINESS_KEY).distinct()
+    recounted = _summed(_as_sums(first_copies(in_groups(stacked(served.read(), arriving), overtaken))))
+    return stacked(in_groups(revised, overtaken, "anti"), recounted)
 
 
-def serve_live_indicators(lake: Lakehouse, events: DataFrame, store: DocumentStore) -> None:
-    """After each batch of bronze events, upsert the documents of the keys that it touches.
+def live_indicators(sums: DataFrame) -> DataFrame:
+    """Count, mean rate and latest rate per business key."""
+    latest = ["latest.event_time AS latest_event_time", "latest.taxa_alfabetizacao AS latest_rate"]
+    return sums.selectExpr(*BUSINESS_KEY, "events", "rate_sum / events AS mean_rate", *latest)
 
-    Documents are recomputed from the stored events of those keys and never incremented, so neither a
-    repeated batch nor a copy that overtakes its original can count twice.
+
+def serve_live_indicators(lake: Lakehouse, events: DataFrame, store: DocumentStore) -> DataFrame:
+    """After each batch of bronze events, upsert the documents of the keys that it touches. Returns all of them.
+
+    The sums note the last batch that they include, so a repeated batch cannot count twice.
     """
     usable = events.withColumn("id_municipio", municipality_code()).where(rules.all_met(_USABLE_EVENT))
-    served = lake.log(SERVED_EVENTS)
+    served, sums = lake.log(SERVED_EVENTS), lake.snapshot(LIVE_SUMS)
 
     def refresh(batch: DataFrame, batch_id: str) -> None:
-        served.append(first_copies(batch), batch_id)
-        relevant = served.read()
-        if served.batch_count() > 1:
-            touched = materialize(served.read_batch(batch_id).select(*BUSINESS_KEY).distinct())
-            relevant = first_copies(lookup(relevant, touched, BUSINESS_KEY, "semi"))
-        store.upsert(LIVE_INDICATORS, live_indicators(relevant), batch_id)
-
-    drain(lake, SERVED_EVENTS.name, usable.select(*BUSINESS_KEY, "event_id", *_COPY_ORDER), refresh)
+        arriving, before, note = materialize(first_copies(batch), lake.spark), sums.current(), {"batch": batch_id}
+        if before is None:
+            sums.replace(_summed(_as_sums(arriving)), note)
+        elif before.sources != note:
+            merge(sums, materialize(_revised_sums(sums, served, arriving)), BUSINESS_KEY, sources=note)
+        touched = arriving.select(*BUSINESS_KEY).distinct()
+        documents = live_indicators(in_groups(sums.read(partitions=sums.partitions_of(touched)), touched))
+        concurrently(
+            lake.spark,
+            lambda: served.append(arriving, batch_id),
+            lambda: store.upsert(LIVE_INDICATORS, documents, batch_id),
+        )
+
+    drain(lake, SERVED_EVENTS.name, usable.select(*SERVED_EVENTS.schema.names), refresh)
+    return live_indicators(sums.read() if sums.current() else _summed(_as_sums(served.read())))
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Keep the silver table current by merging valid streamed events into it by record id.
 
-    Only the months that gain or lose a record are rewritten. Arrival order does not matter. Returns the
-    records that came from a message, and whether each updated one that the last rebuild had.
+    Only the years and states of the messages are read and rewritten. Arrival order does not matter.
+    Returns the records that came from a message, and whether each updated one that the last rebuild had.
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
-    start, silver = ensure_silver(lake, inputs.bronze()), lake.snapshot(SILVER)
+    start, silver = ensure_silver(lake, bronze_in_force(lake, inputs)), lake.snapshot(SILVER)
 
     def upsert(records: DataFrame, _: str) -> None:
         changes = materialize(_last_arrivals(records), spark)
-        merge(silver, changes, ["record_id"], resolve=_unless_overtaken, rows_move=True)
+        merge(silver, changes, ["record_id"], resolve=_unless_overtaken)
 
     drain(lake, SILVER.name, as_records(event_rows(accepted(judged_stream(inputs)), "message_id")), upsert)
     streamed = materialize(silver.read().where("message_id IS NOT NULL").select(*MEASUREMENT.names, "message_id"))
-    rebuilt = silver.read(silver.version(start.base or start.number))
+    rebuilt = silver.read(silver.version(start.base or start.number), silver.partitions_of(streamed))
     known = stored_keys(streamed, rebuilt, ["record_id"]).withColumn("action", F.lit("updated"))
     return streamed.join(known, "record_id", "left").select(*streamed.columns, "action").fillna({"action": "inserted"})
 
 
-def stream_serving_indicator(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def stream_serving_indicator(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, store: DocumentStore | None = None
+) -> DataFrame:
     """Maintain a live document per year, municipality and network: running mean and latest reported rate.
 
-    Each event id counts once per key, by its first copy. Returns the documents.
+    Each event id counts once per key, by its first copy. Returns the documents, which go to `store`, by default
+    the lakehouse's own.
     """
     lake = lake or Lakehouse.scratch(spark)
-    store = LakehouseStore(lake)
-    serve_live_indicators(lake, open_inputs(spark, data_dir).stream(EVENTS), store)
-    return store.read(LIVE_INDICATORS, _LIVE_INDICATOR).select(*_LIVE_INDICATOR.names)
+    store = store or LakehouseStore(lake)
+    documents = serve_live_indicators(lake, open_inputs(spark, data_dir).stream(EVENTS), store)
+    return read_back(store, LIVE_INDICATORS, documents).select(*documents.columns)

@@ -199,6 +199,45 @@ class Maker:
                     }
         return self.repeated(list(attempts.values()))
 
+    def line_corrections(self) -> tuple[list[dict], list[dict]]:
+        """Quarantined lines and silver records, and corrections for them."""
+        fixes = [
+            *['{"rede": 3}', '{"rede": "2", "ano": 2031}', '{"sigla_uf": " ba", "rede": 5, "id_municipio": 42}', "{}"],
+            *['{"rede": 1, "rede": 0, "id_municipio": null}', '{"REDE": 3}', '{"rede": 3.0}', '{"rede": [3]}'],
+            *['{"rede": 3, "ano": 2032, "taxa_alfabetizacao": 0.00000010}', '{"rede": 3, "taxa_alfabetizacao": 1e-1}'],
+        ]
+        records, corrections = [], []
+        for number in range(200):
+            row = {name: value for name, value in self.assessment().items() if not name.startswith("_")}
+            line = ",".join(str(row[name] or "") for name in CSV_DATASETS["avaliacao_alfabetizacao"].names)
+            task, text = self.pick([("bronze_batch", line), ("quality", json.dumps(row))], [("ml", line)])
+            record = {"task_name": task, "payload": self.pick([text], [text[:-9], f"{text},"])}
+            origin = {"run_id": "r", "rejection_reason": "rede", "ingestion_timestamp": at(6, 1)}
+            records += [record | origin] * (number % 5)
+            for _ in range(self.pick([1, 2])):
+                unit = self.pick(["fraction", "percent"], [None])
+                fix = {"correction": self.pick(fixes, BROKEN_JSON), "rate_unit": unit}
+                corrections.append({**record, **fix, "correction_id": len(corrections), "submitted_at": at(7, 1)})
+        return records, corrections
+
+    def experiments(self) -> list[dict]:
+        def metric() -> dict:
+            return {"name": self.pick(["rmse", "r2"], ["RMSE"]), "value": self.pick([0.0, 0.2, 0.3], [None, NAN, -0.0])}
+
+        return [
+            {
+                "experiment_run_id": number,
+                "study_id": self.random.randrange(7),
+                "model": self.pick(["linear", "mean"], [None]),
+                "is_baseline": self.pick([False], [True, None], 0.2),
+                "data_version": self.pick(["a", "B", "é"], [None]),
+                "status": self.pick(["SUCCESS"], ["FAILED", "success"]),
+                "started_at": at(6, self.pick([2, 3], [1])),
+                "metrics": self.pick([[metric() for _ in range(3)]], [None, []]),
+            }
+            for number in range(300)
+        ]
+
     def tables(self) -> dict[str, list[dict]]:
         def target() -> float | None:
             return self.pick([0.5, 0.6, 0.7], [None, NAN, 80.0, 0.0, 1.0], 0.3)
@@ -232,7 +271,7 @@ class Maker:
         municipal_targets = [
             {"ano": year, "id_municipio": code, "meta": target()} for year in years for code in CODES[1:]
         ]
-        return {
+        tables = {
             "avaliacao_alfabetizacao": self.repeated([self.assessment() for _ in range(900)]),
             "eventos_streaming": self.events(),
             "streaming_landing": self.messages(),
@@ -245,4 +284,12 @@ class Maker:
             "meta_uf": [{"ano": year, "sigla_uf": state, "meta": target()} for year in years for state in ("SP", "BA")],
             "meta_brasil": [{"ano": year, "meta": target()} for year in years],
             "uf": [{"sigla_uf": state, "nome": state * 2, "regiao": region} for state, region in STATES.items()],
+            "experiment_runs": self.experiments(),
+            "experiment_studies": [
+                {"study_id": number, "name": "rates", "objective": ["rmse", "r2"][number % 2], "maximize": number > 2}
+                for number in range(6)
+            ],
         }
+        rejected, tables["quarantine_corrections"] = self.line_corrections()
+        tables["quarantine_records"] += rejected
+        return tables

@@ -65,7 +65,7 @@ def stored(lake: Lakehouse, table: str) -> DataFrame:
 
 def next_run(lake: Lakehouse) -> Lakehouse:
     """The same lakehouse under a new run id."""
-    return Lakehouse(lake.spark, lake.root.path, prefix=lake.prefix)
+    return lake.for_run()
 
 
 def _close(left: object, right: object) -> bool:

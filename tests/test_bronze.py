@@ -10,7 +10,7 @@ from cartilha.bronze.tables import BRONZE_EVENTS
 from cartilha.quality.errors import ReconciliationError
 from cartilha.schemas import TECHNICAL_METADATA
 from cartilha.sources.inputs import open_inputs
-from tests.rows import STATES, assessment, delivery
+from tests.rows import STATES, assessment, delivery, municipality
 from tests.support import assert_same_rows, at, next_run, rows_of, stored, values
 
 LINE = "2025,SP,0350308,3,750.5,0.8"
@@ -24,7 +24,7 @@ def test_assessments_are_stored_partitioned_with_metadata_and_refusals_are_logge
     data = given(raw_files=[delivery(1, LINE, "1,a/b,,,,"), delivery(2, LINE, header="ano;sigla_uf")])
     for _ in range(2):
         jobs.bronze_batch_assessments(spark, data, lake)
-    table = stored(lake, "bronze.delivered_assessments")
+    table = lake.table("bronze.avaliacao_alfabetizacao").read(with_layout=True)
     assert values(table, "id_municipio", "ano_part", "sigla_uf_part") == [("0350308", 2025, "SP"), (None, 0, "other")]
     assert table.dropna(subset=TECHNICAL_METADATA.names).count() == 2
     assert findings(lake) == ["monitor:refused_assessment_file:file2.csv"]
@@ -35,7 +35,7 @@ def test_a_load_that_loses_a_line_is_not_published(spark, given, lake, monkeypat
     monkeypatch.setattr(loads, "typed_lines", lambda *arguments: typed_lines(*arguments).where("line_no > 2"))
     with pytest.raises(ReconciliationError):
         jobs.bronze_batch_assessments(spark, given(raw_files=[delivery(1, LINE, LINE)]), lake)
-    assert "bronze.delivered_assessments" not in lake.table_names()
+    assert stored(lake, "bronze.avaliacao_alfabetizacao").isEmpty()
 
 
 def test_missing_and_refused_dimensions_do_not_stop_the_others(spark, given, lake):
@@ -107,3 +107,11 @@ def test_a_stopped_compaction_leaves_the_small_files_readable(lake, fragmented,
     with pytest.raises(OSError):
         compact_events(fragmented)
     assert sorted(stored(lake, BRONZE_EVENTS.name).inputFiles()) == sorted(before)
+
+
+def test_the_preview_of_a_register_lists_the_codes_that_loading_would_remove(spark, given):
+    header = "id_municipio,sigla_uf,nome,populacao,renda_per_capita,pct_rural"
+    data = given(municipio=map(municipality, ("3500001", "3500002")), raw_files=[])
+    assert jobs.municipality_register_changes(spark, data).isEmpty()
+    given(raw_files=[delivery(1, "3500001,SP,Vila 3500001,1000,,", dataset="municipio", header=header)])
+    assert values(jobs.municipality_register_changes(spark, data), "id_municipio", "change") == [("3500002", "removed")]

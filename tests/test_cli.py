@@ -55,7 +55,8 @@ def test_files_become_a_mart_and_a_corrected_event_joins_it_in_the_next_run(oper
     fix = {"payload": invalid, "correction": {"sigla_uf": "SP", "event_id": event_id(4)}}
     operator.drop("observability/quarantine/fixes.json", json.dumps(fix))
     assert operator.run("job", "quarantine_replay", "--data", str(operator.root), "--as-of", "2026-08-01") == 0
-    assert operator.run("compact", "events") == operator.run("compact", "audit") == operator.run("run") == 0
+    assert operator.run("compact", "events") == operator.run("compact", "audit") == 0
+    assert operator.run("compact", "assessments") == operator.run("run", "--incremental") == 0
     assert values(operator.table("gold.indicador_municipio"), *figures) == [(pytest.approx(0.7), 4)]
     assert operator.table("gold.indicador_municipio_documents").count() == 1
     assert values(jobs.run_totals(operator.spark, str(operator.root)), "status") == ["SUCCESS", "SUCCESS"]
@@ -63,23 +64,40 @@ def test_files_become_a_mart_and_a_corrected_event_joins_it_in_the_next_run(oper
     assert operator.run("job", "stream_delay_windows", "--data", str(operator.root)) == 0
     assert values(operator.table("observability.delay_windows"), "events") == [3]
 
+    assert operator.run("withdraw", "2026-08-01", "2026-08-01T00:00:01") == 0
+    assert values(operator.table("gold.indicador_municipio"), *figures) == [(pytest.approx(0.6), 3)]
+
 
 def test_nothing_is_ingested_before_the_states_are_known(operator):
     with pytest.raises(ValueError, match="state register"):
         operator.run("run")
 
 
-def test_bulk_imports_keep_leading_zeros_and_are_loaded_once(operator):
-    history = operator.drop("history.csv.gz", ASSESSMENT_HEADER, "2024,SP,0350308,3,alta,81.5")
-    for _ in range(2):
-        assert operator.run("import", "avaliacao_alfabetizacao", history, "--rate-unit", "percent") == 0
-    bronze = operator.table("bronze.avaliacao_alfabetizacao")
-    assert values(bronze, "id_municipio", "media_portugues", "taxa_alfabetizacao") == [("0350308", None, 0.815)]
+def test_imports_keep_leading_zeros_and_load_each_file_once(operator):
+    assert operator.run("import", "uf", operator.drop("all.csv", "sigla_uf,nome,regiao", "SP,São Paulo,Sudeste")) == 0
+    operator.drop("history/a.csv.gz", ASSESSMENT_HEADER, "2024,SP,0350308,3,,81.5", "2024,SP,0350308,2,alta,81.5")
+    command = ["import", "avaliacao_alfabetizacao", str(operator.root / "history"), "--rate-unit", "percent"]
+    assert operator.run(*command) == operator.run(*command) == 0
+    operator.drop("history/b.csv", ASSESSMENT_HEADER, "2023,SP,3500001,0,750,85", "2023,SP,3500001,0,750,0,85")
+    assert operator.run(*command) == 0
+
+    bronze = values(operator.table("bronze.avaliacao_alfabetizacao"), "id_municipio", "taxa_alfabetizacao")
+    assert bronze == [("0350308", 0.815), ("3500001", 0.85)]
+    assert values(operator.table("observability.quarantine_records"), "rejection_reason", "payload") == [
+        ("field_count", "2023,SP,3500001,0,750,0,85"),
+        ("media_portugues", "2024,SP,0350308,2,alta,81.5"),
+    ]
+    imports = operator.table("observability.run_metrics").where("task_name LIKE 'monitor:import:%history'")
+    assert values(imports, "rows_written") == [0, 1, 1]
+
 
+def test_an_import_replaces_the_census_but_never_by_files_with_another_header(operator):
     header = "id_escola,ano,id_municipio,rede,matriculas,docentes,tem_biblioteca,tem_internet"
-    assert operator.run("import", "censo_escolar", operator.drop("census.csv", header, "1,2023,42,3,80,4,true,")) == 0
+    census = operator.drop("census.csv", header, "1,2023,42,3,80,4,true,", "2,2023")
+    assert operator.run("import", "censo_escolar", census) == 0
     assert values(operator.table("bronze.censo_escolar"), "tem_biblioteca", "tem_internet") == [(True, None)]
-    with pytest.raises(Exception, match="header does not conform"):
+    assert values(operator.table("observability.quarantine_records"), "payload") == ["2,2023"]
+    with pytest.raises(ValueError, match="no file has the header"):
         operator.run("import", "meta_brasil", operator.drop("swapped.csv", "meta,ano", "0.6,2025"))
 
 

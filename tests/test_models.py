@@ -10,8 +10,10 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from cartilha import jobs
+from cartilha.models import clusters
 from cartilha.models.clusters import VARIABLES
 from cartilha.models.features import FEATURES
+from cartilha.models.regression import train
 from tests.brute_force import clipped, linear_predictions, lowest_kmeans_cost, rmse
 from tests.rows import STATES, assessment, event, municipality
 from tests.support import add_rows, assert_same_rows, read_rows, rows_of, run_sql, stored, values
@@ -242,3 +244,25 @@ def test_outlier_screening_equals_repeated_removal(spark, awkward, sample, given
     expected = [dict(zip(KEY, key)) | clipped(rates) for key, rates in groups.items()]
     assert any(row["outliers"] for row in expected)
     assert_same_rows(jobs.measurement_outlier_screening(spark, data), expected)
+
+
+def test_one_more_first_year_row_moves_the_model_only_a_little(spark):
+    draw = random.Random(1)
+    later = [(draw.random(), rate, 0, rate) for rate in (draw.random() for _ in range(400))]
+    first = [(rural, None, 0, rural) for rural in (draw.random() for _ in range(330))]
+    schema, weights, predicted = "pct_rural double, previous_rate double, rede int, label double", set(), {}
+    for count in (2, 149, 150, 329, 330):
+        model = train(spark.createDataFrame(later + first[:count], schema), ["pct_rural", "previous_rate"]).model
+        weights.add(model.stages[2].numFeatures)
+        predicted[count] = model.transform(spark.createDataFrame([(1.0, None, 0, 0.0)], schema)).first().prediction
+    assert len(weights) == 1 and predicted[2] < 0.6 and predicted[330] > 0.85
+    assert abs(predicted[150] - predicted[149]) < 0.005 and abs(predicted[330] - predicted[329]) < 0.005
+
+
+def test_clusters_converge_or_fail(spark, larger_sample, lake, monkeypatch):
+    jobs.vulnerability_clusters(spark, larger_sample, lake)
+    (logged,) = stored(lake, "observability.experiment_runs").collect()
+    assert 2 < int(logged.parameters["iterations"]) < clusters.MAX_ITERATIONS and "tolerance" in logged.parameters
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        jobs.vulnerability_clusters(spark, larger_sample)

@@ -66,3 +66,12 @@ def test_a_corrected_event_is_published_once_under_its_new_id(spark, given, lake
         (event_id(1), event_id(11), lake.run_id),
         (event_id(4), event_id(4), lake.run_id),
     ]
+
+
+def test_a_run_that_recovers_has_no_alert_left_but_keeps_its_history(spark, given, lake):
+    def attempt(status, minute):
+        return {"run_id": "r", "task_name": "gold", "status": status, "started_at": at(6, 1, minutes=minute)}
+
+    assert "task_failed" in values(jobs.run_alerts(spark, given(run_metrics=[attempt("FAILED", 0)]), lake), "rule")
+    assert jobs.run_alerts(spark, given(run_metrics=[attempt("SUCCESS", 1)]), lake).isEmpty()
+    assert "task_failed" in values(stored(lake, "observability.run_alerts"), "rule")

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha import jobs
+from cartilha.bronze.tables import BRONZE_EVENTS
 from cartilha.gold.marts import municipality_indicator
-from cartilha.operators import joins
+from cartilha.operators import joins, key_index
 from cartilha.silver.approval import approved_records
 from cartilha.sources.inputs import open_inputs
+from cartilha.sources.layout import dated
 from tests.support import STATEMENTS, assert_matches_statement, at, values
 
 JOINING_OR_SLICING_JOBS = [
@@ -21,11 +23,13 @@ JOINING_OR_SLICING_JOBS = [
     "event_duplicate_report",
     "event_out_of_order",
     "executive_rollup",
+    "experiment_leaderboard",
     "gate_order_audit",
     "gold_incremental_refresh",
     "municipality_ranking",
     "producer_delay_slo",
     "quarantine_backlog",
+    "quarantine_line_replay",
     "quarantine_replay",
     "replay_lineage",
     "run_alerts",
@@ -47,6 +51,7 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_INLINE_VALUES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(key_index, "BUCKETS", 8)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -101,3 +106,25 @@ def test_an_increment_is_filtered_in_the_scan(spark, awkward, plan):
 def test_a_report_reads_only_its_columns(spark, awkward, plan):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan(jobs.approx_rolling_coverage(spark, awkward)))
     assert set(read) == {"id_municipio:string,_ingestion_timestamp:timestamp", "_ingestion_timestamp:timestamp"}
+
+
+def test_stored_ids_are_copied_to_their_buckets_once_and_never_shuffled(spark, lake, nothing_is_small, plan):
+    def events(first: int, last: int):
+        return spark.range(first, last).selectExpr("string(id) AS event_id")
+
+    table = lake.log(BRONZE_EVENTS)
+    for first in (0, 100):
+        table.append(events(first, first + 100), f"from {first}")
+        found = key_index.stored_matches(table, events(90, 110), ["event_id"])
+    steps = re.findall(r"\(\d+\) (Exchange|Sort|\w+Join)", plan(found))
+    assert found.count() == 20 and "Bucketed: true" in plan(found)
+    assert [step for step in steps if step != "Exchange"] == ["ShuffledHashJoin"]
+    assert re.search(r"ShuffledHashJoin.*\n.*Filter.*\n.*Scan parquet", plan(found))
+
+
+def test_an_increment_of_stored_events_skips_the_other_months(spark, awkward, lake, plan):
+    table = lake.log(BRONZE_EVENTS)
+    table.append(open_inputs(spark, awkward)["eventos_streaming"], "history")
+    june = dated(table.read(with_layout=True), "_ingestion_timestamp", since=at(6, 1))
+    assert re.search(r"PartitionFilters: .*month_part#\d+ >= 202606", plan(june))
+    assert june.count() == table.read().where(F.col("_ingestion_timestamp") >= at(6, 1)).count() > 0

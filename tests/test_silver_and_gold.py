@@ -1,14 +1,17 @@
 """Worked examples of the canonical table and the marts, and how they are kept up to date."""
 
 import hashlib
+import re
 
 import pytest
 
 from cartilha import jobs
 from cartilha.gold.marts import MUNICIPALITY_INDICATOR, STATE_SUMMARY
-from cartilha.gold.releases import current_release, offer_loads
+from cartilha.gold.releases import offer_loads
+from cartilha.plans.setup import set_up
+from cartilha.quality.checks import enforce
 from cartilha.quality.errors import QualityGateError
-from cartilha.quality.gates import enforce
+from cartilha.sources import catalog
 from cartilha.sources.inputs import open_inputs
 from tests.rows import STATES, assessment, event, municipality
 from tests.support import assert_same_rows, at, next_run, rows_of, run_sql, stored, values
@@ -121,11 +124,44 @@ def test_readers_keep_the_last_load_that_passed(lake, two_loads):
     assert values(stored(lake, "observability.run_metrics"), "status") == ["FAILED", "FAILED", "SUCCESS", "SUCCESS"]
 
 
-def test_a_release_that_stops_between_its_marts_never_mixes_loads(lake, two_loads, outages):
+def rates_in_sql(lake) -> set[float]:
+    marts = (stored(lake, mart.name) for mart in (MUNICIPALITY_INDICATOR, STATE_SUMMARY))
+    return {rate for mart in marts for rate in values(mart, "taxa_alfabetizacao_media")}
+
+
+def test_a_release_that_stops_before_its_pointer_changes_no_mart(lake, two_loads, outages):
     inputs, early, late = two_loads
     offer_loads(lake, inputs, [early])
-    outages.after(lake, commits=2)
+    outages.after(lake, commits=1)
     with pytest.raises(OSError):
         offer_loads(next_run(lake), inputs, [late])
-    for mart in (MUNICIPALITY_INDICATOR, STATE_SUMMARY):
-        assert values(current_release(lake).read(lake, mart), "taxa_alfabetizacao_media") == [0.5]
+    assert rates_in_sql(lake) == {0.5} and values(lake.rows_of(STATE_SUMMARY.name), "taxa_alfabetizacao_media") == [0.5]
+
+
+def test_sql_readers_see_one_load_after_every_step_of_a_release(spark, lake, two_loads, monkeypatch):
+    inputs, early, late = two_loads
+    offer_loads(lake, inputs, [early])
+    seen, execute = [], spark.sql
+
+    def execute_and_look(statement: str):
+        result = execute(statement)
+        if re.match(r"\s*(CREATE|ALTER|DROP) (TABLE|VIEW)", statement):
+            seen.append(rates_in_sql(lake))
+        return result
+
+    monkeypatch.setattr(spark, "sql", execute_and_look)
+    offer_loads(next_run(lake), inputs, [late])
+    switch = seen.index({0.7})
+    assert switch > 0 and seen == [{0.5}] * switch + [{0.7}] * (len(seen) - switch)
+
+
+def test_setup_completes_a_release_that_stopped_in_the_catalog(lake, two_loads, monkeypatch):
+    inputs, early, late = two_loads
+    offer_loads(lake, inputs, [early])
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(catalog, "create_or_replace_view", None)
+        offer_loads(next_run(lake), inputs, [late])
+    assert rates_in_sql(lake) == {0.5}
+    set_up(lake)
+    assert rates_in_sql(lake) == {0.7}
+    assert len(stored(lake, MUNICIPALITY_INDICATOR.name).inputFiles()) == 1

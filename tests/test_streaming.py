@@ -14,7 +14,7 @@ def test_each_message_lands_in_exactly_one_table(spark, given, lake, outages):
     data = given(streaming_landing=[message(number, text) for number, text in enumerate(texts)], uf=STATES)
     outages.survive(lake, lambda: jobs.stream_contract_split(spark, data, lake))
 
-    bronze = stored(lake, "bronze.valid_events")
+    bronze = stored(lake, "bronze.eventos_streaming")
     assert values(bronze, "event_id", "_pipeline_run_id") == [(event_id(1), lake.run_id)]
     quarantine = stored(lake, "observability.quarantine_records")
     assert values(quarantine, *quarantine.columns) == [
@@ -69,3 +69,12 @@ def test_percentile_state_does_not_grow_with_the_events(spark, given, lake):
     events = [event(number, event_time=at(5, 1, seconds=-100 - number / 50)) for number in range(5000)]
     jobs.approx_delay_percentiles(spark, given(eventos_streaming=events), lake)
     assert stored(lake, "observability.delay_histogram").count() <= math.log(2, 1.01) + 2
+
+
+def test_numbers_keep_their_text(spark, given):
+    written = ["1.0", "1.00", "1e0", "10e-1", "35503080.0", "1e999", "-0", '{"a":[1.10,"2.50"]}']
+    texts = [payload(1).replace('"1.0"', number) for number in [*written, "01", "1.", "{1:2}"]]
+    data = given(streaming_landing=[message(number, text) for number, text in enumerate(texts)], uf=STATES)
+    events = jobs.bronze_stream_events(spark, data).orderBy("message_id").collect()
+    assert [event.schema_version for event in events] == [*written, None, None, None]
+    assert values(jobs.stream_contract_split(spark, data).where("destination = 'bronze'"), "message_id") == [0]

@@ -10,7 +10,7 @@ from cartilha.sources.lakehouse import Lakehouse
 from tests.rows import STATES, assessment, delivery, event, message, municipality, payload
 from tests.support import add_rows, assert_same_rows, at, next_run, rows_of, stored, values
 
-RUN_TIMES = ["processed_at", "updated_at", "logged_at", "started_at", "finished_at"]
+RUN_TIMES = ["processed_at", "updated_at", "logged_at", "started_at", "finished_at", "judged_at", "age_seconds"]
 LOAD = {
     "avaliacao_alfabetizacao": [assessment(), assessment(id_municipio=None), assessment(ano=1)],
     "eventos_streaming": [event(1)],
@@ -63,6 +63,7 @@ def test_the_reports_understand_the_log_that_a_run_writes(spark, finished):
     assert values(totals, "run_id", "status", "tasks", "max_event_time") == [(finished.run_id, "SUCCESS", 9, at(5, 1))]
     assert jobs.gate_order_audit(spark, finished.root.path).isEmpty()
     assert jobs.run_resume_plan(spark, finished.root.path).isEmpty()
+    assert values(jobs.experiment_leaderboard(spark, finished.root.path), "model", "is_champion") == [("mean", True)]
 
 
 def test_repeating_a_run_changes_no_table(spark, data, finished):
