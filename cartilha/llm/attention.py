@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from cartilha.llm.ragged import Ragged, offsets_of, ranges
 
@@ -19,7 +18,8 @@ from cartilha.llm.ragged import Ragged, offsets_of, ranges
 STEP_TOKENS = 960
 
 _UNSEEN_COUNT = 0.1
-_LARGEST_LOGIT = np.float32(30)
+_LARGEST_EXPONENT = np.float32(44)
+_LOG2_E = 1.4426950408889634
 
 
 class Shape(NamedTuple):
@@ -44,6 +44,7 @@ class Weights(NamedTuple):
 class _Activations(NamedTuple):
     current: np.ndarray
     windows: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     scale: np.ndarray
@@ -52,13 +53,15 @@ class _Activations(NamedTuple):
     odds: np.ndarray
 
 
-def _row_sums(matrix: np.ndarray, copies: int) -> np.ndarray:
-    """Each row's sum, so many times side by side. A product is much faster than summing or spreading short rows."""
-    return matrix @ np.ones((matrix.shape[1], copies), matrix.dtype)
+def _overlapping(rows: np.ndarray, block: int) -> np.ndarray:
+    """A view of every block of rows together with the next one."""
+    shape = (len(rows) // block - 1, 2 * block, rows.shape[1])
+    return np.ndarray(shape, rows.dtype, rows, strides=(block * rows.strides[0], *rows.strides))
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    """Faster than powers of e, into which scaling the small weight matrices turns them."""
+    return np.exp2(exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents), out=exponents)
 
 
 def _classes_by_mass(descending: np.ndarray, classes: int) -> np.ndarray:
@@ -89,6 +92,7 @@ class AttentionModel:
         apart = shape.block + np.arange(shape.block)[:, None] - np.arange(2 * shape.block)
         self._visible = (apart >= 0) & (apart <= shape.block)
         self._apart = np.where(self._visible, apart, 0)
+        self._ones = np.ones((max(shape.width, 2 * shape.block, shape.classes),) * 2, np.float32)
 
         # With no output weights yet, the model starts as the unigram model of the counts.
         random, square = np.random.default_rng(seed), (shape.width, shape.width)
@@ -126,27 +130,31 @@ class AttentionModel:
             stop = min(start + size, len(stream))
             yield stream[start - block - 1 : stop - 1], slice(start, stop)
 
+    def _row_sums(self, matrix: np.ndarray, copies: int) -> np.ndarray:
+        """Each row's sum, so many times side by side. A product is much faster than summing or spreading short rows."""
+        return matrix @ self._ones[: matrix.shape[1], :copies]
+
     def _forward(self, weights: Weights, rows: np.ndarray) -> _Activations:
         width, block = self.shape.width, self.shape.block
         embedded = weights.embeddings.take(rows, axis=0)
-        current, (row_bytes, item_bytes) = embedded[block:], embedded.strides
-        count = len(current) // block
-        windows = as_strided(embedded, (count, 2 * block, width), (block * row_bytes, row_bytes, item_bytes))
-        queries = (current @ weights.query).reshape(count, block, width)
+        current, windows = embedded[block:], _overlapping(embedded, block)
+        # Small products are much faster if their second factor is stored row by row.
+        keys = _overlapping(np.asfortranarray(embedded), block).transpose(0, 2, 1)
+        queries = (current @ (weights.query * _LOG2_E)).reshape(-1, block, width)
 
         # Neither softmax is normalised in place: dividing the narrow results is cheaper.
-        attention = _exponentiate(queries @ windows.transpose(0, 2, 1))
+        attention = _powers_of_two(queries @ keys)
         attention *= np.exp(weights.distance)[self._apart] * self._visible
-        scale = np.reciprocal(_row_sums(attention.reshape(-1, 2 * block), width))
+        scale = np.reciprocal(self._row_sums(attention.reshape(-1, 2 * block), width))
         context = (attention @ windows).reshape(-1, width)
         context *= scale
 
         hidden = context @ weights.mix
         hidden += current
-        np.clip(hidden, 0, np.inf, out=hidden)
+        hidden.clip(0, np.inf, out=hidden)
         hidden[:, 0] = 1
-        odds = _exponentiate(hidden @ weights.output)
-        return _Activations(current, windows, queries, attention, scale, context, hidden, odds)
+        odds = _powers_of_two(hidden @ (weights.output * _LOG2_E))
+        return _Activations(current, windows, keys, queries, attention, scale, context, hidden, odds)
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class lies in the flattened odds."""
@@ -156,9 +164,10 @@ class AttentionModel:
         """The probability of each whole text, its end included."""
         stream, positions = self.lay_out(texts)
         weights, logs = self.views(self.parameters), self.log_share.take(stream)
+        ones = self._ones[0, : self.shape.classes]
         for tokens, predicted in self.steps(stream):
             odds = self._forward(weights, self.row_of.take(tokens)).odds
-            logs[predicted] += np.log(odds.take(self._cells(stream[predicted])) / _row_sums(odds, 1).ravel())
+            logs[predicted] += np.log(odds.take(self._cells(stream[predicted])) / (odds @ ones))
         return positions.totals(logs) / np.log(10)
 
     def gradient(self, weights: Weights, tokens: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -167,7 +176,7 @@ class AttentionModel:
         rows = self.row_of.take(tokens)
         state = self._forward(weights, rows)
 
-        total = _row_sums(state.odds, 1).ravel()
+        total = state.odds @ self._ones[0, : self.shape.classes]
         excess, share = state.odds, np.repeat(counted / total, width).reshape(-1, width)
         excess.ravel()[self._cells(targets)] -= total
         d_hidden = excess @ weights.output.T.copy()
@@ -178,12 +187,12 @@ class AttentionModel:
         d_context *= state.scale
         d_blocks = d_context.reshape(-1, block, width)
 
-        d_scores = d_blocks @ state.windows.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * state.context, 2 * block).reshape(d_scores.shape)
+        d_scores = d_blocks @ state.keys
+        d_scores -= self._row_sums(d_context * state.context, 2 * block).reshape(d_scores.shape)
         d_scores *= state.attention
         d_queries = (d_scores @ state.windows).reshape(-1, width)
         d_windows = state.attention.transpose(0, 2, 1) @ d_blocks
-        d_windows += d_scores.transpose(0, 2, 1) @ state.queries
+        d_windows += d_scores.transpose(0, 2, 1) @ (state.queries * (1 / _LOG2_E))
 
         d_embedded = np.zeros((len(d_windows) + 1, block, width), d_windows.dtype)
         d_embedded[1:] = d_windows[:, block:]

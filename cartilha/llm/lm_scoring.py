@@ -25,16 +25,13 @@ from cartilha.operators.columns import private_name
 from cartilha.operators.joins import salted_join
 from cartilha.session import materialize_measured
 
-# The counts of the most frequent words are sent to every task, up to this size. All others are joined.
+# The most frequent words and their counts are sent to every task, up to this size. All others are joined.
 FREQUENT_BYTES = 8 * 1024 * 1024
 
 # Texts are dealt into phases in these proportions, and copies are averaged after each. Short early phases keep the
 # copies close enough to each other to be averaged.
 PHASES = (1, 7, 56)
 
-# No word is empty, so the empty string can stand for the end token.
-_END = ""
-
 # Subwords never span two words, and a very long word is spelt in parts.
 _WORD_PIECES = " [^ ]{0,63}|[^ ]{1,64}"
 
@@ -59,49 +56,81 @@ class _Subwords:
         return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes.take(ids)), word_starts))
 
 
+class _Lexicon:
+    """The frequent words with their counts and subwords, so that tasks need to spell only the others."""
+
+    def __init__(self, frequent: pa.Table, subwords: _Subwords):
+        self.words, self.subwords = frequent["word"].combine_chunks(), subwords
+        self.counts = frequent["count"].to_numpy()
+        self.spelled = subwords.of(self.words)
+
+    def read(self, texts: pa.Array) -> tuple[pa.Array, Ragged, Ragged]:
+        """The texts' other words, each text as positions in the frequent and those words, and each as subwords."""
+        words, worded = split_words(texts)
+        in_batch = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        others = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(others))
+        placed = Ragged(places.take(worded.values), worded.offsets)
+        return others, placed, placed.expand(self.spelled.followed_by(self.subwords.of(others)))
+
+
 class LanguageModel(NamedTuple):
-    """What was learnt: the `count` of each `word`, their sum and number, and the attention model."""
+    """What was learnt: the number of all `tokens` and of `distinct` ones, their counts, and the attention model."""
 
-    counts: DataFrame
     tokens: int
     distinct: int
-    subwords: _Subwords
+    ends: int
+    frequent: _Lexicon
+    rare: DataFrame
     attention: AttentionModel
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts per batch. The null word counts the ends of texts."""
     for batch in batches:
         words, texts = split_words(batch["text"])
         counts = np.bincount(texts.values, minlength=len(words))
         yield pa.record_batch({"word": words, "count": counts}).filter(counts > 0)
-        yield pa.record_batch({"word": pa.array([_END], words.type), "count": [len(batch)]})
+        yield pa.record_batch({"word": pa.nulls(1, words.type), "count": [len(batch)]})
 
 
 def _subword_counts(counts: DataFrame, subwords: _Subwords) -> np.ndarray:
-    """How often each token id occurs, from the counts of the words. The last id is the end token."""
-    end = len(subwords.token_bytes)
+    """How often each token id occurs, from the counts of the words."""
+    size = len(subwords.token_bytes)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(end + 1)
+        totals = np.zeros(size)
         for batch in batches:
             spelled = subwords.of(batch["word"])
-            is_end = np.repeat(pc.binary_length(batch["word"]).to_numpy() == 0, spelled.lengths)
-            times = np.repeat(batch["count"].to_numpy(), spelled.lengths)
-            totals += np.bincount(np.where(is_end, end, spelled.values), times, end + 1)
+            totals += np.bincount(spelled.values, np.repeat(batch["count"].to_numpy(), spelled.lengths), size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
 
     found = map_batches(counts, spell, "id bigint, count double").groupBy("id").agg(F.sum("count")).toArrow()
-    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), end + 1)
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size)
 
 
-def _train_phase(model: AttentionModel, subwords: _Subwords, texts: DataFrame, tokens_before: int) -> int:
+def _frequent_from(counts: DataFrame, max_bytes: int) -> int:
+    """The lowest count such that the words with that count or more take at most `max_bytes`."""
+    # Counts are grouped by their leading four bits, which leaves a few hundred groups at most.
+    dropped = "greatest(0, length(bin(count)) - 4)"
+    upper = F.expr(f"shiftleft(shiftright(count, {dropped}) + 1, {dropped})")
+    size = 0
+    for above, group_bytes in sorted(counts.groupBy(upper).agg(F.sum(F.octet_length("word") + 12)).collect())[::-1]:
+        size += group_bytes
+        if size > max_bytes:
+            return above
+    return 1
+
+
+def _train_phase(model: AttentionModel, lexicon: _Lexicon, texts: DataFrame, tokens_before: int) -> int:
     """Train a copy per partition, set the model to their mean weighted by tokens, and return the most one copy saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(model, tokens_before)
         for batch in batches:
-            words, worded = split_words(batch["text"])
-            trainer.learn(worded.expand(subwords.of(words)))
+            trainer.learn(lexicon.read(batch["text"])[2])
         if trainer.tokens:
             cells = np.arange(len(trainer.parameters), dtype=np.int32)
             tokens = np.full(len(cells), trainer.tokens)
@@ -123,6 +152,7 @@ def train_language_model(
     text_col: str = "text",
     shape: Shape = Shape(),
     phases: Sequence[int] = PHASES,
+    frequent_bytes: int = FREQUENT_BYTES,
 ) -> LanguageModel:
     """Learn from every row, a repeated one as often as it occurs. A null or empty text is just its end token.
 
@@ -132,31 +162,20 @@ def train_language_model(
     texts, subwords = documents.select(text_of(text_col).alias("text")), _Subwords(ranks)
     per_batch = map_batches(texts, _count_words, "word string, count bigint")
     summed = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
-    counts, (tokens, distinct) = materialize_measured(summed, F.expr("struct(coalesce(sum(count), 0), count(1))"))
+    totals = F.expr("struct(coalesce(sum(count), 0), count(1), coalesce(sum(if(word IS NULL, count, 0)), 0))")
+    stored, (tokens, distinct, ends) = materialize_measured(summed, totals)
 
-    attention, seen = AttentionModel(_subword_counts(counts, subwords), shape), 0
+    counts = stored.where("word IS NOT NULL")
+    is_frequent = F.col("count") >= _frequent_from(counts, frequent_bytes)
+    lexicon = _Lexicon(counts.where(is_frequent).toArrow().sort_by([("count", "descending")]), subwords)
+    attention, seen = AttentionModel(np.append(_subword_counts(counts, subwords), ends), shape), 0
     lot = F.pmod(F.xxhash64("text"), F.lit(sum(phases)))
     for first, end in pairwise(accumulate(phases, initial=0)):
-        seen += _train_phase(attention, subwords, texts.where(lot.between(first, end - 1)), seen)
-    return LanguageModel(counts, tokens, distinct, subwords, attention)
-
-
-def _frequent_from(counts: DataFrame, max_bytes: int) -> int:
-    """The lowest count such that the words with that count or more take at most `max_bytes`."""
-    # Counts are grouped by their leading four bits, which leaves a few hundred groups at most.
-    dropped = "greatest(0, length(bin(count)) - 4)"
-    upper = F.expr(f"shiftleft(shiftright(count, {dropped}) + 1, {dropped})")
-    size = 0
-    for above, group_bytes in sorted(counts.groupBy(upper).agg(F.sum(F.octet_length("word") + 12)).collect())[::-1]:
-        size += group_bytes
-        if size > max_bytes:
-            return above
-    return 1
+        seen += _train_phase(attention, lexicon, texts.where(lot.between(first, end - 1)), seen)
+    return LanguageModel(tokens, distinct, ends, lexicon, counts.where(~is_frequent), attention)
 
 
-def score_texts(
-    documents: DataFrame, model: LanguageModel, *, text_col: str = "text", frequent_bytes: int = FREQUENT_BYTES
-) -> DataFrame:
+def score_texts(documents: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """Every row, repeated ones too, with these columns in place of its text. A null text is empty.
 
     - `n_tokens`: its words and its end, and `n_known`: those of them seen in training.
@@ -165,25 +184,20 @@ def score_texts(
 
     Frequent words are looked up in the tasks and rare ones joined, so no text is shuffled and no word is hot.
     """
-    is_frequent = F.col("count") >= _frequent_from(model.counts, frequent_bytes)
-    frequent = model.counts.where(is_frequent).toArrow().combine_chunks()
-    subwords, attention = model.subwords, model.attention
+    lexicon, attention, ends = model.frequent, model.attention, model.ends
+    log_counts = np.log10(lexicon.counts + 1)
 
     def score(texts: pa.Array) -> tuple:
-        words, worded = split_words(texts)
-        spelled = worded.expand(subwords.of(words))
-        tokens = pa.concat_arrays([words, pa.array([_END], words.type)])
-        ended = Ragged(np.insert(worded.values, worded.offsets[1:], len(words)), offsets_of(worded.lengths + 1))
-        counts = frequent["count"].take(pc.index_in(tokens, frequent["word"])).fill_null(0).to_numpy()
-        known = ended.totals(np.sign(counts))
-        others = tokens.take(ended.values[(counts == 0).take(ended.values)])
+        others, placed, spelled = lexicon.read(texts)
+        is_other = placed.values >= len(lexicon.words)
+        other_offsets = offsets_of(is_other)[placed.offsets]
         return (
-            ended.lengths,
-            known,
-            ended.totals(np.log10(counts + 1)),
+            placed.lengths + 1,
+            placed.lengths - np.diff(other_offsets) + (ends > 0),
+            placed.totals(np.pad(log_counts, (0, len(others)))) + math.log10(ends + 1),
             spelled.lengths + 1,
             attention.log10_probabilities(spelled),
-            pa.LargeListArray.from_arrays(offsets_of(ended.lengths - known), others),
+            pa.LargeListArray.from_arrays(other_offsets, others.take(placed.values[is_other] - len(lexicon.words))),
         )
 
     row, rare, found = (private_name(stem) for stem in ("row", "rare", "found"))
@@ -191,7 +205,7 @@ def score_texts(
     partial = numbered(with_batch_results(documents, score, schema, text_of(text_col)).drop(text_col), row)
 
     rare_words = partial.select(row, F.explode(rare).alias("word"))
-    looked_up = salted_join(rare_words, model.counts.where(~is_frequent), ["word"], "inner")
+    looked_up = salted_join(rare_words, model.rare, ["word"], "inner")
     sums = looked_up.groupBy(row).agg(F.expr("struct(count(1) AS known, sum(log10(count + 1)) AS logs)").alias(found))
     per_token = math.log10(model.tokens + model.distinct + 1)
     completed = {

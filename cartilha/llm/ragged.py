@@ -36,6 +36,11 @@ class Ragged(NamedTuple):
         sums[filled] = np.add.reduceat(table.take(self.values), self.offsets[:-1][filled])
         return sums
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """These lists, and then the other's."""
+        offsets = np.append(self.offsets, other.offsets[1:] + self.offsets[-1])
+        return Ragged(np.append(self.values, other.values), offsets)
+
     def expand(self, parts: "Ragged") -> "Ragged":
         """The same lists with every value `v` replaced by all of `parts`' list `v`."""
         taken = pa.LargeListArray.from_arrays(parts.offsets, parts.values).take(self.values)

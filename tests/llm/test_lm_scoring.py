@@ -85,9 +85,9 @@ def test_the_baseline_matches_plain_counting(spark, ranks, frequent_bytes):
         return [*(text or "").encode().lower().split(), None]
 
     counts = Counter(token for text in training for token in tokens(text))
-    trained = train_language_model(documents(spark, training), ranks)
+    trained = train_language_model(documents(spark, training), ranks, frequent_bytes=frequent_bytes)
     assert (trained.tokens, trained.distinct) == (counts.total(), len(counts))
-    rows = by_id(score_texts(documents(spark, scored), trained, frequent_bytes=frequent_bytes))
+    rows = by_id(score_texts(documents(spark, scored), trained))
     for row, found in zip(rows, map(tokens, scored), strict=True):
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in found)
         assert (row["n_tokens"], row["n_known"]) == (len(found), sum(token in counts for token in found))
