@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm.frames import BATCH_BYTES, map_batches, one_per_key, text_of, with_row_results
+from cartilha.llm.frames import BATCH_BYTES, map_batches, one_per_key, with_row_results
 from cartilha.llm.warc_records import FIELDS, IDENTICAL_PAYLOAD, parse_archive, record_bytes
 from cartilha.operators.columns import aliased, column, stacked
 from cartilha.operators.joins import lookup, salted_join
