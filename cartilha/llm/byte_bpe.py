@@ -6,12 +6,9 @@ wrong. But from the first boundary that it shares with the chunk before it, the
 between a chunk's seams are then encoded, and give exactly the ids of encoding the text in one go.
 """
 
-from array import array
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -19,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.frames import numbered, text_of, with_batch_results, with_row_results
-from cartilha.llm.ragged import offsets_of
+from cartilha.llm.piece_merges import PieceMerger
+from cartilha.llm.ragged import Ragged
 from cartilha.operators.columns import column, private_name
 from cartilha.session import materialize
 
@@ -31,46 +29,6 @@ OVERLAP_CHARS = 256
 
 # Where a piece ends may depend on so many characters after it.
 _LOOKAHEAD = 2
-_CACHED_CHARS = 3_000_000
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: the adjacent pair of lowest rank is joined, leftmost first, until none has a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # The part that starts at byte i ends at `ends[i]`, and the one before it starts at `before[i]`.
-    ends, before = list(range(1, size + 2)), list(range(-1, size))
-    queue = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-    heapify(queue)
-    while queue:
-        _, start, end = heappop(queue)
-        middle = ends[start]
-        if not middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heappush(queue, (rank, before[start], end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heappush(queue, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
-class _PieceCache(dict):
-    """The packed ids of the pieces met lately. It is emptied when it has grown to a fixed size."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        self.chars = 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self.chars > _CACHED_CHARS:
-            self.clear()
-            self.chars = 0
-        self.chars += len(piece)
-        packed = self[piece] = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        return packed
 
 
 class _Encoder:
@@ -79,7 +37,7 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int):
         if not _LOOKAHEAD < overlap_chars <= chunk_chars:
             raise ValueError(f"the overlap must be over {_LOOKAHEAD} characters, and at most a chunk")
-        self.cache = _PieceCache(ranks)
+        self.merger = PieceMerger(ranks)
         self.pattern = regex.compile(pattern)
         self.step = chunk_chars
         self.overlap = overlap_chars
@@ -106,19 +64,20 @@ class _Encoder:
 
     def with_ids(self, rows: DataFrame, text: Column, start: str = "0", end: str = "int(NULL)") -> DataFrame:
         """Add the `token_ids` of the pieces between two boundaries, by default those of the whole text."""
-        pattern, cache = self.pattern, self.cache
+        pattern, merger = self.pattern, self.merger
 
-        def encode_between(chunk: str, first: int, last: int | None) -> bytes:
+        def split_between(chunk: str, first: int, last: int | None) -> pa.Array:
             # Splitting runs on past the last boundary, because the piece before it may depend on what follows.
             pieces = pattern.findall(chunk, first)
             if last is not None:
                 del pieces[list(accumulate(map(len, pieces), initial=first)).index(last) :]
-            return b"".join(map(cache.__getitem__, pieces))
+            return pa.array([pieces], pa.list_(pa.string()))
 
         def encode_batch(*arrays: pa.Array) -> list[pa.Array]:
-            packed = list(map(encode_between, *(values.to_pylist() for values in arrays)))
-            offsets = offsets_of(np.array([len(ids) // 4 for ids in packed]))
-            return [pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))]
+            split = pa.concat_arrays(list(map(split_between, *(values.to_pylist() for values in arrays))))
+            pieces = split.values.dictionary_encode()
+            ids = Ragged(pieces.indices.to_numpy(), split.offsets.to_numpy()).expand(merger.merge(pieces.dictionary))
+            return [pa.LargeListArray.from_arrays(ids.offsets, ids.values)]
 
         return with_batch_results(rows, encode_batch, "token_ids array<int>", text, F.expr(start), F.expr(end))
 
