@@ -24,7 +24,7 @@ from cartilha.quality.errors import QualityGateError
 from cartilha.quarantine.store import QUARANTINE
 from cartilha.serving.remote import mongo_store
 from cartilha.serving.stores import DocumentStore
-from cartilha.session import build_session, materialize
+from cartilha.session import build_session, materialize, releasing_scratch
 from cartilha.silver.withdrawal import withdraw_load
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
@@ -203,8 +203,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartilha").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+        with releasing_scratch(spark):
+            options.action(spark, options)
     except QualityGateError as error:
         print(error, file=sys.stderr)
         return 1

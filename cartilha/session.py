@@ -1,9 +1,11 @@
 """The Spark session, the shared scratch folder, and small helpers that need either."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartilha.sources.files import Folder
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # Results do not depend on any of these; they only make jobs faster or easier to read.
@@ -29,6 +33,13 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each open `releasing_scratch`, the folders that `materialize` has made since.
+_MADE: list[list[str]] = []
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, `spark-submit` decides."""
@@ -51,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file://{_private_folder().name}"
 
@@ -69,9 +80,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
+    if _MADE:
+        _MADE[-1].append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end, remove what any thread has materialized meanwhile. Results must be stored or read by then."""
+    _MADE.append([])
+    try:
+        yield
+    finally:
+        for path in _MADE.pop():
+            Folder(spark, path).remove()
+
+
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, but also return an aggregate of the rows, taken in the same pass."""
     observation = Observation()

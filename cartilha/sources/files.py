@@ -25,7 +25,7 @@ def modified_at(spark: SparkSession, uri: str) -> datetime:
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names are relative to it. Nothing here deletes."""
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
@@ -69,6 +69,10 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {self / name} to {new_name}")
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the same run has made."""
+        self._fs.delete(self._new_path(self.path), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.plans.setup import set_up
-from cartilha.session import concurrently, materialize, shared_folder
+from cartilha.session import concurrently, materialize, releasing_scratch, shared_folder
 from cartilha.sources.lakehouse import CHECKPOINTS_FOLDER, LANDING_FOLDER, LAYERS, WORKING_FOLDERS, Lakehouse
 from cartilha.sources.tables import TableSpec
 from tests.support import stored, values
@@ -120,8 +120,16 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_the_scratch_rows_of_the_enclosed_work_are_released(spark):
+    earlier = materialize(spark.range(3))
+    with releasing_scratch(spark):
+        (made, *_) = materialize(earlier).inputFiles()
+    assert earlier.count() == 3 and not Path(made.removeprefix("file:")).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
