@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.functions import csv_text
 from cartilha.monitoring.audit import record_findings
 from cartilha.operators.columns import aliased, computed_once
-from cartilha.operators.joins import broadcast_if_small, lookup
+from cartilha.operators.joins import is_small, lookup, materialize_sized
 from cartilha.operators.winners import greatest_per_key
 from cartilha.schemas import CSV_DATASETS, csv_columns
 from cartilha.sources.delivered_files import UNRECOGNISED, bulk_names, is_bulk, numbered_lines, plain_lines
@@ -20,13 +20,14 @@ DELIVERY_ORDER = ["delivered_at", "file_id"]
 
 def having_ids(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
     """The deliveries with a `file_id` in `chosen`. Choosing by id keeps file contents out of aggregations."""
-    return deliveries.join(broadcast_if_small(chosen.select("file_id")), "file_id", "semi")
+    ids = chosen.select("file_id")
+    return deliveries.join(F.broadcast(ids) if is_small(chosen) else ids, "file_id", "semi")
 
 
 def latest_deliveries(deliveries: DataFrame, *datasets: str) -> DataFrame:
     """The last delivery of each file name, if it feeds one of the datasets."""
     latest = greatest_per_key(deliveries.select("file_name", *DELIVERY_ORDER), ["file_name"], DELIVERY_ORDER)
-    return having_ids(deliveries.where(F.col("dataset").isin(*datasets)), latest)
+    return having_ids(deliveries.where(F.col("dataset").isin(*datasets)), materialize_sized(latest.select("file_id")))
 
 
 def expected_header(datasets: Iterable[str] = CSV_DATASETS) -> Column:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import lookup, materialize_sized
 from cartilha.session import concurrently, materialize
 
 _SLICES_PER_UNIT = 1024
@@ -136,8 +136,8 @@ def with_ranks(rows: DataFrame, value: str, slices: Column, **scopes: Sequence[s
 
     def ranks(scope: str) -> DataFrame:
         rank, count = f"total - preceding - frequency + 1 AS {scope}_rank", f"total AS {scope}_count"
-        keys = scopes[scope]
-        return materialize(distribution(rows, keys, value, slices=slices).selectExpr(*keys, value, rank, count))
+        values = distribution(rows, scopes[scope], value, slices=slices)
+        return materialize_sized(values.selectExpr(*scopes[scope], value, rank, count))
 
     ranked = rows
     for keys, table in zip(scopes.values(), concurrently(rows.sparkSession, *(partial(ranks, it) for it in scopes))):
