@@ -4,12 +4,14 @@ A linear softmax over that mean is trained by stochastic gradient descent on a b
 calibrated on examples that it has not seen, so that a rejection limit means what it says for short texts too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.frames import text_of, with_batch_results
@@ -29,6 +31,12 @@ _LONGEST_PHRASE = 24
 _EMBEDDING_RATE = 4.0
 _OUTPUT_RATE = 0.05
 _CALIBRATION_SHARE = 5
+_WORDS_AT_ONCE = 8192
+
+
+def has_letter(text_col: str) -> Column:
+    """Whether the text can have a language at all."""
+    return text_of(text_col).rlike(r"\p{L}")
 
 
 def _subwords(words: pa.Array) -> Ragged:
@@ -49,7 +57,12 @@ def _subwords(words: pa.Array) -> Ragged:
         if last:
             buckets[:, last - 1] = state >> (32 - BUCKET_BITS)
     inside = room[:, None] > np.arange(1, LONGEST_SUBWORD)
-    return Ragged(buckets[inside].astype(np.intp), offsets_of(np.minimum(room, LONGEST_SUBWORD) - 1)[offsets])
+    return Ragged(buckets[inside], offsets_of(np.minimum(room, LONGEST_SUBWORD) - 1)[offsets])
+
+
+def _in_slices(words: pa.Array) -> Iterator[Ragged]:
+    """The subwords of a few words at a time, since they take thirty times the space."""
+    return (_subwords(words[start : start + _WORDS_AT_ONCE]) for start in range(0, len(words), _WORDS_AT_ONCE))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -70,11 +83,17 @@ class LanguageClassifier:
     sharpness: float = 1.0
     half_evidence: float = 1.0
 
-    def logits(self, texts: Ragged, subwords: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The raw scores of texts given as words, and their numbers of subwords. Each word is embedded once."""
-        counts = texts.totals(subwords.lengths)
-        sums = np.stack([texts.totals(subwords.totals(row).astype(np.float64)) for row in self.embeddings], axis=1)
-        return sums / np.maximum(counts, 1)[:, None] @ self.output, counts
+    def logits(self, texts: Ragged, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The raw scores of texts given as positions among words, and their numbers of subwords.
+
+        Each word is embedded once. The output layer is linear, so it comes first where that leaves less to add.
+        """
+        table, output = self.embeddings, self.output
+        if len(self.languages) < DIMENSIONS:
+            table, output = output.T.astype(np.float32) @ table, np.eye(len(self.languages))
+        per_word = np.hstack([[part.lengths, *map(part.totals, table)] for part in _in_slices(words)])
+        counts, *sums = map(texts.totals, per_word)
+        return np.transpose(sums / np.maximum(counts, 1)) @ output, counts
 
     def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language."""
@@ -85,7 +104,7 @@ class LanguageClassifier:
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words, worded = split_words(texts)
-        logits, counts = self.logits(worded, _subwords(words))
+        logits, counts = self.logits(worded, words)
         likeliest = np.array(self.languages, object)[logits.argmax(axis=1)]
         confidence = self.probabilities(logits, counts).max(axis=1)
         return np.where(counts > 0, likeliest, UNDETERMINED), np.where(counts > 0, confidence, 0.0)
@@ -155,7 +174,7 @@ def train_language_classifier(
     knows no language and calls every text `und`.
     """
     labelled = documents.select(column(label_col).cast("string").alias("label"), text_of(text_col).alias("text"))
-    usable = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("label").isNotNull() & has_letter("text"))
     sample = _sample(usable, max_examples, example_chars)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
 
@@ -167,7 +186,7 @@ def train_language_classifier(
         return model
 
     words, texts = split_words(sample["text"].combine_chunks())
-    subwords = _subwords(words)
+    subwords = reduce(Ragged.followed_by, _in_slices(words))
     set_aside = sample["place"].to_numpy() % _CALIBRATION_SHARE == 0
     for step, chosen in enumerate(random.choice(np.flatnonzero(~set_aside), (steps, _BATCH))):
         phrases = _phrases(texts, chosen, _LONGEST_PHRASE, random)
@@ -176,7 +195,7 @@ def train_language_classifier(
         return model
     chosen = np.repeat(np.flatnonzero(set_aside), 4)
     phrases = _phrases(texts, chosen, texts.lengths.max(), random)
-    return _calibrated(model, *model.logits(phrases, subwords), labels[chosen])
+    return _calibrated(model, *model.logits(phrases, words), labels[chosen])
 
 
 def identify_languages(
