@@ -2,21 +2,29 @@
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
 columns of `documents`. `sf_dir` holds `documents.parquet` and `benchmark.parquet`.
+
+Odd input has a defined outcome. Null and empty texts go in the first stage, and a repeated row is reduced to one in
+the second. Ties go to the smallest id, null last. Texts of any length are treated whole, further columns pass through
+under any name, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.llm.decontamination import Benchmark, remove_leaks
 from cartilha.llm.exact_dedup import drop_exact_duplicates
-from cartilha.llm.language_id import keep_identified, train_language_classifier
+from cartilha.llm.language_id import has_letter, keep_identified, train_language_classifier
 from cartilha.llm.near_dedup import drop_near_duplicates
 from cartilha.llm.reports import read_table, tokenized
 from cartilha.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the texts that fit none of them."""
-    return keep_identified(docs, train_language_classifier(docs))
+    """Learn the languages from the documents' own labels, and drop the texts that fit none of them.
+
+    If no text has a label there is nothing to fit, and only texts without a letter go.
+    """
+    classifier = train_language_classifier(docs)
+    return keep_identified(docs, classifier) if classifier.languages else docs.where(has_letter("text"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
