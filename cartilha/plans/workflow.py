@@ -30,7 +30,7 @@ from cartilha.serving.documents import INDICATORS, indicator_documents
 from cartilha.serving.stores import DocumentStore, LakehouseStore
 from cartilha.session import concurrently
 from cartilha.silver.approval import ADMITTED_STATES
-from cartilha.silver.upkeep import bronze_in_force, merge_new_batches, rebuild_silver
+from cartilha.silver.upkeep import merge_new_batches, rebuild_silver
 from cartilha.sources.inputs import CatalogInputs, Inputs, LakehouseInputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -138,9 +138,8 @@ class Workflow:
 
     def quality(self, attempt: Attempt) -> None:
         """Route the stored silver records, then judge the approved ones as a whole and against earlier loads."""
-        bronze = bronze_in_force(self.lake, self.bronze)
         checks, measures = gate_silver(
-            self.lake, self.registers, bronze, started_at=self.started_at, protect_coverage=self.protect_coverage
+            self.lake, self.registers, self.bronze, started_at=self.started_at, protect_coverage=self.protect_coverage
         )
         attempt.rows_read, attempt.rows_rejected = measures.records, measures.rejected
         attempt.rows_written = measures.records - measures.rejected

@@ -2,8 +2,9 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions import rules
@@ -15,10 +16,17 @@ from cartilha.quality.checks import Check, LoadMeasures, enforce, measure_load,
 from cartilha.quarantine.store import REJECTION_COLUMNS, set_aside_new
 from cartilha.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from cartilha.session import concurrently, local_rows, materialize
-from cartilha.silver.approval import ADMITTED_STATES, STATE_TOTALS, Admission, rejected, state_totals, with_verdicts
+from cartilha.silver.approval import (
+    ADMITTED_STATES,
+    IS_SOUND_ASSESSMENT,
+    STATE_TOTALS,
+    Admission,
+    state_totals,
+    with_verdicts,
+)
 from cartilha.silver.canonical import SILVER, in_silver_partitions, silver_records
-from cartilha.silver.upkeep import bronze_in_force
-from cartilha.sources.inputs import Bronze, Inputs, open_inputs
+from cartilha.silver.upkeep import arrival_of
+from cartilha.sources.inputs import Inputs, open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import Version
 
@@ -54,20 +62,40 @@ def candidate_for_gate(lake: Lakehouse, registers: Inputs) -> tuple[Admission, V
     return Admission(silver, table.read(staged), note), replace(staged, sources=note)
 
 
-def _route_state_totals(lake: Lakehouse, candidate: Admission) -> None:
-    table = lake.snapshot(STATE_TOTALS)
-    earlier = table.current().sources if table.current() else {}
-    changed = candidate.changed_since(earlier)
-    totals = state_totals(candidate.records(changed), candidate.states)
-    if earlier:
-        totals = stacked(totals, table.read().where(~in_silver_partitions(changed)))
-    table.replace(totals, candidate.note)
+def _verdicts(records: DataFrame, states: DataFrame, *more: Column) -> DataFrame:
+    """The little that counting and quarantining need of the records, stored so that those are scanned once."""
+    routes = aliased(record_id=F.unhex("record_id"), is_rejected="rejection_reason IS NOT NULL")
+    judged = with_verdicts(records, states)
+    return materialize(judged.select("ano", "id_municipio", "is_approved", *routes, *REJECTION_COLUMNS, *more))
+
+
+def _route_and_measure(lake: Lakehouse, candidate: Admission, municipalities: DataFrame, recheck: bool) -> LoadMeasures:
+    """Quarantine the faulty records and store the state totals of the partitions that have changed, and count all."""
+    last, totals = Admission.last_of(lake), lake.snapshot(STATE_TOTALS)
+    routed_before = totals.current().sources if totals.current() else {}
+    passed_before = last.note if last and not recheck else {}
+    changed = candidate.changed_since(passed_before) | candidate.changed_since(routed_before)
+
+    values = F.struct("sigla_uf", "rede", "rede_label", "media_portugues", "taxa_alfabetizacao", "alfabetizado")
+    assessment = F.when(F.expr(IS_SOUND_ASSESSMENT), values).alias("assessment")
+    everything = verdicts = _verdicts(candidate.records(changed), candidate.states, assessment)
+    if unchanged := candidate.version.partitions - changed:
+        everything = stacked(verdicts, routed(candidate.records(unchanged), candidate.states))
+
+    def store_totals() -> None:
+        sound = verdicts.where("assessment IS NOT NULL").withColumn("record_id", F.lower(F.hex("record_id")))
+        fresh = state_totals(sound.select("*", "assessment.*"))
+        kept = [totals.read().where(~in_silver_partitions(changed))] if routed_before else []
+        totals.replace(stacked(fresh, *kept), candidate.note)
+
+    measure = partial(measure_load, everything, municipalities, verdicts)
+    return concurrently(lake.spark, measure, partial(set_aside_new, lake, verdicts, "quality"), store_totals)[0]
 
 
 def gate_silver(
     lake: Lakehouse,
     registers: Inputs,
-    bronze: Bronze,
+    bronze: Inputs,
     *,
     started_at: datetime | None = None,
     protect_coverage: bool = False,
@@ -79,15 +107,11 @@ def gate_silver(
     also set against those published before, and its figures and alerts are stored. With `protect_coverage`, it
     fails if it covers fewer municipalities and years than the last of them.
     """
-    (candidate, staged), last = candidate_for_gate(lake, registers), Admission.last_of(lake)
-    records, states = candidate.records(), candidate.states
-    unchecked = records if recheck or not last else candidate.records(candidate.changed_since(last.note))
-    measures, standing, *_ = concurrently(
+    candidate, staged = candidate_for_gate(lake, registers)
+    measures, standing = concurrently(
         lake.spark,
-        lambda: measure_load(routed(records, states), registers["municipio"], routed(unchecked, states)),
-        lambda: trends.standing(lake, bronze),
-        lambda: set_aside_new(lake, rejected(unchecked, states), "quality"),
-        lambda: _route_state_totals(lake, candidate),
+        lambda: _route_and_measure(lake, candidate, registers["municipio"], recheck),
+        lambda: trends.standing(lake, arrival_of(candidate.version, lake, bronze)),
     )
     figures, checks = trends.load_figures(measures, standing, started_at or now()), measures.checks()
     if protect_coverage and "coverage_loss" in figures["alerts"]:
@@ -102,7 +126,7 @@ def gate_silver(
 def gate_unless_judged(lake: Lakehouse, inputs: Inputs) -> None:
     """Put a new version of stored silver through the gate, and raise if it fails. An earlier verdict stands."""
     if not trends.was_judged(lake, lake.table(SILVER.name).current().number):
-        enforce(gate_silver(lake, inputs, bronze_in_force(lake, inputs))[0])
+        enforce(gate_silver(lake, inputs, inputs)[0])
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +146,9 @@ def blocking_gate(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
     if lake.table(SILVER.name).current():
-        checks, _ = gate_silver(lake, inputs, bronze_in_force(lake, inputs), recheck=True)
+        checks, _ = gate_silver(lake, inputs, inputs, recheck=True)
     else:
-        routes = aliased(record_id=F.unhex("record_id"), is_rejected="rejection_reason IS NOT NULL")
-        records = with_verdicts(silver_records(inputs), inputs["uf"])
-        verdicts = materialize(records.select("ano", "id_municipio", "is_approved", *routes, *REJECTION_COLUMNS))
+        verdicts = _verdicts(silver_records(inputs), inputs["uf"])
         set_aside_new(lake, verdicts, "quality")
         checks = measure_load(verdicts, inputs["municipio"]).checks()
     passed = record_verdict(lake, "blocking_gate", checks)

@@ -10,11 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from cartilha.domain import MAX_REJECTION_RATE, MAX_VOLUME_RATIO, MIN_VOLUME_RATIO
 from cartilha.monitoring.audit import now
-from cartilha.operators.columns import aliased, stacked
+from cartilha.operators.columns import aliased
 from cartilha.quality.checks import LoadMeasures
 from cartilha.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIMESTAMP, schema_of
 from cartilha.session import local_rows
-from cartilha.sources.inputs import Bronze
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
 
@@ -39,13 +38,14 @@ LOAD_FIGURES = TableSpec(
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def standing(lake: Lakehouse, bronze: Bronze) -> dict[str, Any]:
-    """The size and the newest ingestion of bronze, and what other runs have published."""
-    arrived = stacked(*bronze).selectExpr("count(1) AS rows", "max(unix_micros(_ingestion_timestamp)) AS newest")
-    earlier = lake.log(LOAD_FIGURES).read().where(F.col("published") & (F.col("run_id") != lake.run_id))
-    published = earlier.agg(*aliased(runs="count(1)", total="sum(bronze_rows)", covered="max_by(covered, judged_at)"))
-    both = stacked(arrived, published)
-    return {name: value for part in both.collect() for name, value in part.asDict().items() if value is not None}
+def standing(lake: Lakehouse, arrived: dict[str, Any]) -> dict[str, Any]:
+    """What is defined of the measures of the bronze rows that have `arrived`, and of what other runs have published."""
+    log, published = lake.log(LOAD_FIGURES), {"runs": 0}
+    if log.batches():
+        earlier = log.read().where(F.col("published") & (F.col("run_id") != lake.run_id))
+        summed = aliased(runs="count(1)", total="sum(bronze_rows)", covered="max_by(covered, judged_at)")
+        published = earlier.agg(*summed).first().asDict()
+    return {name: value for name, value in (arrived | published).items() if value is not None}
 
 
 def load_figures(measures: LoadMeasures, known: dict[str, Any], started_at: datetime) -> dict[str, Any]:

@@ -39,6 +39,8 @@ IS_APPROVED = rules.all_met(RECORD_RULES)
 IS_STATE_TOTAL = rules.all_met(_STATE_TOTAL_RULES)
 IS_REJECTED = f"NOT ({IS_APPROVED} OR {IS_STATE_TOTAL})"
 
+IS_SOUND_ASSESSMENT = f"source = '{BATCH_SOURCE}' AND NOT ({IS_REJECTED})"
+
 
 def judged(silver: DataFrame, states: DataFrame) -> DataFrame:
     """Silver records with what the route predicates need to know about their state."""
@@ -68,19 +70,16 @@ def rejected(silver: DataFrame, states: DataFrame) -> DataFrame:
     return faulty.select("record_id", "source", "rejection_reason", "reasons", "payload", "_ingestion_timestamp")
 
 
-def state_totals(silver: DataFrame, states: DataFrame) -> DataFrame:
-    """Assessment records without a municipality, beside the mean of their state's municipal ones.
+def state_totals(assessments: DataFrame) -> DataFrame:
+    """Of sound assessment records, those without a municipality beside the mean of their state's municipal ones.
 
-    Silver is read once: each total forms a group of its own, and the municipal records one per state.
+    They are read once: each total forms a group of its own, and the municipal records one per state.
     """
     keys = ["ano", "sigla_uf", "rede"]
     values = ["rede_label", "media_portugues", "taxa_alfabetizacao", "alfabetizado"]
-    groups = materialize(
-        judged(silver, states)
-        .where(f"source = '{BATCH_SOURCE}' AND NOT ({IS_REJECTED})")
-        .groupBy(*keys, F.when(F.isnull("id_municipio"), F.struct("record_id", *values)).alias("total"))
-        .agg(*aliased(rated="count(taxa_alfabetizacao)", municipal_mean="avg(taxa_alfabetizacao)"))
-    )
+    total = F.when(F.isnull("id_municipio"), F.struct("record_id", *values)).alias("total")
+    rates = aliased(rated="count(taxa_alfabetizacao)", municipal_mean="avg(taxa_alfabetizacao)")
+    groups = materialize(assessments.groupBy(*keys, total).agg(*rates))
     totals, municipal = groups.where("total IS NOT NULL").select(*keys, "total.*"), groups.where("total IS NULL")
     return totals.join(municipal, keys, "left").selectExpr(
         "record_id",
@@ -176,5 +175,6 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lakehouse | None
 def silver_state_level(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Route state totals to a table of their own, and compare each with its municipalities' mean."""
     inputs = open_inputs(spark, data_dir)
-    totals = state_totals(silver_records(inputs, key_part=BATCH_SOURCE), inputs["uf"])
+    records = judged(silver_records(inputs, key_part=BATCH_SOURCE), inputs["uf"])
+    totals = state_totals(records.where(IS_SOUND_ASSESSMENT))
     return (lake or Lakehouse.scratch(spark)).publish(STATE_TOTALS, totals)

@@ -20,6 +20,9 @@ from cartilha.sources.inputs import WITHDRAWALS, Bronze, Inputs, LakehouseInputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import Version
 
+# Under this name, silver notes the `measure_arrival` of all the bronze rows that runs have put into it.
+ARRIVED = "arrived"
+
 _SOURCES = (BRONZE_ASSESSMENTS, BRONZE_EVENTS, WITHDRAWALS)
 
 
@@ -47,6 +50,17 @@ def withdrawal_batches(lake: Lakehouse) -> list[str]:
     return lake.log(WITHDRAWALS).batches() if lake.table(WITHDRAWALS.name).current() else []
 
 
+def measure_arrival(bronze: Bronze) -> dict[str, int | None]:
+    """The number of `rows`, and the `newest` ingestion in microseconds since 1970."""
+    newest = "max(unix_micros(_ingestion_timestamp)) AS newest"
+    return stacked(*bronze).selectExpr("count(1) AS rows", newest).collect()[0].asDict()
+
+
+def arrival_of(silver: Version, lake: Lakehouse, inputs: Inputs) -> dict[str, int | None]:
+    """Those measures for a version of silver. Bronze is scanned only if the version has no note of them."""
+    return silver.sources.get(ARRIVED) or measure_arrival(bronze_in_force(lake, inputs))
+
+
 def _set_aside_unitless(lake: Lakehouse, assessments: DataFrame) -> int:
     if "rate_unit" not in assessments.columns:
         return 0
@@ -56,19 +70,19 @@ def _set_aside_unitless(lake: Lakehouse, assessments: DataFrame) -> int:
 
 def rebuild_silver(lake: Lakehouse, inputs: Inputs) -> Counts:
     """Replace silver by the records of all bronze rows in force."""
-    # Batches are noted before they are read. One that arrives in between is merged again, which changes nothing.
+    # Batches are noted before they are read. One that arrives in between is merged again, which changes no record.
     sources = {}
     if inputs.belong_to(lake):
         sources = {spec.name: lake.log(spec).batches() for spec in _SOURCES if lake.table(spec.name).current()}
     bronze = bronze_in_force(lake, inputs)
-    version, rows, unitless = concurrently(
+    version, arrived, unitless = concurrently(
         lake.spark,
         lambda: lake.snapshot(SILVER).stage(measurements(bronze)),
-        stacked(*bronze).count,
+        lambda: measure_arrival(bronze),
         lambda: _set_aside_unitless(lake, inputs.stored(ASSESSMENTS)),
     )
-    lake.snapshot(SILVER).publish(replace(version, sources=sources))
-    return Counts(rows + unitless, version.facts["rows"], unitless)
+    lake.snapshot(SILVER).publish(replace(version, sources=sources | {ARRIVED: arrived}))
+    return Counts(arrived["rows"] + unitless, version.facts["rows"], unitless)
 
 
 def merge_new_batches(lake: Lakehouse) -> Counts:
@@ -80,19 +94,24 @@ def merge_new_batches(lake: Lakehouse) -> Counts:
     merged = table.current().sources if table.current() else {}
     logs = {spec.name: lake.log(spec) for spec in (BRONZE_ASSESSMENTS, BRONZE_EVENTS)}
     present, new = zip(*(log.batches_after(merged.get(name, ())) for name, log in logs.items()))
-    if not merged or None in new or merged.get(WITHDRAWALS.name, []) != withdrawal_batches(lake):
+    is_in_line = BRONZE_ASSESSMENTS.name in merged and merged.get(WITHDRAWALS.name, []) == withdrawal_batches(lake)
+    if None in new or not is_in_line:
         return rebuild_silver(lake, LakehouseInputs(lake))
 
     assessments, events = (log.read_batches(names) for log, names in zip(logs.values(), new))
     bronze = Bronze.of(assessments, events).without(lake.rows_of(WITHDRAWALS.name))
-    (increment, written), rows, unitless = concurrently(
+    (increment, written), arrived, unitless = concurrently(
         lake.spark,
         lambda: materialize_measured(measurements(bronze), F.count("*")),
-        stacked(*bronze).count,
+        lambda: measure_arrival(bronze),
         lambda: _set_aside_unitless(lake, assessments),
     )
-    merge(table, increment, ["record_id"], resolve=later_records, sources=dict(zip(logs, present)))
-    return Counts(rows + unitless, written, unitless)
+    sources = dict(zip(logs, present))
+    if earlier := merged.get(ARRIVED):
+        newest = max({earlier["newest"], arrived["newest"]} - {None}, default=None)
+        sources[ARRIVED] = {"rows": earlier["rows"] + arrived["rows"], "newest": newest}
+    merge(table, increment, ["record_id"], resolve=later_records, sources=sources)
+    return Counts(arrived["rows"] + unitless, written, unitless)
 
 
 def merge_actions(matched: DataFrame, increment: DataFrame) -> DataFrame:

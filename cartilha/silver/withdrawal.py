@@ -18,7 +18,7 @@ from cartilha.quality.checks import record_verdict
 from cartilha.quality.gates import gate_silver
 from cartilha.session import local_rows, materialize, materialize_measured
 from cartilha.silver.canonical import SILVER, as_records, bronze_rows, latest_records
-from cartilha.silver.upkeep import bronze_in_force, withdrawal_batches
+from cartilha.silver.upkeep import ARRIVED, bronze_in_force, measure_arrival, withdrawal_batches
 from cartilha.sources.inputs import WITHDRAWALS, Bronze, Inputs
 from cartilha.sources.lakehouse import Lakehouse
 
@@ -60,12 +60,13 @@ def withdraw_load(lake: Lakehouse, inputs: Inputs, start: datetime, end: datetim
         remaining, faulty = bronze_in_force(lake, inputs), old.where(_within(start, end))
         earlier = _remaining_versions(remaining, withdrawn, faulty.select("record_id"))
         staged = stage_groups(silver, faulty.select("record_id"), earlier, silver.partitions_of(faulty))
-        was_in_line = before.sources and before.sources.get(WITHDRAWALS.name, []) == noted
-        sources = before.sources | ({WITHDRAWALS.name: withdrawal_batches(lake)} if was_in_line else {})
+        sources = before.sources | {ARRIVED: measure_arrival(remaining)}
+        if sources.get(WITHDRAWALS.name, []) == noted:
+            sources[WITHDRAWALS.name] = withdrawal_batches(lake)
         after = silver.publish(replace(staged, number=before.number + 1, sources=sources))
         attempt.rows_written, attempt.rows_rejected = earlier.count(), faulty.count()
 
-    if record_verdict(lake, f"blocking_gate:withdrawal:{period}", gate_silver(lake, inputs, remaining)[0]):
+    if record_verdict(lake, f"blocking_gate:withdrawal:{period}", gate_silver(lake, inputs, inputs)[0]):
         release_admitted(lake, inputs)
 
     was = old.selectExpr("record_id", *INDICATOR_KEY, "taxa_alfabetizacao AS old_rate")

@@ -7,8 +7,10 @@ every table's own name is a view of its part. Catalyst reduces a query on it to
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
+from cartilha.session import concurrently
 from cartilha.sources import catalog
 from cartilha.sources.files import last_of
 from cartilha.sources.tables import SnapshotTable, Table, Version
@@ -75,17 +77,22 @@ class Releases:
         if catalog.table_property(spark, pointer, "version") == str(release.number):
             return
         tables = {name.partition(".")[2]: (self._open(name), version) for name, version in release.versions.items()}
-        parts = []
-        for name, (table, version) in tables.items():
-            numbered = f"{table.catalog_name}__{release.number}"
-            table.register(version, numbered)
+
+        def numbered_part(name: str) -> str:
+            table, version = tables[name]
+            table.register(version, f"{table.catalog_name}__{release.number}")
             row = f"struct({', '.join(version.schema.names)})"
             columns = ", ".join(f"{row if other == name else 'NULL'} AS {other}" for other in tables)
-            parts.append(f"SELECT '{name}' AS part, {columns} FROM {numbered}")
-        catalog.create_or_replace_view(spark, pointer, " UNION ALL ".join(parts), "All tables of the last release.")
+            return f"SELECT '{name}' AS part, {columns} FROM {table.catalog_name}__{release.number}"
 
-        for name, (table, version) in tables.items():
+        def name_part(name: str) -> None:
+            table, version = tables[name]
             own_part = f"SELECT {name}.* FROM {pointer} WHERE part = '{name}'"
             catalog.create_or_replace_view(spark, table.catalog_name, own_part, version.comment)
-            catalog.drop_table(spark, f"{table.catalog_name}__{max(0, release.number - 2)}")
+            if release.number > 2:
+                catalog.drop_table(spark, f"{table.catalog_name}__{release.number - 2}")
+
+        parts = concurrently(spark, *(partial(numbered_part, name) for name in tables))
+        catalog.create_or_replace_view(spark, pointer, " UNION ALL ".join(parts), "All tables of the last release.")
+        concurrently(spark, *(partial(name_part, name) for name in tables))
         spark.sql(f"ALTER VIEW {pointer} SET TBLPROPERTIES ('version' = '{release.number}')")
