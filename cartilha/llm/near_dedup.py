@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartilha.llm.components import connected_components
 from cartilha.llm.frames import document_key, join_documents, numbered, one_per_key, text_of, with_row_results
 from cartilha.llm.minhash import MinHash
-from cartilha.operators.joins import lookup, salted_join
+from cartilha.operators.joins import is_small, salted_join
 from cartilha.session import materialize, materialize_measured
 
 # A tile holds two blocks of about this much text.
@@ -36,7 +36,7 @@ def _spokes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     placed = banded.select(bucket.alias("bucket"), "band", "node")
     shared = materialize(placed.groupBy("bucket", "band").count().where("count > 1"))
-    members = materialize(lookup(placed, shared, ["bucket", "band"], "inner"))
+    members = materialize(salted_join(placed, shared, ["bucket", "band"], "inner"))
 
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     pivot = F.max_by("node", F.struct("centrality", "node")).alias("pivot")
@@ -48,8 +48,10 @@ def _candidates(texts: DataFrame, nodes: DataFrame, spokes: DataFrame) -> DataFr
     """The `signature`, `n_shingles` and `text` of every `node` that shares a bucket."""
     involved = spokes.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = materialize(nodes.join(involved, "node", "semi"))
-    found = one_per_key(lookup(texts, wanted.select("document"), ["document"], "semi"), "document")
-    return materialize(found.join(wanted, "document").select("node", "signature", "n_shingles", "text"))
+    if is_small(wanted.select("document")):
+        texts = texts.join(F.broadcast(wanted.select("document")), "document", "semi")
+    found = one_per_key(texts, "document").join(wanted, "document")
+    return materialize(found.select("node", "signature", "n_shingles", "text"))
 
 
 def _pivot_links(spokes: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
