@@ -107,7 +107,7 @@ def release_records(lake: Lakehouse, admission: Admission, registers: Inputs) ->
 def release_admitted(lake: Lakehouse, registers: Inputs) -> int:
     """Release the marts of stored silver. Raises unless it has passed the gate as it is now."""
     admission = Admission.last_of(lake)
-    if admission is None or admission.version != admission.silver.current():
+    if admission is None or not admission.is_in_force:
         raise QualityGateError([NOT_ADMITTED])
     return release_records(lake, admission, registers)
 

@@ -105,7 +105,7 @@ def gate_silver(
 
     Partitions that are as they were at the last admission are only counted, unless `recheck` is set. The load is
     also set against those published before, and its figures and alerts are stored. With `protect_coverage`, it
-    fails if it covers fewer municipalities and years than the last of them.
+    fails if it covers fewer municipalities and years than the last of them. Failing revokes an earlier admission.
     """
     candidate, staged = candidate_for_gate(lake, registers)
     measures, standing = concurrently(
@@ -117,9 +117,12 @@ def gate_silver(
     if protect_coverage and "coverage_loss" in figures["alerts"]:
         checks.append(Check("coverage_loss", figures["covered"], figures["previous_covered"], passed=False))
     passed = all(check.passed for check in checks)
-    trends.record_figures(lake, candidate.note["silver"], figures, passed)
+    admitted = lake.snapshot(ADMITTED_STATES)
     if passed:
-        lake.snapshot(ADMITTED_STATES).publish(replace(staged, facts={"approved": measures.approved}))
+        admitted.publish(replace(staged, facts={"approved": measures.approved}))
+    elif (last := admitted.current()) and last.sources["silver"] == candidate.note["silver"]:
+        admitted.publish(replace(last, number=last.number + 1, sources=last.sources | {"states": None}))
+    trends.record_figures(lake, candidate.note["silver"], figures, passed)
     return checks, measures
 
 

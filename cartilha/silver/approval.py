@@ -118,6 +118,11 @@ class Admission(NamedTuple):
         """That version of silver."""
         return self.silver.version(self.note["silver"])
 
+    @property
+    def is_in_force(self) -> bool:
+        """Whether silver is still that version, and no later verdict has struck the states from the note."""
+        return self.note["states"] is not None and self.version == self.silver.current()
+
     def records(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Its records, valid or not, optionally of some partitions only."""
         return self.silver.read(self.version, partitions)

@@ -266,3 +266,10 @@ def test_clusters_converge_or_fail(spark, larger_sample, lake, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_ITERATIONS", 2)
     with pytest.raises(RuntimeError, match="not converged"):
         jobs.vulnerability_clusters(spark, larger_sample)
+
+
+def test_each_champion_is_stored_in_full(spark, sample, lake):
+    named = values(jobs.experiment_leaderboard(spark, sample, lake).where("is_champion"), "experiment_run_id")
+    logged = [run for run in read_rows(sample, "experiment_runs") if run["experiment_run_id"] in named]
+    assert_same_rows(stored(lake, "observability.experiment_champions").drop("score", "gain"), logged)
+    assert len({run["study_id"] for run in logged}) == len(logged) > 0

@@ -12,7 +12,7 @@ from cartilha.operators import joins, key_index
 from cartilha.silver.approval import approved_records
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.layout import dated
-from tests.support import STATEMENTS, assert_matches_statement, at, values
+from tests.support import STATEMENTS, assert_matches_statement, at, read_rows, values
 
 JOINING_OR_SLICING_JOBS = [
     "assessment_revisions",
@@ -128,3 +128,10 @@ def test_an_increment_of_stored_events_skips_the_other_months(spark, awkward, la
     june = dated(table.read(with_layout=True), "_ingestion_timestamp", since=at(6, 1))
     assert re.search(r"PartitionFilters: .*month_part#\d+ >= 202606", plan(june))
     assert june.count() == table.read().where(F.col("_ingestion_timestamp") >= at(6, 1)).count() > 0
+
+
+def test_live_sums_are_corrected_through_the_bucketed_copy(spark, awkward, given, lake, nothing_is_small):
+    events = read_rows(awkward, "eventos_streaming")
+    for part in (events[1::2], events[::2]):
+        documents = jobs.stream_serving_indicator(spark, given(eventos_streaming=part), lake)
+    assert_matches_statement(documents.toArrow(), STATEMENTS["stream_serving_indicator"], awkward)

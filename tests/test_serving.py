@@ -68,3 +68,12 @@ def test_mongodb_gets_unordered_keyed_upserts_at_the_address_in_the_environment(
     pymongo.UpdateOne.assert_called_once_with({"code": 1}, {"$set": {"code": 1, "rate": None}}, upsert=True)
     collection = pymongo.MongoClient().__enter__()["literacy"]["rates"]
     collection.bulk_write.assert_called_once_with([pymongo.UpdateOne()], ordered=False)
+
+
+def test_every_serving_job_takes_another_store(spark, awkward, lake):
+    store = MagicMock()
+    store.upsert.side_effect = lambda collection, documents, publication: documents.count()
+    for job in (jobs.serving_document_upsert, jobs.serving_municipality_history, jobs.stream_serving_indicator):
+        sent = job(spark, awkward, lake, store=store)
+        assert sent.count() == store.upsert.call_args.args[1].count() > 0
+    assert not [name for name in lake.table_names() if name.endswith("_documents")]

@@ -125,6 +125,13 @@ def test_after_a_failed_gate_no_job_changes_gold(spark, published):
     assert counts == [(2024, 1, 1, 1), (2025, 2, 1, 1)]
 
 
+def test_silver_that_fails_a_second_look_is_no_longer_admitted(spark, given, published):
+    lake, lost_register = next_run(published), given(uf=STATES, municipio=[], avaliacao_alfabetizacao=[])
+    assert not jobs.blocking_gate(spark, lost_register, lake).first().gate_passed
+    with pytest.raises(QualityGateError):
+        jobs.gold_state_summary(spark, lake.root.path, lake)
+
+
 def test_a_small_increment_opens_and_rewrites_only_its_own_partition(published, monkeypatch):
     def files(year: int) -> set[str]:
         tables = map(published.rows_of, (SILVER.name, MARTS[0]))
