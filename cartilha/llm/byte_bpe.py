@@ -31,16 +31,32 @@ OVERLAP_CHARS = 256
 _LOOKAHEAD = 2
 
 
+class _Decoder:
+    """Lays the bytes of tokens end to end."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> list[pa.Array]:
+        ids = lists.values
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens))), ids, None)
+        spelled = pa.ListArray.from_arrays(lists.offsets, self.tokens.take(known), mask=lists.is_null())
+        return [pc.binary_join(spelled, b"")]
+
+
 class _Encoder:
     """The steps of encoding that run inside tasks, each added to a DataFrame."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int, verify: bool):
         if not _LOOKAHEAD < overlap_chars <= chunk_chars:
             raise ValueError(f"the overlap must be over {_LOOKAHEAD} characters, and at most a chunk")
         self.merger = PieceMerger(ranks)
         self.pattern = regex.compile(pattern)
         self.step = chunk_chars
         self.overlap = overlap_chars
+        self.decoder = _Decoder(ranks) if verify else None
+        self.results = {"token_ids": "array<int>", **({"decoded": "binary"} if verify else {})}
 
     def with_chunks(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the text's `chunks`. All but the last reach a whole overlap into the next."""
@@ -63,8 +79,8 @@ class _Encoder:
         return with_row_results(rows, split, "head array<int>, tail array<int>", chunk)
 
     def with_ids(self, rows: DataFrame, text: Column, start: str = "0", end: str = "int(NULL)") -> DataFrame:
-        """Add the `token_ids` of the pieces between two boundaries, by default those of the whole text."""
-        pattern, merger = self.pattern, self.merger
+        """Add the `results` for the pieces between two boundaries, by default those of the whole text."""
+        pattern, merger, decoder = self.pattern, self.merger, self.decoder
 
         def split_between(chunk: str, first: int, last: int | None) -> pa.Array:
             # Splitting runs on past the last boundary, because the piece before it may depend on what follows.
@@ -77,13 +93,15 @@ class _Encoder:
             split = pa.concat_arrays(list(map(split_between, *(values.to_pylist() for values in arrays))))
             pieces = split.values.dictionary_encode()
             ids = Ragged(pieces.indices.to_numpy(), split.offsets.to_numpy()).expand(merger.merge(pieces.dictionary))
-            return [pa.LargeListArray.from_arrays(ids.offsets, ids.values)]
+            lists = pa.ListArray.from_arrays(ids.offsets, ids.values)
+            return [lists, *(decoder(lists) if decoder else ())]
 
-        return with_batch_results(rows, encode_batch, "token_ids array<int>", text, F.expr(start), F.expr(end))
+        schema = ", ".join(map(" ".join, self.results.items()))
+        return with_batch_results(rows, encode_batch, schema, text, F.expr(start), F.expr(end))
 
 
 def _encode_in_chunks(texts: DataFrame, encoder: _Encoder) -> DataFrame:
-    """The `token_ids` of each `row` of long texts."""
+    """The encoder's results for each `row` of long texts."""
     cut = encoder.with_chunks(texts, F.col("text")).select("row", F.posexplode("chunks").alias("index", "chunk"))
     chunks = cut.repartition("row", "index")
 
@@ -100,11 +118,14 @@ def _encode_in_chunks(texts: DataFrame, encoder: _Encoder) -> DataFrame:
     unstitched = texts.join(seams.where("index = 0 AND NOT stitched"), "row", "semi")
     parts = (
         encoder.with_ids(stitched, F.col("chunk"), "start", "end")
-        .select("row", "index", "token_ids")
-        .union(encoder.with_ids(unstitched, F.col("text")).select("row", F.lit(0), "token_ids"))
+        .select("row", "index", *encoder.results)
+        .union(encoder.with_ids(unstitched, F.col("text")).select("row", F.lit(0), *encoder.results))
     )
-    in_order = F.array_sort(F.collect_list(F.struct("index", "token_ids")))
-    return parts.groupBy("row").agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
+    in_order = F.array_sort(F.collect_list(F.struct("index", *encoder.results)))
+    # A part decodes to whole characters, since seams lie between them.
+    joined = {"token_ids": "flatten(parts.token_ids)", "decoded": "binary(array_join(parts.decoded, ''))"}
+    whole = parts.groupBy("row").agg(in_order.alias("parts"))
+    return whole.selectExpr("row", *(f"{joined[name]} AS {name}" for name in encoder.results))
 
 
 def encode(
@@ -115,20 +136,23 @@ def encode(
     pattern: str = SPLIT_PATTERN,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    verify: bool = False,
 ) -> DataFrame:
     """Add the `token_ids` of every row's text: none for a null or empty one, and never a special token.
 
+    With `verify`, also add what `decode` would, without the second Python worker that chaining it takes.
+
     Texts that fit one chunk are encoded where they are read, without a shuffle. Repeated rows repeat. Another
     `pattern` must cover every character, capture nothing, never look behind, and look at most two characters ahead.
     """
-    encoder = _Encoder(ranks, pattern, chunk_chars, overlap_chars)
+    encoder = _Encoder(ranks, pattern, chunk_chars, overlap_chars, verify)
     text, row = text_of(text_col), private_name("row")
     is_long = F.length(text) > chunk_chars + overlap_chars
     short = encoder.with_ids(documents.where(~is_long), text)
 
     long = numbered(documents.where(is_long), row)
     ids = _encode_in_chunks(long.select(F.col(row).alias("row"), text.alias("text")), encoder)
-    return short.unionByName(long.drop("token_ids").join(ids.withColumnRenamed("row", row), row).drop(row))
+    return short.unionByName(long.drop(*encoder.results).join(ids.withColumnRenamed("row", row), row).drop(row))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], *, ids_col: str = "token_ids") -> DataFrame:
@@ -136,13 +160,4 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], *, ids_col: str = "token
 
     No ids give no bytes. The result is null where the list is null, or holds a null or an unknown id.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def concatenate(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.values
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        spelled = pa.ListArray.from_arrays(lists.offsets, tokens.take(known), mask=lists.is_null())
-        return [pc.binary_join(spelled, b"")]
-
-    return with_batch_results(rows, concatenate, "decoded binary", column(ids_col))
+    return with_batch_results(rows, _Decoder(ranks), "decoded binary", column(ids_col))

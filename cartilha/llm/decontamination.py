@@ -151,10 +151,9 @@ def find_leaks(documents: DataFrame, benchmark: Benchmark, *, text_col: str = "t
     return benchmark.scan(informed, text, 0, F.col(earlier)).drop(earlier)
 
 
-def _cut(text: str, spans: list[dict]) -> tuple[str]:
-    starts = [0, *(span["end"] for span in spans)]
-    ends = [*(span["start"] for span in spans), len(text)]
-    return ("".join(text[start:end] for start, end in zip(starts, ends)),)
+def _cut(text: Column, spans: Column) -> Column:
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start)), "")
 
 
 def remove_leaks(
@@ -186,6 +185,6 @@ def remove_leaks(
     leaked = leaked.withColumn("least_words", F.col("n_words") * (1 - max_coverage))
     while remaining:
         mendable = leaked.where("n_hit > 0 AND n_words - n_hit >= least_words")
-        leaked, remaining = scanned(with_row_results(mendable, _cut, "text string", F.col("text"), F.col("spans")))
+        leaked, remaining = scanned(mendable.withColumn("text", _cut(F.col("text"), F.col("spans"))))
         kept = kept.union(leaked.where("n_hit = 0").select(*restored))
     return kept

@@ -53,6 +53,8 @@ def with_batch_results(rows: DataFrame, compute: Callable[..., Sequence], schema
             values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
             for values, field in zip(compute(*arrays), fields, strict=True)
         ]
+        # Workers outlive their tasks, and would each keep the most memory that any step has ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(results, fields=fields)
 
     return with_fields(rows, per_batch(*inputs))

@@ -84,7 +84,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Each document's `token_ids`, with their number, their digest and the digest of what they decode to."""
     ranks = read_ranks(documents.sparkSession, ranks_path)
-    return byte_bpe.decode(byte_bpe.encode(documents.select("doc_id", "text"), ranks), ranks).select(
+    return byte_bpe.encode(documents.select("doc_id", "text"), ranks, verify=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

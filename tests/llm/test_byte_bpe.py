@@ -25,6 +25,7 @@ def assert_like_tiktoken(encoded, ranks, count, pattern=SPLIT_PATTERN):
     whole = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     rows = by_id(decode(encoded, ranks))
     assert len(rows) == count
+    assert "decoded" not in encoded.columns or by_id(encoded) == rows
     for row in rows:
         assert row["token_ids"] == whole.encode_ordinary(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
@@ -36,8 +37,8 @@ def assert_like_tiktoken(encoded, ranks, count, pattern=SPLIT_PATTERN):
     ids=["wide_overlap", "narrow_overlap", "pattern_that_stays_out_of_step"],
 )
 def test_chunks_are_stitched_exactly(spark, ranks, pattern, chunk, overlap):
-    texts = tricky_texts()
-    encoded = encode(documents(spark, texts), ranks, pattern=pattern, chunk_chars=chunk, overlap_chars=overlap)
+    texts, sizes = tricky_texts(), {"chunk_chars": chunk, "overlap_chars": overlap}
+    encoded = encode(documents(spark, texts), ranks, pattern=pattern, **sizes, verify=True)
     assert_like_tiktoken(encoded, ranks, len(texts), pattern)
 
 
