@@ -48,15 +48,13 @@ class _Decoder:
 class _Encoder:
     """The steps of encoding that run inside tasks, each added to a DataFrame."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int, verify: bool):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int):
         if not _LOOKAHEAD < overlap_chars <= chunk_chars:
             raise ValueError(f"the overlap must be over {_LOOKAHEAD} characters, and at most a chunk")
         self.merger = PieceMerger(ranks)
         self.pattern = regex.compile(pattern)
         self.step = chunk_chars
         self.overlap = overlap_chars
-        self.decoder = _Decoder(ranks) if verify else None
-        self.results = {"token_ids": "array<int>", **({"decoded": "binary"} if verify else {})}
 
     def with_chunks(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the text's `chunks`. All but the last reach a whole overlap into the next."""
@@ -78,9 +76,11 @@ class _Encoder:
 
         return with_row_results(rows, split, "head array<int>, tail array<int>", chunk)
 
-    def with_ids(self, rows: DataFrame, text: Column, start: str = "0", end: str = "int(NULL)") -> DataFrame:
-        """Add the `results` for the pieces between two boundaries, by default those of the whole text."""
-        pattern, merger, decoder = self.pattern, self.merger, self.decoder
+    def with_ids(
+        self, rows: DataFrame, text: Column, start: str = "0", end: str = "int(NULL)", decoder: _Decoder | None = None
+    ) -> DataFrame:
+        """Add the `token_ids` between two boundaries, by default of the whole text, and with a decoder `decoded`."""
+        pattern, merger = self.pattern, self.merger
 
         def split_between(chunk: str, first: int, last: int | None) -> pa.Array:
             # Splitting runs on past the last boundary, because the piece before it may depend on what follows.
@@ -96,12 +96,12 @@ class _Encoder:
             lists = pa.ListArray.from_arrays(ids.offsets, ids.values)
             return [lists, *(decoder(lists) if decoder else ())]
 
-        schema = ", ".join(map(" ".join, self.results.items()))
+        schema = "token_ids array<int>" + (", decoded binary" if decoder else "")
         return with_batch_results(rows, encode_batch, schema, text, F.expr(start), F.expr(end))
 
 
 def _encode_in_chunks(texts: DataFrame, encoder: _Encoder) -> DataFrame:
-    """The encoder's results for each `row` of long texts."""
+    """The `token_ids` of each `row` of long texts."""
     cut = encoder.with_chunks(texts, F.col("text")).select("row", F.posexplode("chunks").alias("index", "chunk"))
     chunks = cut.repartition("row", "index")
 
@@ -118,14 +118,11 @@ def _encode_in_chunks(texts: DataFrame, encoder: _Encoder) -> DataFrame:
     unstitched = texts.join(seams.where("index = 0 AND NOT stitched"), "row", "semi")
     parts = (
         encoder.with_ids(stitched, F.col("chunk"), "start", "end")
-        .select("row", "index", *encoder.results)
-        .union(encoder.with_ids(unstitched, F.col("text")).select("row", F.lit(0), *encoder.results))
+        .select("row", "index", "token_ids")
+        .union(encoder.with_ids(unstitched, F.col("text")).select("row", F.lit(0), "token_ids"))
     )
-    in_order = F.array_sort(F.collect_list(F.struct("index", *encoder.results)))
-    # A part decodes to whole characters, since seams lie between them.
-    joined = {"token_ids": "flatten(parts.token_ids)", "decoded": "binary(array_join(parts.decoded, ''))"}
-    whole = parts.groupBy("row").agg(in_order.alias("parts"))
-    return whole.selectExpr("row", *(f"{joined[name]} AS {name}" for name in encoder.results))
+    in_order = F.array_sort(F.collect_list(F.struct("index", "token_ids")))
+    return parts.groupBy("row").agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
 
 
 def encode(
@@ -145,14 +142,15 @@ def encode(
     Texts that fit one chunk are encoded where they are read, without a shuffle. Repeated rows repeat. Another
     `pattern` must cover every character, capture nothing, never look behind, and look at most two characters ahead.
     """
-    encoder = _Encoder(ranks, pattern, chunk_chars, overlap_chars, verify)
+    encoder = _Encoder(ranks, pattern, chunk_chars, overlap_chars)
     text, row = text_of(text_col), private_name("row")
     is_long = F.length(text) > chunk_chars + overlap_chars
-    short = encoder.with_ids(documents.where(~is_long), text)
+    short = encoder.with_ids(documents.where(~is_long), text, decoder=_Decoder(ranks) if verify else None)
 
     long = numbered(documents.where(is_long), row)
     ids = _encode_in_chunks(long.select(F.col(row).alias("row"), text.alias("text")), encoder)
-    return short.unionByName(long.drop(*encoder.results).join(ids.withColumnRenamed("row", row), row).drop(row))
+    stitched = long.drop("token_ids").join(ids.withColumnRenamed("row", row), row).drop(row)
+    return short.unionByName(decode(stitched, ranks) if verify else stitched)
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], *, ids_col: str = "token_ids") -> DataFrame:

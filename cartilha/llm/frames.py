@@ -1,5 +1,6 @@
 """DataFrame steps that the text operators share."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from cartilha.operators.columns import column, private_name
 from cartilha.operators.joins import salted_join
 from cartilha.session import materialize
 
+# How much input a Python worker is sent at once, and how much of that it works on at once.
 BATCH_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -41,21 +44,34 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return computed.withColumns({name: F.col(held)[name] for name in computed.schema[held].dataType.names}).drop(held)
 
 
-def with_batch_results(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
+def _slices(arrays: Sequence[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
+    """The arrays cut alike, into copies of about this size together."""
+    rows = math.ceil(len(arrays[0]) * slice_bytes / max(1, sum(array.nbytes for array in arrays)))
+    for start in range(0, len(arrays[0]), rows):
+        yield [pa.concat_arrays([array[start : start + rows]]) for array in arrays]
+
+
+def with_batch_results(
+    rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of `schema`. `compute` gets an Arrow array per input and returns the values of each column."""
     _bound_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    @F.arrow_udf(struct)
-    def per_batch(*arrays: pa.Array) -> pa.Array:
+    def per_slice(arrays: Sequence[pa.Array]) -> pa.Array:
         results = [
             values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
             for values, field in zip(compute(*arrays), fields, strict=True)
         ]
+        return pa.StructArray.from_arrays(results, fields=fields)
+
+    @F.arrow_udf(struct)
+    def per_batch(*arrays: pa.Array) -> pa.Array:
+        results = pa.concat_arrays(list(map(per_slice, _slices(arrays, slice_bytes))))
         # Workers outlive their tasks, and would each keep the most memory that any step has ever needed.
         pa.default_memory_pool().release_unused()
-        return pa.StructArray.from_arrays(results, fields=fields)
+        return results
 
     return with_fields(rows, per_batch(*inputs))
 

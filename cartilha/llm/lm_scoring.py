@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.attention import AttentionModel, Shape, Trainer
-from cartilha.llm.frames import map_batches, numbered, text_of, with_batch_results
+from cartilha.llm.frames import BATCH_BYTES, map_batches, numbered, text_of, with_batch_results
 from cartilha.llm.ragged import Ragged, offsets_of, split_words
 from cartilha.operators.columns import private_name
 from cartilha.operators.joins import salted_join
@@ -202,7 +202,9 @@ def score_texts(documents: DataFrame, model: LanguageModel, *, text_col: str = "
 
     row, rare, found = (private_name(stem) for stem in ("row", "rare", "found"))
     schema = f"n_tokens long, n_known long, base_score double, n_subwords long, score double, {rare} array<string>"
-    partial = numbered(with_batch_results(documents, score, schema, text_of(text_col)).drop(text_col), row)
+    # Every call looks all frequent words up, so batches are not cut further.
+    scored = with_batch_results(documents, score, schema, text_of(text_col), slice_bytes=2 * BATCH_BYTES)
+    partial = numbered(scored.drop(text_col), row)
 
     rare_words = partial.select(row, F.explode(rare).alias("word"))
     looked_up = salted_join(rare_words, model.rare, ["word"], "inner")
