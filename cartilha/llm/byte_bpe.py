@@ -6,12 +6,15 @@ wrong. But from the first boundary that it shares with the chunk before it, the
 between a chunk's seams are then encoded, and give exactly the ids of encoding the text in one go.
 """
 
+import sys
 from collections.abc import Mapping
-from itertools import accumulate
+from functools import cache
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,32 @@ OVERLAP_CHARS = 256
 # Where a piece ends may depend on so many characters after it.
 _LOOKAHEAD = 2
 
+_NEVER_ASSIGNED = "\uffff"
+
+
+@cache
+def _unknown_to_tiktoken() -> frozenset[str]:
+    """The characters that `regex` knows, but that are newer than the Unicode tables of tiktoken."""
+    known = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    unassigned = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(bytes(unassigned.encode_ordinary(known)).decode())
+
+
+class _Splitter:
+    """Cuts a text into pieces. The `unknown` characters count as unassigned, so as neither letters nor numbers."""
+
+    def __init__(self, pattern: str, unknown: frozenset[str]):
+        self.pattern = regex.compile(pattern)
+        self.unknown = unknown
+
+    def __call__(self, text: str, start: int = 0) -> list[str]:
+        if text.isascii() or not (found := self.unknown.intersection(text)):
+            return self.pattern.findall(text, start)
+        masked = text.translate(dict.fromkeys(map(ord, found), _NEVER_ASSIGNED))
+        boundaries = accumulate(map(len, self.pattern.findall(masked, start)), initial=start)
+        return [text[first:end] for first, end in pairwise(boundaries)]
+
 
 class _Decoder:
     """Lays the bytes of tokens end to end."""
@@ -48,11 +77,11 @@ class _Decoder:
 class _Encoder:
     """The steps of encoding that run inside tasks, each added to a DataFrame."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str, chunk_chars: int, overlap_chars: int):
+    def __init__(self, ranks: Mapping[bytes, int], splitter: _Splitter, chunk_chars: int, overlap_chars: int):
         if not _LOOKAHEAD < overlap_chars <= chunk_chars:
             raise ValueError(f"the overlap must be over {_LOOKAHEAD} characters, and at most a chunk")
         self.merger = PieceMerger(ranks)
-        self.pattern = regex.compile(pattern)
+        self.splitter = splitter
         self.step = chunk_chars
         self.overlap = overlap_chars
 
@@ -67,10 +96,10 @@ class _Encoder:
 
     def with_boundaries(self, rows: DataFrame, chunk: Column) -> DataFrame:
         """Add the piece boundaries in the chunk's overlaps, `head` and `tail`, counted from each overlap's start."""
-        pattern, step, certain = self.pattern, self.step, self.overlap - _LOOKAHEAD
+        splitter, step, certain = self.splitter, self.step, self.overlap - _LOOKAHEAD
 
         def split(text: str) -> tuple[list[int], list[int]]:
-            boundaries = list(accumulate(map(len, pattern.findall(text)), initial=0))
+            boundaries = list(accumulate(map(len, splitter(text)), initial=0))
             tail = [at - step for at in boundaries if step <= at <= step + certain]
             return [at for at in boundaries if at <= certain], tail
 
@@ -80,11 +109,11 @@ class _Encoder:
         self, rows: DataFrame, text: Column, start: str = "0", end: str = "int(NULL)", decoder: _Decoder | None = None
     ) -> DataFrame:
         """Add the `token_ids` between two boundaries, by default of the whole text, and with a decoder `decoded`."""
-        pattern, merger = self.pattern, self.merger
+        splitter, merger = self.splitter, self.merger
 
         def split_between(chunk: str, first: int, last: int | None) -> pa.Array:
             # Splitting runs on past the last boundary, because the piece before it may depend on what follows.
-            pieces = pattern.findall(chunk, first)
+            pieces = splitter(chunk, first)
             if last is not None:
                 del pieces[list(accumulate(map(len, pieces), initial=first)).index(last) :]
             return pa.array([pieces], pa.list_(pa.string()))
@@ -142,7 +171,7 @@ def encode(
     Texts that fit one chunk are encoded where they are read, without a shuffle. Repeated rows repeat. Another
     `pattern` must cover every character, capture nothing, never look behind, and look at most two characters ahead.
     """
-    encoder = _Encoder(ranks, pattern, chunk_chars, overlap_chars)
+    encoder = _Encoder(ranks, _Splitter(pattern, _unknown_to_tiktoken()), chunk_chars, overlap_chars)
     text, row = text_of(text_col), private_name("row")
     is_long = F.length(text) > chunk_chars + overlap_chars
     short = encoder.with_ids(documents.where(~is_long), text, decoder=_Decoder(ranks) if verify else None)

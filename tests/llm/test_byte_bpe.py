@@ -2,8 +2,10 @@
 
 import base64
 import random
+import sys
 
 import pytest
+import regex
 import tiktoken
 
 from cartilha.llm.byte_bpe import SPLIT_PATTERN, decode, encode
@@ -48,6 +50,13 @@ def test_long_texts_in_repeated_rows_and_without_ids(spark, ranks):
     assert_like_tiktoken(encode(frame(spark, "doc_id long, text string", rows), ranks), ranks, 5)
 
 
+def test_every_assigned_character_is_split_as_tiktoken_splits_it(spark, ranks):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or a number `'s` is one token; after any other sign it is two.
+    texts = ["'s".join(assigned[start : start + 8_000]) for start in range(0, len(assigned), 8_000)]
+    assert_like_tiktoken(encode(documents(spark, texts), ranks), ranks, len(texts))
+
+
 def test_decoding_odd_ids(spark, ranks):
     lists = [[], None, [ranks[b"\xf0"]], [0, None], [-1], [50_256], [ranks[b"a"], ranks[b" b"]]]
     decoded = decode(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), ranks)
