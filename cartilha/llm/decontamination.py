@@ -3,20 +3,25 @@
 The items' words form a generalised suffix automaton. Every task streams its documents through it and tracks the
 longest match at each word, so the corpus is never shuffled. A word is a run of ASCII letters and digits and of
 non-ASCII characters, with A-Z lower-cased: spacing, punctuation and case hide no leak.
+
+A large benchmark needs many automata, but the corpus is still read only twice: the first sees every text, and the
+others only those that a filter of their windows cannot clear.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.frames import attach, digest_of, one_per_key, text_of, with_row_results
+from cartilha.llm.frames import attach, digest_of, one_per_key, text_of, with_batch_results, with_row_results
 from cartilha.llm.suffix_automaton import SuffixAutomaton
+from cartilha.llm.window_filter import BITS_PER_WINDOW, WindowFilter
 from cartilha.operators.columns import column, private_name
 from cartilha.operators.joins import lookup
 from cartilha.session import materialize, materialize_measured
@@ -24,6 +29,10 @@ from cartilha.session import materialize, materialize_measured
 # Item text per automaton, which takes about a hundred times as much memory in each Python worker.
 SHARD_BYTES = 2 * 1024 * 1024
 
+# The largest filter that is sent to the tasks. It clears nearly all clean texts for up to 100 MB of item text.
+FILTER_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_WORD = 4
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDED = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
@@ -101,7 +110,7 @@ class _Matcher:
 
 
 class Benchmark:
-    """Test items, measured and dealt into shards of about `shard_bytes`. Each shard takes one scan of a corpus.
+    """Test items, measured and dealt into shards of about `shard_bytes`. Neither that nor `filter_bytes` changes a result.
 
     Repeated items count once and items without words are ignored. One without an id is matched but not listed.
     """
@@ -114,16 +123,38 @@ class Benchmark:
         id_col: str = "item_id",
         text_col: str = "text",
         shard_bytes: int = SHARD_BYTES,
+        filter_bytes: int = FILTER_BYTES,
     ):
         distinct = items.select(column(id_col).cast("string").alias("id"), text_of(text_col).alias("text")).distinct()
         self._items, size = materialize_measured(distinct, F.sum(F.octet_length("text")))
         self._limits = limits
         self.shards = max(1, math.ceil((size or 0) / shard_bytes))
+        self._filter_bytes = min(filter_bytes, 1 + (size or 0) // _BYTES_PER_WORD * BITS_PER_WINDOW // 8)
+
+    def _items_of(self, shard: int) -> list[tuple[str | None, str]]:
+        return self._items.where(F.pmod(F.xxhash64("id", "text"), F.lit(self.shards)) == shard).collect()
+
+    @cached_property
+    def _filter(self) -> WindowFilter:
+        windows = WindowFilter(self._filter_bytes)
+        for shard in range(1, self.shards):
+            worded = [words for _, text in self._items_of(shard) if (words := _words(text))]
+            windows.add(worded, [self._limits.window(len(words)) for words in worded])
+        return windows
+
+    def suspects(self, rows: DataFrame, text: Column) -> DataFrame:
+        """The `text` of every row that has a leak from a shard after the first, and of a few others."""
+        windows = self._filter
+
+        def screen(texts: pa.Array) -> tuple:
+            return (windows.suspects(list(map(_words, texts.to_pylist()))),)
+
+        screened = with_batch_results(rows.select(text.alias("text")), screen, "suspected boolean", F.col("text"))
+        return screened.where("suspected").select("text")
 
     def scan(self, rows: DataFrame, text: Column, shard: int, earlier: Column) -> DataFrame:
         """The rows with their leaks from one shard, added to the `earlier` ones."""
-        items = self._items.where(F.pmod(F.xxhash64("id", "text"), F.lit(self.shards)) == shard).collect()
-        matcher = _Matcher(items, self._limits)
+        matcher = _Matcher(self._items_of(shard), self._limits)
         return with_row_results(rows, matcher.report, f"n_words bigint, n_hit bigint, {_LEAKS}", text, earlier)
 
 
@@ -139,10 +170,12 @@ def find_leaks(documents: DataFrame, benchmark: Benchmark, *, text_col: str = "t
     if benchmark.shards == 1:
         return benchmark.scan(documents, text, 0, F.expr(_NO_LEAKS))
 
+    suspects = materialize(benchmark.suspects(documents, text))
+
     def leaks_from(shard: int) -> DataFrame:
-        leaked = benchmark.scan(documents, text, shard, F.expr(_NO_LEAKS)).where("n_hit > 0")
+        leaked = benchmark.scan(suspects, F.col("text"), shard, F.expr(_NO_LEAKS)).where("n_hit > 0")
         leaks = F.struct("longest_match", "item_ids", "spans").alias("leaks")
-        return materialize(one_per_key(leaked.select(digest_of(text).alias("digest"), leaks), "digest"))
+        return materialize(one_per_key(leaked.select(digest_of(F.col("text")).alias("digest"), leaks), "digest"))
 
     earlier = private_name("earlier")
     found = reduce(DataFrame.union, map(leaks_from, range(1, benchmark.shards)))

@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartilha.llm.decontamination import Benchmark, Limits, find_leaks, remove_leaks
+from cartilha.llm.frames import text_of
 from cartilha.llm.suffix_automaton import SuffixAutomaton
+from cartilha.llm.window_filter import WindowFilter
 from tests.llm.texts import (
     ODD_TEXTS,
     by_id,
@@ -33,6 +35,31 @@ def test_the_automaton_tracks_the_longest_match(sequences, text):
         assert found.get(end, 0) == max(fitting, default=0)
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.tuples(st.text("abc", max_size=10), st.integers(1, 5)), max_size=4),
+    st.lists(st.text("abcd", max_size=12), max_size=5),
+    st.sampled_from([1, 4096]),
+)
+def test_the_filter_clears_only_clean_texts_and_with_room_all_of_them(items, texts, size_bytes):
+    windows = WindowFilter(size_bytes)
+    windows.add([list(map(str.encode, item)) for item, _ in items], [size for _, size in items])
+    added = {item[start : start + size] for item, size in items for start in range(len(item) - size + 1)}
+    for text, suspected in zip(texts, windows.suspects([list(map(str.encode, it)) for it in texts]), strict=True):
+        holds_one = any(window in text for window in added)
+        assert suspected == holds_one or (suspected and size_bytes == 1)
+
+
+@pytest.mark.parametrize("filter_bytes, suspects", [(10_000, range(1, 13)), (1, [112])], ids=["roomy", "overfilled"])
+def test_further_automata_read_only_suspects_and_miss_nothing(spark, filter_bytes, suspects):
+    items = [prose(seed, 30) for seed in range(12)]
+    clean = [prose(seed, 200) for seed in range(50, 150)]
+    rows = documents(spark, [*(f"before {item} after" for item in items), *clean, None])
+    benchmark = benchmark_of(spark, items, shard_bytes=1_000, filter_bytes=filter_bytes)
+    assert benchmark.suspects(rows, text_of("text")).count() in suspects
+    assert [row["n_hit"] for row in by_id(find_leaks(rows, benchmark))] == [30] * 12 + [0] * 101
+
+
 @pytest.mark.parametrize("limits, shard_bytes", [(Limits(), 10_000), (Limits(6, 0.7), 10_000), (Limits(), 400)])
 def test_leaks_match_brute_force(spark, limits, shard_bytes):
     draw = random.Random(1)
