@@ -7,7 +7,7 @@ The output is factored (Goodman, 2001): the network predicts a token's class, an
 share of its class. Frequent tokens are classes of their own. That makes a softmax over a whole corpus affordable.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -75,16 +75,35 @@ def _classes_by_mass(descending: np.ndarray, classes: int) -> np.ndarray:
     return assigned
 
 
+def _classes_by_kind(descending: np.ndarray, opens_word: np.ndarray, classes: int) -> np.ndarray:
+    """Like `_classes_by_mass`, but the tokens that open a word share no class with the others.
+
+    Context tells well whether a word goes on, and the network can say so only by choosing between classes.
+    """
+    if opens_word.all() or not opens_word.any():
+        return _classes_by_mass(descending, classes)
+    openers, others = descending[opens_word], descending[~opens_word]
+    fair_share = round(classes * openers.sum() / descending.sum())
+    opening = min(max(fair_share, 1, classes - len(others)), classes - 1, len(openers))
+    assigned = np.empty(len(descending), np.intp)
+    assigned[opens_word] = _classes_by_mass(openers, opening)
+    assigned[~opens_word] = opening + _classes_by_mass(others, classes - opening)
+    return assigned
+
+
 class AttentionModel:
-    """Predicts token ids below `len(counts)`. The last id ends a text, and also pads the context before its start."""
+    """Predicts token ids below `len(counts)`, of which the `openers` begin a word.
+
+    The last id ends a text, and also pads the context before its start.
+    """
 
-    def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0):
+    def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0, openers: Sequence[int] = ()):
         self.shape = shape
         self.end = len(counts) - 1
         smoothed = counts + _UNSEEN_COUNT
         by_frequency = np.argsort(-smoothed, kind="stable")
         rank = np.argsort(by_frequency)
-        self.class_of = _classes_by_mass(smoothed[by_frequency], shape.classes)[rank]
+        self.class_of = _classes_by_kind(smoothed[by_frequency], np.isin(by_frequency, openers), shape.classes)[rank]
         self.row_of = np.where(rank < shape.inputs, rank, shape.inputs + self.class_of)
         class_counts = np.bincount(self.class_of, smoothed)
         self.log_share = np.log(smoothed / class_counts[self.class_of]).astype(np.float32)

@@ -168,7 +168,8 @@ def train_language_model(
     counts = stored.where("word IS NOT NULL")
     is_frequent = F.col("count") >= _frequent_from(counts, frequent_bytes)
     lexicon = _Lexicon(counts.where(is_frequent).toArrow().sort_by([("count", "descending")]), subwords)
-    attention, seen = AttentionModel(np.append(_subword_counts(counts, subwords), ends), shape), 0
+    openers = [rank for token, rank in ranks.items() if token.startswith(b" ")]
+    attention, seen = AttentionModel(np.append(_subword_counts(counts, subwords), ends), shape, openers=openers), 0
     lot = F.pmod(F.xxhash64("text"), F.lit(sum(phases)))
     for first, end in pairwise(accumulate(phases, initial=0)):
         seen += _train_phase(attention, lexicon, texts.where(lot.between(first, end - 1)), seen)

@@ -48,6 +48,15 @@ def test_windows_score_every_token_once_from_its_past_alone(model):
     assert next_token_probabilities(model, [3, 4]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("openers", [[], [0], [19], range(0, 20, 2), range(1, 20), range(20)])
+def test_tokens_that_open_a_word_have_classes_of_their_own(openers):
+    model = AttentionModel(np.arange(20.0) ** 4, SHAPE, openers=openers)
+    opens_word = np.isin(np.arange(20), openers)
+    assert set(model.class_of) == set(range(SHAPE.classes))
+    assert not set(model.class_of[opens_word]) & set(model.class_of[~opens_word])
+    assert next_token_probabilities(model, [3, 4]).sum() == pytest.approx(1)
+
+
 def test_gradients_match_finite_differences(model):
     texts = ragged(9, 0, 14)
     model.parameters, model.log_share = model.parameters.astype(float), model.log_share.astype(float)
