@@ -26,7 +26,7 @@ from cartilha.quality.checks import enforce
 from cartilha.quality.errors import QualityGateError
 from cartilha.quality.gates import gate_silver
 from cartilha.quarantine.store import QUARANTINE
-from cartilha.serving.documents import INDICATORS, indicator_documents
+from cartilha.serving.changes import serve_release
 from cartilha.serving.stores import DocumentStore, LakehouseStore
 from cartilha.session import concurrently
 from cartilha.silver.approval import ADMITTED_STATES
@@ -44,9 +44,9 @@ FROM_BRONZE = (("silver",), ("quality",), ("gold",))
 class Workflow:
     """The tasks of a run, as methods named like them. Each notes its row counts on the attempt.
 
-    An `incremental` run merges only the new batches of the lakehouse's bronze into silver. One that must
-    `protect_coverage` fails the gate if it covers less than the last publication. The age of the data is
-    measured at `started_at`, by default now.
+    An `incremental` run merges only the new batches of the lakehouse's bronze into silver, and serves only the
+    documents that changed. One that must `protect_coverage` fails the gate if it covers less than the last
+    publication. The age of the data is measured at `started_at`, by default now.
     """
 
     lake: Lakehouse
@@ -152,9 +152,8 @@ class Workflow:
 
     def serving(self, attempt: Attempt) -> None:
         """Upsert the municipality mart into the document store."""
-        mart, store = released(self.lake, MUNICIPALITY_INDICATOR), self.store or LakehouseStore(self.lake)
-        attempt.rows_written = store.upsert(INDICATORS, indicator_documents(mart), self.lake.run_id)
-        attempt.rows_read = mart.count()
+        attempt.rows_written = serve_release(self.lake, self.store or LakehouseStore(self.lake), self.incremental)
+        attempt.rows_read = released(self.lake, MUNICIPALITY_INDICATOR).count()
 
     def ml(self, attempt: Attempt) -> None:
         """Log the baseline experiment over the municipality mart."""

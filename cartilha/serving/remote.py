@@ -25,6 +25,7 @@ class RemoteStore:
 
     connect: Callable[[str], AbstractContextManager[BulkUpsert]]
     bulk_size: int = 1000
+    address: str | None = None
 
     def upsert(self, collection: Collection, documents: DataFrame, publication: str) -> int:
         """Send the documents in bulks. Only their number comes back from the executors."""
@@ -57,4 +58,4 @@ def _mongo_collection(uri_variable: str, database: str, collection: str) -> Iter
 def mongo_store(database: str, uri_variable: str) -> RemoteStore:
     """A MongoDB database. The connection string is read on the executors, from the environment variable
     of the given name, so it appears neither in code nor in Spark's plans and logs."""
-    return RemoteStore(partial(_mongo_collection, uri_variable, database))
+    return RemoteStore(partial(_mongo_collection, uri_variable, database), address=f"mongodb:{uri_variable}/{database}")

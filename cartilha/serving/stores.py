@@ -29,7 +29,9 @@ class Collection:
 
 
 class DocumentStore(Protocol):
-    """Where applications look documents up."""
+    """Where applications look documents up. Only a store with an `address` to know it by is sent mere changes."""
+
+    address: str | None
 
     def upsert(self, collection: Collection, documents: DataFrame, publication: str) -> int:
         """Set every field, nulls too, of one document per row and key. Returns the number of upserts."""
@@ -38,6 +40,8 @@ class DocumentStore(Protocol):
 class LakehouseStore:
     """A store that needs no server: per collection, one gold table of keys and JSON documents."""
 
+    address = "lakehouse"
+
     def __init__(self, lake: Lakehouse):
         self.lake = lake
 

@@ -10,6 +10,7 @@ from cartilha.quality.errors import QualityGateError
 from cartilha.quality.gates import SILVER_CHECKS
 from cartilha.quality.trends import figures_of_run
 from cartilha.schemas import ASSESSMENTS, DIMENSIONS, EVENTS, INPUT_TABLES
+from cartilha.serving.changes import serve_release
 from cartilha.session import local_rows
 from cartilha.silver.canonical import SILVER
 from cartilha.silver.withdrawal import withdraw_load
@@ -61,6 +62,49 @@ def published(registered):
     return lake
 
 
+class MemoryStore:
+    """Keeps the rate of each year, and can fail after it has taken the documents."""
+
+    def __init__(self, address: str | None):
+        self.address, self.rates, self.fails = address, {}, False
+
+    def upsert(self, collection, documents, publication) -> int:
+        sent, self.files = values(documents, "ano", "taxa_alfabetizacao_media"), documents.inputFiles()
+        self.rates.update(sent)
+        if self.fails:
+            raise ConnectionError
+        return len(sent)
+
+
+def test_a_store_is_sent_only_what_it_may_lack(published):
+    def revise(rate: float, day: int) -> None:
+        assert run_increment(receive(lake, [assessment(taxa_alfabetizacao=rate, _ingestion_timestamp=at(6, day))]))
+
+    lake, store, nameless = published, MemoryStore("first"), MemoryStore(None)
+    assert [serve_release(lake, it) for it in (store, store, nameless, nameless)] == [2, 0, 2, 2]
+
+    revise(0.7, day=2)
+    store.fails = True
+    with pytest.raises(ConnectionError):
+        serve_release(lake, store)
+    revise(0.5, day=3)
+    store.fails = False
+    assert serve_release(lake, store) == 1 and store.rates == {2024: 0.5, 2025: 0.5}
+    assert store.files and all("ano=2025" in name for name in store.files)
+    assert serve_release(lake, MemoryStore("second")) == serve_release(lake, store, changes_only=False) == 2
+
+
+def test_an_incremental_run_serves_only_its_changes(published):
+    def served(lake) -> list:
+        Workflow(lake, lake.root.path, stages=(*FROM_BRONZE, ("serving",)), incremental=True).run()
+        own = stored(lake, "observability.run_metrics").where(F.col("run_id") == lake.run_id)
+        return values(own.where("task_name = 'serving'"), "rows_written")
+
+    assert served(published) == [2]
+    assert served(receive(published, [assessment(ano=2023, _ingestion_timestamp=at(6, 2))])) == [1]
+    assert values(stored(published, "gold.indicador_municipio_documents"), "ano") == [2023, 2024, 2025]
+
+
 def test_the_basic_jobs_connect(spark, given, registered):
     lake, root = registered, registered.root.path
     files = [delivery(1, "2025,SP,3500001,0,,100", rate_unit="percent"), delivery(2, "2025,SP,1,0,,7", rate_unit="%")]
