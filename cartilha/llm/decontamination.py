@@ -110,7 +110,7 @@ class _Matcher:
 
 
 class Benchmark:
-    """Test items, measured and dealt into shards of about `shard_bytes`. Neither that nor `filter_bytes` changes a result.
+    """Test items, dealt into shards of about `shard_bytes`. Neither that nor `filter_bytes` changes a result.
 
     Repeated items count once and items without words are ignored. One without an id is matched but not listed.
     """
