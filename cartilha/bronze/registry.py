@@ -12,7 +12,8 @@ from cartilha.operators.ordered import with_even_slices, with_preceding_max, wit
 from cartilha.operators.winners import least_per_key
 from cartilha.schemas import ASSESSMENT, ASSESSMENTS
 from cartilha.sources.claims import open_claims
-from cartilha.sources.delivered_files import is_bulk
+from cartilha.sources.content_hashes import content_hashes
+from cartilha.sources.delivered_files import bulk_names, is_bulk
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.lakehouse import Lakehouse
 from cartilha.sources.tables import TableSpec
@@ -21,11 +22,15 @@ FILE_REGISTRY = TableSpec("observability.file_registry", "One row per delivered
 INGESTED_FILES = TableSpec("observability.ingested_files", "Assessment deliveries that incremental loads saw.")
 
 
-def _hashed(deliveries: DataFrame) -> DataFrame:
-    """No task holds the content of a bulk file, so its name, time and size stand for it."""
-    content = F.concat("content", F.when(is_bulk(deliveries), F.col("file_id").cast("string")).otherwise(""))
-    size = "size_bytes" if "size_bytes" in deliveries.columns else "bigint(octet_length(content))"
-    return deliveries.select("file_name", *DELIVERY_ORDER, *aliased(content_hash=F.sha2(content, 256), size_bytes=size))
+def _hashed(deliveries: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The deliveries that are not `known`, with the hash of their whole content. Bulk files are streamed for it."""
+    new = deliveries if known is None else deliveries.join(known.select("file_id"), "file_id", "anti")
+    content_hash = F.sha2("content", 256)
+    size = "size_bytes" if "size_bytes" in new.columns else "bigint(octet_length(content))"
+    if bulk_names(new):
+        new = lookup(new, content_hashes(new.where(is_bulk(new))), ["file_name"])
+        content_hash = F.when(is_bulk(new), F.col("content_hash")).otherwise(content_hash)
+    return new.select("file_name", *DELIVERY_ORDER, *aliased(content_hash=content_hash, size_bytes=size))
 
 
 def versioned_deliveries(hashed: DataFrame) -> DataFrame:
@@ -55,10 +60,10 @@ def register_deliveries(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
     Only new files are hashed. Versions are numbered afresh from the hashes, because a delivery that is
     registered late may belong between two known ones.
     """
-    registry, hashed = lake.snapshot(FILE_REGISTRY), _hashed(deliveries)
-    if registry.current():
-        known = registry.read().select(*hashed.columns)
-        hashed = known.unionByName(_hashed(deliveries.join(known, "file_id", "anti")))
+    known = lake.rows_of(FILE_REGISTRY.name)
+    hashed = _hashed(deliveries, known)
+    if known is not None:
+        hashed = known.select(*hashed.columns).unionByName(hashed)
     return lake.publish(FILE_REGISTRY, versioned_deliveries(hashed))
 
 
@@ -66,7 +71,7 @@ def ingest_new_contents(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
     """Append the lines of assessment files with a new content to bronze, and return all its delivered lines."""
     ledger, table = lake.log(INGESTED_FILES), lake.log(BRONZE_ASSESSMENTS)
     assessments = deliveries.where(F.col("dataset") == ASSESSMENTS)
-    for claim in open_claims(ledger, _hashed(assessments), table):
+    for claim in open_claims(ledger, _hashed(assessments, lake.rows_of(INGESTED_FILES.name)), table):
         seen = ledger.read().select("content_hash", "claim", *DELIVERY_ORDER)
         originals = least_per_key(seen, ["content_hash"], ["claim", *DELIVERY_ORDER]).where(f"claim = {claim.number}")
         lines = typed_lines(having_ids(assessments, originals), ASSESSMENTS)

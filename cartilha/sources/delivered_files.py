@@ -57,6 +57,11 @@ def whole_texts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return _text(spark, names, wholetext=True).selectExpr(_PATH, "value AS content")
 
 
+def byte_records(spark: SparkSession, names: Sequence[str], separator: str) -> DataFrame:
+    """The bytes between the separators of each `file_name`, as one `record` each."""
+    return _text(spark, names, lineSep=separator).selectExpr(_PATH, "binary(value) AS record")
+
+
 def plain_lines(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Every line of the files as a `payload`, with the `block` of its `file_name` that one task has read."""
     payload = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS payload"

@@ -24,6 +24,18 @@ def modified_at(spark: SparkSession, uri: str) -> datetime:
     return datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
 
 
+def starts_with(spark: SparkSession, uri: str, prefix: bytes) -> bool:
+    """Whether a file, as Spark names and decompresses it, starts with these bytes. No more of it is fetched."""
+    jvm = spark.sparkContext._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    streams = getattr(jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    stream = streams.createInputStream(spark.sparkContext._jsc.hadoopConfiguration(), path)
+    try:
+        return all(stream.read() == byte for byte in prefix)
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 

@@ -1,10 +1,15 @@
 """Real files in the delivery and landing folders: none is lost, and large ones are split. All content is made up."""
 
+import bz2
+import gzip
+from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from cartilha import jobs
+from cartilha.bronze import registry
 from cartilha.plans.setup import set_up
 from cartilha.sources import delivered_files
 from tests.rows import ASSESSMENT_HEADER, event_id, payload
@@ -76,3 +81,39 @@ def test_a_large_csv_file_keeps_its_line_numbers_and_its_validation(spark, lake,
     assert loaded.count() == 498 and values(loaded.where("id_municipio != string(line_no)"), "line_no") == [500]
     report = jobs.source_count_reconciliation(spark, lake.root.path)
     assert values(report, "lines_found", "rows_rejected", "status") == [(497, 0, "refused"), (498, 1, "undeclared")]
+
+
+def test_a_large_file_delivered_again_is_recognised_and_loaded_once(spark, lake, drop, small_tasks, monkeypatch):
+    def take_in() -> tuple[list, int]:
+        registered = jobs.source_file_registry(spark, lake.root.path, lake).collect()
+        return registered, jobs.incremental_file_ingest(spark, lake.root.path, lake).count()
+
+    name, lines = "raw_files/fraction/avaliacao_alfabetizacao", [ASSESSMENT_HEADER, *[LINE] * 400]
+    drop(f"{name}.csv", *lines)
+    (first,), loaded = take_in()
+    assert loaded == 400 and first.size_bytes > delivered_files.WHOLE_FILE_BYTES
+
+    drop(f"{name}.csv", *lines)
+    drop(f"{name}_copy.csv", *lines)
+    drop(f"{name}_revised.csv", *lines[:-1], LINE.replace("0.5", "0.6"))
+    registered, loaded = take_in()
+    found = sorted((it.status, it.version, it.first_file_id == first.file_id) for it in registered)
+    assert found == [("new", 1, False), ("new", 1, True), ("new", 1, True), ("unchanged", 1, True)]
+    assert loaded == 800
+
+    monkeypatch.setattr(registry, "content_hashes", lambda files: pytest.fail("a known file is hashed again"))
+    assert take_in()[1] == 800
+
+
+def test_a_large_file_has_the_hash_of_its_exact_content(spark, lake, drop, small_tasks):
+    # Made-up lines, more than one Arrow batch of them, with mixed line ends and a byte that is no UTF-8.
+    body = b"a;b\r\n\n\xff\r" + b"\n".join(b"%d;\xc3\xa9" % number**3 for number in range(12_000))
+    packings = {"csv": bytes, "csv.gz": gzip.compress, "csv.bz2": bz2.compress}
+    shapes, expected = product(packings, [b"", b"\xef\xbb\xbf"], [b"", b"\n", b"\r\n\n", b"1" * 9000]), []
+    for number, (suffix, start, end) in enumerate(shapes):
+        path = Path(lake.root.path.removeprefix("file:"), "bronze/raw_files", f"{number:02d} [é].{suffix}")
+        path.write_bytes(packings[suffix](start + body + end))
+        assert path.stat().st_size > delivered_files.WHOLE_FILE_BYTES
+        expected.append(sha256(start + body + end).hexdigest())
+    registered = jobs.source_file_registry(spark, lake.root.path).orderBy("file_name").collect()
+    assert [it.content_hash for it in registered] == expected
