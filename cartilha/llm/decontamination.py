@@ -5,21 +5,34 @@ longest match at each word, so the corpus is never shuffled. A word is a run of
 non-ASCII characters, with A-Z lower-cased: spacing, punctuation and case hide no leak.
 
 A large benchmark needs many automata, but the corpus is still read only twice: the first sees every text, and the
-others only those that a filter of their windows cannot clear.
+others only those that a filter of their windows cannot clear. Tasks build the automata and the filter.
 """
 
+import hashlib
 import math
+import operator
+import pickle
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartilha.llm.frames import attach, digest_of, one_per_key, text_of, with_batch_results, with_row_results
+from cartilha.llm.frames import (
+    BATCH_BYTES,
+    SLICE_BYTES,
+    attach,
+    digest_of,
+    text_of,
+    with_batch_results,
+    with_row_results,
+)
 from cartilha.llm.suffix_automaton import SuffixAutomaton
 from cartilha.llm.window_filter import BITS_PER_WINDOW, WindowFilter
 from cartilha.operators.columns import column, private_name
@@ -33,6 +46,7 @@ SHARD_BYTES = 2 * 1024 * 1024
 FILTER_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_WORD = 4
+_SIZES = "sizes"
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDED = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
@@ -90,6 +104,18 @@ class _Matcher:
             own = tuple((size, tuple(ids)) for size, ids in owners.pop(state, {}).items())
             self.windows[state] = own + self.windows[link[state]]
 
+    def packed(self) -> bytes:
+        """The matcher as one value. It holds only built-in types, since executors need not have this package."""
+        return zlib.compress(pickle.dumps((vars(self.automaton), self.shortest, self.windows)), 1)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "_Matcher":
+        """The matcher that was packed so."""
+        matcher = cls([], Limits())
+        states, matcher.shortest, matcher.windows = pickle.loads(zlib.decompress(packed))
+        vars(matcher.automaton).update(states)
+        return matcher
+
     def report(self, text: str, earlier: list[dict] | None) -> tuple:
         """The text's leaks, together with those that other automata found `earlier`."""
         words = _words(text)
@@ -109,6 +135,54 @@ class _Matcher:
         return len(words), sum(span[3] for span in spans), longest, sorted(item_ids - {None}), spans
 
 
+class _LateMatcher:
+    """A packed matcher that is unpacked only in the task that uses it."""
+
+    def __init__(self, packed: bytes):
+        self._packed = packed
+
+    @cached_property
+    def _matcher(self) -> _Matcher:
+        return _Matcher.unpacked(self._packed)
+
+    def report(self, text: str, earlier: list[dict] | None) -> tuple:
+        """What the matcher reports."""
+        return self._matcher.report(text, earlier)
+
+
+def _filter_parts(size_bytes: int, limits: Limits, shards: Iterable[Row]) -> Iterator[tuple]:
+    """The filter of these shards: its window sizes, and its bits in segments under the byte that each starts at."""
+    windows = WindowFilter(size_bytes)
+    for shard in shards:
+        worded = [words for _, text in shard["items"] if (words := _words(text))]
+        windows.add(worded, [limits.window(len(words)) for words in worded])
+    yield _SIZES, windows.sizes
+    for start in range(0, size_bytes, SLICE_BYTES):
+        yield start, windows.bits[start : start + SLICE_BYTES]
+
+
+def _bundles(rows: Iterable[Row]) -> Iterator[list[str]]:
+    """The rows' texts in lists of about a batch's size."""
+    texts, size = [], 0
+    for (text,) in rows:
+        texts.append(text)
+        size += len(text)
+        if size >= BATCH_BYTES:
+            yield texts
+            texts, size = [], 0
+    if texts:
+        yield texts
+
+
+def _leaks_of_pairs(pairs: Iterable[tuple[Row, list[str]]]) -> Iterator[tuple]:
+    for stored, of_shard in groupby(pairs, operator.itemgetter(0)):
+        matcher = _Matcher.unpacked(stored["matcher"])
+        for text in chain.from_iterable(texts for _, texts in of_shard):
+            _, n_hit, *leaks = matcher.report(text, None)
+            if n_hit:
+                yield hashlib.sha256(text.encode()).digest(), leaks
+
+
 class Benchmark:
     """Test items, dealt into shards of about `shard_bytes`. Neither that nor `filter_bytes` changes a result.
 
@@ -131,15 +205,39 @@ class Benchmark:
         self.shards = max(1, math.ceil((size or 0) / shard_bytes))
         self._filter_bytes = min(filter_bytes, 1 + (size or 0) // _BYTES_PER_WORD * BITS_PER_WINDOW // 8)
 
-    def _items_of(self, shard: int) -> list[tuple[str | None, str]]:
-        return self._items.where(F.pmod(F.xxhash64("id", "text"), F.lit(self.shards)) == shard).collect()
+    @cached_property
+    def _shard_items(self) -> DataFrame:
+        """One row per `shard`, with its `items`."""
+        dealt = self._items.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(self.shards)))
+        grouped = dealt.repartition(self.shards, "shard").groupBy("shard")
+        return grouped.agg(F.collect_list(F.struct("id", "text")).alias("items"))
+
+    @cached_property
+    def _matchers(self) -> DataFrame:
+        """The packed `matcher` of each `shard` that has items, built once by tasks and kept in the shared folder."""
+        limits = self._limits
+
+        def build(items: list[dict]) -> tuple:
+            return (_Matcher([(item["id"], item["text"]) for item in items], limits).packed(),)
+
+        return materialize(with_row_results(self._shard_items, build, "matcher binary", F.col("items")).drop("items"))
+
+    @cached_property
+    def _first_matcher(self) -> bytes:
+        """The one matcher that every task is sent, still packed."""
+        stored = self._matchers.where("shard = 0").collect()
+        return stored[0]["matcher"] if stored else _Matcher([], self._limits).packed()
 
     @cached_property
     def _filter(self) -> WindowFilter:
-        windows = WindowFilter(self._filter_bytes)
-        for shard in range(1, self.shards):
-            worded = [words for _, text in self._items_of(shard) if (words := _words(text))]
-            windows.add(worded, [self._limits.window(len(words)) for words in worded])
+        """The windows of all further shards. Tasks set the bits, and unite them segment by segment."""
+        tasks = self._items.sparkSession.sparkContext.defaultParallelism
+        further = self._shard_items.where("shard > 0").rdd.coalesce(tasks)
+        parts = further.mapPartitions(partial(_filter_parts, self._filter_bytes, self._limits))
+        united, windows = parts.reduceByKey(operator.or_).collectAsMap(), WindowFilter(self._filter_bytes)
+        windows.sizes = united.pop(_SIZES, set())
+        for start, bits in united.items():
+            windows.bits[start : start + len(bits)] = bits
         return windows
 
     def suspects(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -152,10 +250,19 @@ class Benchmark:
         screened = with_batch_results(rows.select(text.alias("text")), screen, "suspected boolean", F.col("text"))
         return screened.where("suspected").select("text")
 
-    def scan(self, rows: DataFrame, text: Column, shard: int, earlier: Column) -> DataFrame:
-        """The rows with their leaks from one shard, added to the `earlier` ones."""
-        matcher = _Matcher(self._items_of(shard), self._limits)
-        return with_row_results(rows, matcher.report, f"n_words bigint, n_hit bigint, {_LEAKS}", text, earlier)
+    def further_leaks(self, suspects: DataFrame) -> DataFrame:
+        """The `leaks` of the stored `suspects` from each shard after the first, under the `digest` of their text.
+
+        Each task reads a part of the matchers and a part of the texts from the shared folder, so neither is shuffled.
+        """
+        pairs = self._matchers.where("shard > 0").rdd.cartesian(suspects.rdd.mapPartitions(_bundles))
+        schema = f"digest binary, leaks struct<{_LEAKS}>"
+        return suspects.sparkSession.createDataFrame(pairs.mapPartitions(_leaks_of_pairs), schema).distinct()
+
+    def scan(self, rows: DataFrame, text: Column, earlier: Column) -> DataFrame:
+        """The rows with their leaks from the first shard, added to the `earlier` ones."""
+        report = _LateMatcher(self._first_matcher).report
+        return with_row_results(rows, report, f"n_words bigint, n_hit bigint, {_LEAKS}", text, earlier)
 
 
 def find_leaks(documents: DataFrame, benchmark: Benchmark, *, text_col: str = "text") -> DataFrame:
@@ -168,20 +275,13 @@ def find_leaks(documents: DataFrame, benchmark: Benchmark, *, text_col: str = "t
     """
     text = text_of(text_col)
     if benchmark.shards == 1:
-        return benchmark.scan(documents, text, 0, F.expr(_NO_LEAKS))
-
-    suspects = materialize(benchmark.suspects(documents, text))
-
-    def leaks_from(shard: int) -> DataFrame:
-        leaked = benchmark.scan(suspects, F.col("text"), shard, F.expr(_NO_LEAKS)).where("n_hit > 0")
-        leaks = F.struct("longest_match", "item_ids", "spans").alias("leaks")
-        return materialize(one_per_key(leaked.select(digest_of(F.col("text")).alias("digest"), leaks), "digest"))
+        return benchmark.scan(documents, text, F.expr(_NO_LEAKS))
 
     earlier = private_name("earlier")
-    found = reduce(DataFrame.union, map(leaks_from, range(1, benchmark.shards)))
+    found = materialize(benchmark.further_leaks(materialize(benchmark.suspects(documents, text))))
     per_text = found.groupBy("digest").agg(F.collect_list("leaks").alias(earlier))
     informed = attach(documents, digest_of(text), per_text, join=lookup)
-    return benchmark.scan(informed, text, 0, F.col(earlier)).drop(earlier)
+    return benchmark.scan(informed, text, F.col(earlier)).drop(earlier)
 
 
 def _cut(text: Column, spans: Column) -> Column:

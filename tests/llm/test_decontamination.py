@@ -1,5 +1,6 @@
 """The suffix automaton and the leaks that it finds, against brute force."""
 
+import os
 import random
 
 import pytest
@@ -60,6 +61,28 @@ def test_further_automata_read_only_suspects_and_miss_nothing(spark, filter_byte
     assert [row["n_hit"] for row in by_id(find_leaks(rows, benchmark))] == [30] * 12 + [0] * 101
 
 
+@pytest.mark.parametrize("shard_bytes", [1_000, 100_000], ids=["sharded", "whole"])
+def test_automata_and_filter_are_built_by_tasks(spark, monkeypatch, shard_bytes):
+    own_process = os.getpid()
+
+    def only_in_tasks(method):
+        def guarded(*arguments):
+            if os.getpid() == own_process:
+                raise AssertionError("built outside a task")
+            return method(*arguments)
+
+        return guarded
+
+    monkeypatch.setattr(SuffixAutomaton, "_extend", only_in_tasks(SuffixAutomaton._extend))
+    monkeypatch.setattr(WindowFilter, "add", only_in_tasks(WindowFilter.add))
+    items = [prose(seed, 30) for seed in range(12)]
+    benchmark = benchmark_of(spark, items, shard_bytes=shard_bytes)
+    found = by_id(find_leaks(documents(spark, [*items, " ".join(items)]), benchmark))
+    ids = list(map(str, range(12)))
+    assert [row["item_ids"] for row in found] == [*([it] for it in ids), sorted(ids)]
+    assert [row["n_hit"] for row in by_id(find_leaks(documents(spark, ["clean"]), benchmark))] == [0]
+
+
 @pytest.mark.parametrize("limits, shard_bytes", [(Limits(), 10_000), (Limits(6, 0.7), 10_000), (Limits(), 400)])
 def test_leaks_match_brute_force(spark, limits, shard_bytes):
     draw = random.Random(1)
