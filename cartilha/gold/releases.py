@@ -24,6 +24,7 @@ from cartilha.gold.marts import (
 )
 from cartilha.gold.series import TEMPORAL_EVOLUTION, temporal_evolution, yearly_rates
 from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
+from cartilha.gold.touched_keys import last_whole, record_touched_keys
 from cartilha.operators.columns import stacked
 from cartilha.operators.joins import in_groups
 from cartilha.operators.merge import stage_groups
@@ -76,7 +77,11 @@ def _release(
         return mart.spec.name, stage_groups(table, groups, mart.from_sums(in_groups(all_sums, groups)))
 
     marts = dict(concurrently(lake.spark, *(partial(stage, mart) for mart in _marts(targets))))
-    sources = {"admission": note, "targets": targets_now}
+    number = before.number + 1 if before else 1
+    sources = {"admission": note, "targets": targets_now, "last_whole": number}
+    if touched is not None:
+        record_touched_keys(lake, number, touched)
+        sources["last_whole"] = last_whole(before)
     lake.releases.publish(before, load_id, {**marts, INDICATOR_SUMS.name: sums}, sources)
     return sum(it.facts["rows"] for name, it in marts.items() if not before or it != before.versions[name])
 

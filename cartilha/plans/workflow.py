@@ -107,27 +107,28 @@ class Workflow:
             if self.inputs["uf"].isEmpty():
                 raise ValueError("deliver the state register first; without it every record would be quarantined")
 
-    def _added(self, spec: TableSpec, id_prefix: str, fact: str = "rows") -> list[int]:
-        """A fact of each batch that this run has appended to a table, in stopped attempts too."""
-        return [batch[fact] for batch in self.lake.log(spec).added_by_run(id_prefix) if batch.get(fact) is not None]
+    def _added(self, spec: TableSpec, id_prefix: str) -> DataFrame:
+        """The rows that this run has appended to a table, in stopped attempts too."""
+        return self.lake.log(spec).added_by_run(id_prefix)
 
     def _count_events(self, attempt: Attempt) -> None:
-        attempt.rows_written = sum(self._added(BRONZE_EVENTS, BRONZE_EVENTS.name))
-        attempt.max_event_time = max(self._added(BRONZE_EVENTS, BRONZE_EVENTS.name, "newest"), default=None)
+        measures = self._added(BRONZE_EVENTS, BRONZE_EVENTS.name).selectExpr("count(1)", "max(unix_micros(event_time))")
+        attempt.rows_written, attempt.max_event_time = measures.first()
 
     def bronze_batch(self, attempt: Attempt) -> None:
         """Validate the new assessment files into bronze."""
         ingest_validated_lines(self.lake, self.inputs["raw_files"], self.registers["uf"])
-        attempt.rows_written = sum(self._added(BRONZE_ASSESSMENTS, "claim"))
-        attempt.rows_rejected = sum(self._added(QUARANTINE, attempt.task_name))
+        attempt.rows_written = self._added(BRONZE_ASSESSMENTS, "claim").count()
+        attempt.rows_rejected = self._added(QUARANTINE, attempt.task_name).count()
         attempt.rows_read = attempt.rows_written + attempt.rows_rejected
 
     def bronze_streaming(self, attempt: Attempt) -> None:
         """Validate and deduplicate the newly landed events into bronze."""
         ingest_new_events(self.lake, self.inputs)
         self._count_events(attempt)
-        attempt.rows_rejected = sum(self._added(QUARANTINE, attempt.task_name))
-        attempt.rows_read = sum(self._added(AUDIT_LOG, BRONZE_EVENTS.name, "rows_read")) + attempt.rows_rejected
+        attempt.rows_rejected = self._added(QUARANTINE, attempt.task_name).count()
+        (valid,) = self._added(AUDIT_LOG, BRONZE_EVENTS.name).selectExpr("coalesce(sum(rows_read), 0)").first()
+        attempt.rows_read = valid + attempt.rows_rejected
 
     def silver(self, attempt: Attempt) -> None:
         """Bring the canonical table in line with both bronze tables."""

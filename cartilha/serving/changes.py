@@ -1,52 +1,44 @@
 """Bringing a document store up to the current release, at the cost of what has changed since it was last served."""
 
 import hashlib
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartilha.gold.marts import MUNICIPALITY_INDICATOR
-from cartilha.operators.columns import stacked
+from cartilha.gold.touched_keys import last_whole, touched_keys
+from cartilha.operators.joins import in_groups
 from cartilha.serving.documents import INDICATORS, indicator_documents
 from cartilha.serving.stores import DocumentStore
 from cartilha.sources.files import Folder
 from cartilha.sources.lakehouse import CHECKPOINTS_FOLDER, Lakehouse
-from cartilha.sources.tables import Table, Version
+from cartilha.sources.tables import SnapshotTable, Version
 
-# A store that lags further is sent every document, which is then cheaper than comparing.
-MAX_RELEASES_BEHIND = 8
 
-
-def changed_documents(mart: Table, latest: Version, earlier: Sequence[Version]) -> DataFrame:
-    """The latest version's documents that any earlier one lacks or has otherwise. Unchanged years are not read."""
-    years = set().union(*map(latest.changed_since, earlier))
-    current, *others = (indicator_documents(mart.read(version, years)) for version in (latest, *earlier))
-    copies = stacked(current.withColumn("is_latest", F.lit(True)), *others).groupBy(*current.columns)
-    compared = copies.agg(F.expr(f"max(is_latest) AND count(1) <= {len(earlier)} AS differs"))
-    return compared.where("differs").drop("differs")
+def touched_documents(mart: SnapshotTable, latest: Version, touched: DataFrame) -> DataFrame:
+    """The latest version's documents for the `touched` indicator keys. Other years are not read."""
+    keys = touched.select(*INDICATORS.key).distinct()
+    return indicator_documents(in_groups(mart.read(latest, mart.partitions_of(keys)), keys))
 
 
 def serve_release(lake: Lakehouse, store: DocumentStore, changes_only: bool = True) -> int:
     """Upsert the current release's municipality mart, and return the number of documents sent.
 
     A note per store tells which release it last got whole. Since then it may have got part of any later one, so a
-    document is left out only if all of these have it alike. Unset `changes_only` to repair a store that lost data.
+    document is left out only if none of these touched it. Unset `changes_only` to repair a store that lost data.
     """
     release = lake.releases.current()
     if release is None:
         return 0
-    mart, latest = lake.table(MUNICIPALITY_INDICATOR.name), release.versions[MUNICIPALITY_INDICATOR.name]
+    mart, latest = lake.snapshot(MUNICIPALITY_INDICATOR), release.versions[MUNICIPALITY_INDICATOR.name]
     documents = indicator_documents(mart.read(latest))
     if store.address is None:
         return store.upsert(INDICATORS, documents, lake.run_id)
 
     store_id = hashlib.sha256(store.address.encode()).hexdigest()[:16]
     notes = Folder(lake.spark, f"{lake.path(CHECKPOINTS_FOLDER)}/served-{store_id}")
-    recent = range(release.number, max(0, release.number - MAX_RELEASES_BEHIND - 1), -1)
+    recent = range(release.number, last_whole(release) - 1, -1)
     if changes_only and (served := next((number for number in recent if notes.has(f"{number:010d}")), None)):
-        since = map(lake.releases.numbered, range(served, release.number))
-        documents = changed_documents(mart, latest, [it.versions[MUNICIPALITY_INDICATOR.name] for it in since])
+        documents = touched_documents(mart, latest, touched_keys(lake, range(served + 1, release.number + 1)))
     sent = store.upsert(INDICATORS, documents, lake.run_id)
     notes.make(f"{release.number:010d}")
     return sent

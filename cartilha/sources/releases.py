@@ -54,10 +54,8 @@ class Releases:
     def current(self) -> Release | None:
         """The last complete release."""
         number = last_of(lambda it: self._pointer.folder.has(f"{it:010d}.json"))
-        return self.numbered(number) if number else None
-
-    def numbered(self, number: int) -> Release:
-        """A complete release. They are numbered from 1."""
+        if not number:
+            return None
         values = json.loads(self._pointer.folder.read_text(f"{number:010d}.json"))
         versions = {name: Version.from_values(version) for name, version in values.pop("versions").items()}
         return Release(versions=versions, **values)

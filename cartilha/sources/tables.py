@@ -230,12 +230,12 @@ class SnapshotTable(Table):
 class AppendTable(Table):
     """A table that grows by whole batches, each at most once. Different batches may be added at once.
 
-    A batch's folder holds its partitions, and a note of the run that added it and of what it measured.
+    A batch's folder holds its partitions, and an empty file named after the run that added it.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, catalog_name: str, run_id: str):
         super().__init__(spark, spec, path, catalog_name)
-        self._note = f"_run-{_digest(run_id)}.json"
+        self._run_mark = f"_run-{_digest(run_id)}"
 
     @staticmethod
     def _readable(batch_id: str) -> str:
@@ -303,10 +303,10 @@ class AppendTable(Table):
         """The last of the batches that were appended under consecutive numbers from 1, or 0."""
         return last_of(lambda number: self.has_batch(batch_id(number)))
 
-    def added_by_run(self, id_prefix: str = "") -> list[dict[str, Any]]:
-        """What `append` returned for this run's batches whose ids start so, those of stopped attempts too."""
-        notes = self.folder.glob(f"load=*/{self._readable(id_prefix)}*/{self._note}")
-        return [json.loads(self.folder.read_text(note)) for note in notes]
+    def added_by_run(self, id_prefix: str = "") -> DataFrame:
+        """The rows of this run's batches whose ids start so, those of stopped attempts too."""
+        marks = self.folder.glob(f"load=*/{self._readable(id_prefix)}*/{self._run_mark}*")
+        return self.read(replace(self.create(), folders=[mark.rpartition("/")[0] for mark in marks]))
 
     def append(self, rows: DataFrame, batch_id: str, **facts: Column) -> dict[str, Any]:
         """Add a batch unless its id is known. Either way, return its number of `rows` and the `facts`."""
@@ -316,7 +316,7 @@ class AppendTable(Table):
         # A batch spans few periods of time. With a second partition column, every task would write every folder.
         draft = f"_draft-{uuid.uuid4()}"
         measured = self._write(rows, draft, facts, rebalance=len(self.spec.partitions()) > 1)
-        self.folder.create(f"{draft}/{self._note}", json.dumps(measured))
+        self.folder.create(f"{draft}/{self._run_mark}", "")
         self.folder.rename(draft, f"{self.current().folders[0]}/{self._folder_name(batch_id)}")
         catalog.refresh(self.spark, self.catalog_name)
         return measured

@@ -3,8 +3,6 @@
 They fill the same table from the same checkpoint, so each message is taken once, by whichever runs next.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +41,7 @@ def _for_bronze(lake: Lakehouse, events: DataFrame) -> DataFrame:
 def ingest_raw_events(lake: Lakehouse, inputs: Inputs) -> None:
     """Append every newly landed message to bronze, valid or not."""
     bronze, events = lake.log(BRONZE_EVENTS), parsed_events(inputs.stream("streaming_landing"))
-    drain(lake, BRONZE_EVENTS.name, _for_bronze(lake, events), partial(bronze.append, newest=_newest_event()))
+    drain(lake, BRONZE_EVENTS.name, _for_bronze(lake, events), bronze.append)
 
 
 def ingest_new_events(lake: Lakehouse, inputs: Inputs) -> None:

@@ -94,6 +94,22 @@ def test_a_store_is_sent_only_what_it_may_lack(published):
     assert serve_release(lake, MemoryStore("second")) == serve_release(lake, store, changes_only=False) == 2
 
 
+def test_serving_reads_no_earlier_version_of_the_mart(published):
+    store = MemoryStore("first")
+    serve_release(published, store)
+    assert run_increment(receive(published, [assessment(taxa_alfabetizacao=0.7, _ingestion_timestamp=at(6, 2))]))
+    assert serve_release(published, store) == 1 and store.rates == {2024: 0.5, 2025: 0.7}
+    of_mart = {name for name in store.files if "/gold/indicador_municipio/" in name}
+    assert of_mart and of_mart <= set(published.rows_of(MARTS[0]).inputFiles())
+
+
+def test_a_run_is_counted_from_the_rows_of_its_own_batches(lake):
+    first, second = receive(lake, [assessment(ano=2023), assessment(ano=2024)]), receive(lake, [assessment()])
+    added = [values(run.log(BRONZE_ASSESSMENTS).added_by_run(), "ano") for run in (first, second, lake)]
+    assert added == [[2023, 2024], [2025], []]
+    assert not lake.log(BRONZE_ASSESSMENTS).folder.glob("load=*/*/*.json")
+
+
 def test_an_incremental_run_serves_only_its_changes(published):
     def served(lake) -> list:
         Workflow(lake, lake.root.path, stages=(*FROM_BRONZE, ("serving",)), incremental=True).run()
