@@ -1,7 +1,10 @@
 """The rules, and the ledger that keeps them from running twice. Every credential here is made up for the test."""
 
+import hashlib
+
 import pytest
 
+from cartilha.llm.reports import secret_findings
 from cartilha.llm.secret_scan import DEFAULT_RULES, BlobLedger, Rule, scan_history
 from cartilha.operators import joins
 from tests.llm.texts import ODD_TEXTS, by_id, documents, frame, keeps_clashing_columns, with_clashing_columns
@@ -10,8 +13,8 @@ HEX = "0123456789abcdef" * 2
 PEM = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
 
 EXPECTED = {
-    f'😀 token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
-    "API_KEY':'abcdefgh' apikey=short": [("assign", "abcdefgh")],
+    f'😀 token = "{HEX}"': [("assign", f'token = "{HEX}'), ("hex", HEX)],
+    "API_KEY':'abcdefgh' apikey=short": [("assign", "API_KEY':'abcdefgh")],
     "token: secret: abcdefghij": [],
     "to\u212aen=abcdefghij token\t=abcdefghij": [],
     "AKIA" + "X" * 11 + " AKIA" + "X" * 12: [("access", "AKIA" + "X" * 12)],
@@ -58,3 +61,10 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger, monkeypat
 def test_the_ledger_holds_no_secret(spark, ledger):
     scanned = scan_history(with_clashing_columns(documents(spark, [f"token={HEX}"])), ledger, DEFAULT_RULES)
     assert keeps_clashing_columns(scanned) and HEX not in str(ledger.entries().collect())
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    documents(spark, [f"é token={HEX} password=short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:40,hex:8:40")
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:40,hex:8:40").hexdigest()
