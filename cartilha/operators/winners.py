@@ -5,11 +5,22 @@ therefore reduces its own rows first: a key with millions of copies sends `k` ro
 piles up in one place. Unlike an aggregate over a struct, this leaves unused columns out of the shuffle.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.functions.fingerprint import row_hash
+from cartilha.operators.columns import aliased
+from cartilha.schemas import BIGINT, TEXT, schema_of
+from cartilha.session import local_rows
+
+ROWS_PER_TASK = 500_000
+
+_KEY_BUCKETS = 64
+_STRETCH = schema_of(_partition=TEXT, _start=BIGINT, _rows=BIGINT)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -34,3 +45,31 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`, null lowest and NaN highest. A hash of the rest breaks ties."""
     return _first_per_key(rows, keys, order, "ASC NULLS FIRST")
+
+
+def greatest_by_partition(rows: DataFrame, key: Column, order: Sequence[str], partition: Column) -> DataFrame:
+    """`greatest_per_key` for a computed key, in one shuffle that also brings the rows of each partition together.
+
+    The key determines its `partition`, a name with few values. Those are counted, laid end to end and cut into
+    tasks of at most about `ROWS_PER_TASK`, so a large one is shared by many. The key itself is not shuffled.
+    Where the copies of one key could overfill a task, that partition's rows are reduced beforehand.
+    """
+
+    def winners(candidates: DataFrame, *within: str) -> DataFrame:
+        return greatest_per_key(candidates.withColumn("_key", key), [*within, "_key"], order).select(*rows.columns)
+
+    spark, key_hash = rows.sparkSession, F.xxhash64(key)
+    buckets = rows.groupBy(partition.alias("name"), F.pmod(key_hash, F.lit(_KEY_BUCKETS))).count()
+    sizes = sorted(buckets.groupBy("name").agg(*aliased(rows="sum(count)", fullest="max(count)")).collect())
+    if crowded := [it.name for it in sizes if it.fullest > ROWS_PER_TASK]:
+        rows = rows.where(~partition.isin(crowded)).union(winners(rows.where(partition.isin(crowded))))
+
+    *starts, total = accumulate((it.rows for it in sizes), initial=0)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_TASK))
+    stretches = ({"_partition": it.name, "_start": start, "_rows": it.rows} for it, start in zip(sizes, starts))
+    placed = rows.withColumn("_partition", partition).join(
+        F.broadcast(local_rows(spark, stretches, _STRETCH)), "_partition", "left"
+    )
+    place = F.coalesce(F.col("_start") + F.pmod(key_hash, F.col("_rows")), F.lit(0))
+    dealt = placed.select(*rows.columns, (place * tasks / max(1, total)).cast("int").alias("_task"))
+    return winners(dealt.repartitionById(tasks, "_task"), "_task")

@@ -19,6 +19,9 @@ from cartilha.sources.files import Folder
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Ids and digests are hex text, which this codec halves and Spark's default leaves as it is.
+PARQUET_CODEC = "zstd"
+
 # Results do not depend on any of these; they only make jobs faster or easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -84,7 +87,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     if _MADE:
         _MADE[-1].append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import BATCH_SOURCE, INDICATOR_KEY, LITERACY_CUT, SCHEMA_VERSION
 from cartilha.functions.keys import finite, network_label, normalised_keys
 from cartilha.operators.columns import conformed, stacked
-from cartilha.operators.winners import greatest_per_key
+from cartilha.operators.winners import greatest_by_partition, greatest_per_key
 from cartilha.schemas import (
     ASSESSMENT,
     ASSESSMENTS,
@@ -118,16 +118,23 @@ def latest_records(rows: DataFrame) -> DataFrame:
     return as_records(greatest_per_key(rows, ["record_key"], _PRECEDENCE))
 
 
-def measurements(bronze: Bronze, key_part: str | int | None = None) -> DataFrame:
+def measurements(bronze: Bronze, key_part: str | int | None = None, *, arranged: bool = False) -> DataFrame:
     """The silver records of both sources.
 
     A caller that needs a single network or source may name it as `key_part`. Records without that part
     in their key are then dropped before the shuffle; the caller still applies its own filter.
+
+    `arranged` records come grouped by year and state, ready to be stored or summed. That takes a counting scan
+    at once, and saves much of what is shuffled.
     """
     rows = bronze_rows(bronze)
     if key_part is not None:
         rows = rows.where(F.col("record_key").contains(f"|{key_part}|"))
-    return latest_records(rows)
+    if not arranged:
+        return latest_records(rows)
+    key = F.expr(_RECORD_KEY)
+    winners = greatest_by_partition(rows.drop("record_key"), key, _PRECEDENCE, SILVER.partition_name())
+    return as_records(winners.withColumn("record_key", key))
 
 
 def silver_records(inputs: Inputs, key_part: str | int | None = None) -> DataFrame:

@@ -39,10 +39,14 @@ def bronze_in_force(lake: Lakehouse, inputs: Inputs) -> Bronze:
     return inputs.bronze().without(None if inputs.belong_to(lake) else lake.rows_of(WITHDRAWALS.name))
 
 
+def _stage_records(lake: Lakehouse, bronze: Bronze) -> Version:
+    return lake.snapshot(SILVER).stage(measurements(bronze, arranged=True), arranged=True)
+
+
 def ensure_silver(lake: Lakehouse, bronze: Bronze) -> Version:
     """The current version of the silver table, which is built from `bronze` if it does not exist."""
     table = lake.snapshot(SILVER)
-    return table.current() or table.replace(measurements(bronze))
+    return table.current() or table.publish(_stage_records(lake, bronze))
 
 
 def withdrawal_batches(lake: Lakehouse) -> list[str]:
@@ -77,7 +81,7 @@ def rebuild_silver(lake: Lakehouse, inputs: Inputs) -> Counts:
     bronze = bronze_in_force(lake, inputs)
     version, arrived, unitless = concurrently(
         lake.spark,
-        lambda: lake.snapshot(SILVER).stage(measurements(bronze)),
+        lambda: _stage_records(lake, bronze),
         lambda: measure_arrival(bronze),
         lambda: _set_aside_unitless(lake, inputs.stored(ASSESSMENTS)),
     )

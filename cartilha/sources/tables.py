@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.columns import aliased, conformed
-from cartilha.session import local_rows
+from cartilha.session import PARQUET_CODEC, local_rows
 from cartilha.sources import catalog
 from cartilha.sources.files import Folder, last_of
 
@@ -186,20 +186,23 @@ class SnapshotTable(Table):
         """Make the table exist, empty, unless it does."""
         return self.current() or self.publish(Version(1, self.spec.comment, schema, []))
 
-    def stage(self, rows: DataFrame, unmoved: DataFrame | None = None, **facts: Column) -> Version:
+    def stage(
+        self, rows: DataFrame, unmoved: DataFrame | None = None, *, arranged: bool = False, **facts: Column
+    ) -> Version:
         """Write the next version without showing it to readers, measuring `rows` and the `facts`.
 
         `unmoved` are further rows that come straight from the table's partitions, and so need no shuffle.
+        Nor do `rows` that are `arranged`: each task already holds those of a few partitions.
         """
         before, load, observation = self.current(), _new_load(), Observation()
         partitions = self.spec.partitions()
         laid_out = rows.withColumns(partitions)
-        if partitions:
+        if partitions and not arranged:
             laid_out = laid_out.hint("rebalance", *partitions)
         if unmoved is not None:
             laid_out = laid_out.unionByName(unmoved.withColumns(partitions))
         measured = laid_out.observe(observation, *_measures(facts))
-        measured.write.partitionBy(*partitions).parquet(self.folder / load)
+        measured.write.partitionBy(*partitions).parquet(self.folder / load, compression=PARQUET_CODEC)
         return Version(
             number=before.number + 1 if before else 1,
             comment=self.spec.comment,
@@ -249,7 +252,8 @@ class AppendTable(Table):
         laid_out = conformed(rows, self.create(rows.schema).schema).withColumns(partitions)
         if rebalance:
             laid_out = laid_out.hint("rebalance", *partitions)
-        laid_out.observe(observation, *_measures(facts)).write.partitionBy(*partitions).parquet(self.folder / folder)
+        measured = laid_out.observe(observation, *_measures(facts))
+        measured.write.partitionBy(*partitions).parquet(self.folder / folder, compression=PARQUET_CODEC)
         return observation.get
 
     def create(self, schema: StructType | None = None) -> Version:
