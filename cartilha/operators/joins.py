@@ -4,6 +4,8 @@ Measuring reads a side once more, unless it comes from `materialize_sized`.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +14,19 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from cartilha.operators.columns import column, private_name
 from cartilha.operators.winners import least_per_key
-from cartilha.session import materialize_measured
+from cartilha.session import materialize, materialize_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 MAX_INLINE_VALUES = 1000
 ROWS_PER_SLICE = 250_000
 MAX_SALTED_KEYS = 100_000
 STREAM_SLICES = 16
+MAX_FILTER_BLOCKS = 800_000
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
+_KEYS_PER_BLOCK = 16
+_WORDS_PER_BLOCK = 4
 _KNOWN_SIZES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -68,6 +73,40 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def _split_by_filter(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split by a blocked Bloom filter: a key's hash picks one row of a small table, and a bit in each of its words."""
+    hashed, block = private_name("hash"), private_name("block")
+    key_hash = F.xxhash64(*map(column, wanted.columns)).alias(hashed)
+    blocks = min(MAX_FILTER_BLOCKS, wanted.count() // _KEYS_PER_BLOCK + 1)
+    block_of = F.pmod(F.shiftright(hashed, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
+    bits = {
+        private_name("word"): F.expr(f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))")
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    by_block = wanted.select(key_hash).repartition(block_of).groupBy(block_of.alias(block))
+    words = materialize(by_block.agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items())))
+
+    # Without `coalesce`, Catalyst makes this an inner join and moves later semi joins, with their shuffles, before it.
+    passes = reduce(and_, (F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    probed = rows.select("*", key_hash).withColumn(block, block_of).join(F.broadcast(words), block, "left")
+    return probed.where(passes).drop(hashed, block, *bits), probed.where(~passes).drop(hashed, block, *bits)
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `wanted` keys, and those that have none. Neither part is shuffled.
+
+    Null is a key like any other. A few keys are broadcast, and the split is exact. Of many, only a filter of
+    bounded size is, which lets some other rows into the first part; join that part to be sure.
+    """
+    keys = wanted.columns
+    if is_small(wanted):
+        return tuple(join_null_safe(rows, F.broadcast(wanted), keys, how) for how in ("semi", "anti"))
+    # Equal values hash alike only if they are of one type.
+    if rows.select(*keys).dtypes != wanted.dtypes:
+        return rows, rows.limit(0)
+    return _split_by_filter(rows, wanted)
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", *, like: DataFrame | None = None
 ) -> DataFrame:

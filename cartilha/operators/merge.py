@@ -7,7 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import in_groups, is_small, join_null_safe
+from cartilha.operators.columns import stacked
+from cartilha.operators.joins import in_groups, is_small, join_null_safe, materialize_sized, split_by_keys
 from cartilha.session import concurrently
 from cartilha.sources.tables import SnapshotTable, Version
 
@@ -48,13 +49,17 @@ def merge(
         return changes.limit(0)
 
     stored = table.read(before, partitions)
-    matched = join_null_safe(stored, changed_keys, keys, "semi")
-    if resolve:
-        changes = resolve(matched, changes)
     # Filtered by a broadcast, the other stored rows go from their old files to new ones without a shuffle.
-    others = join_null_safe(stored, changed_keys, keys, "anti")
-    changes = changes.select(*others.columns)
-    staged = table.stage(changes, unmoved=others) if are_few else table.stage(others.union(changes))
+    if are_few:
+        matched, others = (join_null_safe(stored, changed_keys, keys, how) for how in ("semi", "anti"))
+        unmatched = []
+    else:
+        near, others = split_by_keys(stored, own_keys)
+        changes, new = split_by_keys(changes, materialize_sized(near.select(*keys)))
+        matched, missed = (join_null_safe(near, changes.select(*keys), keys, how) for how in ("semi", "anti"))
+        unmatched = [new, missed]
+    moved = [resolve(matched, changes) if resolve else changes, *unmatched]
+    staged = table.stage(stacked(*(rows.select(*stored.columns) for rows in moved)), unmoved=others)
     table.publish(replace(table.patched(before, partitions, staged), sources=noted))
     return matched
 

@@ -11,6 +11,7 @@ from cartilha.bronze.tables import BRONZE_ASSESSMENTS, BRONZE_EVENTS
 from cartilha.domain import PERIOD_START
 from cartilha.functions.keys import rate_scale
 from cartilha.operators.columns import conformed, stacked
+from cartilha.operators.joins import broadcast_if_small, materialize_sized, split_by_keys
 from cartilha.operators.merge import merge
 from cartilha.quarantine.store import set_aside_new
 from cartilha.schemas import ASSESSMENTS
@@ -149,13 +150,19 @@ def silver_merge_upsert(
     """
     lake = lake or Lakehouse.scratch(spark)
     bronze, table = bronze_in_force(lake, open_inputs(spark, data_dir)), lake.snapshot(SILVER)
-    _, increment = concurrently(
+    start, increment = concurrently(
         spark,
         lambda: ensure_silver(lake, bronze.before(since)),
         lambda: materialize(measurements(bronze.since(since))),
     )
-    actions = merge_actions(merge(table, increment, ["record_id"]), increment)
-    # Older records cannot have come from the increment, so the bulk of the table needs no join.
+    matched = materialize(merge(table, increment, ["record_id"]).select(*MEASUREMENT.names))
+    actions = merge_actions(matched, split_by_keys(increment, matched.select("record_id"))[0])
+    # Older records cannot have come from the increment, and a recent one that the table did not have must have.
+    # So the bulk of the table needs no join.
     merged, is_recent = table.read(), F.col("_ingestion_timestamp") >= since
-    marked = stacked(merged.where(~is_recent), merged.where(is_recent).join(actions, "record_id", "left"))
+    passed_over = table.read(start).where(is_recent).join(matched, "record_id", "anti")
+    known = materialize_sized(stacked(actions, passed_over.selectExpr("record_id", "'untouched' AS action")))
+    near, new = split_by_keys(merged.where(is_recent), known.select("record_id"))
+    recent = stacked(near.join(broadcast_if_small(known), "record_id", "left"), new).fillna({"action": "inserted"})
+    marked = stacked(merged.where(~is_recent), recent)
     return marked.selectExpr(*MEASUREMENT.names, "coalesce(action, 'untouched') AS action")

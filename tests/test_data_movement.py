@@ -8,10 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartilha import jobs
-from cartilha.operators import winners
+from cartilha.operators import joins, winners
+from cartilha.operators.merge import merge
 from cartilha.silver.canonical import SILVER
+from cartilha.sources.tables import TableSpec
 from tests.support import assert_same_rows, values
 
+NUMBERS = TableSpec("silver.numbers", "One row per key.", partitions=lambda: {"part": F.lit(0)})
+
 
 @pytest.fixture
 def writes(monkeypatch):
@@ -26,6 +30,29 @@ def writes(monkeypatch):
     return lambda text: [rows for path, rows in written if text in path]
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def numbers(spark, lake):
+    """A table of 50,000 keys, each with a digest as its value."""
+    table = lake.snapshot(NUMBERS)
+    table.replace(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "sha2(string(id), 256) AS value"))
+    return table
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
@@ -51,3 +78,20 @@ def test_neither_a_large_partition_nor_a_hot_key_overfills_a_task(spark, monkeyp
     assert_same_rows(found, winners.greatest_per_key(rows, ["key"], ["version"]))
     assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) < 300
     assert len(shuffles(found.select("*"))) == 2
+
+
+def test_a_large_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, numbers, no_broadcasts):
+    changes = spark.range(-300, 200).selectExpr("nullif(id, 0) AS key", "'new' AS value")
+    before = shuffled_bytes(spark)
+    matched = merge(numbers, changes, ["key"])
+    assert shuffled_bytes(spark) - before < 200_000
+    assert matched.count() == 200 and numbers.read().count() == 50_300
+    assert_same_rows(numbers.read().where("key < 200 OR key IS NULL"), changes)
+
+
+@pytest.mark.parametrize("blocks", [1, 8, joins.MAX_FILTER_BLOCKS])
+def test_a_split_loses_no_row_however_full_its_filter_is(spark, no_broadcasts, monkeypatch, blocks):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", blocks)
+    rows, wanted = (spark.range(0, 3000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 5))
+    near, far = (values(part, "key") for part in joins.split_by_keys(rows, wanted))
+    assert set(values(wanted, "key")) <= set(near) and sorted(near + far, key=repr) == values(rows, "key")
