@@ -184,12 +184,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def stored_keys(arriving: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct keys of `stored` that include all those it shares with `arriving`.
 
-    A small arrival filters the scan of the stored table, which is then never shuffled.
+    The arrival filters the scan of the stored table, which is then never shuffled.
     """
-    found, wanted = stored.select(*keys), arriving.select(*keys)
-    if is_small(wanted):
-        found = found.join(F.broadcast(wanted), list(keys), "semi")
-    return found.distinct()
+    return split_by_keys(stored.select(*keys), arriving.select(*keys))[0].distinct()
 
 
 def first_unseen(arriving: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

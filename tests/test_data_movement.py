@@ -95,3 +95,8 @@ def test_a_split_loses_no_row_however_full_its_filter_is(spark, no_broadcasts, m
     rows, wanted = (spark.range(0, 3000, step).selectExpr("nullif(id, 0) AS key") for step in (1, 5))
     near, far = (values(part, "key") for part in joins.split_by_keys(rows, wanted))
     assert set(values(wanted, "key")) <= set(near) and sorted(near + far, key=repr) == values(rows, "key")
+
+
+def test_a_large_arrival_filters_the_stored_keys_too(spark, numbers, no_broadcasts):
+    found = values(joins.stored_keys(spark.range(1, 501).toDF("key"), numbers.read(), ["key"]), "key")
+    assert set(range(1, 501)) <= set(found) and len(found) < 2000
