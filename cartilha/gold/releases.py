@@ -26,7 +26,7 @@ from cartilha.gold.series import TEMPORAL_EVOLUTION, temporal_evolution, yearly_
 from cartilha.gold.targets import TARGET_VS_RESULT, target_vs_result
 from cartilha.gold.touched_keys import last_whole, record_touched_keys
 from cartilha.operators.columns import stacked
-from cartilha.operators.joins import in_groups
+from cartilha.operators.joins import in_groups, materialize_sized
 from cartilha.operators.merge import stage_groups
 from cartilha.quality.checks import measure_load, record_verdict, routed
 from cartilha.quality.errors import NOT_ADMITTED, QualityGateError
@@ -72,8 +72,8 @@ def _release(
     def stage(mart: _Mart) -> tuple[str, Version]:
         table = lake.snapshot(mart.spec)
         if touched is None or (mart.spec is TARGET_VS_RESULT and before.sources["targets"] != targets_now):
-            return mart.spec.name, table.stage(mart.from_sums(all_sums))
-        groups = touched.select(*mart.key).distinct()
+            return mart.spec.name, table.stage(mart.from_sums(all_sums), arranged=mart.key == INDICATOR_KEY)
+        groups = touched if mart.key == INDICATOR_KEY else materialize_sized(touched.select(*mart.key).distinct())
         return mart.spec.name, stage_groups(table, groups, mart.from_sums(in_groups(all_sums, groups)))
 
     marts = dict(concurrently(lake.spark, *(partial(stage, mart) for mart in _marts(targets))))
@@ -95,7 +95,7 @@ def _changed_sums(lake: Lakehouse, admission: Admission, partitions: set[str]) -
     fresh = materialize(indicator_sums(approved(admission.records(partitions), admission.states)))
     paired = stacked(fresh, table.read().where(in_silver_partitions(partitions))).groupBy(*INDICATOR_KEY)
     compared = paired.agg(F.expr("count(1) = 1 OR min(checksum) != max(checksum) AS differs"))
-    touched = materialize(compared.where("differs").drop("differs"))
+    touched = materialize_sized(compared.where("differs").drop("differs"))
     return stage_groups(table, touched, in_groups(fresh, touched)), touched
 
 

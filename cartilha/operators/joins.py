@@ -143,7 +143,8 @@ def lookup(
 
     `how` is any join type that follows the facts: left, inner, semi or anti. A small dimension is
     broadcast. Otherwise the keys are counted, each hot one is salted into as many slices as its facts
-    need, and only the dimension rows of those keys are repeated.
+    need, and only the dimension rows of those keys are repeated. A semi join first drops the facts that
+    `split_by_keys` rules out.
 
     Where the facts are costly to compute, pass cheaper rows with about the same keys as `like`, to be
     counted in their place. They affect only the balance of the join, never its result. A stream cannot
@@ -151,6 +152,8 @@ def lookup(
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if how == "semi" and not facts.isStreaming:
+        facts, _ = split_by_keys(facts, dimension.select(*keys))
     return salted_join(facts, dimension, keys, how, like=like)
 
 

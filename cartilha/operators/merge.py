@@ -75,8 +75,13 @@ def stage_groups(
     before, partitions = table.current(), table.partitions_of(groups) if partitions is None else partitions
     if not partitions:
         return before
-    others = in_groups(table.read(before, partitions), groups, "anti")
-    return table.patched(before, partitions, table.stage(others.unionByName(replacements)))
+    near, others = split_by_keys(table.read(before, partitions), groups)
+    if is_small(groups):
+        missed = near.limit(0)
+    else:
+        unlisted = join_null_safe(near.select(*groups.columns).distinct(), groups, groups.columns, "anti")
+        missed = in_groups(near, materialize_sized(unlisted))
+    return table.patched(before, partitions, table.stage(missed.unionByName(replacements), unmoved=others))
 
 
 def replace_groups(table: SnapshotTable, groups: DataFrame, replacements: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha import jobs
 from cartilha.operators import joins, winners
-from cartilha.operators.merge import merge
+from cartilha.operators.merge import merge, replace_groups
 from cartilha.silver.canonical import SILVER
 from cartilha.sources.tables import TableSpec
 from tests.support import assert_same_rows, values
@@ -100,3 +100,11 @@ def test_a_split_loses_no_row_however_full_its_filter_is(spark, no_broadcasts, m
 def test_a_large_arrival_filters_the_stored_keys_too(spark, numbers, no_broadcasts):
     found = values(joins.stored_keys(spark.range(1, 501).toDF("key"), numbers.read(), ["key"]), "key")
     assert set(range(1, 501)) <= set(found) and len(found) < 2000
+
+
+def test_replacing_many_groups_does_not_shuffle_the_others(spark, numbers, no_broadcasts):
+    groups = spark.range(500).selectExpr("nullif(id, 0) AS key")
+    kept, before = numbers.read().where("key >= 400"), shuffled_bytes(spark)
+    replace_groups(numbers, groups, joins.in_groups(kept, groups))
+    assert shuffled_bytes(spark) - before < 300_000
+    assert_same_rows(numbers.read(), kept)
