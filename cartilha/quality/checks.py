@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from cartilha.monitoring import audit
 from cartilha.operators.columns import aliased, stacked
+from cartilha.operators.joins import lookup
 from cartilha.quality.errors import QualityGateError
+from cartilha.session import materialize
 from cartilha.silver.approval import IS_APPROVED, IS_REJECTED, judged
 from cartilha.sources.lakehouse import Lakehouse
 
 MIN_INTEGRITY = 0.98
 MIN_COVERAGE = 0.9
 
+# Ids whose hashes differ are different, so eight bytes are enough to show that none repeats.
+ID_HASH = "if(record_id IS NULL, NULL, xxhash64(record_id))"
+
 
 class Check(NamedTuple):
     """A measured value against its limit."""
@@ -55,10 +60,19 @@ def routed(silver: DataFrame, states: DataFrame) -> DataFrame:
     return judged(silver, states).withColumns(routes)
 
 
+def _duplicate_ids(records: DataFrame) -> int:
+    """How many records lack an id or repeat one. Only the ids that share their hash are compared."""
+    hashed = records.selectExpr("record_id", "xxhash64(record_id) AS id_hash")
+    counted = hashed.groupBy("id_hash").agg(F.expr("count(1) > 1 OR count(record_id) = 0 AS is_suspect"))
+    suspects = lookup(hashed, materialize(counted.where("is_suspect").select("id_hash")), ["id_hash"], "semi")
+    return suspects.selectExpr("count(1) - count(DISTINCT record_id)").first()[0]
+
+
 def measure_load(records: DataFrame, municipalities: DataFrame, unchecked: DataFrame | None = None) -> LoadMeasures:
     """Count `routed` records. If only the `unchecked` ones can repeat an id, no other id is read or shuffled."""
     candidates = (records if unchecked is None else unchecked).where("is_approved")
-    ids = candidates.agg(F.expr("count(1) - count(DISTINCT record_id) AS duplicate_ids"))
+    hashes = candidates.selectExpr(f"{ID_HASH} AS id_hash")
+    ids = hashes.agg(F.expr("count(1) - count(DISTINCT id_hash) AS duplicate_ids"))
     per_code = aliased(
         records="count(1)",
         approved="count_if(is_approved)",
@@ -75,7 +89,8 @@ def measure_load(records: DataFrame, municipalities: DataFrame, unchecked: DataF
     )
     territory = records.groupBy("id_municipio").agg(*per_code).join(register, "id_municipio", "full").agg(*overall)
     parts = stacked(ids, territory).collect()
-    return LoadMeasures(*(sum(part[name] or 0 for part in parts) for name in LoadMeasures._fields))
+    measures = LoadMeasures(*(sum(part[name] or 0 for part in parts) for name in LoadMeasures._fields))
+    return measures._replace(duplicate_ids=_duplicate_ids(candidates)) if measures.duplicate_ids else measures
 
 
 def enforce(checks: Iterable[Check | Row]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartilha import jobs
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
+from cartilha.quality import checks
 from cartilha.silver.canonical import SILVER
 from cartilha.sources.tables import TableSpec
 from tests.support import assert_same_rows, values
@@ -108,3 +109,18 @@ def test_replacing_many_groups_does_not_shuffle_the_others(spark, numbers, no_br
     replace_groups(numbers, groups, joins.in_groups(kept, groups))
     assert shuffled_bytes(spark) - before < 300_000
     assert_same_rows(numbers.read(), kept)
+
+
+def test_the_gate_does_not_copy_the_ids_of_municipal_records(spark, awkward, lake, writes):
+    jobs.silver_measurements(spark, awkward, lake)
+    jobs.blocking_gate(spark, awkward, lake)
+    (verdicts,) = (rows for rows in writes("/rows-") if "is_approved" in rows.columns)
+    assert set(values(verdicts.where("is_approved"), "record_id")) == {None}
+
+
+@pytest.mark.parametrize("id_hash", [checks.ID_HASH, "0L"])
+def test_repeated_ids_are_counted_exactly_even_if_hashes_collide(spark, monkeypatch, id_hash):
+    monkeypatch.setattr(checks, "ID_HASH", id_hash)
+    fields = ["2024 AS ano", "'1' AS id_municipio", "true AS is_approved", "false AS is_rejected"]
+    records = spark.range(10).selectExpr("string(nullif(least(id, 7), 0)) AS record_id", *fields)
+    assert checks.measure_load(records, records.limit(1)).duplicate_ids == 3
