@@ -12,7 +12,7 @@ from cartilha.gold.marts import MUNICIPALITY_INDICATOR
 from cartilha.gold.releases import release_admitted, released
 from cartilha.monitoring.audit import audited, finding_name
 from cartilha.operators.columns import aliased
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import broadcast_if_small, lookup, split_by_keys
 from cartilha.operators.merge import stage_groups
 from cartilha.quality.checks import record_verdict
 from cartilha.quality.gates import gate_silver
@@ -27,12 +27,18 @@ def _within(start: datetime, end: datetime) -> Column:
     return (F.col("_ingestion_timestamp") >= start) & (F.col("_ingestion_timestamp") < end)
 
 
+def _with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records with these ids. Each id occurs once, so no key is hot."""
+    return split_by_keys(records, ids)[0].join(broadcast_if_small(ids), "record_id", "semi")
+
+
 def _remaining_versions(remaining: Bronze, withdrawn: DataFrame, ids: DataFrame) -> DataFrame:
     """The records with these ids as the remaining rows have them. Only the years that can spell the ids are read."""
     years = withdrawn.select(F.collect_set(SILVER.partitions()["ano_part"])).first()[0]
     candidates = remaining.where(F.col("ano").isin(years) | F.isnull("ano") | ~F.expr(VALID_YEAR))
     keyed = bronze_rows(candidates).withColumn("record_id", F.sha2("record_key", 256))
-    return materialize(latest_records(lookup(keyed, ids, ["record_id"], "semi")))
+    near = split_by_keys(keyed, ids)[0].drop("record_id")
+    return materialize(latest_records(near).join(broadcast_if_small(ids), "record_id", "semi"))
 
 
 def withdraw_load(lake: Lakehouse, inputs: Inputs, start: datetime, end: datetime, reason: str = "") -> DataFrame:
@@ -53,7 +59,7 @@ def withdraw_load(lake: Lakehouse, inputs: Inputs, start: datetime, end: datetim
             withdrawn.groupBy("record_id").agg(F.count("*").alias("withdrawn_rows")), F.sum("withdrawn_rows")
         )
         partitions, ids = silver.partitions_of(withdrawn), affected.select("record_id")
-        old = materialize(lookup(silver.read(before, partitions), ids, ["record_id"], "semi"))
+        old = materialize(_with_ids(silver.read(before, partitions), ids))
 
         note = {"start": start, "end": end, "reason": reason, "run_id": lake.run_id}
         lake.log(WITHDRAWALS).append(local_rows(lake.spark, [note], WITHDRAWALS.schema), period)
@@ -70,7 +76,7 @@ def withdraw_load(lake: Lakehouse, inputs: Inputs, start: datetime, end: datetim
         release_admitted(lake, inputs)
 
     was = old.selectExpr("record_id", *INDICATOR_KEY, "taxa_alfabetizacao AS old_rate")
-    now = lookup(silver.read(after, partitions), ids, ["record_id"], "semi").select(
+    now = _with_ids(silver.read(after, partitions), ids).select(
         "record_id",
         F.when(F.col("_ingestion_timestamp") >= end, "kept").otherwise("restored").alias("action"),
         F.col("taxa_alfabetizacao").alias("new_rate"),

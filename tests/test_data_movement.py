@@ -11,9 +11,11 @@ from cartilha import jobs
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.quality import checks
-from cartilha.silver.canonical import SILVER
+from cartilha.silver.canonical import SILVER, measurements
+from cartilha.silver.withdrawal import withdraw_load
+from cartilha.sources.inputs import open_inputs
 from cartilha.sources.tables import TableSpec
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, at, values
 
 NUMBERS = TableSpec("silver.numbers", "One row per key.", partitions=lambda: {"part": F.lit(0)})
 
@@ -124,3 +126,13 @@ def test_repeated_ids_are_counted_exactly_even_if_hashes_collide(spark, monkeypa
     fields = ["2024 AS ano", "'1' AS id_municipio", "true AS is_approved", "false AS is_rejected"]
     records = spark.range(10).selectExpr("string(nullif(least(id, 7), 0)) AS record_id", *fields)
     assert checks.measure_load(records, records.limit(1)).duplicate_ids == 3
+
+
+def test_a_large_withdrawal_rewrites_the_other_records_without_a_shuffle(spark, awkward, lake, no_broadcasts, writes):
+    inputs, start, end = open_inputs(spark, awkward), at(6, 1), at(6, 22)
+    jobs.silver_measurements(spark, awkward, lake)
+    assert not withdraw_load(lake, inputs, start, end).isEmpty()
+    steps = re.findall(r"(Union|Exchange) \(\d+\)", plan_of(writes(lake.path(SILVER.name))[-1]))
+    assert steps[0] == "Union"
+    remaining = inputs.bronze().where((F.col("_ingestion_timestamp") < start) | (F.col("_ingestion_timestamp") >= end))
+    assert_same_rows(lake.rows_of(SILVER.name).drop("processed_at"), measurements(remaining).drop("processed_at"))
