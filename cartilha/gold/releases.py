@@ -28,8 +28,9 @@ from cartilha.gold.touched_keys import last_whole, record_touched_keys
 from cartilha.operators.columns import stacked
 from cartilha.operators.joins import in_groups, materialize_sized
 from cartilha.operators.merge import stage_groups
-from cartilha.quality.checks import measure_load, record_verdict, routed
+from cartilha.quality.checks import ID_HASH, measure_load, record_verdict, routed
 from cartilha.quality.errors import NOT_ADMITTED, QualityGateError
+from cartilha.schemas import ORIGIN
 from cartilha.session import concurrently, local_rows, materialize
 from cartilha.silver.approval import Admission, approved
 from cartilha.silver.canonical import SILVER, in_silver_partitions, measurements
@@ -135,9 +136,14 @@ def offer_loads(lake: Lakehouse, inputs: Inputs, loads: Iterable[Bronze]) -> Dat
     """
 
     def judge(load: Bronze) -> tuple[DataFrame, list]:
-        sound = routed(measurements(load), inputs["uf"]).where("is_approved")
-        records = materialize(sound.drop("event_id", "event_time", "_source_file"))
-        return records, measure_load(records, inputs["municipio"]).checks()
+        sound = routed(measurements(load, arranged=True), inputs["uf"]).where("is_approved")
+        # The marts need no more of an id than its hash. The gate goes back to the ids if two hashes are equal.
+        narrow = sound.drop("event_id", "event_time", *ORIGIN.names).withColumn("record_id", F.expr(ID_HASH))
+        records = materialize(narrow)
+        measures = measure_load(records, inputs["municipio"])
+        if measures.duplicate_ids:
+            measures = measure_load(records, inputs["municipio"], sound)
+        return records, measures.checks()
 
     seen, published_load = [], "NULL"
     for number, (records, checks) in enumerate(concurrently(lake.spark, *(partial(judge, it) for it in loads)), 1):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartilha import jobs
+from cartilha.gold import releases
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.quality import checks
@@ -136,3 +137,11 @@ def test_a_large_withdrawal_rewrites_the_other_records_without_a_shuffle(spark,
     assert steps[0] == "Union"
     remaining = inputs.bronze().where((F.col("_ingestion_timestamp") < start) | (F.col("_ingestion_timestamp") >= end))
     assert_same_rows(lake.rows_of(SILVER.name).drop("processed_at"), measurements(remaining).drop("processed_at"))
+
+
+def test_an_offered_load_is_kept_without_its_ids_yet_judged_by_them(spark, sample, lake, monkeypatch, writes):
+    monkeypatch.setattr(releases, "ID_HASH", "xxhash64(record_id) % 2")
+    inputs = open_inputs(spark, sample)
+    assert set(values(releases.offer_loads(lake, inputs, [inputs.bronze()]), "published_load")) == {1}
+    (records,) = (rows for rows in writes("/rows-") if "is_approved" in rows.columns)
+    assert dict(records.dtypes)["record_id"] == "bigint"
