@@ -8,7 +8,7 @@ from cartilha.operators.columns import aliased
 from cartilha.quality.errors import reconcile
 from cartilha.schemas import BIGINT, DATE, schema_of
 from cartilha.session import local_rows
-from cartilha.sources.tables import AppendTable
+from cartilha.sources.tables import AppendTable, Version
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 _FILE_COUNTS = schema_of(ingestion_month=DATE, files_before=BIGINT, files_after=BIGINT)
@@ -26,6 +26,29 @@ def _inventory(rows: DataFrame, timestamp: str) -> dict:
     return {month.ingestion_month: month for month in per_month.collect()}
 
 
+def _dealt_to_files(table: AppendTable, version: Version, timestamp: str, wanted: dict) -> dict[str, DataFrame]:
+    """The rows of each monthly partition, in as many tasks as files are `wanted` for its months.
+
+    Written together, they would first be sorted by partition, and each task would hold its whole file in memory.
+    """
+    # Rows are dealt out by their place in the old files: repeatable, and even for identical rows.
+    position = "xxhash64(_metadata.file_path, _metadata.row_index) AS position_hash"
+    rows = _with_month(table.read(version, with_layout=True).selectExpr("*", position), timestamp)
+    layout = table.spec.partitions()
+    rows = rows.withColumns({name: value for name, value in layout.items() if name not in rows.columns})
+    folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in layout))
+
+    dealt = {}
+    for name, months in rows.groupBy(folder).agg(F.collect_set("ingestion_month")).collect():
+        plan, files = [], 0
+        for month in sorted(months):
+            plan.append(f"WHEN DATE '{month}' THEN {files} + pmod(position_hash, {wanted[month]})")
+            files += wanted[month]
+        file_number = F.expr(f"int(CASE ingestion_month {' '.join(plan)} END)")
+        dealt[name] = rows.where(folder == name).repartitionById(files, file_number)
+    return dealt
+
+
 def compact_by_month(table: AppendTable, timestamp: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the table into files near the target size, per month of `timestamp`; return the file counts.
 
@@ -40,18 +63,14 @@ def compact_by_month(table: AppendTable, timestamp: str, target_file_bytes: int
         return local_rows(table.spark, [], _FILE_COUNTS)
 
     bytes_per_row = table.folder.size_of(version.folders[0]) / sum(month.rows for month in before.values())
-    plan, files = [], 0
-    for month, found in sorted(before.items()):
-        wanted = min(found.files, max(1, round(found.rows * bytes_per_row / target_file_bytes)))
-        plan.append(f"WHEN DATE '{month}' THEN {files} + pmod(position_hash, {wanted})")
-        files += wanted
-
-    # Rows are dealt out by their place in the old files: repeatable, and even for identical rows.
-    positioned = rows.selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS position_hash")
-    file_number = F.expr(f"int(CASE ingestion_month {' '.join(plan)} END)")
-    laid_out = _with_month(positioned, timestamp).repartitionById(files, file_number).drop("position_hash")
-    is_monthly = "month_part" in table.spec.partitions()
-    staged = table.stage_compaction(laid_out if is_monthly else rows, batches, rebalance=not is_monthly)
+    wanted = {
+        month: min(found.files, max(1, round(found.rows * bytes_per_row / target_file_bytes)))
+        for month, found in before.items()
+    }
+    if "month_part" in table.spec.partitions():
+        staged = table.stage_compacted_partitions(_dealt_to_files(table, version, timestamp, wanted), batches)
+    else:
+        staged = table.stage_compaction(rows, batches, rebalance=True)
 
     after = _inventory(table.read(staged), timestamp)
     reconcile(table.spec.name, *({month: found.rows for month, found in side.items()} for side in (before, after)))

@@ -16,6 +16,7 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.columns import aliased, conformed
-from cartilha.session import PARQUET_CODEC, local_rows
+from cartilha.session import PARQUET_CODEC, concurrently, local_rows
 from cartilha.sources import catalog
 from cartilha.sources.files import Folder, last_of
 
@@ -337,3 +338,16 @@ class AppendTable(Table):
     def stage_compaction(self, rows: DataFrame, batches: Collection[str], rebalance: bool) -> Version:
         """Write the `rows` of all these batches as one, not yet shown to readers."""
         return self._stage(rows, _compaction_of(batches), {}, rebalance)
+
+    def stage_compacted_partitions(self, partitions: Mapping[str, DataFrame], batches: Collection[str]) -> Version:
+        """`stage_compaction` from the rows of each named partition. Every task streams into one file, unsorted."""
+        before, load = self.create(), _new_load()
+
+        def write(name: str, rows: DataFrame) -> int:
+            observation = Observation()
+            measured = conformed(rows, before.schema).observe(observation, *_measures({}))
+            measured.write.parquet(self.folder / f"{load}/{_compaction_of(batches)}/{name}", compression=PARQUET_CODEC)
+            return observation.get["rows"]
+
+        facts = {"rows": sum(concurrently(self.spark, *(partial(write, *it) for it in partitions.items())))}
+        return replace(before, number=before.number + 1, folders=[load], facts=facts, base=before.number)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartilha import jobs
+from cartilha.bronze.compaction import compact_events
+from cartilha.bronze.tables import BRONZE_EVENTS
 from cartilha.gold import releases
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
@@ -145,3 +147,13 @@ def test_an_offered_load_is_kept_without_its_ids_yet_judged_by_them(spark, sampl
     assert set(values(releases.offer_loads(lake, inputs, [inputs.bronze()]), "published_load")) == {1}
     (records,) = (rows for rows in writes("/rows-") if "is_approved" in rows.columns)
     assert dict(records.dtypes)["record_id"] == "bigint"
+
+
+def test_compaction_streams_each_month_from_its_own_files_without_sorting(spark, awkward, lake, writes):
+    table = lake.log(BRONZE_EVENTS)
+    table.append(open_inputs(spark, awkward)["eventos_streaming"], "history")
+    before = table.read()
+    compact_events(table)
+    plans = [plan_of(rows) for rows in writes("/month_part=")]
+    assert plans and all("Sort" not in plan and re.search("PartitionFilters: .*month_part", plan) for plan in plans)
+    assert_same_rows(table.read(), before)
