@@ -144,14 +144,16 @@ def gated_records(inputs: Inputs, lake: Lakehouse | None = None) -> DataFrame |
     return None
 
 
-def published_records(inputs: Inputs, lake: Lakehouse | None = None, key_part: int | None = None) -> DataFrame:
+def published_records(
+    inputs: Inputs, lake: Lakehouse | None = None, key_part: int | None = None, *, arranged: bool = False
+) -> DataFrame:
     """The approved records that marts, reports and models are built from.
 
     Where silver is stored, only a version that has passed the gate counts. For plain tables they are derived
-    from bronze; `key_part` is as for `measurements`.
+    from bronze; `key_part` and `arranged` are as for `measurements`.
     """
     gated = gated_records(inputs, lake)
-    return approved(silver_records(inputs, key_part), inputs["uf"]) if gated is None else gated
+    return approved(silver_records(inputs, key_part, arranged=arranged), inputs["uf"]) if gated is None else gated
 
 
 def published_totals(inputs: Inputs, lake: Lakehouse | None = None) -> DataFrame:

@@ -137,10 +137,10 @@ def measurements(bronze: Bronze, key_part: str | int | None = None, *, arranged:
     return as_records(winners.withColumn("record_key", key))
 
 
-def silver_records(inputs: Inputs, key_part: str | int | None = None) -> DataFrame:
+def silver_records(inputs: Inputs, key_part: str | int | None = None, *, arranged: bool = False) -> DataFrame:
     """The silver table that is stored with the inputs. Without one, it is derived from their bronze rows."""
     stored = inputs.derived(SILVER.name)
-    return measurements(inputs.bronze(), key_part) if stored is None else stored
+    return measurements(inputs.bronze(), key_part, arranged=arranged) if stored is None else stored
 
 
 def later_records(stored: DataFrame, arriving: DataFrame) -> DataFrame:

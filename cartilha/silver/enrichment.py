@@ -1,6 +1,7 @@
 """Joining measurements to the registers and to the targets of all three levels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.functions import rules
 from cartilha.operators.joins import lookup
@@ -49,9 +50,11 @@ def silver_enriched(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     A missing match or an unusable target gives null; no other level or year stands in.
     """
     inputs = open_inputs(spark, data_dir)
-    own = ["record_id", "ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao"]
-    records = published_records(inputs, lake).select(*own)
+    own = ["ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao"]
+    # Large registers are joined by shuffle, through which the id travels as 32 bytes.
+    records = published_records(inputs, lake, arranged=True).select(F.unhex("record_id").alias("record_id"), *own)
     enriched = with_registers_and_targets(records, inputs, like=bronze_rows(inputs.bronze())).selectExpr(
+        "lower(hex(record_id)) AS record_id",
         *own,
         "nome_municipio",
         "populacao",

@@ -15,6 +15,7 @@ from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.quality import checks
 from cartilha.silver.canonical import SILVER, measurements
+from cartilha.silver.enrichment import ENRICHED
 from cartilha.silver.withdrawal import withdraw_load
 from cartilha.sources.inputs import open_inputs
 from cartilha.sources.tables import TableSpec
@@ -157,3 +158,9 @@ def test_compaction_streams_each_month_from_its_own_files_without_sorting(spark,
     plans = [plan_of(rows) for rows in writes("/month_part=")]
     assert plans and all("Sort" not in plan and re.search("PartitionFilters: .*month_part", plan) for plan in plans)
     assert_same_rows(table.read(), before)
+
+
+def test_enrichment_shuffles_neither_record_keys_nor_ids_as_text(spark, awkward, lake, no_broadcasts, writes):
+    jobs.silver_enriched(spark, awkward, lake)
+    (enriched,) = writes(lake.path(ENRICHED.name))
+    assert "unhex(sha2(" in plan_of(enriched) and not any("record_key" in carried for carried in shuffles(enriched))
