@@ -9,7 +9,7 @@ from cartilha.domain import INDICATOR_KEY, PERIOD_START
 from cartilha.functions.rules import VALID_YEAR
 from cartilha.gold.marts import INDICATOR_MEANS, MUNICIPALITY_INDICATOR, municipality_indicator
 from cartilha.gold.publishing import is_gated, release_through_gate
-from cartilha.operators.joins import broadcast_if_small, lookup, materialize_sized
+from cartilha.operators.joins import broadcast_if_small, materialize_sized, split_by_keys
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.session import concurrently, materialize
 from cartilha.silver.approval import approved, approved_records
@@ -30,8 +30,10 @@ def recomputed_indicators(bronze: Bronze, states: DataFrame, keys: DataFrame) ->
     """The mart rows for the given keys. Only their years are read, and only their rows deduplicated."""
     years = keys.where(VALID_YEAR).select(F.collect_set("ano")).first()[0]
     # A row without a year can still spell the id of a record that has one.
-    rows = lookup(bronze_rows(bronze.where(F.col("ano").isin(years) | F.isnull("ano"))), keys, INDICATOR_KEY, "semi")
-    return municipality_indicator(approved(latest_records(rows), states))
+    rows = bronze_rows(bronze.where(F.col("ano").isin(years) | F.isnull("ano")))
+    near, _ = split_by_keys(rows.dropna(subset=INDICATOR_KEY), keys)
+    indicators = municipality_indicator(approved(latest_records(near), states))
+    return indicators.join(broadcast_if_small(keys), INDICATOR_KEY, "semi")
 
 
 def indicator_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def _refresh_from_bronze(lake: Lakehouse, inputs: Inputs, since: datetime, touch
 
     def start_mart() -> None:
         if mart.current() is None:
-            mart.replace(municipality_indicator(approved_records(inputs, bronze.before(since))))
+            mart.replace(municipality_indicator(approved_records(inputs, bronze.before(since), arranged=True)))
 
     fresh = recomputed_indicators(bronze, inputs["uf"], touched)
     replace_groups(mart, touched, concurrently(lake.spark, lambda: materialize(fresh), start_mart)[0])

@@ -91,9 +91,9 @@ def state_totals(assessments: DataFrame) -> DataFrame:
     )
 
 
-def approved_records(inputs: Inputs, bronze: Bronze | None = None) -> DataFrame:
-    """The approved records of the inputs' bronze rows, or of the given part of them."""
-    return approved(measurements(bronze or inputs.bronze()), inputs["uf"])
+def approved_records(inputs: Inputs, bronze: Bronze | None = None, *, arranged: bool = False) -> DataFrame:
+    """The approved records of the inputs' bronze rows, or of the given part of them; see `measurements`."""
+    return approved(measurements(bronze or inputs.bronze(), arranged=arranged), inputs["uf"])
 
 
 class Admission(NamedTuple):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartilha import jobs
 from cartilha.bronze.compaction import compact_events
 from cartilha.bronze.tables import BRONZE_EVENTS
-from cartilha.gold import releases
+from cartilha.gold import refresh, releases
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.quality import checks
@@ -164,3 +164,10 @@ def test_enrichment_shuffles_neither_record_keys_nor_ids_as_text(spark, awkward,
     jobs.silver_enriched(spark, awkward, lake)
     (enriched,) = writes(lake.path(ENRICHED.name))
     assert "unhex(sha2(" in plan_of(enriched) and not any("record_key" in carried for carried in shuffles(enriched))
+
+
+def test_a_large_refresh_shuffles_bronze_rows_once(spark, awkward, no_broadcasts):
+    inputs = open_inputs(spark, awkward)
+    touched = joins.materialize_sized(refresh.touched_indicators(inputs.bronze().since(at(6, 1))))
+    fresh = refresh.recomputed_indicators(inputs.bronze(), inputs["uf"], touched)
+    assert sum("_source_file" in carried for carried in shuffles(fresh)) == 1
