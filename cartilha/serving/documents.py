@@ -64,9 +64,10 @@ def serving_document_upsert(
     """
     lake, inputs = lake or Lakehouse.scratch(spark), open_inputs(spark, data_dir)
     own = LakehouseStore(lake)
-    documents = indicator_documents(municipality_indicator(published_records(inputs, lake)))
+    documents = indicator_documents(municipality_indicator(published_records(inputs, lake, arranged=True)))
     if store is None and not own.has(INDICATORS) and gated_records(inputs, lake) is None:
-        earlier = indicator_documents(municipality_indicator(approved_records(inputs, inputs.bronze().before(since))))
+        records = approved_records(inputs, inputs.bronze().before(since), arranged=True)
+        earlier = indicator_documents(municipality_indicator(records))
         start = partial(own.upsert, INDICATORS, earlier, f"before {since.isoformat()}")
         documents, _ = concurrently(spark, partial(materialize, documents), start)
 

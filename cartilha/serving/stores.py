@@ -59,7 +59,9 @@ class LakehouseStore:
         stamps = {name: F.lit(publication) for name in _PUBLICATIONS.names}
         stored_form = [*keys, *aliased(document=json_document(*documents.columns), **stamps)]
         if table.current() is None:
-            return table.replace(documents.select(*stored_form)).facts["rows"]
+            # Fields are far shorter than their JSON, so they are grouped into files first.
+            grouped = documents.hint("rebalance", *collection.partition_by) if collection.partition_by else documents
+            return table.publish(table.stage(grouped.select(*stored_form), arranged=True)).facts["rows"]
 
         def keep_first_publication(matched: DataFrame, changes: DataFrame) -> DataFrame:
             known = changes.join(matched.selectExpr(*keys, "first_publication AS since"), keys, "left")

@@ -171,3 +171,9 @@ def test_a_large_refresh_shuffles_bronze_rows_once(spark, awkward, no_broadcasts
     touched = joins.materialize_sized(refresh.touched_indicators(inputs.bronze().since(at(6, 1))))
     fresh = refresh.recomputed_indicators(inputs.bronze(), inputs["uf"], touched)
     assert sum("_source_file" in carried for carried in shuffles(fresh)) == 1
+
+
+def test_a_first_publication_shuffles_neither_json_nor_record_keys(spark, awkward, lake, writes):
+    jobs.serving_document_upsert(spark, awkward, lake)
+    first, _ = writes("indicador_municipio_documents")
+    assert not set().union(*shuffles(first)) & {"document", "record_key"}
