@@ -88,7 +88,8 @@ def _release(
 
 
 def _whole_sums(lake: Lakehouse, records: DataFrame) -> tuple[Version, None]:
-    return lake.snapshot(INDICATOR_SUMS).stage(indicator_sums(records)), None
+    # Approved records span few years, so each summing task writes its own files rather than shuffle again.
+    return lake.snapshot(INDICATOR_SUMS).stage(indicator_sums(records), arranged=True), None
 
 
 def _changed_sums(lake: Lakehouse, admission: Admission, partitions: set[str]) -> tuple[Version, DataFrame]:

@@ -11,6 +11,7 @@ from cartilha import jobs
 from cartilha.bronze.compaction import compact_events
 from cartilha.bronze.tables import BRONZE_EVENTS
 from cartilha.gold import refresh, releases
+from cartilha.gold.marts import INDICATOR_SUMS, MUNICIPALITY_INDICATOR
 from cartilha.operators import joins, winners
 from cartilha.operators.merge import merge, replace_groups
 from cartilha.quality import checks
@@ -177,3 +178,10 @@ def test_a_first_publication_shuffles_neither_json_nor_record_keys(spark, awkwar
     jobs.serving_document_upsert(spark, awkward, lake)
     first, _ = writes("indicador_municipio_documents")
     assert not set().union(*shuffles(first)) & {"document", "record_key"}
+
+
+def test_a_whole_release_shuffles_its_sums_once_and_the_main_mart_never(spark, sample, lake, writes):
+    inputs = open_inputs(spark, sample)
+    releases.offer_loads(lake, inputs, [inputs.bronze()])
+    written = [writes(lake.path(spec.name) + "/") for spec in (INDICATOR_SUMS, MUNICIPALITY_INDICATOR)]
+    assert [len(shuffles(rows)) for (rows,) in written] == [1, 0]
