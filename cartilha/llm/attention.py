@@ -18,8 +18,7 @@ from cartilha.llm.ragged import Ragged, offsets_of, ranges
 STEP_TOKENS = 960
 
 _UNSEEN_COUNT = 0.1
-_LARGEST_EXPONENT = np.float32(44)
-_LOG2_E = 1.4426950408889634
+_LARGEST_EXPONENT = np.float32(44 * np.log(2))
 
 
 class Shape(NamedTuple):
@@ -59,9 +58,9 @@ def _overlapping(rows: np.ndarray, block: int) -> np.ndarray:
     return np.ndarray(shape, rows.dtype, rows, strides=(block * rows.strides[0], *rows.strides))
 
 
-def _powers_of_two(exponents: np.ndarray) -> np.ndarray:
-    """Faster than powers of e, into which scaling the small weight matrices turns them."""
-    return np.exp2(exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents), out=exponents)
+def _powers_of_e(exponents: np.ndarray) -> np.ndarray:
+    """In place. NumPy vectorises these on more processors than it does powers of two."""
+    return np.exp(exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents), out=exponents)
 
 
 def _classes_by_mass(descending: np.ndarray, classes: int) -> np.ndarray:
@@ -159,10 +158,10 @@ class AttentionModel:
         current, windows = embedded[block:], _overlapping(embedded, block)
         # Small products are much faster if their second factor is stored row by row.
         keys = _overlapping(np.asfortranarray(embedded), block).transpose(0, 2, 1)
-        queries = (current @ (weights.query * _LOG2_E)).reshape(-1, block, width)
+        queries = (current @ weights.query).reshape(-1, block, width)
 
         # Neither softmax is normalised in place: dividing the narrow results is cheaper.
-        attention = _powers_of_two(queries @ keys)
+        attention = _powers_of_e(queries @ keys)
         attention *= np.exp(weights.distance)[self._apart] * self._visible
         scale = np.reciprocal(self._row_sums(attention.reshape(-1, 2 * block), width))
         context = (attention @ windows).reshape(-1, width)
@@ -172,7 +171,7 @@ class AttentionModel:
         hidden += current
         hidden.clip(0, np.inf, out=hidden)
         hidden[:, 0] = 1
-        odds = _powers_of_two(hidden @ (weights.output * _LOG2_E))
+        odds = _powers_of_e(hidden @ weights.output)
         return _Activations(current, windows, keys, queries, attention, scale, context, hidden, odds)
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
@@ -211,7 +210,7 @@ class AttentionModel:
         d_scores *= state.attention
         d_queries = (d_scores @ state.windows).reshape(-1, width)
         d_windows = state.attention.transpose(0, 2, 1) @ d_blocks
-        d_windows += d_scores.transpose(0, 2, 1) @ (state.queries * (1 / _LOG2_E))
+        d_windows += d_scores.transpose(0, 2, 1) @ state.queries
 
         d_embedded = np.zeros((len(d_windows) + 1, block, width), d_windows.dtype)
         d_embedded[1:] = d_windows[:, block:]

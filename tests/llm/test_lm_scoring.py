@@ -108,3 +108,8 @@ def test_an_untrained_model_scores_repeated_rows_and_keeps_other_columns(spark,
     scored = score_texts(rows, train_language_model(rows.limit(0), ranks))
     assert keeps_clashing_columns(scored)
     assert [(row.n_known, row.score) for row in scored.collect()] == [(0, pytest.approx(-2 * math.log10(50_257)))] * 3
+
+
+def test_the_model_needs_no_powers_of_two_which_many_processors_take_one_by_one(model, monkeypatch):
+    monkeypatch.delattr(np, "exp2")
+    assert np.isfinite(model.log10_probabilities(ragged(0, 9))).all()
